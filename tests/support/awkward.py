@@ -9,10 +9,9 @@ import random
 import zlib
 from datetime import datetime, timedelta
 
-from tests.support.brute_force import actions_in
+from tests.support.brute_force import VALUES, actions_in
 
-_RUNNABLE = ("plugin_upgrade", "namespace_move", "plugin_replace", "field_reshape", "staged_cutover")
-_ODD_NAMES = [None, "", "kiln.App ", "KILN.APP", "it's", "nodot", ".dot\nted.", "café", "café"]
+_ODD_NAMES = [None, "", "kiln.App ", "KILN.APP", "it's", "nodot", ".dot\nted.", "caf\xe9", "cafe\u0301"]
 _PLAIN_VALUES = ['"7"', "12", '["5"]', '"+007"']
 _ODD_VALUES = [
     *("null", "true", "false", "-0", "1.10", "1e2", "-2.9E+0", "4294967297", "1" + "0" * 30),
@@ -20,8 +19,8 @@ _ODD_VALUES = [
     *('"a\\/b \\u00e9 \\ud83d\\ude00 \\u001F \\"q\\" \\\\"', "[]", "[[true]]", "[1, 2]", "[null]"),
     *("{}", '{"host": 1.50, "type": "ferry.ShipTask", "host": null}'),
 ]
-_SETTINGS = "account timeout retries verifyTls mirrors headers labels proxy proxy.host login".split()
-_KINDS = "string_value boolean_value integer_value date_value json_value list_of_string_value".split()
+_SETTINGS = "account timeout retries verifyTls mirrors headers labels proxy proxy.host".split()
+_KINDS = [*VALUES, "json_value", "list_of_string_value"]
 _START = datetime(2025, 3, 9)
 
 
@@ -29,7 +28,8 @@ class AwkwardExport:
     def __init__(self, mappings: list[dict], seed: int):
         self._random = random.Random(seed)
         self._mappings = mappings
-        actions = [a for row in mappings if row["name"] in _RUNNABLE for a in actions_in(row["body"])]
+        bodies = [row["body"] for row in mappings if not row["name"].startswith("draft")]
+        actions = [action for body in bodies for action in actions_in(body)]
         self._fields = {"ferry.Unmapped": {"server"}, "ferry.SweepTask": {"keepDays"}}
         for action in (action for action in actions if action["target"] == "task"):
             names = {edit.get(key) for edit in action["edits"] for key in ("name", "newName")}
@@ -48,7 +48,7 @@ class AwkwardExport:
     def tables(self) -> dict[str, list[tuple]]:
         pick = self._random.choice
         ids = sorted(self._random.sample(range(-50, 2**40), 300))
-        entities = [(key, *self._entity(ids[max(at - 3, 0) : at + 2])) for at, key in enumerate(ids)]
+        entities = [(key, *self._entity(ids[max(n - 3, 0) : n + 2])) for n, key in enumerate(ids)]
         # The largest ids belong to a type that gets deleted, so that they are given out again.
         entities[-1] = (ids[-2] + 1, "attic.Agent", *entities[-1][2:])
         entities[7] = (ids[7], "core.Dictionary", *entities[7][2:])
@@ -56,22 +56,24 @@ class AwkwardExport:
         properties = [(3 * at, pick(owners), *self._property()) for at in range(1500)]
         properties += [(4498 + at, entities[-1][0], *self._property()) for at in range(3)]
         releases, index = self._releases(range(0, 240, 3), zlib.compress)
-        keys = ["R", "r", "R ", "", "it's", "￿", "\U0001f600", *map(str, range(50))]
+        keys = ["R", "r", "R ", "", "it's", "\uffff", "\U0001f600", *map(str, range(50))]
         archived, archive_index = self._releases(keys, bytes)
         backups = [
             (f"B{at}", pick([None, *range(0, 250, 3)]), self._blob(self._task([]), zlib.compress))
             for at in range(400)
         ]
+        index += [("gone", key, "ferry.ShipTask") for key in (None, 243, 246)]
+        archive_index += [("gone", key, "ferry.ShipTask") for key in (None, "?")]
         return {
             "entities": entities,
             "entity_properties": properties,
             "entity_changes": self._write_log(ids),
             "configurations": [self._configuration(at) for at in range(200)],
             "releases": releases,
-            "tasks": index + [("gone", key, "ferry.ShipTask") for key in (None, 243, 246)],
+            "tasks": index,
             "task_backups": backups,
             "archive_releases": archived,
-            "archive_tasks": archive_index + [("gone", key, "ferry.ShipTask") for key in (None, "?")],
+            "archive_tasks": archive_index,
             "plugin_types": self._plugin_types(),
             "mappings": [(row["name"], row["body"]) for row in self._mappings],
         }
@@ -81,15 +83,15 @@ class AwkwardExport:
 
     def _entity(self, parents: list[int]) -> tuple:
         pick = self._random.choice
-        name = pick([None, "", "a/b", *"abcdefghijklmnopqrstuvwxyzü"])
+        name = pick([None, "", "a/b", *"abcdefghijklmnopqrstuvwxyz\xfc"])
         path = pick([None, "/a", "/b", "/a-v2", "/A-v2", f"/{name}"])
         parent = pick([None, -99, *parents, *parents[:3] * 5])
-        audit = (pick([None, "t"]), self._moment(), "ann", self._moment(), None, pick([None, -98, parent]))
-        return (pick(self._entity_types), name, path, parent, *audit)
+        audit = (pick([None, "t"]), self._moment(), "ann", self._moment(), None)
+        return (pick(self._entity_types), name, path, parent, *audit, pick([None, -98, parent]))
 
     def _property(self) -> tuple:
         pick = self._random.choice
-        text = pick([None, None, "", "x", "x ", "X", "￿", "\U0001f600"])
+        text = pick([None, None, "", "x", "x ", "X", "\uffff", "\U0001f600"])
         rest = (pick([None] * 6 + [value]) for value in (False, 0, _START))
         return (pick(self._names), text, *rest)
 
@@ -97,7 +99,10 @@ class AwkwardExport:
         pick = self._random.choice
         ops = ["insert", "update", "delete"] * 3 + [None, "UPDATE"]
         targets = ids[:60] + [ids[0]] * 30 + [None, 1, 2, 3]
-        log = [(2**33 + n, pick(ops), self._moment(), pick(targets), *self._entity(ids)) for n in range(300)]
+        log = [
+            (2**33 + n, pick(ops), self._moment(), pick(targets), *self._entity(ids))
+            for n in range(300)
+        ]
         log += log[::4]
         self._random.shuffle(log)
         return log
@@ -123,9 +128,11 @@ class AwkwardExport:
         script = self._object([("type", json.dumps(type_name)), *fields], keep=0.97)
         members = [("id", pick([f'"{task_id}"'] * 9 + ["5"])), ("type", pick(['"flow.Task"', "7"]))]
         members += [("title", self._value()), ("status", '"done"')]
-        members.append((pick(["pythonScript"] * 8 + ["failureScript", ""]), pick([script] * 20 + ["[]"])))
+        parent_key = pick(["pythonScript"] * 8 + ["failureScript", ""])
+        members.append((parent_key, pick([script] * 20 + ["[]"])))
         if depth < 4 and self._random.random() < 0.25:
-            members.append(("tasks", self._array([self._task(listed, depth + 1) for _ in range(2)])))
+            subtasks = [self._task(listed, depth + 1) for _ in range(2)]
+            members.append(("tasks", self._array(subtasks)))
         return self._object(members)
 
     def _releases(self, keys, pack) -> tuple[list[tuple], list[tuple]]:
@@ -143,8 +150,9 @@ class AwkwardExport:
 
     def _configuration(self, key: int) -> tuple:
         pick = self._random.choice
-        types = ["ferry.Server", "ferry.Server", "ferry.ShellConfig", "barge.ShellConfig", "x.Y", None]
-        members = [("id", pick(['"ref1"', '"ref2"', '"7"', '""', "7"])), ("type", json.dumps(pick(types)))]
+        types = ["ferry.Server"] * 2 + ["ferry.ShellConfig", "barge.ShellConfig", "x.Y", None]
+        members = [("id", pick(['"ref1"', '"ref2"', '"7"', '""', "7"]))]
+        members += [("type", json.dumps(pick(types)))]
         members += [(name, pick(_ODD_VALUES)) for name in self._random.sample(_SETTINGS, 4)]
         return key, pick(types), self._blob(self._object(members), zlib.compress)
 
@@ -160,11 +168,13 @@ class AwkwardExport:
         pick = self._random.choice
 
         def declared(names: list) -> list:
-            count = self._random.randrange(7)
-            return [(pick(names), pick([None, *_KINDS]), pick([True, False, None])) for _ in range(count)]
-
-        entity_types = sorted(set(self._entity_types) - {None})
-        rows = [(name, pick(["entity", "entity", "task"]), declared(self._names)) for name in entity_types]
-        rows += [(name, "task", declared([None, "type", *sorted(fields)])) for name, fields in self._fields.items()]
-        rows = [row for row in rows if not row[0].startswith("ferry.")]
-        return [*rows, ("barge.Server", "configuration", [])]
+            chosen = self._random.choices(names, k=self._random.randrange(7))
+            return [(name, pick([None, *_KINDS]), pick([True, False, None])) for name in chosen]
+
+        rows = [("barge.Server", "configuration", [])]
+        for name in sorted(set(self._entity_types) - {None}):
+            rows.append((name, pick(["entity", "entity", "task"]), declared(self._names)))
+        for name, fields in self._fields.items():
+            if not name.startswith("ferry."):
+                rows.append((name, "task", declared([None, "type", *sorted(fields)])))
+        return rows

@@ -146,6 +146,12 @@ def apply_edit(target: dict, edit: dict) -> bool:
     return True
 
 
+def action(words: str, **parameters) -> dict:
+    """An action such as "update ci", in the form that ``actions_in`` gives."""
+    verb, target = words.split()
+    return {"verb": verb, "target": target, "message": None, "edits": [], **parameters}
+
+
 def actions_in(body: str) -> list[dict]:
     """The actions of a valid mapping in running order, each with its parameters pulled up."""
 
@@ -220,7 +226,8 @@ def run_entities(stored: dict, actions: list[dict]) -> tuple[dict, list[tuple]]:
 
 
 def _clone(row: dict, action: dict) -> dict:
-    named = {key: row[key] + action["newNameSuffix"] for key in ("name", "path") if row[key] is not None}
+    suffix = action["newNameSuffix"]
+    named = {key: row[key] + suffix for key in ("name", "path") if row[key] is not None}
     return {**row, **named, "type": action["newValue"]}
 
 
@@ -246,7 +253,7 @@ def run_documents(stored: dict, actions: list[dict], deep: bool = False) -> dict
                     _open("configurations", row, step, action, deep)
             continue
         for table, index in INDEX_OF.items():
-            listed = {row["release_id"] for row in tables[index] if row["type"] == action["oldValue"]}
+            listed = {r["release_id"] for r in tables[index] if r["type"] == action["oldValue"]}
             for row in tables[table]:
                 if row["release_id"] is not None and row["release_id"] in listed:
                     _open(table, row, step, action, deep)
@@ -279,7 +286,8 @@ def _open(table: str, row: dict, step: int, action: dict, deep: bool) -> None:
             try:
                 if not apply_edit(target, edit):
                     reason = "exists" if edit["verb"] == "create" else "missing"
-                    warnings.append((step, phase_no, path[0], edit_no, edit["verb"], edit["name"], reason))
+                    skipped = edit_no, edit["verb"], edit["name"], reason
+                    warnings.append((step, phase_no, path[0], *skipped))
             except Unconvertible:
                 failure = (step, "conversion", phase_no, path[0], edit["name"], dumps(met))
                 row["failures"].append(failure)

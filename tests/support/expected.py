@@ -34,16 +34,20 @@ def _one_task_action(t, old, new, *edits, deep=False):
     return model.run_documents(t, [{**action, "edits": edits}], deep)
 
 
+def _edit(verb, name, kind, **parameters):
+    return {"verb": verb, "name": name, "valueDataType": f"{kind}_value", **parameters}
+
+
 def _rename(name, new_name, kind):
-    return {"verb": "updatename", "name": name, "newName": new_name, "valueDataType": f"{kind}_value"}
+    return _edit("updatename", name, kind, newName=new_name)
 
 
 def _create(name, value, kind):
-    return {"verb": "create", "name": name, "value": value, "valueDataType": f"{kind}_value"}
+    return _edit("create", name, kind, value=value)
 
 
 def _set(name, value, kind):
-    return {"verb": "updatevalue", "name": name, "newValue": value, "valueDataType": f"{kind}_value"}
+    return _edit("updatevalue", name, kind, newValue=value)
 
 
 def _drop(name):
@@ -105,7 +109,10 @@ def entity_migration_run(t):
 
 
 def entity_migration_report(t):
-    actions = _actions(t, "plugin_upgrade")
+    return _entity_report(t, _actions(t, "plugin_upgrade"))
+
+
+def _entity_report(t, actions):
     for step, table, n_rows in model.run_entities(t, actions)[1]:
         action = actions[step - 1]
         yield step, table, action["verb"], action["target"], n_rows, action["message"]
@@ -224,7 +231,7 @@ def document_migration_report(t):
     for step, action in enumerate(_actions(t, "plugin_replace"), 1):
         for name, rows in tables.items():
             if (name == "configurations") == (action["target"] == "ci"):
-                counts = (sum(step in row[event] for row in rows) for event in ("opened", "rewritten"))
+                counts = (sum(step in row[key] for row in rows) for key in ("opened", "rewritten"))
                 failed = sum(failure[0] == step for row in rows for failure in row["failures"])
                 yield step, name, *counts, failed, action["message"]
 
@@ -290,7 +297,8 @@ def rewrite_tasks_any_depth(t):
 
 
 def rewrite_task_backups(t):
-    edits = _SERVER, _rename("undoOnError", "undoOnFailure", "boolean"), _set("overrides", "", "json")
+    undo = _rename("undoOnError", "undoOnFailure", "boolean")
+    edits = _SERVER, undo, _set("overrides", "", "json")
     for row in _one_task_action(t, "ferry.ShipTask", "barge.Ship", *edits)["task_backups"]:
         yield row["task_id"], row["release_id"], _status(row), row["json"], row["content"]
 
@@ -304,7 +312,8 @@ def migrate_archive(t):
 
 
 def migrate_task_type(t):
-    edits = _SERVER, _rename("controlName", "command", "string"), _create("attempts", '{"polled":0}', "json")
+    command = _rename("controlName", "command", "string")
+    edits = _SERVER, command, _create("attempts", '{"polled":0}', "json")
     tables = _one_task_action(t, "ferry.ControlTask", "barge.Control", *edits)
     for name, row in _rows(tables, tables):
         if _status(row) != "kept":
@@ -390,7 +399,7 @@ def json_rename_field(t):
 def json_convert_kind(t):
     for row, root in _configurations(t):
         try:
-            if root is not None and model.apply_edit(root, {"verb": "updatekind", "name": "labels"}):
+            if root is not None and model.apply_edit(root, _edit("updatekind", "labels", "string")):
                 yield row["id"], "converted", len(root["labels"]), model.dumps(root)
             else:
                 yield row["id"], "unreadable" if root is None else "skipped", None, None
@@ -401,7 +410,8 @@ def json_convert_kind(t):
 def flatten_release_tasks(t):
     for _, row, phase_no, path, task in _tasks(t, ["releases"]):
         script = None if script_of(task) is None else model.dumps(script_of(task))
-        texts = text_at(task, "id"), model.type_of(task), text_at(task, "title"), text_at(task, "status")
+        task_id, title, status = (text_at(task, key) for key in ("id", "title", "status"))
+        texts = task_id, model.type_of(task), title, status
         yield row["release_id"], phase_no, _dotted(path), len(path), *texts, script
 
 
@@ -426,7 +436,8 @@ def configuration_usage(t):
     for row, root in _configurations(t):
         ref = text_at(root, "id")
         live, archived = (users[ref, name] for name in _RELEASES)
-        yield row["id"], row["type"], ref, len(live), len(set(live)), len(archived), len(set(archived))
+        counts = len(live), len(set(live)), len(archived), len(set(archived))
+        yield row["id"], row["type"], ref, *counts
 
 
 def configuration_type_mismatch(t):
@@ -445,11 +456,13 @@ def configuration_type_mismatch(t):
 def task_index_drift(t):
     for store, name in zip(("live", "archive"), _RELEASES):
         readable = {row["release_id"] for row in t[name] if model.document(name, row) is not None}
-        stored = Counter((row["release_id"], model.type_of(task)) for _, row, *_, task in _tasks(t, [name]))
+        tasks = _tasks(t, [name])
+        stored = Counter((row["release_id"], model.type_of(task)) for _, row, *_, task in tasks)
         indexed = Counter((row["release_id"], row["type"]) for row in t[INDEX_OF[name]])
         for key in stored.keys() | indexed.keys():
             if key[0] in readable and stored[key] != indexed[key]:
-                problem = "miscounted" if stored[key] and indexed[key] else "stale" if indexed[key] else "unindexed"
+                one_sided = "stale" if indexed[key] else "unindexed"
+                problem = "miscounted" if stored[key] and indexed[key] else one_sided
                 yield store, str(key[0]), key[1], indexed[key], stored[key], problem
 
 
@@ -477,23 +490,26 @@ def residual_old_types(t):
             "failed": True,
         }
         if found.startswith("ferry."):
-            yield name, key_text(row), phase_no, _dotted(path), found, next(filter(causes.get, causes))
+            cause = next(filter(causes.get, causes))
+            yield name, key_text(row), phase_no, _dotted(path), found, cause
 
 
 def _top_level_pairs(before, after):
     for old, new in zip(before, after):
-        versions = (tasks_in("releases", model.document("releases", row), deep=False) for row in (old, new))
+        roots = (model.document("releases", row) for row in (old, new))
+        versions = (tasks_in("releases", root, deep=False) for root in roots)
         yield new, [(phase_no, path[0], a, b) for (phase_no, path, a), (*_, b) in zip(*versions)]
 
 
 def field_change_log(t):
     for row, pairs in _top_level_pairs(t["releases"], _migrated(t, "plugin_replace")["releases"]):
         for phase_no, task_no, *versions in pairs:
-            old, new = ({k: model.dumps(v) for k, v in (script_of(task) or {}).items()} for task in versions)
-            for field in old.keys() | new.keys():
-                if old.get(field) != new.get(field):
-                    change = "added" if field not in old else "changed" if field in new else "removed"
-                    yield row["release_id"], phase_no, task_no, field, change, old.get(field), new.get(field)
+            scripts = [script_of(task) or {} for task in versions]
+            for field in set().union(*scripts):
+                old, new = (model.dumps(s[field]) if field in s else None for s in scripts)
+                if old != new:
+                    change = "added" if old is None else "removed" if new is None else "changed"
+                    yield row["release_id"], phase_no, task_no, field, change, old, new
 
 
 def rerun_safety(t):
@@ -530,10 +546,66 @@ def script_conformance(t):
     return ((*key, len(releases), len(set(releases))) for key, releases in found.items())
 
 
-def repository_backup_restore(t):
-    for name in ("entities", "entity_properties", "tasks", "archive_tasks", *_PAYLOADS):
+def _summaries(t, names):
+    for name in names:
         rows = t[name]
         blobs = [row["content"] for row in rows if row.get("content") is not None]
         nulls = sum(cell is None for row in rows for cell in row.values())
         checksum = reduce(xor, map(zlib.crc32, blobs), 0)
         yield name, len(rows), len(set(map(key_text, rows))), nulls, sum(map(len, blobs)), checksum
+
+
+def read_repository(t):
+    return _summaries(t, ("entities", "entity_properties", "tasks", "archive_tasks", *_PAYLOADS))
+
+
+def repository_backup_restore(t):
+    return read_repository(t)
+
+
+_SPLIT_APPS = [
+    model.action("update ci", oldValue="kiln.App", newValue="legacy.App"),
+    model.action("copy ci", oldValue="legacy.App", newValue="kiln.AppNext", newNameSuffix="-v2"),
+    model.action(
+        "create ci_property", ciName="kiln.AppNext", propertyName="verified", boolean_value="true"
+    ),
+    model.action("update ci_property", ciName="legacy.App", oldValue="memoryMb", newValue="memory"),
+    model.action(
+        "delete ci", ciName="attic.Agent", message="Children of the agents need a new parent."
+    ),
+]
+
+
+def preview_migration(t):
+    for done, action in enumerate(_SPLIT_APPS):
+        states = t, model.run_entities(t, _SPLIT_APPS[:done])[0]
+        counts = (model.preview_count(state, action, "entity") for state in states)
+        old = action.get("ciName") or action["oldValue"]
+        new = None if "ciName" in action else action["newValue"]
+        yield done + 1, action["verb"], action["target"], old, new, action["message"], *counts
+
+
+def apply_migration(t):
+    by_type = defaultdict(dict)
+    for entity, owned in _by_entity(model.run_entities(t, _SPLIT_APPS)[0]):
+        by_type[entity["type"]][entity["id"]] = len(owned)
+    return ((name, len(ids), sum(ids.values()), max(ids)) for name, ids in by_type.items())
+
+
+def migration_report(t):
+    return _entity_report(t, _SPLIT_APPS)
+
+
+def write_repository(t):
+    tables = model.run_entities(t, _SPLIT_APPS)[0]
+    return _summaries(tables, tables)
+
+
+def broken_entity_links(t):
+    agents = {row["id"] for row in t["entities"] if row["type"] == "attic.Agent"}
+    after = {row["id"]: row for row in _upgraded(t)["entities"]}
+    for row in after.values():
+        for column in ("parent_id", "secured_ci"):
+            if row[column] in agents:
+                problem = "rebound" if row[column] in after else "dangling"
+                yield row["id"], row["type"], column, row[column], "attic.Agent", problem

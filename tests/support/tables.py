@@ -46,7 +46,8 @@ def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = Path(folder, f"{table}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(table)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 

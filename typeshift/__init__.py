@@ -1 +1,74 @@
-"""Migrate and audit large repositories of typed records with Apache Spark."""
+"""Migrate and audit large repositories of typed records with Apache Spark.
+
+The names here cover a whole migration. Single operators are in ``typeshift.operators``, checks in
+``typeshift.audit``, and worked examples of everything in ``typeshift.jobs``.
+"""
+
+from typeshift.errors import MappingError, TypeshiftError
+from typeshift.functions.edits import AddField, DropField, RenameField, SetValue, StringToList
+from typeshift.functions.values import Kind
+from typeshift.migrations.in_database import migrate_in_database
+from typeshift.migrations.preview import preview_migration
+from typeshift.migrations.resume import run_resumable
+from typeshift.migrations.run import apply_migration, run_mapping_file, run_migration
+from typeshift.migrations.runbook import run_upgrade
+from typeshift.migrations.strict import run_strict
+from typeshift.plans.actions import (
+    AddProperty,
+    CopyEntities,
+    DeleteEntities,
+    DeleteProperty,
+    Mapping,
+    MigrateTasks,
+    RenameProperty,
+    RenameType,
+    RetypeDocuments,
+)
+from typeshift.plans.mapping_file import parse_mapping
+from typeshift.schema import DOCUMENT_TABLES, ENTITY_TABLES
+from typeshift.sources.backup import back_up, restore
+from typeshift.sources.database import Database, export_databases
+from typeshift.sources.layout import Layout
+from typeshift.sources.mappings import load_mapping
+from typeshift.sources.repository import read_repository, write_repository
+from typeshift.sources.snapshots import open_snapshot
+
+__all__ = [
+    "DOCUMENT_TABLES",
+    "ENTITY_TABLES",
+    "AddField",
+    "AddProperty",
+    "CopyEntities",
+    "Database",
+    "DeleteEntities",
+    "DeleteProperty",
+    "DropField",
+    "Kind",
+    "Layout",
+    "Mapping",
+    "MappingError",
+    "MigrateTasks",
+    "RenameField",
+    "RenameProperty",
+    "RenameType",
+    "RetypeDocuments",
+    "SetValue",
+    "StringToList",
+    "TypeshiftError",
+    "apply_migration",
+    "back_up",
+    "export_databases",
+    "load_mapping",
+    "migrate_in_database",
+    "open_snapshot",
+    "parse_mapping",
+    "preview_migration",
+    "read_repository",
+    "restore",
+    "run_mapping_file",
+    "run_migration",
+    "run_resumable",
+    "run_strict",
+    "run_upgrade",
+    "write_repository",
+]

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from typeshift.operators.declarations import FITTING_JSON_KIND, declarations, declared_types
 from typeshift.operators.joins import lookup
 from typeshift.operators.tasks import flatten_tasks
-from typeshift.runtime import constant_map, materialize, union_all
+from typeshift.runtime import constant_map, union_all
 from typeshift.schema import ENTITIES, RELEASES, VALUE_COLUMNS, PayloadTable, Repository
 
+# The category of plugin types that the type column of each table must name.
 CATEGORIES = {
     ENTITIES: "entity",
     "configurations": "configuration",
@@ -17,28 +18,39 @@ CATEGORIES = {
 }
 
 
-def undeclared_type_counts(before: Repository, after: Repository, plugin_types: DataFrame) -> DataFrame:
-    """Per table, the types that no plugin declares, with their rows before and after a migration."""
+def undeclared_type_counts(
+    before: Repository, after: Repository, plugin_types: DataFrame
+) -> DataFrame:
+    """Each table's undeclared types, null included, with their rows before and after."""
 
     def undeclared(table: str) -> DataFrame:
-        rows = before[table].selectExpr("type", "false AS migrated")
-        counts = rows.union(after[table].selectExpr("type", "true")).groupBy("type").agg(
-            F.expr("count_if(NOT migrated) AS rows_before"), F.expr("count_if(migrated) AS rows_after")
+        return (
+            before[table]
+            .selectExpr("type", "false AS migrated")
+            .union(after[table].selectExpr("type", "true"))
+            .groupBy("type")
+            .agg(
+                F.expr("count_if(NOT migrated) AS rows_before"),
+                F.expr("count_if(migrated) AS rows_after"),
+            )
+            .join(declared_types(plugin_types, CATEGORIES[table]), "type", "left_anti")
+            .selectExpr(f"'{table}' AS table_name", "*")
         )
-        unknown = counts.join(declared_types(plugin_types, CATEGORIES[table]), "type", "left_anti")
-        return unknown.selectExpr(f"'{table}' AS table_name", "*")
 
     return union_all(undeclared(table) for table in CATEGORIES if table in before)
 
 
-def property_problems(entities: DataFrame, properties: DataFrame, plugin_types: DataFrame) -> DataFrame:
-    """Per entity of a declared type, the names that are ``missing``, ``undeclared`` or ``wrong_kind``.
+def property_problems(
+    entities: DataFrame, properties: DataFrame, plugin_types: DataFrame
+) -> DataFrame:
+    """The property names that break the declaration of their entity's type.
 
-    ``n_rows`` counts the offending property rows.
+    ``problem`` is ``missing``, ``undeclared`` or ``wrong_kind``, and ``n_rows`` counts the
+    offending rows. Entities of undeclared types are skipped.
     """
     declared = declarations(plugin_types, "entity")
     checked = entities.join(declared_types(plugin_types, "entity"), "type", "left_semi")
-    checked = materialize(checked.selectExpr("id AS entity_id", "type"), "declared-entities")
+    checked = checked.selectExpr("id AS entity_id", "type")
     misplaced = " OR ".join(f"({c} IS NOT NULL AND kind <> '{c}')" for c in VALUE_COLUMNS)
     # Sound rows of optional properties prove nothing, so they are dropped before the shuffle.
     stored = (
@@ -49,35 +61,44 @@ def property_problems(entities: DataFrame, properties: DataFrame, plugin_types:
         .select("entity_id", "name", "type", "kind", "offends")
     )
     expected = checked.join(declared.where("required"), "type").drop("required")
-    problem = "CASE WHEN n_stored = 0 THEN 'missing' WHEN kind IS NULL THEN 'undeclared' ELSE 'wrong_kind' END"
+    problem = """CASE WHEN n_stored = 0 THEN 'missing'
+                      WHEN kind IS NULL THEN 'undeclared'
+                      ELSE 'wrong_kind' END AS problem"""
     return (
         union_all([stored, expected])
         .groupBy("entity_id", "name", "type", "kind")
         .agg(F.expr("count(offends) AS n_stored"), F.expr("count_if(offends) AS n_rows"))
         .where("n_stored = 0 OR n_rows > 0")
-        .selectExpr("entity_id", "name", "type", f"{problem} AS problem", "n_rows")
+        .selectExpr("entity_id", "name", "type", problem, "n_rows")
     )
 
 
-def script_problems(releases: DataFrame, plugin_types: DataFrame, table: PayloadTable = RELEASES) -> DataFrame:
-    """Per declared task type, the fields that are ``missing``, ``undeclared`` or ``wrong_kind``.
+def script_problems(
+    releases: DataFrame, plugin_types: DataFrame, table: PayloadTable = RELEASES
+) -> DataFrame:
+    """The fields that break the declaration of each task type, and in how many scripts.
 
-    A field that holds JSON null counts as absent.
+    ``problem`` is ``missing``, ``undeclared`` or ``wrong_kind``. A field that holds JSON null
+    counts as absent.
     """
-    fitting = constant_map(FITTING_JSON_KIND, "string")
-    rules = "map_from_arrays(declared.name, transform(declared, d -> (try_element_at(fitting, d.kind) AS kind, d.required)))"
-    declared = declared_types(plugin_types, "task").withColumn("fitting", fitting)
-    verdicts = """map_zip_with(
+    fitting = F.try_element_at(constant_map(FITTING_JSON_KIND, "string"), "kind")
+    rules = (
+        declarations(plugin_types, "task")
+        .select("type", "name", F.struct(fitting.alias("kind"), "required").alias("rule"))
+        .groupBy(F.expr("type AS script_type"))
+        .agg(F.expr("map_from_entries(collect_list(struct(name, rule))) AS rules"))
+    )
+    verdicts = """explode(map_zip_with(
         map_filter(field_kinds, (field, kind) -> field <> 'type' AND kind <> 'null'),
         rules,
         (field, kind, rule) -> CASE WHEN kind IS NULL THEN if(rule.required, 'missing', NULL)
                                     WHEN rule IS NULL THEN 'undeclared'
-                                    WHEN NOT (kind <=> rule.kind) THEN 'wrong_kind' END)"""
+                                    WHEN NOT (kind <=> rule.kind) THEN 'wrong_kind' END
+    )) AS (field, problem)"""
     return (
         flatten_tasks(releases.select("release_id", "content"), table, "script_type", "field_kinds")
-        .withColumnRenamed("script_type", "type")
-        .join(declared.selectExpr("type", f"{rules} AS rules"), "type")
-        .selectExpr("type", "release_id", f"explode({verdicts}) AS (field, problem)")
+        .join(F.broadcast(rules), "script_type")
+        .selectExpr("script_type AS type", "release_id", verdicts)
         .where("problem IS NOT NULL")
         .groupBy("type", "field", "problem")
         .agg(F.expr("count(*) AS n_scripts"), F.expr("count(DISTINCT release_id) AS n_releases"))

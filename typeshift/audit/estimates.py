@@ -38,12 +38,16 @@ def payload_sizes(repo: Repository) -> DataFrame:
         )
         for table in payload_tables(repo)
     )
-    quantiles = f"percentile_approx(size, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
-    return sizes.where("size IS NOT NULL").groupBy("table_name").agg(
-        F.expr("count(*) AS n_payloads"),
-        F.expr("sum(size) AS total_bytes"),
-        F.expr("max(size) AS max_bytes"),
-        *(F.expr(f"{quantiles}[{i}] AS p{percent}_bytes") for i, percent in enumerate((50, 90, 99))),
+    return (
+        sizes.where("size IS NOT NULL")
+        .groupBy("table_name")
+        .agg(
+            F.expr("count(*) AS n_payloads"),
+            F.expr("sum(size) AS total_bytes"),
+            F.expr("max(size) AS max_bytes"),
+            F.percentile_approx("size", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("q"),
+        )
+        .selectExpr("* EXCEPT (q)", "q[0] AS p50_bytes", "q[1] AS p90_bytes", "q[2] AS p99_bytes")
     )
 
 
@@ -53,15 +57,21 @@ def sampled_match_share(
     """For each indexed type with ``prefix``, the share of its releases that would really match.
 
     Only a uniform sample of each type's releases is opened: those with the smallest hashes, so
-    the same input gives the same sample.
+    the same input gives the same sample. Spark cuts each task's share down to the sample size
+    before the shuffle, as long as that is within ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
-    listed = index.where(F.col("type").startswith(prefix)).select("release_id", "type").distinct()
-    listed = lookup(listed, releases.select("release_id"), "release_id", row_id="type", how="left_semi")
+    pairs = index.where(F.col("type").startswith(prefix)).select("release_id", "type").distinct()
+    existing = releases.select("release_id")
+    listed = lookup(pairs, existing, "release_id", row_id="type", how="left_semi")
     draw = Window.partitionBy("type").orderBy(F.xxhash64("type", "release_id"), "release_id")
-    sample = listed.withColumn("draw", F.row_number().over(draw)).where(f"draw <= {sample_size}")
     # Once written, the sample's size is known, and it can be joined without shuffling payloads.
-    sample = materialize(sample.groupBy("release_id").agg(F.expr("collect_list(type) AS types")), "sample")
-
+    sample = materialize(
+        listed.withColumn("draw", F.row_number().over(draw))
+        .where(f"draw <= {sample_size}")
+        .groupBy("release_id")
+        .agg(F.expr("collect_list(type) AS types")),
+        "sample",
+    )
     scripts = task_list("content", RELEASES, "script_type", subtasks=False)
     tested = (
         spread(releases, "release_id")
@@ -69,8 +79,9 @@ def sampled_match_share(
         .select("types", scripts.alias("tasks"))
         .selectExpr("tasks.script_type AS stored", "explode(types) AS type")
         .groupBy("type")
-        .agg(F.expr("count(*) AS n_sampled"), F.expr("count_if(array_contains(stored, type)) AS n_matched"))
+        .agg(
+            F.expr("count(*) AS n_sampled"),
+            F.expr("count_if(array_contains(stored, type)) / count(*) AS match_share"),
+        )
     )
-    totals = listed.groupBy("type").agg(F.expr("count(*) AS n_releases"))
-    shares = totals.join(tested, "type")
-    return shares.selectExpr("type", "n_releases", "n_sampled", "n_matched / n_sampled AS match_share")
+    return listed.groupBy("type").agg(F.expr("count(*) AS n_releases")).join(tested, "type")

@@ -37,7 +37,9 @@ def index_drift(repo: Repository) -> DataFrame:
     it in vain, else ``miscounted``.
     """
     compared = concurrently(session_of(repo), lambda store: _type_counts(repo, store), _STORES)
-    problem = "CASE WHEN n_indexed = 0 THEN 'unindexed' WHEN n_stored = 0 THEN 'stale' ELSE 'miscounted' END"
+    problem = """CASE WHEN n_indexed = 0 THEN 'unindexed'
+                      WHEN n_stored = 0 THEN 'stale'
+                      ELSE 'miscounted' END"""
     drifted = union_all(compared.values()).where("n_indexed <> n_stored")
     return drifted.withColumn("problem", F.expr(problem))
 
@@ -62,7 +64,9 @@ def dangling_references(repo: Repository) -> DataFrame:
     return union_all(_dangling(repo, *reference) for reference in REFERENCES)
 
 
-def _dangling(repo: Repository, table: str, column: str, referred: str, nullable: bool) -> DataFrame:
+def _dangling(
+    repo: Repository, table: str, column: str, referred: str, nullable: bool
+) -> DataFrame:
     values = repo[table].selectExpr(f"{column} AS key")
     counts = (values.dropna() if nullable else values).groupBy("key").count()
     keys = repo[referred].selectExpr(f"{key_of(referred)} AS key")
@@ -79,12 +83,12 @@ def _type_counts(repo: Repository, store: str) -> DataFrame:
     types = task_list("content", table, "task_type")["task_type"].alias("types")
     readable = spread(repo[table.name], table.key).select("release_id", types).dropna()
     readable = materialize(readable, "task-types")
-    stored = readable.selectExpr("release_id", "explode(types) AS type", "1 AS n_stored")
-    indexed = repo[table.index].selectExpr("task_id", "release_id", "type", "1 AS n_indexed")
-    indexed = lookup(indexed, readable.select("release_id"), "release_id", row_id="task_id", how="left_semi")
+    stored = readable.selectExpr("release_id", "explode(types) AS type", "true AS stored")
+    indexed = repo[table.index].groupBy("release_id", "type").count()
+    keys = readable.select("release_id")
+    indexed = lookup(indexed, keys, "release_id", row_id="type", how="left_semi")
     return (
         union_all([stored, indexed])
-        .groupBy("release_id", "type")
-        .agg(F.expr("count(n_indexed) AS n_indexed"), F.expr("count(n_stored) AS n_stored"))
-        .selectExpr(f"'{store}' AS store", "string(release_id) AS release_key", "* EXCEPT (release_id)")
+        .groupBy(F.lit(store).alias("store"), F.expr("string(release_id) AS release_key"), "type")
+        .agg(F.expr("coalesce(sum(count), 0) AS n_indexed"), F.expr("count(stored) AS n_stored"))
     )

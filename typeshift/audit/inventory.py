@@ -1,5 +1,7 @@
 """What a repository really holds: the starting point for writing a mapping."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from typeshift.operators.joins import lookup
 from typeshift.operators.payloads import root_strings
 from typeshift.operators.properties import with_property_counts
 from typeshift.operators.tasks import stored_tasks
-from typeshift.runtime import materialize, materialize_all, quoted, spread, union_all
+from typeshift.runtime import materialize, quoted, spread, together, union_all
 from typeshift.schema import (
     ARCHIVE_RELEASES,
     CONFIGURATIONS,
@@ -40,7 +42,8 @@ def table_summaries(repo: Repository) -> DataFrame:
 
 def entity_census(repo: Repository) -> DataFrame:
     """Each entity ``type`` with its ``n_entities``, ``n_properties`` and ``max_entity_id``."""
-    return with_property_counts(repo[ENTITIES], repo[PROPERTIES]).groupBy("type").agg(
+    entities = with_property_counts(repo[ENTITIES], repo[PROPERTIES])
+    return entities.groupBy("type").agg(
         F.expr("count(*) AS n_entities"),
         F.expr("sum(n_properties) AS n_properties"),
         F.expr("max(id) AS max_entity_id"),
@@ -68,7 +71,7 @@ def profile_properties(entities: DataFrame, properties: DataFrame) -> DataFrame:
     """For each entity type and property name: how common it is, its kinds and its usual text."""
     owners = entities.selectExpr("id AS entity_id", "type")
     rows = lookup(properties, owners, "entity_id", how="inner")
-    filled = {f"n_{column.removesuffix('_value')}": f"{column} IS NOT NULL" for column in VALUE_COLUMNS}
+    filled = {f"n_{c.removesuffix('_value')}": f"{c} IS NOT NULL" for c in VALUE_COLUMNS}
     filled["n_empty"] = " AND ".join(f"{column} IS NULL" for column in VALUE_COLUMNS)
     usage = rows.groupBy("type", "name").agg(
         F.expr("count(*) AS n_rows"),
@@ -129,16 +132,20 @@ def configuration_dependents(
         stored_tasks(rows, table, "field_strings")
         .selectExpr("release_id", "explode(field_strings) AS ref")
         .groupBy("ref")
-        .agg(F.expr(f"count(*) AS {store}_tasks"), F.expr(f"count(DISTINCT release_id) AS {store}_releases"))
+        .agg(
+            F.expr(f"count(*) AS {store}_tasks"),
+            F.expr(f"count(DISTINCT release_id) AS {store}_releases"),
+        )
         for store, (rows, table) in stores.items()
     )
     figures = mentions.columns[1:]
     root = root_strings(F.col("content"), CONFIGURATIONS.codec, "id")
-    refs, mentions = materialize_all(
-        refs=spread(configurations, "id").select("id", "type", root["id"].alias("ref")),
-        mentions=mentions.groupBy("ref").agg(*(F.expr(f"sum({n}) AS {n}") for n in figures)),
+    refs = spread(configurations, "id").select("id", "type", root["id"].alias("ref"))
+    totals = mentions.groupBy("ref").agg(*(F.expr(f"sum({n}) AS {n}") for n in figures))
+    refs, totals = together(
+        refs.sparkSession, partial(materialize, refs, "refs"), partial(materialize, totals, "uses")
     )
-    return lookup(refs, mentions, "ref").fillna(0, figures)
+    return lookup(refs, totals, "ref").fillna(0, figures)
 
 
 def _index_usage(index: DataFrame, n_tasks: str, n_releases: str) -> DataFrame:

@@ -1,17 +1,17 @@
 """Trying a migration without publishing it, to find the harm that it would do."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typeshift.migrations.entity import EntityMigration
-from typeshift.operators.documents import Render, retype_task_index, rewrite_tasks
+from typeshift.operators.documents import Render, retype_task_index, rewrite_opened, rewrite_tasks, steps_by_release
 from typeshift.operators.entities import final_type
 from typeshift.operators.joins import lookup
 from typeshift.operators.tasks import task_list
 from typeshift.plans.actions import AddProperty, Mapping, RenameProperty, RenameType, numbered
 from typeshift.plans.routes import type_routes
-from typeshift.runtime import union_all
-from typeshift.schema import ENTITIES, RELEASES, VALUE_COLUMNS, Repository
+from typeshift.runtime import local_table, materialize, union_all
+from typeshift.schema import ENTITIES, RELEASES, VALUE_COLUMNS, Repository, session_of
 
 
 def path_collisions(entities: DataFrame, type_name: str, suffix: str) -> DataFrame:
@@ -48,7 +48,7 @@ def name_collisions(repo: Repository, mapping: Mapping) -> DataFrame:
         .groupBy("entity_id", "name")
         .agg(
             F.expr("count(*) AS n_rows"),
-            F.expr("count(DISTINCT struct(stored_name, added_by)) AS n_origins"),
+            F.expr("count(DISTINCT struct(_stored_name, _step)) AS n_origins"),
             F.count_distinct(F.struct(*VALUE_COLUMNS)).alias("n_values"),
         )
         .where("n_origins > 1")
@@ -59,6 +59,53 @@ def name_collisions(repo: Repository, mapping: Mapping) -> DataFrame:
     )
 
 
+def broken_links(entities: DataFrame, mapping: Mapping) -> DataFrame:
+    """The ``parent_id`` and ``secured_ci`` links to entities that ``mapping`` deletes.
+
+    ``problem`` is ``dangling``, or ``rebound`` if a later copy gives the freed id out again, so
+    that the link silently points at an unrelated entity.
+    """
+    doomed = [start for start, route in type_routes(mapping.steps).items() if route.deleted]
+    after = EntityMigration({ENTITIES: entities}, mapping).tables[ENTITIES]
+    problem = "if(reused, 'rebound', 'dangling') AS problem"
+    deleted = (
+        entities.where(F.col("type").isin(doomed))
+        .join(after.selectExpr("id", "true AS reused"), "id", "left")
+        .selectExpr("id AS target_id", "type AS target_type", problem)
+    )
+    links = after.unpivot(["id", "type"], ["parent_id", "secured_ci"], "column_name", "target_id")
+    return lookup(links, materialize(deleted, "deleted"), "target_id", how="inner")
+
+
+def near_misses(repo: Repository, mapping: Mapping) -> DataFrame:
+    """Stored types that no action matches, though one would if case and padding did not count.
+
+    A database with a lenient collation treats such rows as having the mapped type, so they are
+    easy to overlook. Each needs an action of its own.
+    """
+
+    def loosely(column: str) -> Column:
+        return F.lower(F.regexp_replace(column, r"^\s+|\s+$", "")).alias("loose")
+
+    addressed = {
+        (table, action.type)
+        for action in mapping.actions
+        for table in (action.tables if mapping.system == "document" else [ENTITIES])
+    }
+    mapped = local_table(session_of(repo), sorted(addressed), "table_name string, type string")
+    stored = union_all(
+        rows.groupBy(F.lit(name).alias("table_name"), "type").agg(F.expr("count(*) AS n_rows"))
+        for name, rows in repo.items()
+    )
+    intended = mapped.select("table_name", loosely("type"), F.expr("type AS mapped_type"))
+    return (
+        stored.join(F.broadcast(mapped), ["table_name", "type"], "left_anti")
+        .select("*", loosely("type"))
+        .join(F.broadcast(intended), ["table_name", "loose"])
+        .select("table_name", "type", "mapped_type", "n_rows")
+    )
+
+
 def second_run_damage(releases: DataFrame, index: DataFrame, mapping: Mapping) -> DataFrame:
     """The releases that running ``mapping`` a second time would change again.
 
@@ -66,7 +113,8 @@ def second_run_damage(releases: DataFrame, index: DataFrame, mapping: Mapping) -
     """
     once = rewrite_tasks(releases, index, mapping, render=Render.DRAFT)
     once = once.selectExpr("release_id", "content", "content AS content_once")
-    twice = rewrite_tasks(once, retype_task_index(index, mapping), mapping, render=Render.DRAFT)
+    reopened_by = steps_by_release(retype_task_index(index, mapping), mapping)
+    twice = rewrite_opened(once, reopened_by, mapping, RELEASES, Render.DRAFT)
     first, second = (
         task_list(content, RELEASES, "sorted_json", subtasks=False)
         for content in ("content_once", "content")

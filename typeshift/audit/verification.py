@@ -12,7 +12,14 @@ from typeshift.operators.tasks import flatten_tasks, stored_tasks, task_list
 from typeshift.plans.actions import Mapping, MigrateTasks
 from typeshift.plans.routes import type_routes
 from typeshift.runtime import constant_map, union_all
-from typeshift.schema import INDEX_TABLES, RELEASES, Repository, payload_tables, row_labels
+from typeshift.schema import (
+    INDEX_TABLES,
+    RELEASES,
+    PayloadTable,
+    Repository,
+    payload_tables,
+    row_labels,
+)
 
 
 def reconcile_types(before: Repository, after: Repository) -> DataFrame:
@@ -40,17 +47,13 @@ def residual_scripts(migration: DocumentMigration, prefix: str) -> DataFrame:
     for number, action in migration.mapping.steps_of(MigrateTasks):
         if action.parent_key == SCRIPT_KEY:
             actions.setdefault(action.type, []).append({"step": number, "deep": action.subtasks})
-    scripts = union_all(
-        flatten_tasks(
-            migration.marked[table.name].select(*row_labels(table.name), "_outcome.opened", "content"),
-            table,
-            "phase_no",
-            "task_path",
-            "script_type",
-        )
-        for table in payload_tables(migration.marked)
-        if table.index
-    )
+
+    def scripts_in(table: PayloadTable) -> DataFrame:
+        labels = row_labels(table.name)
+        rows = migration.marked[table.name].select(*labels, "_outcome.opened", "content")
+        return flatten_tasks(rows, table, "phase_no", "task_path", "script_type")
+
+    scripts = union_all(scripts_in(t) for t in payload_tables(migration.marked) if t.index)
     by_type = constant_map(actions, "array<struct<step:int,deep:boolean>>")
     cause = """CASE WHEN actions IS NULL THEN 'unmapped'
                     WHEN contains(task_path, '.') AND NOT array_max(actions.deep) THEN 'subtask'
@@ -65,22 +68,18 @@ def residual_scripts(migration: DocumentMigration, prefix: str) -> DataFrame:
 
 def remaining_types(repo: Repository, types: list[str]) -> DataFrame:
     """For those of the task ``types`` that still occur: their index rows and their scripts."""
-    indexed = (repo[name].selectExpr("type", "true AS indexed") for name in INDEX_TABLES if name in repo)
-    stored = (
-        stored_tasks(repo[table.name], table, "script_type").selectExpr("script_type AS type", "false AS indexed")
-        for table in payload_tables(repo)
-        if table.index
-    )
-    return (
-        union_all([*indexed, *stored])
-        .where(F.col("type").isin(types))
-        .groupBy("type")
-        .agg(F.expr("count_if(indexed) AS index_left"), F.expr("count_if(NOT indexed) AS scripts_left"))
+    indexed = (repo[n].selectExpr("type", "true AS indexed") for n in INDEX_TABLES if n in repo)
+    tables = [table for table in payload_tables(repo) if table.index]
+    scripts = (stored_tasks(repo[table.name], table, "script_type") for table in tables)
+    stored = (rows.selectExpr("script_type AS type", "false AS indexed") for rows in scripts)
+    found = union_all([*indexed, *stored]).where(F.col("type").isin(types))
+    return found.groupBy("type").agg(
+        F.expr("count_if(indexed) AS index_left"), F.expr("count_if(NOT indexed) AS scripts_left")
     )
 
 
 def script_field_changes(releases: DataFrame, index: DataFrame, mapping: Mapping) -> DataFrame:
-    """Every field of a top-level script that ``mapping`` adds, removes or changes, with both values.
+    """The old and new value of each top-level script field that ``mapping`` changes.
 
     Edits never move a task, so old and new scripts pair up by position inside each row, without
     a join.
@@ -89,14 +88,16 @@ def script_field_changes(releases: DataFrame, index: DataFrame, mapping: Mapping
     rewritten = rewrite_tasks(both, index, mapping, render=Render.DRAFT)
     old = task_list("old_content", RELEASES, "phase_no", "task_no", "field_json", subtasks=False)
     new = task_list("content", RELEASES, "field_json", subtasks=False)
-    pairs = "map_zip_with(old.field_json, new.field_json, (_, a, b) -> (a AS old_value, b AS new_value))"
+    pairs = """explode(map_zip_with(
+        old.field_json, new.field_json, (_, a, b) -> struct(a AS old_value, b AS new_value)
+    )) AS (field, pair)"""
     change = """CASE WHEN pair.old_value IS NULL THEN 'added'
                      WHEN pair.new_value IS NULL THEN 'removed' ELSE 'changed' END AS change"""
     return (
         rewritten.where("_outcome.json IS NOT NULL")
         .select("release_id", old.alias("old"), new.alias("new"))
         .selectExpr("release_id", "inline(arrays_zip(old, new))")
-        .selectExpr("release_id", "old.phase_no", "old.task_no", f"explode({pairs}) AS (field, pair)")
+        .selectExpr("release_id", "old.phase_no", "old.task_no", pairs)
         .where("NOT (pair.old_value <=> pair.new_value)")
         .selectExpr("release_id", "phase_no", "task_no", "field", change, "pair.*")
     )
@@ -113,5 +114,6 @@ def recently_used(entities: DataFrame, mapping: Mapping, per_type: int = 5) -> D
         .where(f"rank <= {per_type}")
         .join(F.broadcast(moved.groupBy("type").count()), "type")
         .withColumn("new_type", final_type(routes))
-        .selectExpr("type AS old_type", "rank", "new_type", "id", "path", "modified_at", "count AS n_migrated")
+        .withColumnsRenamed({"type": "old_type", "count": "n_migrated"})
+        .select("old_type", "rank", "new_type", "id", "path", "modified_at", "n_migrated")
     )

@@ -2,6 +2,7 @@
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import Row
 
 # The two forms in which a failure inside the JVM reaches Python.
 JVM_ERRORS = (PySparkException, Py4JJavaError)
@@ -33,3 +34,8 @@ class BackupError(TypeshiftError):
 
 class StrictRunError(TypeshiftError):
     """A strict migration stopped at an action that failed on a row."""
+
+    def __init__(self, failure: Row, consequence: str):
+        row = f"{failure.table_name}:{failure.row_key}"
+        super().__init__(f"step {failure.step} fails on {row} ({failure.reason}); {consequence}")
+        self.failure = failure

@@ -32,25 +32,49 @@ JSON_KINDS = {
 }
 
 
+class _Reader(json.JSONDecoder):
+    def __init__(self) -> None:
+        super().__init__(parse_int=Number, parse_float=Number, parse_constant=self._refuse)
+
+    def __reduce__(self) -> tuple:
+        """The scanner inside cannot be pickled, so each task builds its own."""
+        return _Reader, ()
+
+    @staticmethod
+    def _refuse(token: str) -> None:
+        raise ValueError(f"{token} is not JSON")
+
+
+class _Writer(json.JSONEncoder):
+    def __init__(self, sort_keys: bool) -> None:
+        super().__init__(
+            ensure_ascii=False, check_circular=False, separators=(",", ":"), sort_keys=sort_keys
+        )
+
+    def default(self, number: Number) -> str:
+        return f"{_MARK}{number.literal}{_MARK}"
+
+
+_READER = _Reader()
+_WRITERS = {sort_keys: _Writer(sort_keys) for sort_keys in (False, True)}
+
+
 def parse(text: str) -> JsonValue:
     """Parse one strict JSON value, or raise ``ValueError``."""
     try:
-        return json.loads(text, parse_int=Number, parse_float=Number, parse_constant=_refuse)
+        return _READER.decode(text)
     except RecursionError:
         raise ValueError("nested too deeply") from None
 
 
 def stored_form(value: JsonValue, sort_keys: bool = False) -> str:
     """Write ``value`` without white space, and with only the escapes that JSON demands."""
-    text = json.dumps(
-        value,
-        ensure_ascii=False,
-        check_circular=False,
-        separators=(",", ":"),
-        default=_marked,
-        sort_keys=sort_keys,
-    )
-    return encodable(text.replace(f'"{_MARK}', "").replace(f'{_MARK}"', ""))
+    if isinstance(value, Number):
+        return value.literal
+    text = _WRITERS[sort_keys].encode(value)
+    if _MARK in text:
+        text = text.replace(f'"{_MARK}', "").replace(f'{_MARK}"', "")
+    return encodable(text)
 
 
 def encodable(text: str) -> str:
@@ -62,11 +86,3 @@ def string_at(holder: dict | None, key: str) -> str | None:
     """The value under ``key`` if it is a string."""
     value = holder.get(key) if holder else None
     return encodable(value) if isinstance(value, str) else None
-
-
-def _marked(number: Number) -> str:
-    return f"{_MARK}{number.literal}{_MARK}"
-
-
-def _refuse(token: str) -> None:
-    raise ValueError(f"{token} is not JSON")

@@ -1,11 +1,12 @@
 """Finding the tasks in a release or backup document."""
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 SCRIPT_KEY = "pythonScript"
 
 
-class Task(NamedTuple):
+@dataclass(slots=True)
+class Task:
     """A task object and its place. Positions count from 1; a backup's root is task 0 of phase 0."""
 
     phase_no: int
@@ -37,8 +38,9 @@ def find_tasks(document: dict, single_task: bool, subtasks: bool) -> list[Task]:
     while pending:
         task = pending.pop()
         found.append(task)
-        for position, body in reversed(_objects(task.body, "tasks")):
-            pending.append(Task(task.phase_no, (*task.path, position), body))
+        if "tasks" in task.body:
+            for position, body in reversed(_objects(task.body, "tasks")):
+                pending.append(Task(task.phase_no, (*task.path, position), body))
     return found
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from typeshift.functions.edits import AddField, DropField, RenameField, SetValue
 from typeshift.functions.values import Kind
-from typeshift.migrations.run import apply_migration, publish
+from typeshift.migrations.document import DocumentMigration
+from typeshift.migrations.run import run_migration
 from typeshift.operators import documents
 from typeshift.operators.documents import Render, rewrite_tasks, with_outcome
 from typeshift.plans.actions import Mapping, MigrateTasks, RetypeDocuments
@@ -81,8 +82,9 @@ def migrate_archive(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Migrate the sweep tasks in the archive alone, publish, and describe each archived release."""
     edits = [_MOVE_SERVER, RenameField("keepDays", "retainDays", Kind.INTEGER)]
     mapping = Mapping.of(MigrateTasks("ferry.SweepTask", "barge.Sweep", edits))
-    migration = apply_migration(read_repository(spark, data_dir, ARCHIVE_TABLES), mapping)
-    publish(migration, output_dir or new_folder(spark, "archive"))
+    repo = read_repository(spark, data_dir, ARCHIVE_TABLES)
+    published = run_migration(repo, mapping, output_dir or new_folder(spark, "archive"))
+    migration = DocumentMigration.stored_in(published, mapping)
     retyped = migration.outcomes("archive_tasks").where("status = 'retyped'")
     counts = retyped.groupBy("release_id").agg(F.expr("count(*) AS n_retyped"))
     described = migration.outcomes("archive_releases").join(counts, "release_id", "left")
@@ -99,7 +101,8 @@ def migrate_task_type(
         AddField("attempts", '{"polled":0}', Kind.OBJECT),
     ]
     mapping = Mapping.of(MigrateTasks("ferry.ControlTask", "barge.Control", edits))
-    migration = apply_migration(read_repository(spark, data_dir, TASK_TABLES), mapping)
-    publish(migration, output_dir or new_folder(spark, "control-tasks"))
+    repo = read_repository(spark, data_dir, TASK_TABLES)
+    published = run_migration(repo, mapping, output_dir or new_folder(spark, "control-tasks"))
+    migration = DocumentMigration.stored_in(published, mapping)
     touched = {name: migration.outcomes(name).where("status <> 'kept'") for name in TASK_TABLES}
-    return stacked(touched).select("table_name", "row_key", "release_key", "status", "json")
+    return stacked(touched, "row_key", "release_key", "status", "json")

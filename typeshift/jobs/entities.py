@@ -41,9 +41,7 @@ def copy_entities_with_properties(
     added = {ENTITIES: clones, PROPERTIES: entity_ops.clone_properties(repo[PROPERTIES], clones)}
     grown = {name: repo[name].unionByName(rows.drop("source_id")) for name, rows in added.items()}
     write_repository(grown, output_dir or new_folder(spark, "vaults"))
-    return stacked(added).select(
-        "table_name", "id", "source_id", "name", "type", "path", "entity_id", *VALUE_COLUMNS
-    )
+    return stacked(added, "id", "source_id", "name", "type", "path", "entity_id", *VALUE_COLUMNS)
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +55,8 @@ def delete_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of both tables that remain when the retired agents and their properties go."""
     entities, properties = read_tables(spark, data_dir, *ENTITY_TABLES)
     remaining = entity_ops.delete_entities(entities, properties, "attic.Agent")
-    rows = stacked(dict(zip(ENTITY_TABLES, remaining)))
-    return rows.select("table_name", "id", "name", "type", "parent_id", "entity_id")
+    tables = dict(zip(ENTITY_TABLES, remaining))
+    return stacked(tables, "id", "name", "type", "parent_id", "entity_id")
 
 
 def add_property(spark: SparkSession, data_dir: str) -> DataFrame:

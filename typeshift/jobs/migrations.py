@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from typeshift.errors import MappingError
 from typeshift.migrations.document import DocumentMigration
-from typeshift.migrations.run import Migration, apply_migration, publish, run_mapping_file
+from typeshift.migrations.run import apply_migration, run_mapping_file, run_migration
 from typeshift.migrations.runbook import run_upgrade
 from typeshift.migrations.strict import run_strict
 from typeshift.operators.changes import merge_changes
 from typeshift.operators.documents import Render
+from typeshift.plans.actions import Mapping
 from typeshift.runtime import concurrently, local_table, new_folder, union_all
 from typeshift.schema import (
     DOCUMENT_TABLES,
@@ -30,9 +31,8 @@ def entity_migration_run(
 ) -> DataFrame:
     """Upgrade the entity repository to the new plugin version; return both published tables."""
     _, published = _run(spark, data_dir, "plugin_upgrade", ENTITY_TABLES, output_dir)
-    return stacked(published.read(*ENTITY_TABLES)).select(
-        "table_name", "id", "name", "type", "path", "parent_id", "entity_id", *VALUE_COLUMNS
-    )
+    columns = ("id", "name", "type", "path", "parent_id", "entity_id", *VALUE_COLUMNS)
+    return stacked(published.read(*ENTITY_TABLES), *columns)
 
 
 def entity_migration_report(
@@ -55,9 +55,10 @@ def document_migration_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace a plugin in all six document tables; return what became of every row."""
-    migration, _ = _run(spark, data_dir, "plugin_replace", DOCUMENT_TABLES, output_dir)
-    rows = stacked({name: migration.outcomes(name) for name in DOCUMENT_TABLES})
-    return rows.select("table_name", "row_key", "type", "rewrites", "failures", "json")
+    mapping, published = _run(spark, data_dir, "plugin_replace", DOCUMENT_TABLES, output_dir)
+    migration = DocumentMigration.stored_in(published, mapping)
+    outcomes = concurrently(spark, migration.outcomes, DOCUMENT_TABLES)
+    return stacked(outcomes, "row_key", "type", "rewrites", "failures", "json")
 
 
 def document_migration_report(
@@ -72,10 +73,11 @@ def field_reshape_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit the tasks' fields to a new plugin version; return the rewritten and failed payloads."""
-    migration, _ = _run(spark, data_dir, "field_reshape", TASK_TABLES, output_dir)
-    rows = stacked({name: migration.outcomes(name) for name in TASK_PAYLOAD_TABLES})
-    touched = rows.where("status <> 'kept'")
-    return touched.select("table_name", "row_key", "rewrites", "failures", "json")
+    mapping, published = _run(spark, data_dir, "field_reshape", TASK_TABLES, output_dir)
+    migration = DocumentMigration.stored_in(published, mapping)
+    outcomes = concurrently(spark, migration.outcomes, TASK_PAYLOAD_TABLES)
+    rows = stacked(outcomes, "row_key", "rewrites", "failures", "json")
+    return rows.where("rewrites > 0 OR failures > 0")
 
 
 def edit_warnings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -114,37 +116,34 @@ def write_changeset(spark: SparkSession, data_dir: str, output_dir: str | None =
     stored = write_repository(repo | changesets, output_dir or new_folder(spark, "changeset"))
     changes = {name: stored[f"{name}_changeset"] for name in repo}
     stored.stage({name: merge_changes(stored[name], changes[name]) for name in repo}).commit()
-    return stacked(changes).select("table_name", "id", "op", "changed_columns")
+    return stacked(changes, "id", "op", "changed_columns")
 
 
 def migration_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview every stored mapping file; return its total count, or why it is refused."""
     paths = export_mappings(spark, data_dir, new_folder(spark, "mappings"))
 
-    def preview(name: str) -> tuple[tuple, DataFrame | None]:
+    def preview(name: str) -> tuple[tuple, list[DataFrame]]:
         try:
             counts = run_mapping_file(spark, paths[name], data_dir, preview=True)
         except MappingError as error:
-            return (name, False, None, None, None, str(error)), None
+            return (name, False, None, None, str(error)), []
         mapping = load_mapping(spark, paths[name])
-        verdict = (name, True, mapping.system, len(mapping.steps), 0, None)
-        return verdict, counts.select(F.lit(name).alias("name"), "rows_matched")
+        named = counts.select(F.lit(name).alias("name"), "rows_matched")
+        return (name, True, mapping.system, len(mapping.steps), None), [named]
 
     previews = concurrently(spark, preview, paths).values()
-    verdicts = local_table(
-        spark,
-        [verdict for verdict, _ in previews],
-        "name string, valid boolean, system_type string, n_actions int, rows_matched bigint, error string",
-    )
-    rows = union_all([verdicts, *(counts for _, counts in previews if counts is not None)])
-    return rows.groupBy("name").agg(
-        *((F.sum if column == "rows_matched" else F.max)(column).alias(column) for column in verdicts.columns[1:])
-    )
+    schema = "name string, valid boolean, system_type string, n_actions int, error string"
+    verdicts = local_table(spark, [verdict for verdict, _ in previews], schema)
+    zeros = verdicts.selectExpr("name", "if(valid, 0L, NULL) AS rows_matched")
+    counts = union_all([zeros, *(rows for _, counted in previews for rows in counted)])
+    totals = counts.groupBy("name").agg(F.expr("sum(rows_matched) AS rows_matched"))
+    return F.broadcast(verdicts).join(totals, "name").selectExpr("* EXCEPT (error)", "error")
 
 
 def _run(
     spark: SparkSession, data_dir: str, name: str, tables: tuple[str, ...], output_dir: str | None
-) -> tuple[Migration, Snapshot]:
+) -> tuple[Mapping, Snapshot]:
     mapping = stored_mapping(spark, data_dir, name)
-    migration = apply_migration(read_repository(spark, data_dir, tables), mapping)
-    return migration, publish(migration, output_dir or new_folder(spark, name))
+    repo = read_repository(spark, data_dir, tables)
+    return mapping, run_migration(repo, mapping, output_dir or new_folder(spark, name))

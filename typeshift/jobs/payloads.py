@@ -18,9 +18,8 @@ def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every stored payload, or what is wrong with it."""
     repo = read_repository(spark, data_dir, [table.name for table in PAYLOAD_TABLES])
     decoded = {t.name: payloads.decode_payloads(repo[t.name], t.codec) for t in PAYLOAD_TABLES}
-    return stacked(decoded).selectExpr(
-        "table_name", "row_key", "status", "text", "bigint(octet_length(text)) AS n_bytes"
-    )
+    rows = stacked(decoded, "row_key", "status", "text")
+    return rows.selectExpr("*", "bigint(octet_length(text)) AS n_bytes")
 
 
 def encode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +35,7 @@ def encode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
         "releases": plain.withColumn("text", content.cast("string")),
         "archive_releases": packed.withColumn("text", payloads.payload_text(content, Codec.ZLIB)),
     }
-    return stacked(moved).select("table_name", "row_key", "content", "text")
+    return stacked(moved, "row_key", "content", "text")
 
 
 def flatten_release_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +94,13 @@ def json_set_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_convert_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each configuration's single label into a list of labels."""
     edited = edit_fields(_configurations(spark, data_dir), [StringToList("labels")])
-    status = "CASE WHEN n_applied = 1 THEN 'converted' WHEN n_skipped = 1 THEN 'skipped' ELSE status END"
-    converted = edited.selectExpr("id", f"{status} AS status", "if(n_applied = 1, json, NULL) AS json")
-    n_labels = "json_array_length(get_json_object(json, '$.labels')) AS n_labels"
-    return converted.selectExpr("id", "status", n_labels, "json")
+    status = "CASE n_applied WHEN 1 THEN 'converted' WHEN 0 THEN 'skipped' ELSE status END"
+    json = "if(n_applied = 1, json, NULL)"
+    # The converted key has moved to the end, and its list has at most one element.
+    n_labels = f"int(NOT endswith({json}, ':[]}}'))"
+    return edited.selectExpr(
+        "id", f"{status} AS status", f"{n_labels} AS n_labels", f"{json} AS json"
+    )
 
 
 def _configurations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Dry runs and rehearsals of the stored mappings. None of them changes a table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from typeshift.audit import rehearsals
 from typeshift.migrations.document import DocumentMigration
-from typeshift.migrations.preview import preview_migration
-from typeshift.migrations.run import PREVIEW_TABLES
+from typeshift.migrations.preview import PREVIEW_TABLES, preview_migration
 from typeshift.operators.documents import Render
 from typeshift.runtime import concurrently, union_all
-from typeshift.schema import DOCUMENT_TABLES, ENTITIES, ENTITY_TABLES
+from typeshift.schema import DOCUMENT_TABLES, ENTITIES, ENTITY_TABLES, INDEX_TABLES
 from typeshift.sources.mappings import stored_mapping
 from typeshift.sources.repository import read_repository, read_table, read_tables
 
@@ -28,7 +29,7 @@ def document_migration_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def chained_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain and chained counts side by side, to show where the plain preview misleads."""
     names = ("plugin_upgrade", "plugin_replace")
-    previews = concurrently(spark, lambda name: _preview(spark, data_dir, name), names)
+    previews = concurrently(spark, partial(_preview, spark, data_dir, chained=True), names)
     return union_all(
         counts.selectExpr(
             f"'{name}' AS mapping_name",
@@ -59,6 +60,19 @@ def property_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rehearsals.name_collisions(read_repository(spark, data_dir, ENTITY_TABLES), mapping)
 
 
+def broken_entity_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parent and access links that the plugin upgrade's deletes would break."""
+    mapping = stored_mapping(spark, data_dir, "plugin_upgrade")
+    return rehearsals.broken_links(read_table(spark, data_dir, ENTITIES), mapping)
+
+
+def near_miss_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored types that the plugin replacement misses only by case or padding."""
+    mapping = stored_mapping(spark, data_dir, "plugin_replace")
+    repo = read_repository(spark, data_dir, ["configurations", *INDEX_TABLES])
+    return rehearsals.near_misses(repo, mapping)
+
+
 def rerun_safety(spark: SparkSession, data_dir: str) -> DataFrame:
     """The releases that a second run of the field reshape would damage."""
     mapping = stored_mapping(spark, data_dir, "field_reshape")
@@ -71,7 +85,7 @@ def reverse_namespace_move(spark: SparkSession, data_dir: str) -> DataFrame:
     return rehearsals.irreversible_renames(read_table(spark, data_dir, ENTITIES), mapping)
 
 
-def _preview(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _preview(spark: SparkSession, data_dir: str, name: str, chained: bool = False) -> DataFrame:
     mapping = stored_mapping(spark, data_dir, name)
     repo = read_repository(spark, data_dir, PREVIEW_TABLES[mapping.system])
-    return preview_migration(repo, mapping)
+    return preview_migration(repo, mapping, chained)

@@ -81,7 +81,7 @@ def document_migration_resume(
     tables = snapshots[archive].read(*ARCHIVE_TABLES) | snapshots[live].read(*LIVE_TASK_TABLES)
     decoded = {t.name: decode_payloads(tables[t.name], t.codec) for t in payload_tables(tables)}
     json = "if(status = 'ok', text, NULL) AS json"
-    return stacked(decoded).selectExpr("table_name", "row_key", json)
+    return stacked(decoded, "row_key", "status", "text").selectExpr("table_name", "row_key", json)
 
 
 def repository_backup_restore(

@@ -45,11 +45,12 @@ def delete_entities_cascade(
 ) -> DataFrame:
     """Publish both tables without the retired agents and all below them; return what went."""
     entities, properties = read_tables(spark, data_dir, *ENTITY_TABLES)
-    doomed = hierarchy.subtrees_of(entities, "attic.Agent")
+    doomed = hierarchy.subtrees_of(entities.select("id", "type", "parent_id"), "attic.Agent")
     remaining = dict(zip(ENTITY_TABLES, hierarchy.delete_subtrees(entities, properties, doomed)))
     write_repository(remaining, output_dir or new_folder(spark, "without-agents"))
-    deleted = property_ops.with_property_counts(doomed.join(entities, "id"), properties)
-    return deleted.selectExpr("id", "type", "distance", "anchor_id AS agent_id", "n_properties")
+    return property_ops.with_property_counts(doomed, properties).selectExpr(
+        "id", "type", "_distance AS distance", "_anchor_id AS agent_id", "n_properties"
+    )
 
 
 def copy_entity_subtrees(spark: SparkSession, data_dir: str) -> DataFrame:

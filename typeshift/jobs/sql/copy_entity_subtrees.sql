@@ -7,7 +7,8 @@ WITH RECURSIVE copied (source_id, type, name, path, parent_id) AS (
     FROM entities e JOIN copied c ON e.parent_id = c.source_id
     WHERE e.type IS DISTINCT FROM 'kiln.Gateway'
 ), clones AS (
-    SELECT (SELECT max(id) FROM entities) + row_number() OVER (ORDER BY source_id) AS id, * FROM copied
+    SELECT (SELECT max(id) FROM entities) + row_number() OVER (ORDER BY source_id) AS id, *
+    FROM copied
 )
 SELECT c.* REPLACE (coalesce(parent.id, c.parent_id) AS parent_id)
 FROM clones c LEFT JOIN clones parent ON parent.source_id = c.parent_id

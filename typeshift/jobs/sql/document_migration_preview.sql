@@ -1,8 +1,10 @@
 WITH listed AS (
     SELECT unnest(actions) AS entry, generate_subscripts(actions, 1) AS place
-    FROM (SELECT json_extract(body, '$.actions[*]') AS actions FROM mappings WHERE name = 'plugin_replace')
+    FROM (SELECT json_extract(body, '$.actions[*]') AS actions
+          FROM mappings WHERE name = 'plugin_replace')
 ), steps AS (
-    SELECT row_number() OVER (ORDER BY coalesce((entry ->> 'order')::INTEGER, place), place) AS step,
+    SELECT row_number() OVER (
+               ORDER BY coalesce((entry ->> 'order')::INTEGER, place), place) AS step,
            lower(entry ->> 'type') AS target,
            entry ->> '$.properties.oldValue' AS old_value,
            entry ->> '$.properties.newValue' AS new_value

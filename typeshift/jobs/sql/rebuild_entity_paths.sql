@@ -1,5 +1,7 @@
 WITH RECURSIVE rooted AS (
-    SELECT id, id AS root_id, 0 AS depth, '/' || name AS new_path FROM entities WHERE parent_id IS NULL
+    SELECT id, id AS root_id, 0 AS depth, '/' || name AS new_path
+    FROM entities
+    WHERE parent_id IS NULL
     UNION ALL
     SELECT e.id, root_id, depth + 1, new_path || '/' || e.name
     FROM entities e JOIN rooted r ON e.parent_id = r.id
@@ -9,7 +11,9 @@ WITH RECURSIVE rooted AS (
     SELECT e.id FROM entities e JOIN lost l ON e.parent_id = l.id
 )
 SELECT e.id,
-       CASE WHEN r.id IS NOT NULL THEN 'rooted' WHEN l.id IS NOT NULL THEN 'lost' ELSE 'loop' END AS status,
+       CASE WHEN r.id IS NOT NULL THEN 'rooted'
+            WHEN l.id IS NOT NULL THEN 'lost'
+            ELSE 'loop' END AS status,
        root_id, depth, new_path,
        CASE WHEN new_path IS NOT NULL THEN e.path IS DISTINCT FROM new_path END AS stale
 FROM entities e LEFT JOIN rooted r ON r.id = e.id LEFT JOIN lost l ON l.id = e.id

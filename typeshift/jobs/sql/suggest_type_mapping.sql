@@ -20,7 +20,8 @@ WITH retired AS (
     GROUP BY u.type, o.type
 )
 SELECT old_type,
-       (row_number() OVER (PARTITION BY old_type ORDER BY similarity DESC, new_type))::INTEGER AS rank,
+       (row_number() OVER (
+           PARTITION BY old_type ORDER BY similarity DESC, new_type))::INTEGER AS rank,
        new_type, n_shared, similarity
 FROM scored
 QUALIFY rank <= 3

@@ -1,6 +1,7 @@
 WITH uses AS (
     SELECT type, 'entity' AS source, NULL AS release_key FROM entities
-    UNION ALL SELECT type, 'property', NULL FROM entity_properties p JOIN entities e ON e.id = p.entity_id
+    UNION ALL SELECT type, 'property', NULL
+              FROM entity_properties p JOIN entities e ON e.id = p.entity_id
     UNION ALL SELECT type, 'configuration', NULL FROM configurations
     UNION ALL SELECT type, 'task', release_id::VARCHAR FROM tasks
     UNION ALL SELECT type, 'archived', release_id FROM archive_tasks

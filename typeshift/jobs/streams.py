@@ -5,6 +5,7 @@ Run again with the same ``output_dir``, a job continues with the files that have
 
 from pyspark.sql import DataFrame, SparkSession
 
+from typeshift.migrations.document import DocumentMigration
 from typeshift.plans.actions import DeleteEntities, DeleteProperty, Mapping, RenameProperty
 from typeshift.runtime import new_folder
 from typeshift.schema import ENTITIES, PROPERTIES
@@ -23,7 +24,8 @@ def stream_release_migration(
     target = output_dir or new_folder(spark, "release-stream")
     releases, index = _arrivals(spark, data_dir, "releases"), read_table(spark, data_dir, "tasks")
     exports.start_release_migration(releases, index, mapping, target).awaitTermination()
-    return exports.release_outcomes(open_snapshot(spark, target))
+    streamed = DocumentMigration.stored_in(open_snapshot(spark, target), mapping)
+    return streamed.outcomes("releases").select("release_id", "rewrites", "failures", "json")
 
 
 def stream_property_migration(

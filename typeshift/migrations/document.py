@@ -1,8 +1,9 @@
 """A document mapping applied to configurations, releases, backups, indexes and the archive."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from typeshift.operators.documents import (
@@ -15,13 +16,19 @@ from typeshift.operators.documents import (
 )
 from typeshift.operators.payloads import payload_text
 from typeshift.plans.actions import Mapping
-from typeshift.runtime import concurrently, local_table, materialize, union_all
-from typeshift.schema import CONFIGURATIONS, INDEX_TABLES, Repository, payload_tables, row_labels, session_of
-
-QUARANTINE_SCHEMA = (
-    "step int, table_name string, row_key string, "
-    "reason string, phase_no int, task_no int, field string, stored_value string"
+from typeshift.runtime import concurrently, local_table, materialize, spread, union_all
+from typeshift.schema import (
+    CONFIGURATIONS,
+    DOCUMENT_TABLES,
+    INDEX_TABLES,
+    MARK_COLUMNS,
+    PayloadTable,
+    Repository,
+    payload_tables,
+    row_labels,
+    session_of,
 )
+from typeshift.sources.snapshots import Snapshot
 
 
 @dataclass(frozen=True)
@@ -29,46 +36,62 @@ class DocumentMigration:
     """The effect of a document mapping on some or all of the document tables.
 
     ``marked`` holds the migrated tables with the record of what happened to each row:
-    ``_outcome`` in payload tables and ``_steps`` in indexes. Everything else is derived from it.
+    ``_outcome`` in payload tables and ``_steps`` in indexes. Everything else is derived from it,
+    lazily. To use several results without parsing the payloads for each, ``stage`` the migration
+    or call ``computed``.
     """
 
     mapping: Mapping
     marked: Repository
 
     @classmethod
-    def of(
-        cls, repo: Repository, mapping: Mapping, render: Render = Render.STORED
-    ) -> "DocumentMigration":
+    def of(cls, repo: Repository, mapping: Mapping, render: Render = Render.STORED) -> Self:
         """Apply ``mapping`` to the document tables in ``repo``. Releases need their index."""
         mapping.require_system("document")
         indexes = [name for name in INDEX_TABLES if name in repo]
-        marked = {name: retype_task_index(repo[name], mapping) for name in indexes}
         opened_by = {name: steps_by_release(repo[name], mapping) for name in indexes}
-        for table in payload_tables(repo):
-            rows = repo[table.name]
-            if table is CONFIGURATIONS:
-                marked[table.name] = retype_documents(rows, mapping, render)
-            else:
-                marked[table.name] = rewrite_opened(rows, opened_by[table.index], mapping, table, render)
-        return cls(mapping, marked)
 
-    def computed(self) -> "DocumentMigration":
-        """The same migration with all payload work done, once, into the shared folder.
+        def migrate(table: PayloadTable) -> DataFrame:
+            rows = spread(repo[table.name], table.key)
+            if table is CONFIGURATIONS:
+                return retype_documents(rows, mapping, render)
+            return rewrite_opened(rows, opened_by[table.index], mapping, table, render)
 
-        Call this before using several results, or each of them parses the payloads again.
-        """
+        payloads = concurrently(session_of(repo), migrate, payload_tables(repo))
+        marked = {table.name: rows for table, rows in payloads.items()}
+        return cls(mapping, marked | {n: retype_task_index(repo[n], mapping) for n in indexes})
 
-        def compute(name: str) -> DataFrame:
-            without_text = F.col("_outcome").withField("json", F.expr("string(NULL)"))
-            return materialize(self.marked[name].withColumn("_outcome", without_text), name)
+    @classmethod
+    def stored_in(cls, snapshot: Snapshot, mapping: Mapping) -> Self:
+        """Read back the migration that wrote the document tables of ``snapshot``."""
+        return cls(mapping, {n: snapshot.with_marks(n) for n in DOCUMENT_TABLES if n in snapshot})
 
+    def computed(self) -> Self:
+        """The same migration with all payload work done, once, into scratch tables."""
         names = [table.name for table in payload_tables(self.marked)]
-        return DocumentMigration(self.mapping, self.marked | concurrently(self._spark, compute, names))
+        done = concurrently(self.spark, lambda name: materialize(self.marked[name], name), names)
+        return replace(self, marked=self.marked | done)
+
+    def stage(self, snapshot: Snapshot, continuing: bool = False) -> Snapshot:
+        """Write the migrated tables and the audit tables as the next version of ``snapshot``.
+
+        Rows are written with their marks, which ordinary reads leave out, and the audit tables
+        are drawn from that one column. Each payload is thus parsed once and written once.
+
+        When ``continuing``, the snapshot holds the input and the audit of earlier steps. Tables
+        that no step addresses then stay where they are, and the audit tables are appended to.
+        """
+        addressed = {table for action in self.mapping.actions for table in action.tables}
+        names = [name for name in self.marked if name in addressed or not continuing]
+        staged = snapshot.stage({name: self.marked[name] for name in names})
+        written = replace(self, marked=self.marked | {n: staged.with_marks(n) for n in names})
+        audit = written.audit_tables
+        return staged.stage(append=audit) if continuing else staged.stage(audit)
 
     @property
     def tables(self) -> Repository:
         """The tables after the last step."""
-        return {name: rows.drop("_outcome", "_steps") for name, rows in self.marked.items()}
+        return {name: rows.drop(*MARK_COLUMNS) for name, rows in self.marked.items()}
 
     @property
     def report(self) -> DataFrame:
@@ -79,7 +102,7 @@ class DocumentMigration:
             for table in action.tables
             if table in self.marked
         ]
-        lines = local_table(self._spark, addressed, "step int, table_name string, message string")
+        lines = local_table(self.spark, addressed, "step int, table_name string, message string")
         return (
             union_all([lines, *map(self._visits, self.marked)])
             .groupBy("step", "table_name")
@@ -98,9 +121,13 @@ class DocumentMigration:
 
     @property
     def failures(self) -> DataFrame:
-        """One row per step and payload that it failed on, with the first value that it choked on."""
+        """One row per step and payload that it failed on, with the first unconvertible value."""
         return self._listed("failures")
 
+    def first_failure(self) -> Row | None:
+        """One failure of the earliest step that has any."""
+        return self.failures.orderBy("step", "table_name", "row_key").first()
+
     @property
     def audit_tables(self) -> Repository:
         return {
@@ -127,13 +154,8 @@ class DocumentMigration:
         text = payload_text(F.expr("if(rewrites > 0, content, NULL)"), table.codec)
         return with_outcome(self.marked[name]).withColumn("json", text)
 
-    def increments(self) -> tuple[Repository, Repository]:
-        """What to write if the input is stored already: tables to replace, and rows to append."""
-        addressed = {table for action in self.mapping.actions for table in action.tables}
-        return {name: rows for name, rows in self.tables.items() if name in addressed}, {}
-
     @property
-    def _spark(self) -> SparkSession:
+    def spark(self) -> SparkSession:
         return session_of(self.marked)
 
     def _visits(self, name: str) -> DataFrame:

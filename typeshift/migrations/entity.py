@@ -10,20 +10,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from typeshift.migrations.inserts import new_rows
 from typeshift.operators.changes import diff_tables
-from typeshift.operators.entities import as_clones, final_type
-from typeshift.operators.ids import number_rows
+from typeshift.operators.entities import final_type
 from typeshift.operators.joins import lookup
-from typeshift.operators.properties import surviving, trace_properties
+from typeshift.operators.properties import Owners, property_owners, surviving, trace_properties
 from typeshift.plans.actions import AddProperty, CopyEntities, Mapping
-from typeshift.plans.cohorts import Cohort, rows_matched, stored_cohort, with_inserts
-from typeshift.plans.routes import PROPERTY_CHANGES, property_routes, type_routes
-from typeshift.runtime import local_table, union_all
-from typeshift.schema import ENTITIES, PROPERTIES, VALUE_SCHEMA, Repository
+from typeshift.plans.cohorts import Cohort, rows_matched, with_inserts
+from typeshift.plans.routes import Route, property_route, type_route, type_routes
+from typeshift.runtime import local_table, together, union_all
+from typeshift.schema import ENTITIES, PROPERTIES, Repository
+from typeshift.sources.snapshots import Snapshot
 
 # The one column that actions change in the stored rows of each table.
 _CHANGED_COLUMN = {ENTITIES: "type", PROPERTIES: "name"}
-_REPORT = "step int, table_name string, verb string, target string, rows_affected bigint, message string"
+_REPORT = (
+    "step int, table_name string, verb string, target string, rows_affected bigint, message string"
+)
 
 
 class EntityMigration:
@@ -35,9 +38,8 @@ class EntityMigration:
     def __init__(self, repo: Repository, mapping: Mapping):
         mapping.require_system("entity")
         self.mapping = mapping
+        self.spark = repo[ENTITIES].sparkSession
         self._input = {name: repo[name] for name in _CHANGED_COLUMN if name in repo}
-        self._entities = repo[ENTITIES]
-        self._spark = self._entities.sparkSession
         self._routes = type_routes(mapping.steps)
 
     @cached_property
@@ -55,26 +57,32 @@ class EntityMigration:
                 n_rows = matched[number, ENTITIES if isinstance(action, AddProperty) else table]
                 if table in self._input:
                     rows.append((number, table, action.verb, action.target, n_rows, action.message))
-        return local_table(self._spark, rows, _REPORT).coalesce(1)
+        return local_table(self.spark, rows, _REPORT).coalesce(1)
 
     @property
     def audit_tables(self) -> Repository:
+        """The tables that are published beside the migrated ones."""
         return {"migration_report": self.report}
 
-    def increments(self) -> tuple[Repository, Repository]:
-        """What to write if the input is stored already: tables to replace, and rows to append."""
-        routes = self._routes.items()
-        changes_stored_rows = {
-            ENTITIES: any(route.deleted or route.end != start for start, route in routes),
-            PROPERTIES: bool(self._owner_types),
+    def stage(self, snapshot: Snapshot, continuing: bool = False) -> Snapshot:
+        """Write the migrated tables and the report as the next version of ``snapshot``.
+
+        When ``continuing``, the snapshot holds the input and the report of earlier steps. A table
+        whose stored rows no step changes then only has its new rows appended.
+        """
+        if not continuing:
+            return snapshot.stage(self.tables | self.audit_tables)
+        rewritten = {
+            ENTITIES: any(r.deleted or r.end != start for start, r in self._routes.items()),
+            PROPERTIES: bool(self._owners.routes),
         }
-        replace = {name: self.tables[name] for name in self._input if changes_stored_rows[name]}
+        replace = {name: self.tables[name] for name in self._input if rewritten[name]}
         append = {
             name: self._with_new_rows(name, self._traced[name].limit(0))
-            for name in self._input
-            if name not in replace and self._added_cohorts(name)
+            for name in self._new_rows
+            if not rewritten[name]
         }
-        return replace, append
+        return snapshot.stage(replace, append | self.audit_tables)
 
     def changeset(self, table: str) -> DataFrame:
         """The keyed changes to a table. Only rows that some step touches are compared."""
@@ -82,11 +90,9 @@ class EntityMigration:
         return diff_tables(touched.drop("_final", "_deleted"), self._with_new_rows(table, touched))
 
     def properties_with_origin(self) -> DataFrame:
-        """The migrated properties, each with its ``stored_name`` or the step that it was ``added_by``."""
-        stored = self._traced[PROPERTIES].withColumn("stored_name", F.col("name"))
-        stored = surviving(stored, "name").withColumn("added_by", F.expr("int(NULL)"))
-        added = (rows.withColumnRenamed("_step", "added_by") for rows in self._new_rows(PROPERTIES))
-        return union_all([stored, *added])
+        """The final properties, each with its ``_stored_name`` or the ``_step`` that added it."""
+        stored = self._traced[PROPERTIES].selectExpr("*", "name AS _stored_name", "0 AS _step")
+        return self._assembled(PROPERTIES, stored)
 
     @cached_property
     def _traced(self) -> Repository:
@@ -94,101 +100,86 @@ class EntityMigration:
         doomed = [start for start, route in self._routes.items() if route.deleted]
         deleted = F.col("type").isin(doomed).eqNullSafe(True)
         marks = {"_final": final_type(self._routes), "_deleted": deleted}
-        traced = {ENTITIES: self._entities.withColumns(marks)}
+        traced = {ENTITIES: self._input[ENTITIES].withColumns(marks)}
         if PROPERTIES in self._input:
-            properties = self._input[PROPERTIES]
-            traced[PROPERTIES] = trace_properties(self._entities, properties, self.mapping.steps)
+            traced[PROPERTIES] = trace_properties(self._input[PROPERTIES], self._owners)
         return traced
 
     @cached_property
-    def _owner_types(self) -> list[str]:
-        """The stored types whose stored properties some step renames or deletes."""
-        routes = self._routes.items()
-        return [start for start, route in routes if route.deleted or property_routes(route)]
+    def _owners(self) -> Owners:
+        """The entities whose stored properties change.
+
+        Clones can be among them: a property row that refers to an unused id belongs to the first
+        clone that is given that id, and goes through the later steps with it.
+        """
+        entities, steps = self._input[ENTITIES], self.mapping.steps
+        ids, routes = property_owners(entities, steps)
+        onward = {
+            number: type_route(steps[at + 1 :], action.new_type)
+            for at, (number, action) in enumerate(steps)
+            if isinstance(action, CopyEntities)
+        }
+        if not any(route.changes_properties for route in onward.values()):
+            return Owners(ids, routes)
+        added = [cohort for cohort in with_inserts(steps, self._entity_census) if cohort.added_by]
+        ranges = [ids.limit(0)]
+        for place, number in enumerate(onward, len(routes)):
+            if clones := [cohort for cohort in added if cohort.added_by.number == number]:
+                given = self.spark.range(clones[0].first_id, clones[-1].max_id + 1)
+                ranges.append(given.selectExpr("id AS entity_id", f"{place} AS _route"))
+        first_clones = union_all(ranges).groupBy("entity_id").agg(F.expr("min(_route) AS _route"))
+        unused = first_clones.join(entities.selectExpr("id AS entity_id"), "entity_id", "left_anti")
+        return Owners(ids.union(unused), [*routes, *onward.values()])
 
     @cached_property
     def _cohorts(self) -> list[Cohort]:
-        """Take the census and place the inserts.
+        """The stored cohorts of both tables, and those that the steps add.
 
-        Types and names that the mapping does not mention are counted together as null, so the
+        A census counts the types and names that the mapping does not mention together, so the
         collected rows are bounded by the size of the mapping, whatever the size of the tables.
         """
-        steps = self.mapping.steps
-        named = F.when(F.col("type").isin(list(self._routes)), F.col("type")).alias("type")
-        rows = self._entities.select(F.lit(ENTITIES), named, F.expr("string(NULL)"), "id")
-        if PROPERTIES in self._input:
-            rows = rows.union(self._labelled_properties())
-        census = rows.toDF("table", "type", "name", "id").groupBy("table", "type", "name")
-        counted = census.agg(F.count("*"), F.max("id")).collect()
-        return with_inserts(steps, [stored_cohort(steps, *group) for group in counted])
-
-    def _labelled_properties(self) -> DataFrame:
-        owners = self._entities.where(F.col("type").isin(self._owner_types))
-        owners = owners.selectExpr("id AS entity_id", "type")
-        names = [step.action.name for step in self.mapping.steps_of(*PROPERTY_CHANGES)]
-        named = F.when(F.col("name").isin(names), F.col("name")).alias("name")
-        rows = lookup(self._input[PROPERTIES].select("id", "entity_id", named), owners, "entity_id")
-        return rows.select(F.lit(PROPERTIES), "type", "name", "id")
-
-    def _added_cohorts(self, table: str) -> list[Cohort]:
-        """The cohorts that steps add to a table and no later step deletes."""
-        inserting = CopyEntities if table == ENTITIES else AddProperty
-        if table not in self._input or not self.mapping.steps_of(inserting):
-            return []
-        return [c for c in self._cohorts if c.table == table and c.added_by and not c.route.deleted]
+        if PROPERTIES not in self._input:
+            return with_inserts(self.mapping.steps, self._entity_census)
+        owners = self._owners
+        entities, properties = together(
+            self.spark, lambda: self._entity_census, lambda: self._property_census(owners)
+        )
+        return with_inserts(self.mapping.steps, entities + properties)
 
     @cached_property
-    def _source_starts(self) -> dict[frozenset, int]:
-        """Where the entities of each set of source types start in ``_numbered_sources``."""
-        starts, position = {}, 0
-        for cohort in self._added_cohorts(ENTITIES) + self._added_cohorts(PROPERTIES):
-            if cohort.source_types not in starts:
-                starts[cohort.source_types] = position
-                position += cohort.n_rows
-        return starts
+    def _entity_census(self) -> list[Cohort]:
+        mentioned = F.when(F.col("type").isin(list(self._routes)), F.col("type"))
+        groups = self._input[ENTITIES].groupBy(mentioned).agg(F.count("*"), F.max("id"))
+        return [
+            Cohort(ENTITIES, type_route(self.mapping.steps, name), *figures, frozenset([name]))
+            for name, *figures in groups.collect()
+        ]
 
-    @cached_property
-    def _numbered_sources(self) -> DataFrame:
-        """The entities that new rows stem from, with their ``_rank`` by id in each ``_source`` set."""
-        members = [(name, start) for names, start in self._source_starts.items() for name in names]
-        sources = self._entities.where(F.col("type").isin([name for name, _ in members]))
-        if not self._added_cohorts(ENTITIES):
-            sources = sources.select("id", "type")
-        membership = local_table(self._spark, members, "type string, _source bigint")
-        ranked = number_rows(sources.join(F.broadcast(membership), "type"), ["_source", "id"], "_rank")
-        return ranked.withColumn("_rank", F.expr("_rank - _source"))
-
-    def _new_rows(self, table: str) -> list[DataFrame]:
-        """The rows that steps add to a table, with their ``_step``; an empty list if none."""
-        cohorts = self._added_cohorts(table)
-        if not cohorts:
-            return []
-        return [self._clones(cohorts) if table == ENTITIES else self._constants(cohorts)]
-
-    def _clones(self, cohorts: list[Cohort]) -> DataFrame:
-        details = [(cohort.route.end, cohort.suffix) for cohort in cohorts]
-        rows = self._expand(self._numbered_sources, cohorts, details, "_type string, _suffix string")
-        return as_clones(rows, F.col("_type"), F.col("_suffix")).drop("_type", "_suffix", "_rank")
-
-    def _constants(self, cohorts: list[Cohort]) -> DataFrame:
-        details = [(c.owner_first_id, c.route.end, *c.added_by.action.cells) for c in cohorts]
-        sources = self._numbered_sources.selectExpr("id AS entity_id", "_source", "_rank")
-        rows = self._expand(sources, cohorts, details, f"_clone bigint, name string, {VALUE_SCHEMA}")
-        owner = F.expr("coalesce(_clone + _rank, entity_id)")
-        return rows.withColumn("entity_id", owner).drop("_clone", "_rank")
-
-    def _expand(
-        self, sources: DataFrame, cohorts: list[Cohort], details: list[tuple], schema: str
-    ) -> DataFrame:
-        """One row with a fresh ``id`` for each cohort and each of its source entities."""
-        rows = [
-            (self._source_starts[cohort.source_types], cohort.added_by.number, cohort.first_id, *own)
-            for cohort, own in zip(cohorts, details)
+    def _property_census(self, owners: Owners) -> list[Cohort]:
+        mentioned = F.when(F.col("name").isin(owners.property_names), F.col("name"))
+        rows = self._input[PROPERTIES].select("id", "entity_id", mentioned.alias("name"))
+        if owners.routes:
+            rows = lookup(rows, owners.ids, "entity_id")
+        else:
+            rows = rows.withColumn("_route", F.expr("int(NULL)"))
+        groups = rows.groupBy("_route", "name").agg(F.count("*"), F.max("id"))
+        routes = {None: Route((), None)} | dict(enumerate(owners.routes))
+        return [
+            Cohort(PROPERTIES, property_route(routes[place], name), *figures)
+            for place, name, *figures in groups.collect()
         ]
-        inserts = local_table(self._spark, rows, f"_source bigint, _step int, _first bigint, {schema}")
-        expanded = sources.join(F.broadcast(inserts), "_source")
-        return expanded.withColumn("id", F.expr("_first + _rank")).drop("_source", "_first")
 
-    def _with_new_rows(self, table: str, traced: DataFrame) -> DataFrame:
+    @cached_property
+    def _new_rows(self) -> Repository:
+        """The rows that steps add and no later step deletes, for the tables that get any."""
+        if not self.mapping.steps_of(CopyEntities, AddProperty):
+            return {}
+        lasting = [c for c in self._cohorts if c.added_by and not c.route.deleted]
+        return new_rows(self._input[ENTITIES], [c for c in lasting if c.table in self._input])
+
+    def _assembled(self, table: str, traced: DataFrame) -> DataFrame:
         stored = surviving(traced, _CHANGED_COLUMN[table])
-        return union_all([stored, *self._new_rows(table)]).drop("_step")
+        return union_all([stored, self._new_rows[table]]) if table in self._new_rows else stored
+
+    def _with_new_rows(self, table: str, traced: DataFrame) -> DataFrame:
+        return self._assembled(table, traced).drop("_step")

@@ -53,9 +53,6 @@ def run_resumable(
 def _stage_steps(snapshot: Snapshot, source: Repository, mapping: Mapping, last: int) -> Snapshot:
     """Write the effect of the uncommitted steps up to ``last``, reusing unchanged tables."""
     pending = mapping.between(snapshot.state.get("step", 0) + 1, last)
-    if not snapshot.version:
-        migration = apply_migration(source, pending)
-        return snapshot.stage(migration.tables | migration.audit_tables)
-    migration = apply_migration(snapshot.read(*source), pending)
-    replace, append = migration.increments()
-    return snapshot.stage(replace, append | migration.audit_tables)
+    continuing = snapshot.version > 0
+    current = snapshot.read(*source) if continuing else source
+    return apply_migration(current, pending).stage(snapshot, continuing)

@@ -7,20 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from typeshift.errors import RepositoryError
 from typeshift.migrations.document import DocumentMigration
 from typeshift.migrations.entity import EntityMigration
-from typeshift.migrations.preview import preview_migration
+from typeshift.migrations.preview import PREVIEW_TABLES, preview_migration
 from typeshift.plans.actions import SYSTEM_TABLES, Mapping
-from typeshift.schema import ENTITY_TABLES, Repository
+from typeshift.schema import Repository
 from typeshift.sources.layout import STANDARD_LAYOUT, Layout
 from typeshift.sources.mappings import load_mapping
-from typeshift.sources.repository import read_repository, write_repository
-from typeshift.sources.snapshots import Snapshot
+from typeshift.sources.repository import read_repository
+from typeshift.sources.snapshots import Snapshot, open_snapshot
 
 log = logging.getLogger(__name__)
 
 Migration = EntityMigration | DocumentMigration
 
-PREVIEW_TABLES = {"entity": ENTITY_TABLES, "document": ("configurations", "tasks")}
-
 
 def apply_migration(repo: Repository, mapping: Mapping) -> Migration:
     """Apply all steps in order to the tables of ``repo`` that belong to the mapping's system.
@@ -30,12 +28,13 @@ def apply_migration(repo: Repository, mapping: Mapping) -> Migration:
     """
     if mapping.system == "entity":
         return EntityMigration(repo, mapping)
-    return DocumentMigration.of(repo, mapping).computed()
+    return DocumentMigration.of(repo, mapping)
 
 
-def publish(migration: Migration, target: str) -> Snapshot:
+def run_migration(repo: Repository, mapping: Mapping, target: str) -> Snapshot:
     """Publish the migrated tables and their audit record, all together or not at all."""
-    snapshot = write_repository(migration.tables | migration.audit_tables, target)
+    migration = apply_migration(repo, mapping)
+    snapshot = migration.stage(open_snapshot(migration.spark, target)).commit()
     log.info("published version %d of %s, with migration_report", snapshot.version, target)
     return snapshot
 
@@ -61,4 +60,4 @@ def run_mapping_file(
     if target is None:
         raise RepositoryError("a run needs a target to publish to")
     repo = read_repository(spark, location, SYSTEM_TABLES[mapping.system], layout)
-    return publish(apply_migration(repo, mapping), target)["migration_report"]
+    return run_migration(repo, mapping, target)["migration_report"]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from typeshift.audit.verification import remaining_types
 from typeshift.migrations.preview import preview_migration
-from typeshift.migrations.run import apply_migration, publish
+from typeshift.migrations.run import run_migration
 from typeshift.plans.actions import Mapping, MigrateTasks
 from typeshift.runtime import materialize
 from typeshift.schema import Repository
@@ -22,7 +22,7 @@ def run_upgrade(repo: Repository, mapping: Mapping, backup_folder: str, target:
     mapping.require_system("document")
     preview = materialize(preview_migration(repo, mapping), "preview")
     back_up(repo, backup_folder)
-    published = publish(apply_migration(repo, mapping), target)
+    published = run_migration(repo, mapping, target)
 
     altered = published["migration_report"].where("table_name IN ('configurations', 'tasks')")
     types = [step.action.type for step in mapping.steps_of(MigrateTasks)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from typeshift.errors import StrictRunError
 from typeshift.migrations.document import DocumentMigration
-from typeshift.migrations.run import apply_migration, publish
+from typeshift.migrations.run import run_migration
 from typeshift.operators.documents import Render
 from typeshift.plans.actions import Mapping
 from typeshift.runtime import local_table, union_all
@@ -30,6 +30,7 @@ class StrictRun:
 
     @property
     def failed_row(self) -> str | None:
+        """The table and key of the failing row."""
         return self.failure and f"{self.failure.table_name}:{self.failure.row_key}"
 
     def outcome(self, step: int) -> str:
@@ -40,33 +41,42 @@ class StrictRun:
 
     def summary(self) -> DataFrame:
         """One row per step: its outcome, what it rewrote, and the rows left of both its types."""
-        spark = self.snapshot.spark
-        steps, watched = [], []
-        for number, action in self.mapping.steps:
-            outcome = self.outcome(number)
-            steps.append((number, outcome, self.failed_row if outcome == "rolled_back" else None))
-            watched.append((number, action.target, action.type, True))
-            watched.append((number, action.target, action.new_type, False))
-        steps = local_table(spark, steps, "step int, outcome string, failed_row string")
-        watched = local_table(spark, watched, "step int, target string, type string, old boolean")
-        stored = union_all(
-            self.snapshot[table].groupBy("type", F.lit(target).alias("target")).count()
-            for table, target in _TYPED_TABLES.items()
-            if table in self.snapshot
+        fates = [(step.number, self.outcome(step.number)) for step in self.mapping.steps]
+        steps = local_table(self.snapshot.spark, fates, "step int, outcome string")
+        report = self.snapshot["migration_report"]
+        rewritten = report.where(~F.col("table_name").isin(*INDEX_TABLES))
+        failed_row = F.when(F.col("outcome") == "rolled_back", self.failed_row)
+        return (
+            union_all([steps, rewritten, self._rows_of_both_types()])
+            .groupBy("step")
+            .agg(
+                F.expr("max(outcome) AS outcome"),
+                F.expr("sum(if(old, count, 0)) AS old_rows"),
+                F.expr("sum(if(NOT old, count, 0)) AS new_rows"),
+                F.expr("coalesce(sum(rows_affected), 0) AS payloads_rewritten"),
+            )
+            .withColumn("failed_row", failed_row.cast("string"))
         )
-        rewritten = self.snapshot["migration_report"].where(~F.col("table_name").isin(*INDEX_TABLES))
-        counts = [steps.select("step"), stored.join(F.broadcast(watched), ["target", "type"]), rewritten]
-        totals = union_all(counts).groupBy("step").agg(
-            F.expr("sum(if(old, count, 0)) AS old_rows"),
-            F.expr("sum(if(NOT old, count, 0)) AS new_rows"),
-            F.expr("coalesce(sum(rows_affected), 0) AS payloads_rewritten"),
-        )
-        return totals.join(F.broadcast(steps), "step").select("step", "outcome", *totals.columns[1:], "failed_row")
 
     def raise_if_stopped(self) -> None:
+        """Turn a run that did not commit every step into an error."""
         if self.failure:
-            step, reason = self.failure.step, self.failure.reason
-            raise StrictRunError(f"step {step} was rolled back at {self.failed_row} ({reason})")
+            raise StrictRunError(self.failure, "the steps before it were published")
+
+    def _rows_of_both_types(self) -> DataFrame:
+        types = [
+            (number, action.target, name, old)
+            for number, action in self.mapping.steps
+            for name, old in ((action.type, True), (action.new_type, False))
+        ]
+        schema = "step int, target string, type string, old boolean"
+        watched = local_table(self.snapshot.spark, types, schema)
+        stored = union_all(
+            self.snapshot[table].groupBy(F.lit(target).alias("target"), "type").count()
+            for table, target in _TYPED_TABLES.items()
+            if table in self.snapshot
+        )
+        return stored.join(F.broadcast(watched), ["target", "type"])
 
 
 def run_strict(repo: Repository, mapping: Mapping, target: str) -> StrictRun:
@@ -76,10 +86,9 @@ def run_strict(repo: Repository, mapping: Mapping, target: str) -> StrictRun:
     finds the failing step, and one pass applies the steps before it: two passes however many
     actions there are, and the failing action never reaches any table.
     """
-    failures = DocumentMigration.of(repo, mapping, Render.NONE).failures
-    failure = failures.orderBy("step", "table_name", "row_key").first()
+    failure = DocumentMigration.of(repo, mapping, Render.NONE).first_failure()
     committed = mapping.between(1, failure.step - 1) if failure else mapping
-    run = StrictRun(mapping, publish(apply_migration(repo, committed), target), failure)
+    run = StrictRun(mapping, run_migration(repo, committed, target), failure)
     if failure:
         log.warning("stopped before step %d, which fails on %s", failure.step, run.failed_row)
     return run

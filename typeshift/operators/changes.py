@@ -16,14 +16,15 @@ def diff_tables(before: DataFrame, after: DataFrame, key: str = "id") -> DataFra
     """
     values = [column for column in before.columns if column != key]
     row = F.struct(*map(quoted, values))
-    pairs = before.select(key, row.alias("_old")).join(after.select(key, row.alias("_new")), key, "full")
+    old, new = before.select(key, row.alias("_old")), after.select(key, row.alias("_new"))
     differing = (
         F.when(F.expr(f"NOT (_old.{quoted(column)} <=> _new.{quoted(column)})"), column)
         for column in values
     )
     op = "CASE WHEN _old IS NULL THEN 'insert' WHEN _new IS NULL THEN 'delete' ELSE 'update' END"
     return (
-        pairs.where("NOT (_old <=> _new)")
+        old.join(new, key, "full")
+        .where("NOT (_old <=> _new)")
         .withColumn("op", F.expr(op))
         .select(
             *(key if column == key else f"_new.{quoted(column)}" for column in before.columns),

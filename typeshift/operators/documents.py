@@ -30,9 +30,11 @@ from typeshift.schema import CONFIGURATIONS, RELEASES, PayloadTable
 _OUTCOME = """
     opened array<int>, rewritten array<int>, n_matched int, max_depth int,
     failures array<struct<
-        step:int, reason:string, phase_no:int, task_no:int, field:string, stored_value:string>>,
+        step:int, reason:string, phase_no:int, task_no:int, field:string, stored_value:string
+    >>,
     warnings array<struct<
-        step:int, phase_no:int, task_no:int, edit_no:int, verb:string, field:string, reason:string>>,
+        step:int, phase_no:int, task_no:int, edit_no:int, verb:string, field:string, reason:string
+    >>,
     json string, content binary
 """
 
@@ -88,13 +90,15 @@ def retype_task_index(index: DataFrame, mapping: Mapping) -> DataFrame:
     """Rename task types in an index, adding the numbers of the ``_steps`` that matched each row."""
     routes = type_routes(mapping.steps_of(MigrateTasks))
     numbers = constant_map({start: route.numbers for start, route in routes.items()}, "array<int>")
-    return index.withColumns({"_steps": F.try_element_at(numbers, "type"), "type": final_type(routes)})
+    matched = F.try_element_at(numbers, "type")
+    return index.withColumns({"_steps": matched, "type": final_type(routes)})
 
 
 def steps_by_release(index: DataFrame, mapping: Mapping) -> DataFrame:
     """The ``_steps`` that open each release, each going by the index as earlier ones leave it."""
     types = [step.action.type for step in mapping.steps_of(MigrateTasks)]
     listed = index.where(F.col("type").isin(types)).where("release_id IS NOT NULL")
+    # The set holds step numbers, so it is no larger than the mapping however big the release is.
     return (
         retype_task_index(listed, mapping)
         .selectExpr("release_id", "explode_outer(_steps) AS step")
@@ -114,7 +118,8 @@ def rewrite_tasks(
 
     An action opens only rows whose ``release_id`` the index lists for its type.
     """
-    return rewrite_opened(payloads, steps_by_release(index, mapping), mapping, table, render)
+    opened_by = steps_by_release(index, mapping)
+    return rewrite_opened(spread(payloads, table.key), opened_by, mapping, table, render)
 
 
 def rewrite_opened(
@@ -126,7 +131,7 @@ def rewrite_opened(
     def rewrite(blob: bytes | None, numbers: list[int] | None) -> dict | None:
         return _rewrite(blob, [steps[n] for n in numbers], table, render) if numbers else None
 
-    rows = lookup(spread(payloads, table.key), opened_by, "release_id", row_id=table.key)
+    rows = lookup(payloads, opened_by, "release_id", row_id=table.key)
     outcome = map_rows(rewrite, _OUTCOME, F.expr("if(_steps IS NULL, NULL, content)"), "_steps")
     return _with_new_content(rows, outcome).drop("_steps")
 
@@ -147,7 +152,7 @@ def with_outcome(rewritten: DataFrame) -> DataFrame:
         "coalesce(array_size(_outcome.warnings), 0) AS n_skipped",
         "_outcome.json",
     )
-    status = "CASE WHEN failures > 0 THEN 'failed' WHEN rewrites > 0 THEN 'rewritten' ELSE 'kept' END"
+    status = "if(failures > 0, 'failed', if(rewrites > 0, 'rewritten', 'kept'))"
     return counted.withColumn("status", F.expr(status)).drop("_outcome")
 
 
@@ -200,7 +205,8 @@ def _apply_step(step: Step, matches: list[Task], outcome: dict) -> None:
         try:
             for edit_no, edit in enumerate(action.edits, 1):
                 if not edit.apply(fields):
-                    warnings.append((number, *place, edit_no, edit.verb, edit.name, edit.skip_reason))
+                    skipped = (edit_no, edit.verb, edit.name, edit.skip_reason)
+                    warnings.append((number, *place, *skipped))
         except ConversionFailed as failure:
             met = stored_form(failure.value)
             outcome["failures"].append((number, "conversion", *place, failure.name, met))

@@ -4,49 +4,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typeshift.operators.ids import assign_ids
-from typeshift.operators.joins import lookup
+from typeshift.operators.joins import fits_broadcast, lookup, salted_join
 from typeshift.runtime import materialize, union_all
 
+# Pointers that fit a broadcast are followed this often per pass, since no shuffle lies between.
+BROADCAST_HOPS = 5
 
-def nearest_ancestors(
+_POINTER = ("_status", "_anchor_id", "_distance", "_trail")
+
+
+def with_nearest_anchor(
     entities: DataFrame, is_anchor: Column, anchor_path: Column | None = None
 ) -> DataFrame:
     """For each entity, find the nearest anchor among itself and its ancestors.
 
-    Returns ``id`` and a ``status``: ``found``, ``lost`` if the chain ends at a null or unknown
-    parent first, or ``loop`` if it never ends. A found row has the ``anchor_id``, its
-    ``distance`` in links, and a ``trail``: the anchor's ``anchor_path`` followed by "/" and the
-    name of each entity on the way down.
+    Adds a ``_status``: ``found``, ``lost`` if the chain ends at a null or unknown parent first,
+    or ``loop`` if it never ends. A found row has the ``_anchor_id``, its ``_distance`` in links,
+    and a ``_trail``: the anchor's ``anchor_path``, then "/" and each name on the way down.
 
-    Every entity holds a pointer up its chain and takes over the pointer of the entity that it
-    points at, so the number of joins grows with the logarithm of the depth. Of the chains that
-    end, the shortest unsettled one settles in every pass. A pass that settles nothing therefore
-    leaves only loops.
+    Most entities are leaves. Only the parents take part in the iteration, and one last join hands
+    their answers down.
     """
     link = F.expr("concat('/', name)" if anchor_path is not None else "string(NULL)")
-    anchored = entities.withColumn("_anchor", is_anchor).withColumn(
-        "trail", F.when(F.col("_anchor"), anchor_path).otherwise(link)
-    )
-    state = anchored.selectExpr(
-        "id",
-        "CASE WHEN _anchor THEN 'found' WHEN parent_id IS NULL THEN 'lost' END AS status",
-        "if(_anchor, id, parent_id) AS anchor_id",
-        "if(_anchor, 0, 1) AS distance",
-        "trail",
-    )
-    settled, n_open = [], None
-    while True:
-        known = union_all([*settled, state])
-        settled.append(state.where("status IS NOT NULL"))
-        state = materialize(_jump(state.where("status IS NULL"), known), "ancestors")
-        n_open, n_before = state.where("status IS NULL").count(), n_open
-        if n_open in (0, n_before):
-            break
-    return union_all([*settled, state]).selectExpr(
-        "id",
-        "coalesce(status, 'loop') AS status",
-        *(f"if(status = 'found', {c}, NULL) AS {c}" for c in ("anchor_id", "distance", "trail")),
+    ended = F.isnull("parent_id")
+    start = entities.withColumns(
+        {
+            "_status": F.when(is_anchor, "found").when(ended, "lost"),
+            "_anchor_id": F.when(is_anchor, F.col("id")).otherwise(F.col("parent_id")),
+            "_distance": F.when(is_anchor | ended, 0).otherwise(1),
+            "_trail": F.when(is_anchor, anchor_path).otherwise(link),
+        }
     )
+    unsettled = start.where("_status IS NULL")
+    parent_ids = unsettled.selectExpr("parent_id AS id").distinct()
+    parents = _settle(start.select("id", *_POINTER).join(parent_ids, "id", "left_semi"))
+    answered = _extended(lookup(unsettled, _tips(parents), "_anchor_id"))
+    found = {column: F.expr(f"if(_status = 'found', {column}, NULL)") for column in _POINTER[1:]}
+    rows = start.where("_status IS NOT NULL").unionByName(answered)
+    return rows.withColumns(found).fillna("loop", "_status")
 
 
 def rebuild_paths(entities: DataFrame) -> DataFrame:
@@ -55,21 +50,21 @@ def rebuild_paths(entities: DataFrame) -> DataFrame:
     ``status`` is ``rooted``, ``lost`` or ``loop``. ``stale`` says whether the stored path differs
     from the new one, and is null if a missing name or root leaves no new path.
     """
-    roots = nearest_ancestors(entities, F.isnull("parent_id"), F.expr("concat('/', name)"))
-    return roots.join(entities.select("id", "path"), "id").selectExpr(
+    rooted = with_nearest_anchor(entities, F.isnull("parent_id"), F.expr("concat('/', name)"))
+    return rooted.selectExpr(
         "id",
-        "if(status = 'found', 'rooted', status) AS status",
-        "anchor_id AS root_id",
-        "distance AS depth",
-        "trail AS new_path",
-        "if(trail IS NULL, NULL, NOT (trail <=> path)) AS stale",
+        "if(_status = 'found', 'rooted', _status) AS status",
+        "_anchor_id AS root_id",
+        "_distance AS depth",
+        "_trail AS new_path",
+        "if(_trail IS NULL, NULL, NOT (_trail <=> path)) AS stale",
     )
 
 
 def subtrees_of(entities: DataFrame, type_name: str, top_path: Column | None = None) -> DataFrame:
-    """The entities of a type and all entities below them, as found by ``nearest_ancestors``."""
-    found = nearest_ancestors(entities, F.col("type") == type_name, top_path)
-    return found.where("status = 'found'").drop("status")
+    """The entities of a type and all below them, with the columns of ``with_nearest_anchor``."""
+    marked = with_nearest_anchor(entities, F.col("type") == type_name, top_path)
+    return materialize(marked.where("_status = 'found'"), "subtrees")
 
 
 def delete_subtrees(
@@ -77,7 +72,7 @@ def delete_subtrees(
 ) -> tuple[DataFrame, DataFrame]:
     """Both tables without the entities in ``subtrees`` and their properties."""
     return (
-        entities.join(subtrees.select("id"), "id", "left_anti").to(entities.schema),
+        lookup(entities, subtrees.select("id"), "id", how="left_anti"),
         lookup(properties, subtrees.selectExpr("id AS entity_id"), "entity_id", how="left_anti"),
     )
 
@@ -89,18 +84,16 @@ def clone_subtrees(entities: DataFrame, old: str, new: str, suffix: str) -> Data
     keep type and name and get a path below their new parent. Parent links point at the parent's
     clone where there is one.
     """
-    members = subtrees_of(entities, old, F.concat("path", F.lit(suffix)))
-    members = members.selectExpr("id", "distance = 0 AS _top", "trail AS _path")
-    is_top = F.col("_top")
-    sources = entities.join(members, "id").withColumns(
+    is_top = F.expr("_distance = 0")
+    sources = subtrees_of(entities, old, F.concat("path", F.lit(suffix))).withColumns(
         {
             "source_id": F.col("id"),
             "type": F.when(is_top, new).otherwise(F.col("type")),
             "name": F.concat("name", F.when(is_top, suffix).otherwise("")),
-            "path": F.col("_path"),
+            "path": F.col("_trail"),
         }
     )
-    clones = assign_ids(sources.drop("_top", "_path"), entities, "source_id")
+    clones = assign_ids(sources.drop(*_POINTER), entities, "source_id")
     parents = clones.selectExpr("source_id AS parent_id", "id AS _parent_clone")
     return (
         lookup(clones, parents, "parent_id")
@@ -109,19 +102,46 @@ def clone_subtrees(entities: DataFrame, old: str, new: str, suffix: str) -> Data
     )
 
 
-def _jump(unsettled: DataFrame, known: DataFrame) -> DataFrame:
-    """Extend each pointer by the one at its tip. Many pointers end on the same few entities."""
-    tips = known.selectExpr(
-        "id AS anchor_id",
-        "status AS tip_status",
-        "anchor_id AS tip_anchor_id",
-        "distance AS tip_distance",
-        "trail AS tip_trail",
-    )
-    return lookup(unsettled, tips, "anchor_id").selectExpr(
-        "id",
-        "if(tip_distance IS NULL, 'lost', tip_status) AS status",
-        "tip_anchor_id AS anchor_id",
-        "distance + tip_distance AS distance",
-        "concat(tip_trail, trail) AS trail",
-    )
+def _settle(pointers: DataFrame) -> DataFrame:
+    """Follow every pointer to the end of its chain; those in or below a loop keep a null status.
+
+    In each pass a pointer takes over the one at its tip, so its reach at least doubles and the
+    passes grow with the logarithm of the depth. A chain that ends beyond the reach passes through
+    one that only just fits it. Once there is no such chain, only loops are left.
+    """
+    settled, latest = [], materialize(pointers, "pointers")
+    while True:
+        tips = _tips(union_all([*settled, latest]))
+        settled.append(latest.where("_status IS NOT NULL"))
+        latest = materialize(_jump(latest.where("_status IS NULL"), tips), "pointers")
+        reach, longest = latest.selectExpr(
+            "max(_distance) FILTER (WHERE _status IS NULL)",
+            "max(_distance) FILTER (WHERE _status IS NOT NULL)",
+        ).first()
+        if reach is None or longest != reach - 1:
+            return union_all([*settled, latest])
+
+
+def _jump(pointers: DataFrame, tips: DataFrame) -> DataFrame:
+    """Lengthen the pointers. Ever more of them end on the same few entities near the roots."""
+    if not fits_broadcast(tips):
+        return _extended(salted_join(pointers, tips, "_anchor_id"))
+    for _ in range(BROADCAST_HOPS):
+        pointers = _extended(pointers.join(F.broadcast(tips), "_anchor_id", "left"))
+    return pointers
+
+
+def _tips(pointers: DataFrame) -> DataFrame:
+    return pointers.selectExpr("id AS _anchor_id", *(f"{name} AS _tip{name}" for name in _POINTER))
+
+
+def _extended(joined: DataFrame) -> DataFrame:
+    """Each unsettled pointer followed by the one at its tip. An unknown tip ends the chain."""
+    longer = {
+        "_status": "if(_tip_distance IS NULL, 'lost', _tip_status)",
+        "_anchor_id": "_tip_anchor_id",
+        "_distance": "_distance + coalesce(_tip_distance, 0)",
+        "_trail": "concat(_tip_trail, _trail)",
+    }
+    updates = {name: F.expr(f"if(_status IS NULL, {new}, {name})") for name, new in longer.items()}
+    return joined.withColumns(updates).drop(*(f"_tip{name}" for name in _POINTER))

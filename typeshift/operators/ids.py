@@ -1,27 +1,29 @@
 """Consecutive, repeatable ids, without sorting all rows in one task."""
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typeshift.runtime import materialize
+from typeshift.runtime import constant, materialize, together
 
 
 def assign_ids(
     new_rows: DataFrame, existing: DataFrame, order_by: str, *, key: str = "id", into: str = "id"
 ) -> DataFrame:
-    """Give ``new_rows`` ids in column ``into`` that run on from the largest ``key`` in ``existing``.
+    """Give ``new_rows`` ids, in ``into``, that run on from the largest ``key`` of ``existing``.
 
     Ids follow ``order_by``, which must be unique. They start from 0 if ``existing`` is empty and
     never fill gaps.
     """
-    largest = existing.agg(F.max(key)).first()[0]
-    return number_rows(new_rows, [order_by], into, start=0 if largest is None else largest + 1)
+    largest, numbered = together(
+        existing.sparkSession,
+        lambda: existing.agg(F.max(key)).first()[0],
+        lambda: number_rows(new_rows, [order_by], into),
+    )
+    return numbered if largest is None else numbered.withColumn(into, F.col(into) + (largest + 1))
 
 
-def number_rows(rows: DataFrame, order_by: list[str], into: str, start: int = 0) -> DataFrame:
-    """Number ``rows`` from ``start`` in the order of the unique key ``order_by``.
+def number_rows(rows: DataFrame, order_by: list[str], into: str) -> DataFrame:
+    """Number ``rows`` from 0 in the order of the unique key ``order_by``.
 
     Each task sorts and numbers one range of keys. Only the size of each range is collected, to
     shift its numbers behind those of the ranges before it. The ranges are written down first,
@@ -34,9 +36,9 @@ def number_rows(rows: DataFrame, order_by: list[str], into: str, start: int = 0)
         "numbered",
     )
     sizes = sorted(ranged.groupBy("_range").agg(F.count("*"), F.min("_place")).collect())
-    shifts = [0] * (sizes[-1][0] + 1 if sizes else 0)
+    shifts, start = [0] * (sizes[-1][0] + 1 if sizes else 0), 0
     for index, n_rows, first_place in sizes:
         shifts[index] = start - first_place
         start += n_rows
-    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_range")
+    shift = F.get(constant(shifts, "array<bigint>"), "_range")
     return ranged.withColumn(into, shift + F.col("_place")).drop("_range", "_place")

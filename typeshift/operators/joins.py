@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from typeshift.runtime import broadcast_threshold, estimated_bytes, local_table
 
-# The most that is ever broadcast once it has been measured, in uncompressed bytes.
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# Spark applies its broadcast threshold to compressed files. Measured rows are not compressed, so
+# they may be this many times larger.
+COMPRESSION_ALLOWANCE = 4
 
 # A key is cut into slices of about SLICE_ROWS rows, judging by a sample. No key outside the
 # MAX_HOT_KEYS commonest can hold more than a thousandth of the rows.
@@ -31,14 +32,13 @@ def lookup(
     many tasks by their ``row_id``. In a left join, ``only`` limits which rows are looked up; the
     others get nulls and stay out of the shuffle.
     """
-    keyed = keyed.withColumnRenamed(key, "_key")
     if fits_broadcast(keyed):
         match = F.expr(f"{key} = _key")
-        condition = match if only is None else match & only
-        return rows.join(F.broadcast(keyed), condition, how).drop("_key")
+        small = F.broadcast(keyed.withColumnRenamed(key, "_key"))
+        return rows.join(small, match if only is None else match & only, how).drop("_key")
     if only is None:
-        return _salted_join(rows, keyed, key, row_id, how)
-    joined = _salted_join(rows.where(only), keyed, key, row_id, how)
+        return salted_join(rows, keyed, key, row_id, how)
+    joined = salted_join(rows.where(only), keyed, key, row_id, how)
     return joined.unionByName(rows.where(~only.eqNullSafe(True)), allowMissingColumns=True)
 
 
@@ -54,7 +54,8 @@ def fits_broadcast(frame: DataFrame) -> bool:
     if estimated_bytes(frame) <= threshold:
         return True
     row_bytes = " + ".join(_cell_bytes(name, dtype) for name, dtype in frame.dtypes)
-    return (frame.selectExpr(f"sum(16 + {row_bytes})").first()[0] or 0) <= MAX_BROADCAST_BYTES
+    measured = frame.selectExpr(f"coalesce(sum(8 + {row_bytes}), 0)").first()[0]
+    return measured <= threshold * COMPRESSION_ALLOWANCE
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
@@ -65,8 +66,12 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     return dict(commonest.where("slices > 1").collect())
 
 
-def _salted_join(rows: DataFrame, keyed: DataFrame, key: str, row_id: str, how: str) -> DataFrame:
-    slices = hot_keys(rows, key)
+def salted_join(
+    rows: DataFrame, keyed: DataFrame, key: str, row_id: str = "id", how: str = "left"
+) -> DataFrame:
+    """A shuffle join that cuts each hot key into slices, and copies its ``keyed`` row to each."""
+    keyed = keyed.withColumnRenamed(key, "_key")
+    slices = {} if key == row_id else hot_keys(rows, key)
     if not slices:
         return rows.join(keyed, F.expr(f"{key} = _key"), how).drop("_key")
     schema = f"_hot {dict(rows.dtypes)[key]}, _slices int"

@@ -1,6 +1,7 @@
 """Adding, renaming, deleting and deduplicating the properties of entities."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,25 @@ from typeshift.operators.entities import ids_of_type
 from typeshift.operators.ids import assign_ids
 from typeshift.operators.joins import lookup
 from typeshift.plans.actions import AddProperty, DeleteProperty, RenameProperty, Step, numbered
-from typeshift.plans.routes import property_routes, type_routes
-from typeshift.runtime import constant_map, quoted, union_all
+from typeshift.plans.routes import Route, property_routes, type_routes
+from typeshift.runtime import constant, constant_map, quoted, union_all
 from typeshift.schema import VALUE_COLUMNS
 
+# Whether an entity is deleted, and what becomes of each of its properties that a step names.
+_OWNER_FATE = "struct<deleted:boolean,named:map<string,struct<name:string,deleted:boolean>>>"
+
+
+class Owners(NamedTuple):
+    """Entities whose properties change. ``ids`` has ``entity_id`` and its place in ``routes``."""
+
+    ids: DataFrame
+    routes: list[Route]
+
+    @property
+    def property_names(self) -> list[str]:
+        """The stored names that some step renames or deletes."""
+        return sorted({name for route in self.routes for name in property_routes(route)})
+
 
 def add_properties(
     entities: DataFrame,
@@ -71,42 +87,46 @@ def change_properties(
     entities: DataFrame, properties: DataFrame, steps: Sequence[Step]
 ) -> DataFrame:
     """The stored property rows after all renames and deletes of ``steps``, from one join."""
-    return surviving(trace_properties(entities, properties, steps), "name")
+    return surviving(trace_properties(properties, property_owners(entities, steps)), "name")
 
 
-def trace_properties(
-    entities: DataFrame, properties: DataFrame, steps: Sequence[Step]
-) -> DataFrame:
-    """Mark each property row with the name that ``steps`` give it (``_final``) and ``_deleted``."""
-    owner_routes = type_routes(steps)
-    doomed = [start for start, route in owner_routes.items() if route.deleted]
-    routes = {start: property_routes(route) for start, route in owner_routes.items()}
-    routes = {start: by_name for start, by_name in routes.items() if by_name}
-    if not doomed and not routes:
-        return properties.withColumns({"_final": F.col("name"), "_deleted": F.lit(False)})
+def property_owners(entities: DataFrame, steps: Sequence[Step]) -> Owners:
+    """The entities on which ``steps`` rename or delete stored properties."""
+    routes = {start: r for start, r in type_routes(steps).items() if r.changes_properties}
+    places = constant_map({start: place for place, start in enumerate(routes)}, "int")
+    ids = entities.where(F.col("type").isin(list(routes))).select(
+        F.expr("id AS entity_id"), F.try_element_at(places, "type").alias("_route")
+    )
+    return Owners(ids, list(routes.values()))
 
-    owners = entities.where(F.col("type").isin([*doomed, *routes]))
-    owners = owners.selectExpr("id AS entity_id", "type AS _owner")
-    names = sorted({name for by_name in routes.values() for name in by_name})
-    only = None if doomed else F.col("name").isin(names)
-    fates = {
-        start: {name: {"name": route.end, "deleted": route.deleted} for name, route in by_name.items()}
-        for start, by_name in routes.items()
-    }
-    fates = constant_map(fates, "map<string,struct<name:string,deleted:boolean>>")
+
+def trace_properties(properties: DataFrame, owners: Owners) -> DataFrame:
+    """Mark each property row with its ``_final`` name, and as ``_deleted`` or not."""
+    if not owners.routes:
+        return properties.withColumns({"_final": F.col("name"), "_deleted": F.lit(False)})
+    fates = []
+    for owner in owners.routes:
+        by_name = property_routes(owner).items()
+        named = {name: {"name": route.end, "deleted": route.deleted} for name, route in by_name}
+        fates.append({"deleted": owner.deleted, "named": named})
+    deletes_owners = any(route.deleted for route in owners.routes)
+    only = None if deletes_owners else F.col("name").isin(owners.property_names)
     return (
-        lookup(properties, owners, "entity_id", only=only)
-        .withColumn("_fate", F.try_element_at(F.try_element_at(fates, "_owner"), "name"))
-        .withColumn("_owner_deleted", F.col("_owner").isin(doomed))
-        .withColumn("_final", F.coalesce("_fate.name", "name"))
-        .withColumn("_deleted", F.expr("coalesce(_owner_deleted OR _fate.deleted, false)"))
-        .drop("_owner", "_owner_deleted", "_fate")
+        lookup(properties, owners.ids, "entity_id", only=only)
+        .withColumn("_owner", F.get(constant(fates, f"array<{_OWNER_FATE}>"), "_route"))
+        .selectExpr("*", "try_element_at(_owner.named, name) AS _own")
+        .selectExpr(
+            "* EXCEPT (_route, _owner, _own)",
+            "coalesce(_own.name, name) AS _final",
+            "coalesce(_owner.deleted OR _own.deleted, false) AS _deleted",
+        )
     )
 
 
 def surviving(traced: DataFrame, column: str) -> DataFrame:
     """Act on the marks of a traced table: drop its deleted rows and update ``column``."""
-    return traced.where("NOT _deleted").withColumn(column, F.col("_final")).drop("_final", "_deleted")
+    kept = traced.where("NOT _deleted")
+    return kept.withColumn(column, F.col("_final")).drop("_final", "_deleted")
 
 
 def dedupe_properties(properties: DataFrame) -> DataFrame:

@@ -19,6 +19,10 @@ def _task_type(task: Task) -> str | None:
     return string_at(task.body, "type") if script_type is None else script_type
 
 
+def _script_json(task: Task) -> str | None:
+    return None if task.script is None else stored_form(task.script)
+
+
 def _field_map(describe: Callable) -> Callable[[Task], list | None]:
     def entries(task: Task) -> list | None:
         if (script := task.script) is None:
@@ -45,7 +49,7 @@ TASK_COLUMNS: dict[str, tuple[str, Callable[[Task], object]]] = {
     "status": ("string", lambda task: string_at(task.body, "status")),
     "sorted_json": ("string", lambda task: stored_form(task.body, sort_keys=True)),
     "script_type": ("string", lambda task: string_at(task.script, "type")),
-    "script_json": ("string", lambda task: None if task.script is None else stored_form(task.script)),
+    "script_json": ("string", _script_json),
     "field_kinds": ("map<string,string>", _field_map(lambda value: JSON_KINDS[type(value)])),
     "field_json": ("map<string,string>", _field_map(stored_form)),
     "field_strings": ("array<string>", _field_strings),
@@ -103,6 +107,6 @@ def rebuild_task_index(
         .groupBy("task_id", "release_id", "type")
         .agg(F.expr("bool_or(stored) AS stored"), F.expr("NOT bool_and(stored) AS was_indexed"))
     )
-    carried = lookup(index, unreadable, "release_id", row_id="task_id", how="left_semi")
-    carried = carried.selectExpr("task_id", "release_id", "type", "true AS was_indexed").distinct()
-    return rows.where("stored").drop("stored").unionByName(carried), unreadable
+    only_indexed = rows.where("NOT stored")
+    carried = lookup(only_indexed, unreadable, "release_id", row_id="task_id", how="left_semi")
+    return rows.where("stored").union(carried).drop("stored"), unreadable

@@ -27,7 +27,7 @@ class Cohort:
     route: Route
     n_rows: int
     max_id: int
-    source_types: frozenset[str | None]
+    source_types: frozenset[str | None] = frozenset()
     added_by: Step | None = None
     suffix: str = ""
     owner_first_id: int | None = None
@@ -38,21 +38,6 @@ class Cohort:
         return self.max_id - self.n_rows + 1 if self.added_by else None
 
 
-def stored_cohort(
-    steps: Sequence[Step],
-    table: str,
-    type_name: str | None,
-    name: str | None = None,
-    n_rows: int = 1,
-    max_id: int = 0,
-) -> Cohort:
-    """The stored rows of one type or, for properties, of one name on one type."""
-    route = type_route(steps, type_name)
-    if table == PROPERTIES:
-        route = property_route(route, name)
-    return Cohort(table, route, n_rows, max_id, frozenset([type_name]))
-
-
 def with_inserts(steps: Sequence[Step], stored: Sequence[Cohort]) -> list[Cohort]:
     """The stored cohorts, followed by those that copies and property adds create."""
     cohorts = list(stored)

@@ -32,6 +32,11 @@ class Route(NamedTuple):
     def numbers(self) -> list[int]:
         return [step.number for step in self.steps]
 
+    @property
+    def changes_properties(self) -> bool:
+        """Whether an entity on this route has stored properties renamed or deleted."""
+        return self.deleted or any(isinstance(step.action, PROPERTY_CHANGES) for step in self.steps)
+
     def alive_at(self, number: int) -> bool:
         """Whether the row is still there when step ``number`` begins."""
         return not self.deleted or self.steps[-1].number >= number

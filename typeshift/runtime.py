@@ -7,10 +7,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ MAX_CONCURRENT_JOBS = 12
 MIN_TASK_BYTES = 384 * 1024
 MAX_TASK_BYTES = 128 * 1024 * 1024
 
+_scratch_tables: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
@@ -52,32 +55,45 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Compute ``frame`` once, into a table in the shared folder, and read it from there.
+    """Compute ``frame`` once, into a scratch table in the shared folder, and read it from there.
 
     The table outlives lost executors, gives the optimizer a true size, and lets later queries
     read only the columns they need.
     """
-    path = new_folder(frame.sparkSession, label)
+    path = new_folder(frame.sparkSession, f"scratch-{label}")
+    _scratch_tables.append(path)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialize_all(**frames: DataFrame) -> list[DataFrame]:
-    """``materialize`` several independent frames side by side, in the order given."""
-    spark = next(iter(frames.values())).sparkSession
-    return list(concurrently(spark, lambda label: materialize(frames[label], label), frames).values())
+def drop_scratch_tables(spark: SparkSession) -> None:
+    """Remove the scratch tables that this process made. Results built on them become unusable."""
+    while _scratch_tables:
+        system, path = hadoop_path(spark, _scratch_tables.pop())
+        system.delete(path, True)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as an object."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def together(spark: SparkSession, *calls: Callable[[], Result]) -> list[Result]:
+    """Make all calls at once, so that independent Spark jobs share the cluster."""
+    if len(calls) < 2:
+        return [call() for call in calls]
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+    return [future.result() for future in futures]
 
 
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
-    """Call ``work`` on all items at once, so that independent Spark jobs share the cluster."""
+    """The result of ``work`` for each item, all computed ``together``."""
     items = list(items)
-    if len(items) < 2:
-        return {item: work(item) for item in items}
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-    return {item: future.result() for item, future in zip(items, futures)}
+    return dict(zip(items, together(spark, *(partial(work, item) for item in items))))
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -93,12 +109,12 @@ def broadcast_threshold(spark: SparkSession) -> int:
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Share a modest table among all cores before costly work on each row.
 
-    A table that is big enough to give every core its own file split is not shuffled.
+    A table with enough bytes or files to give every core its own split is not shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(frame)
     tasks = min(cores, size // MIN_TASK_BYTES)
-    if tasks < 2 or size >= cores * MAX_TASK_BYTES:
+    if tasks < 2 or size >= cores * MAX_TASK_BYTES or len(frame.inputFiles()) >= tasks:
         return frame
     return frame.repartition(tasks, key)
 
@@ -111,9 +127,14 @@ def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str | Struct
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested literal of any size, sent in one piece. The optimizer folds it into a constant."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def constant_map(entries: dict[str, object], value_type: str) -> Column:
-    """A map literal with string keys. The optimizer folds it into one constant."""
-    return F.from_json(F.lit(json.dumps(entries)), f"map<string,{value_type}>")
+    """A map literal with string keys."""
+    return constant(entries, f"map<string,{value_type}>")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -51,6 +51,9 @@ DOCUMENT_TABLES = LIVE_TABLES + ARCHIVE_TABLES
 INDEX_TABLES = ("tasks", "archive_tasks")
 TASK_PAYLOAD_TABLES = ("releases", "task_backups", "archive_releases")
 
+# What a document migration did to a row of a payload table, and to a row of an index.
+MARK_COLUMNS = ("_outcome", "_steps")
+
 
 def session_of(repo: Repository) -> SparkSession:
     return next(iter(repo.values())).sparkSession
@@ -66,17 +69,22 @@ def row_labels(table: str) -> list[Column]:
     return [F.lit(table).alias("table_name"), F.expr(f"string({key_of(table)}) AS row_key")]
 
 
-def stacked(repo: Repository) -> DataFrame:
-    """The rows of several tables in one frame, each with its ``table_name`` and ``row_key``."""
-    return union_all(
-        rows.select(*row_labels(name), "*").withColumn("release_key", _release_key(rows)).drop("release_id")
-        for name, rows in repo.items()
-    )
+def stacked(repo: Repository, *columns: str) -> DataFrame:
+    """The rows of several tables in one frame: ``table_name``, then ``columns``.
+
+    A column that a table lacks is null there. Keys differ in type between tables, so there are
+    also ``row_key`` and ``release_key``, a row's own key and its ``release_id`` as text.
+    """
 
+    def part(name: str, rows: DataFrame) -> DataFrame:
+        sources = {column: column for column in rows.columns}
+        sources["row_key"] = f"string({key_of(name)})"
+        if "release_id" in sources:
+            sources["release_key"] = "string(release_id)"
+        cells = (f"{sources.get(column, 'NULL')} AS {column}" for column in columns)
+        return rows.selectExpr(f"'{name}' AS table_name", *cells)
 
-def _release_key(rows: DataFrame) -> Column:
-    """Live and archived release ids differ in type, so a stack has both as text."""
-    return F.expr("string(release_id)" if "release_id" in rows.columns else "string(NULL)")
+    return union_all(part(name, rows) for name, rows in repo.items())
 
 
 @dataclass(frozen=True)

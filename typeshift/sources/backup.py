@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from typeshift.errors import JVM_ERRORS, BackupError
-from typeshift.runtime import quoted, union_all
+from typeshift.runtime import quoted, together, union_all
 from typeshift.schema import Repository, session_of
 from typeshift.sources.snapshots import Snapshot, open_snapshot
 
@@ -28,7 +28,9 @@ def fingerprints(repo: Repository) -> dict[str, dict[str, int]]:
 def back_up(repo: Repository, folder: str) -> Snapshot:
     """Copy all tables to ``folder``. The manifest, written last, has the source's fingerprints."""
     spark = session_of(repo)
-    return open_snapshot(spark, folder).stage(repo).commit(fingerprints=fingerprints(repo))
+    start = open_snapshot(spark, folder)
+    copy, expected = together(spark, lambda: start.stage(repo), lambda: fingerprints(repo))
+    return copy.commit(fingerprints=expected)
 
 
 def verify_backup(spark: SparkSession, folder: str) -> Snapshot:

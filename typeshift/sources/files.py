@@ -4,24 +4,27 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from typeshift.errors import CommitError
+from typeshift.errors import CommitError, RepositoryError
+from typeshift.runtime import hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = hadoop_path(spark, path)
     return system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if there is no such folder."""
-    system, location = _resolve(spark, folder)
+    system, location = hadoop_path(spark, folder)
     if not system.exists(location):
         return []
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, location = _resolve(spark, path)
+    system, location = hadoop_path(spark, path)
+    if not system.exists(location):
+        raise RepositoryError(f"there is no file {path}")
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
@@ -31,7 +34,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all. An existing file is never replaced."""
-    system, location = _resolve(spark, path)
+    system, location = hadoop_path(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
@@ -40,8 +43,3 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise CommitError(f"{path} exists already; is another job writing here?")
-
-
-def _resolve(spark: SparkSession, path: str) -> tuple:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -21,10 +21,10 @@ def read_repository(
     that an earlier job published to, of which the newest version is read.
     """
     snapshot = open_snapshot(spark, location)
-    if snapshot.version:
-        return {name: STANDARD_LAYOUT.adopt(name, snapshot[name]) for name in names}
 
     def read(name: str) -> DataFrame:
+        if name in snapshot:
+            return STANDARD_LAYOUT.adopt(name, snapshot[name])
         path = f"{location}/{layout.stored_table(name)}.parquet"
         try:
             stored = spark.read.parquet(path)

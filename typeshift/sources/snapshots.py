@@ -5,17 +5,19 @@ Readers follow the newest manifest, so they never see the output of a job that s
 Nothing is overwritten or removed, and earlier versions stay readable.
 """
 
+import dataclasses
 import json
 import re
 import uuid
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from typeshift.errors import RepositoryError
 from typeshift.runtime import concurrently, local_table
-from typeshift.schema import Repository
+from typeshift.schema import MARK_COLUMNS, Repository
 from typeshift.sources import files
 
 _MANIFESTS = "_versions"
@@ -35,11 +37,16 @@ class Snapshot:
     version: int = 0
     tables: dict[str, dict] = field(default_factory=dict, repr=False)
     state: dict = field(default_factory=dict)
+    committed: bool = True
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self.with_marks(name).drop(*MARK_COLUMNS)
+
+    def with_marks(self, name: str) -> DataFrame:
+        """A table with the marks that a document migration left on its rows, if there are any."""
         if name not in self:
             raise RepositoryError(f"version {self.version} of {self.root} has no table {name}")
         schema = StructType.fromJson(self.tables[name]["schema"])
@@ -55,40 +62,35 @@ class Snapshot:
         """The plain Parquet folders that make up a table, for other tools to read."""
         return [f"{self.root}/{part}" for part in self.tables[name]["parts"]]
 
-    def stage(
-        self, replace: Repository | None = None, append: Repository | None = None
-    ) -> "Snapshot":
-        """Write the tables of the next version, which stays invisible until it is committed.
+    def stage(self, replace: Repository | None = None, append: Repository | None = None) -> Self:
+        """Write tables for the next version, which stays invisible until it is committed.
 
         Tables that are neither replaced nor appended to carry over without being copied.
         """
-        frames = {**(replace or {}), **(append or {})}
-        folder = f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        append = append or {}
+        frames = (replace or {}) | append
+        version = self.version + 1 if self.committed else self.version
+        folder = f"v{version}-{uuid.uuid4().hex[:12]}"
 
         def write(name: str) -> dict:
             part = f"{folder}/{name}.parquet"
             frames[name].write.parquet(f"{self.root}/{part}")
-            earlier = self.tables[name]["parts"] if name in self and name in (append or {}) else []
+            earlier = self.tables[name]["parts"] if name in append and name in self else []
             return {"schema": frames[name].schema.jsonValue(), "parts": [*earlier, part]}
 
-        return self._next(concurrently(self.spark, write, frames))
+        tables = self.tables | concurrently(self.spark, write, frames)
+        return dataclasses.replace(self, version=version, tables=tables, committed=False)
 
-    def declare(self, schemas: dict[str, StructType | str]) -> "Snapshot":
-        """This version with empty tables added for those of ``schemas`` that it lacks."""
-        empty = {}
-        for name, schema in schemas.items():
-            struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            empty[name] = {"schema": struct.jsonValue(), "parts": []}
-        return Snapshot(self.spark, self.root, self.version, {**empty, **self.tables}, self.state)
+    def declare(self, schemas: dict[str, StructType]) -> Self:
+        """Stage an empty table, to be appended to later, for each of ``schemas`` that is new."""
+        empty = {name: {"schema": s.jsonValue(), "parts": []} for name, s in schemas.items()}
+        return dataclasses.replace(self.stage(), tables=empty | self.tables)
 
-    def commit(self, **state: object) -> "Snapshot":
+    def commit(self, **state: object) -> Self:
         """Publish a staged version. Fails if another job has published that version number."""
         manifest = json.dumps({"tables": self.tables, "state": state})
         files.write_new_text(self.spark, _manifest_path(self.root, self.version), manifest)
-        return Snapshot(self.spark, self.root, self.version, self.tables, state)
-
-    def _next(self, written: dict[str, dict]) -> "Snapshot":
-        return Snapshot(self.spark, self.root, self.version + 1, {**self.tables, **written})
+        return dataclasses.replace(self, state=state, committed=True)
 
 
 def open_snapshot(spark: SparkSession, root: str, version: int | None = None) -> Snapshot:

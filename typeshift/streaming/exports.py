@@ -4,58 +4,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from typeshift.migrations.document import QUARANTINE_SCHEMA, DocumentMigration
+from typeshift.migrations.document import DocumentMigration
 from typeshift.operators.documents import Render, rewrite_opened, steps_by_release
-from typeshift.operators.payloads import payload_text
 from typeshift.operators.properties import change_properties
 from typeshift.plans.actions import DeleteEntities, Mapping, RenameType
 from typeshift.plans.routes import PROPERTY_CHANGES
-from typeshift.schema import PROPERTIES, RELEASES
+from typeshift.runtime import local_table, spread
+from typeshift.schema import PROPERTIES, RELEASES, Repository
 from typeshift.sources.snapshots import Snapshot
 from typeshift.streaming.sink import commit_batches, prepare_target
 
 
 def start_release_migration(
-    releases: DataFrame, index: DataFrame, mapping: Mapping, target: str, interval: str | None = None
+    releases: DataFrame,
+    index: DataFrame,
+    mapping: Mapping,
+    target: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append each arriving release to ``releases`` under ``target``, migrated or byte for byte.
 
-    ``outcomes`` counts the steps that rewrote or failed on each release, and ``quarantine`` says
-    why they failed. The task ``index`` must be complete; it is reduced to the steps of each
-    release once, and not again for each batch.
+    Rows that a step fails on are also listed in ``quarantine``. The task ``index`` must be
+    complete; it is reduced to the steps of each release once, and not again for each batch.
     """
     mapping.require_system("document")
-    prepare_target(
-        releases.sparkSession,
-        target,
-        f"releases:{mapping.fingerprint}",
-        empty={
-            RELEASES.name: releases.schema,
-            "outcomes": "release_id bigint, rewrites int, failures int",
-            "quarantine": QUARANTINE_SCHEMA,
-        },
-        initial=lambda: {"release_steps": steps_by_release(index, mapping)},
-    )
+    spark = releases.sparkSession
+    opened_by = steps_by_release(index, mapping)
 
-    def migrate(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
-        rows = rewrite_opened(batch, snapshot["release_steps"], mapping, RELEASES, Render.STORED)
-        migration = DocumentMigration(mapping, {RELEASES.name: rows}).computed()
-        outcomes = migration.outcomes(RELEASES.name).select("release_id", "rewrites", "failures")
-        audit = {"outcomes": outcomes, "quarantine": migration.failures}
-        return snapshot.stage(append=migration.tables | audit)
-
-    return commit_batches(releases, target, migrate, interval)
+    def migrated(batch: DataFrame, steps: DataFrame) -> Repository:
+        marked = {RELEASES.name: rewrite_opened(batch, steps, mapping, RELEASES, Render.STORED)}
+        return marked | {"quarantine": DocumentMigration(mapping, marked).failures}
 
+    def append(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
+        rows = spread(batch, RELEASES.key)
+        return snapshot.stage(append=migrated(rows, snapshot["release_steps"]))
 
-def release_outcomes(snapshot: Snapshot) -> DataFrame:
-    """Each release that has been streamed so far: its counts and, if it was rewritten, its text."""
-    text = payload_text(F.expr("if(rewrites > 0, content, NULL)"), RELEASES.codec)
-    releases = snapshot[RELEASES.name].join(snapshot["outcomes"], "release_id")
-    return releases.select("release_id", "rewrites", "failures", text.alias("json"))
+    empty = migrated(local_table(spark, [], releases.schema), opened_by.limit(0))
+    schemas = {name: rows.schema for name, rows in empty.items()}
+    prepare_target(spark, target, mapping.fingerprint, schemas, {"release_steps": opened_by})
+    return commit_batches(releases, target, append, interval)
 
 
 def start_property_migration(
-    properties: DataFrame, entities: DataFrame, mapping: Mapping, target: str, interval: str | None = None
+    properties: DataFrame,
+    entities: DataFrame,
+    mapping: Mapping,
+    target: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append the arriving property rows that survive ``mapping`` to ``entity_properties``.
 
@@ -64,13 +59,9 @@ def start_property_migration(
     """
     mapping.require_only(RenameType, DeleteEntities, *PROPERTY_CHANGES)
     types = [action.type for action in mapping.actions]
-    prepare_target(
-        properties.sparkSession,
-        target,
-        f"properties:{mapping.fingerprint}",
-        empty={PROPERTIES: properties.schema},
-        initial=lambda: {"owners": entities.where(F.col("type").isin(types)).select("id", "type")},
-    )
+    owners = entities.where(F.col("type").isin(types)).select("id", "type")
+    schemas = {PROPERTIES: properties.schema}
+    prepare_target(entities.sparkSession, target, mapping.fingerprint, schemas, {"owners": owners})
 
     def migrate(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
         survivors = change_properties(snapshot["owners"], batch, mapping.steps)

@@ -25,13 +25,13 @@ def prepare_target(
     spark: SparkSession,
     target: str,
     purpose: str,
-    empty: dict[str, StructType | str],
-    initial: Callable[[], Repository] = dict,
+    empty: dict[str, StructType],
+    initial: Repository,
 ) -> Snapshot:
     """Commit a stream's first tables, or check that a restart has the same ``purpose``."""
     snapshot = open_snapshot(spark, target)
     if not snapshot.version:
-        return snapshot.declare(empty).stage(initial()).commit(purpose=purpose)
+        return snapshot.declare(empty).stage(initial).commit(purpose=purpose)
     if snapshot.state.get("purpose") != purpose:
         raise ResumeError(f"{target} was written by another job or under another mapping")
     return snapshot

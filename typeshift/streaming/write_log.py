@@ -31,13 +31,12 @@ def start_catch_up(
     """
     mapping.require_only(RenameType)
     new_type = final_type(type_routes(mapping.steps))
-    prepare_target(
-        log.sparkSession,
-        target,
-        f"catch-up:{mapping.fingerprint}",
-        empty={"changed_entities": usable_writes(log).schema, "quarantine": unusable_writes(log).schema},
-        initial=lambda: {"exported_entities": entities.withColumn("type", new_type)},
-    )
+    schemas = {
+        "changed_entities": usable_writes(log).schema,
+        "quarantine": unusable_writes(log).schema,
+    }
+    start = {"exported_entities": entities.withColumn("type", new_type)}
+    prepare_target(log.sparkSession, target, mapping.fingerprint, schemas, start)
 
     def upsert(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
         writes = usable_writes(batch).withColumn("type", new_type)
@@ -66,10 +65,11 @@ def start_retired_type_watch(
     A write counts once, however often and however late it is delivered, so there is no watermark.
     The state holds one id per offending write; for a long watch, use the RocksDB state store.
     """
+    hour = F.window("changed_at", "1 hour").start
     counts = (
         log.where("op IN ('insert', 'update') AND changed_at IS NOT NULL AND type IS NOT NULL")
         .join(declared_types(plugin_types, "entity"), "type", "left_anti")
-        .select("change_id", "op", "type", F.window("changed_at", "1 hour").start.alias("hour_start"))
+        .select("change_id", "op", "type", hour.alias("hour_start"))
         .dropDuplicates(["change_id"])
         .groupBy("hour_start", "type")
         .agg(
@@ -79,7 +79,7 @@ def start_retired_type_watch(
         )
     )
     table = "retired_type_writes"
-    prepare_target(log.sparkSession, target, table, empty={table: counts.schema})
+    prepare_target(log.sparkSession, target, table, {table: counts.schema}, initial={})
 
     def upsert(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
         # All three figures only grow, so the largest of each is the current one.

@@ -7,16 +7,20 @@ declarations say which fields it has, of which kinds.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from typeshift.audit.inventory import all_scripts
-from typeshift.functions.edits import AddField, RenameField
 from typeshift.operators.declarations import FITTING_JSON_KIND, declarations, declared_types
 from typeshift.operators.joins import lookup
-from typeshift.plans.actions import Mapping, MigrateTasks
-from typeshift.plans.routes import type_routes
-from typeshift.runtime import constant_map, local_table, materialize, union_all
+from typeshift.plans.actions import Mapping
+from typeshift.runtime import constant_map, materialize, union_all
+from typeshift.suggest.evidence import (
+    Precedents,
+    field_profile,
+    field_values,
+    precedents,
+    value_overlap,
+)
 
 # A field is usual for a type if this share of its scripts have it.
 USUAL_SHARE = 0.5
@@ -24,10 +28,17 @@ USUAL_SHARE = 0.5
 MIN_SUCCESSOR_SCORE = 0.25
 MIN_RENAME_SCORE = 0.35
 
-_JSON_KIND = """CASE left(value, 1) WHEN '"' THEN 'string' WHEN '{' THEN 'object'
-    WHEN '[' THEN 'array' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
-_PAIR = ["old_type", "new_type"]
-_EDIT = [*_PAIR, "verb", "field", "new_field", "kind", "value", "n_scripts", "confidence", "evidence"]
+_TYPES = ["old_type", "new_type"]
+_FIELDS = ["field", "new_field"]
+_DETAILS = ["verb", *_FIELDS, "kind", "value", "n_scripts", "confidence", "evidence"]
+# An edit in the words of a mapping file. Null parameters are left out.
+_EDIT_JSON = """to_json(struct(verb AS action, struct(
+    field AS name,
+    new_field AS newName,
+    value,
+    if(verb = 'updateKind', NULL, kind) AS valueDataType,
+    if(verb = 'updateKind', 'string_value', NULL) AS oldKindType,
+    if(verb = 'updateKind', kind, NULL) AS newKindType) AS properties)) AS edit"""
 
 
 def suggest_edits(
@@ -42,16 +53,36 @@ def suggest_edits(
     that an edit would change, ``confidence`` is between 0 and 1, ``evidence`` says what the edit
     rests on, and ``edit`` is its JSON, ready for the ``contentActions`` of a mapping file.
     """
-    past = _Precedents(releases.sparkSession, earlier)
-    values = materialize(
-        all_scripts(releases, archive_releases, "field_json")
-        .selectExpr("type", "explode(field_json) AS (field, value)")
-        .where("value <> 'null'")
-        .groupBy("type", "field", "value")
-        .count(),
-        "field-values",
+    past = precedents(releases.sparkSession, earlier)
+    values = field_values(releases, archive_releases)
+    fields = field_profile(values)
+    compared = _compared_fields(fields, plugin_types, past)
+
+    surplus = compared.where("kind IS NULL").select(*_TYPES, "field", "json_kind", "n_scripts")
+    lacking = compared.where(f"kind IS NOT NULL AND coalesce(share, 0) < {USUAL_SHARE}").selectExpr(
+        *_TYPES,
+        "new_field",
+        "kind",
+        "fitting_kind",
+        "required",
+        "n_of_type - coalesce(n_scripts, 0) AS n_lacking",
+    )
+    renames = materialize(_renames(surplus, lacking, values, fields, past), "renames")
+    misfits = compared.where("json_kind <> fitting_kind").selectExpr(
+        "*", "kind_share AS confidence", "'declaration' AS evidence"
+    )
+    defaults = _defaults(lacking.join(renames, [*_TYPES, "new_field"], "left_anti"), fields, past)
+    deletes = surplus.join(renames, [*_TYPES, "field"], "left_anti").selectExpr(
+        "*", "'delete' AS verb", "0.5D AS confidence", "'declaration' AS evidence"
     )
-    fields = materialize(_field_profile(values), "fields")
+    edits = union_all([_conversions(union_all([renames, misfits])), defaults, deletes])
+    stage = F.expr("array_position(array('updateName', 'updateKind', 'create', 'delete'), verb)")
+    edit_no = F.row_number().over(Window.partitionBy("old_type").orderBy(stage, "field"))
+    return edits.select(*_TYPES, edit_no.alias("edit_no"), *_DETAILS, F.expr(_EDIT_JSON))
+
+
+def _compared_fields(fields: DataFrame, plugin_types: DataFrame, past: Precedents) -> DataFrame:
+    """The stored fields of each retired type, lined up with those that its successor declares."""
     declared = declarations(plugin_types, "task").select(
         F.expr("type AS new_type"),
         F.expr("name AS new_field"),
@@ -59,191 +90,115 @@ def suggest_edits(
         F.try_element_at(constant_map(FITTING_JSON_KIND, "string"), "kind").alias("fitting_kind"),
         "required",
     )
+    declared = declared.where("fitting_kind IS NOT NULL AND new_field <> 'type'")
     known = declared_types(plugin_types, "task").select("type")
     retired = fields.join(known, "type", "left_anti").withColumnRenamed("type", "old_type")
-    successors = materialize(_successors(retired, declared, known, past), "successors")
-
-    stored = lookup(retired.where("field <> 'type'"), successors.drop("n_of_type"), "old_type", row_id="field", how="inner")
-    wanted = successors.join(declared.dropna(), "new_type").withColumn("field", F.col("new_field"))
-    compared = materialize(stored.join(wanted, [*_PAIR, "field"], "full"), "compared-fields")
-    surplus = compared.where("kind IS NULL").select(*_PAIR, "field", "json_kind", "n_scripts")
-    lacking = compared.where(f"kind IS NOT NULL AND coalesce(share, 0) < {USUAL_SHARE}").selectExpr(
-        *_PAIR, "new_field", "kind", "fitting_kind", "required", "n_of_type - coalesce(n_scripts, 0) AS n_lacking"
-    )
-    renames = materialize(_renames(surplus, lacking, values, fields, past), "renames")
-    misfits = compared.where("json_kind <> fitting_kind").withColumns(
-        {"confidence": F.col("kind_share"), "evidence": F.lit("declaration")}
-    )
-    edits = [
-        _moves(union_all([renames, misfits])),
-        _defaults(lacking.join(renames, [*_PAIR, "new_field"], "left_anti"), fields, past),
-        surplus.join(renames, [*_PAIR, "field"], "left_anti").selectExpr(
-            "*", "'delete' AS verb", "0.5D AS confidence", "'declaration' AS evidence"
-        ),
-    ]
-    return _in_running_order(union_all(edits).select(*_EDIT))
-
-
-class _Precedents:
-    """What earlier mappings did, as three small tables. A later mapping overrides an earlier one."""
-
-    def __init__(self, spark: SparkSession, mappings: Sequence[Mapping]):
-        moves, renames, defaults = set(), set(), {}
-        for steps in (mapping.steps_of(MigrateTasks) for mapping in mappings):
-            moves |= {(start, route.end) for start, route in type_routes(steps).items()}
-            for edit in (edit for step in steps for edit in step.action.edits):
-                if isinstance(edit, RenameField):
-                    renames.add((edit.name, edit.new_name, True))
-                elif isinstance(edit, AddField):
-                    defaults[edit.name, edit.kind.value] = edit.text
-
-        def table(rows: set[tuple], schema: str) -> DataFrame:
-            return F.broadcast(local_table(spark, sorted(rows), schema))
-
-        self.moves = table(moves, "old_type string, new_type string")
-        self.renames = table(renames, "field string, new_field string, renamed_before boolean")
-        constants = {(*key, text) for key, text in defaults.items()}
-        self.defaults = table(constants, "new_field string, kind string, earlier_value string")
-
-
-def _field_profile(values: DataFrame) -> DataFrame:
-    """Each type's fields: how many scripts have them, and their commonest kind and value."""
-    kinds = values.groupBy("type", "field", F.expr(f"{_JSON_KIND} AS json_kind")).agg(
-        F.expr("sum(count) AS n"), F.expr("max(struct(count, value)) AS top")
-    )
-    fields = kinds.groupBy("type", "field").agg(
-        F.expr("sum(n) AS n_scripts"),
-        F.expr("max(struct(n, json_kind)).json_kind AS json_kind"),
-        F.expr("max(n) / sum(n) AS kind_share"),
-        F.expr("max(struct(n, json_kind, top)).top AS top"),
+    chosen = past.successors.join(known.toDF("new_type"), "new_type", "left_semi")
+    options = union_all([chosen.withColumn("score", F.lit(2.0)), _fits(retired, declared, past)])
+    best = options.groupBy("old_type").agg(
+        F.expr("min_by(new_type, struct(-score, new_type)) AS new_type")
     )
-    sizes = values.where("field = 'type'").selectExpr("type", "count")
-    return fields.join(sizes, "type").withColumn("share", F.expr("n_scripts / count")).drop("count")
+    sizes = retired.where("field = 'type'").select("old_type", "n_of_type")
+    successors = materialize(best.join(sizes, "old_type"), "successors")
 
+    stored = retired.where("field <> 'type'").drop("n_of_type")
+    stored = lookup(stored, successors.select(_TYPES), "old_type", row_id="field", how="inner")
+    wanted = successors.join(declared, "new_type").withColumn("field", F.col("new_field"))
+    return materialize(stored.join(wanted, [*_TYPES, "field"], "full"), "compared-fields")
 
-def _successors(retired: DataFrame, declared: DataFrame, known: DataFrame, past: _Precedents) -> DataFrame:
-    """Each retired type's successor: an earlier mapping's choice, or else the best fit.
 
-    The fit is mostly the overlap of field names, after earlier renames, and partly the likeness
-    of the two type names.
-    """
+def _fits(retired: DataFrame, declared: DataFrame, past: Precedents) -> DataFrame:
+    """Score possible successors: mostly by shared field names, partly by their own names."""
     usual = retired.where(f"field <> 'type' AND share >= {USUAL_SHARE}")
     names = usual.join(past.renames, "field", "left").selectExpr(
         "old_type", "field", "explode(array(field, new_field)) AS new_field"
     )
     likeness = _likeness("substring_index(old_type, '.', -1)", "substring_index(new_type, '.', -1)")
-    fits = (
+    return (
         names.join(declared, "new_field")
-        .groupBy(*_PAIR)
+        .groupBy(*_TYPES)
         .agg(F.expr("count(DISTINCT field) AS n_shared"))
         .join(usual.groupBy("old_type").agg(F.expr("count(*) AS n_usual")), "old_type")
         .join(F.broadcast(declared.groupBy("new_type").count()), "new_type")
-        .selectExpr(*_PAIR, f"0.7 * 2 * n_shared / (n_usual + count) + 0.3 * {likeness} AS score")
+        .selectExpr(*_TYPES, f"0.7 * 2 * n_shared / (n_usual + count) + 0.3 * {likeness} AS score")
         .where(f"score >= {MIN_SUCCESSOR_SCORE}")
     )
-    chosen = past.moves.join(known.toDF("new_type"), "new_type", "left_semi").withColumn("score", F.lit(2.0))
-    best = union_all([fits, chosen]).groupBy("old_type").agg(
-        F.expr("min_by(new_type, struct(-score, new_type)) AS new_type")
-    )
-    return best.join(retired.where("field = 'type'").selectExpr("old_type", "n_scripts AS n_of_type"), "old_type")
 
 
 def _renames(
-    surplus: DataFrame, lacking: DataFrame, values: DataFrame, fields: DataFrame, past: _Precedents
+    surplus: DataFrame, lacking: DataFrame, values: DataFrame, fields: DataFrame, past: Precedents
 ) -> DataFrame:
-    """Pair undeclared fields with lacking ones, where each is the other's best match.
+    """Pair undeclared fields with lacking ones, one to one.
 
-    A field's candidates are those that one type declares, so their number does not grow with
-    the data.
+    A rename that an earlier mapping made is taken as it is. Any other is scored by the overlap
+    of the two fields' values, the likeness of their names, a fitting kind, and by elimination:
+    whether it is the only common field of that kind that is left to fill the gap.
     """
-    pair = [*_PAIR, "field", "new_field"]
-    candidates = surplus.join(lacking, _PAIR).where(
-        "json_kind = fitting_kind OR (json_kind = 'string' AND fitting_kind <> 'object')"
-    )
-    alike = _value_overlap(materialize(candidates.select(*pair), "field-pairs"), values, fields)
-    learnt = f"""0.5 * coalesce(overlap, 0) + 0.3 * {_likeness('field', 'new_field')}
-                 + if(json_kind = fitting_kind, 0.2, 0)"""
-    by_old, by_new = (
-        F.row_number().over(Window.partitionBy("old_type", side).orderBy(F.desc("confidence"), F.desc("n_scripts"), *pair))
-        for side in ("field", "new_field")
-    )
+    convertible = "json_kind = fitting_kind OR (json_kind = 'string' AND fitting_kind <> 'object')"
+    pairs = surplus.join(lacking, _TYPES).where(convertible).join(past.renames, _FIELDS, "left")
+    explained = "bool_or(renamed_before) OVER (PARTITION BY old_type, field) AS explained"
+    plausible = f"json_kind = fitting_kind AND n_scripts >= {USUAL_SHARE} * n_lacking"
+    sole = f"{plausible} AND count_if({plausible}) OVER (PARTITION BY old_type, new_field) = 1"
+    candidates = materialize(
+        pairs.selectExpr("*", explained)
+        .where("renamed_before OR explained IS NULL")
+        .selectExpr("*", f"{sole} AS sole"),
+        "field-pairs",
+    )
+    overlaps = value_overlap(candidates.select(*_TYPES, *_FIELDS), values, fields)
+    score = f"""0.4 * coalesce(overlap, 0) + 0.25 * {_likeness("field", "new_field")}
+                + if(json_kind = fitting_kind, 0.2, 0) + if(sole, 0.15, 0)"""
+    evidence = """CASE WHEN renamed_before THEN 'earlier_mapping'
+                       WHEN overlap > 0 THEN 'migrated_tasks' ELSE 'declaration' END AS evidence"""
     return (
-        candidates.join(alike, pair, "left")
-        .join(past.renames, ["field", "new_field"], "left")
-        .withColumn("confidence", F.expr(f"if(renamed_before, 1D, round({learnt}, 6))"))
+        candidates.join(overlaps, [*_TYPES, *_FIELDS], "left")
+        .selectExpr("*", f"if(renamed_before, 1D, round({score}, 6)) AS confidence", evidence)
         .where(f"confidence >= {MIN_RENAME_SCORE}")
-        .withColumn("place", by_old)
+        .withColumn("place", _place_among("field"))
         .where("place = 1")
-        .withColumn("place", by_new)
+        .withColumn("place", _place_among("new_field"))
         .where("place = 1")
-        .withColumn(
-            "evidence",
-            F.expr(
-                """CASE WHEN renamed_before THEN 'earlier_mapping'
-                        WHEN overlap > 0 THEN 'migrated_tasks' ELSE 'declaration' END"""
-            ),
-        )
     )
 
 
-def _value_overlap(pairs: DataFrame, values: DataFrame, fields: DataFrame) -> DataFrame:
-    """How far two fields' histograms overlap: half by their values, half by the values' shapes.
-
-    A shape has each run of letters and of digits reduced to one sign. It lets two fields of paths
-    or addresses match even though no single value repeats.
-    """
-    shape = r"regexp_replace(regexp_replace(value, '[\\p{L} ]+', 'a'), '[0-9]+', '9')"
-    histograms = (
-        values.selectExpr("type", "field", "count", f"explode(array(xxhash64(value), xxhash64(1, {shape}))) AS bin")
-        .groupBy("type", "field", "bin")
-        .agg(F.expr("sum(count) AS n"))
-    )
-    sizes = fields.select("type", "field", "n_scripts")
-    options = (
-        pairs.join(sizes.toDF("old_type", "field", "n_old"), ["old_type", "field"])
-        .join(sizes.toDF("new_type", "new_field", "n_new"), ["new_type", "new_field"])
-        .groupBy(F.expr("to_json(array(old_type, field)) AS source"))
-        .agg(F.expr("collect_list(struct(new_type, new_field, n_old, n_new)) AS options"))
-    )
-    old = histograms.selectExpr("type AS old_type", "field", "bin", "n", "to_json(array(type, field)) AS source")
-    return (
-        lookup(old, materialize(options, "field-options"), "source", row_id="bin", how="inner")
-        .select("old_type", "field", "bin", "n", F.inline("options"))
-        .join(histograms.toDF("new_type", "new_field", "bin", "m"), ["new_type", "new_field", "bin"])
-        .groupBy(*pairs.columns)
-        .agg(F.expr("sum(least(n / n_old, m / n_new)) / 2 AS overlap"))
-    )
+def _place_among(side: str) -> Column:
+    rivals = Window.partitionBy("old_type", side)
+    return F.row_number().over(rivals.orderBy(F.desc("confidence"), F.desc("n_scripts"), *_FIELDS))
 
 
-def _moves(moved: DataFrame) -> DataFrame:
+def _conversions(moved: DataFrame) -> DataFrame:
     """The edits that bring a field to its declared name and kind.
 
     A rename converts between the scalar kinds, even onto the same name. A list takes an edit of
     its own afterwards. Objects and arrays convert to nothing else, so those are left to a person.
     """
-    moved = moved.where("json_kind = fitting_kind OR (json_kind NOT IN ('object', 'array') AND fitting_kind <> 'object')")
+    scalar = "json_kind NOT IN ('object', 'array') AND fitting_kind <> 'object'"
+    moved = moved.where(f"json_kind = fitting_kind OR ({scalar})")
     wraps = "fitting_kind = 'array' AND json_kind <> 'array'"
     renames = moved.where(f"field <> new_field OR NOT ({wraps})").withColumns(
         {"verb": F.lit("updateName"), "kind": F.expr(f"if({wraps}, 'string_value', kind)")}
     )
-    lists = moved.where(wraps).withColumns({"verb": F.lit("updateKind"), "field": F.col("new_field")})
+    lists = moved.where(wraps).withColumns(
+        {"verb": F.lit("updateKind"), "field": F.col("new_field")}
+    )
     return union_all([renames, lists.drop("new_field")])
 
 
-def _defaults(lacking: DataFrame, fields: DataFrame, past: _Precedents) -> DataFrame:
+def _defaults(lacking: DataFrame, fields: DataFrame, past: Precedents) -> DataFrame:
     """Create lacking fields with an earlier mapping's default, or else with their usual value."""
     migrated = fields.withColumnsRenamed({"type": "new_type", "field": "new_field"})
-    usual_value = "if(json_kind = 'string', from_json(concat('[', top.value, ']'), 'array<string>')[0], top.value)"
+    learnable = f"json_kind = fitting_kind AND (required OR share >= {USUAL_SHARE})"
+    unquoted = "from_json(concat('[', top.value, ']'), 'array<string>')[0]"
     return (
         lacking.join(migrated, ["new_type", "new_field"], "left")
         .join(past.defaults, ["new_field", "kind"], "left")
-        .where(f"earlier_value IS NOT NULL OR (json_kind = fitting_kind AND (required OR share >= {USUAL_SHARE}))")
+        .where(f"earlier_value IS NOT NULL OR ({learnable})")
         .selectExpr(
-            *_PAIR,
+            *_TYPES,
             "'create' AS verb",
             "new_field AS field",
             "kind",
-            f"coalesce(earlier_value, {usual_value}) AS value",
+            f"coalesce(earlier_value, if(json_kind = 'string', {unquoted}, top.value)) AS value",
             "n_lacking AS n_scripts",
             "if(earlier_value IS NULL, top.count / n_scripts, 1D) AS confidence",
             "if(earlier_value IS NULL, 'migrated_tasks', 'earlier_mapping') AS evidence",
@@ -251,25 +206,6 @@ def _defaults(lacking: DataFrame, fields: DataFrame, past: _Precedents) -> DataF
     )
 
 
-def _in_running_order(edits: DataFrame) -> DataFrame:
-    stage = F.expr("array_position(array('updateName', 'updateKind', 'create', 'delete'), verb)")
-    edit_no = F.row_number().over(Window.partitionBy("old_type").orderBy(stage, "field"))
-    return edits.select(*_PAIR, edit_no.alias("edit_no"), *_EDIT[2:], _edit_json().alias("edit"))
-
-
-def _edit_json() -> Column:
-    """An edit in the words of a mapping file. Null parameters are left out."""
-    return F.expr(
-        """to_json(struct(verb AS action, struct(
-            field AS name,
-            new_field AS newName,
-            value,
-            if(verb = 'updateKind', NULL, kind) AS valueDataType,
-            if(verb = 'updateKind', 'string_value', NULL) AS oldKindType,
-            if(verb = 'updateKind', kind, NULL) AS newKindType) AS properties))"""
-    )
-
-
 def _likeness(left: str, right: str) -> str:
     """SQL for how alike two names are, from 0 to 1."""
     longer = f"greatest(length({left}), length({right}), 1)"

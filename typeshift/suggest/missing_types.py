@@ -25,7 +25,7 @@ def predict_types(entities: DataFrame, properties: DataFrame, held_out: Column)
     """
     names = properties.select("entity_id", "name").dropna().distinct()
     # A set is known by an order-free hash, so that no entity's names are gathered in one place.
-    sets = names.groupBy(F.expr("entity_id AS id")).agg(F.expr("bit_xor(xxhash64(name)) AS name_set"))
+    sets = names.groupBy("entity_id").agg(F.bit_xor(F.xxhash64("name"))).toDF("id", "name_set")
     role = F.when(F.isnull("type"), "untyped").when(held_out, "test").otherwise("train")
     described = entities.select("id", "type", role.alias("role")).join(sets, "id", "left")
     described = materialize(described.fillna(0, "name_set"), "name-sets")
@@ -62,7 +62,9 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
 def _name_votes(described: DataFrame, names: DataFrame) -> DataFrame:
     """The votes of each set's names. They are whole numbers, so their sum has one right value."""
     labels = described.where("role = 'train'").selectExpr("id AS entity_id", "type")
-    pairs = lookup(names, labels, "entity_id", row_id="name", how="inner").groupBy("name", "type").count()
+    labelled = lookup(names, labels, "entity_id", row_id="name", how="inner")
+    pairs = labelled.groupBy("name", "type").count()
+    # The threshold leaves a name at most 1 / MIN_NAME_SHARE types to collect.
     pointers = materialize(
         pairs.join(pairs.groupBy("name").agg(F.expr("sum(count) AS n_named")), "name")
         .withColumn("share", F.expr("count / (n_named + 1)"))
@@ -79,8 +81,10 @@ def _name_votes(described: DataFrame, names: DataFrame) -> DataFrame:
 
 def _or_commonest(predicted: DataFrame, train: DataFrame) -> DataFrame:
     """Where the names say nothing, answer the commonest type, as sure as it is common."""
-    overall = train.groupBy("type").count().selectExpr(
-        "min_by(type, struct(-count, type)) AS predicted_type", "max(count) / sum(count) AS confidence"
+    sizes = train.groupBy("type").count()
+    overall = sizes.selectExpr(
+        "min_by(type, struct(-count, type)) AS predicted_type",
+        "max(count) / sum(count) AS confidence",
     )
     commonest = overall.first()
     return predicted if commonest.predicted_type is None else predicted.fillna(commonest.asDict())
