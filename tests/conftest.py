@@ -12,13 +12,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     home = tmp_path_factory.mktemp("spark")
     derby = f"-Dderby.stream.error.file={home}/derby.log"
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", derby)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(home / "shared"))
+        .config("spark.sql.warehouse.dir", str(home / "warehouse"))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving time exposes any code that treats our timestamps as zoned.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")

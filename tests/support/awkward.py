@@ -11,7 +11,8 @@ from datetime import datetime, timedelta
 
 from tests.support.brute_force import VALUES, actions_in
 
-_ODD_NAMES = [None, "", "kiln.App ", "KILN.APP", "it's", "nodot", ".dot\nted.", "caf\xe9", "cafe\u0301"]
+_ODD_NAMES = [None, "", "kiln.App ", "KILN.APP", "it's", "nodot", ".dot\nted."]
+_ODD_NAMES += ["caf\xe9", "cafe\u0301"]
 _PLAIN_VALUES = ['"7"', "12", '["5"]', '"+007"']
 _ODD_VALUES = [
     *("null", "true", "false", "-0", "1.10", "1e2", "-2.9E+0", "4294967297", "1" + "0" * 30),

@@ -3,10 +3,21 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support.tables import assert_rows
-from typeshift import ENTITY_TABLES, AddProperty, Kind, Mapping, apply_migration, read_repository
+from tests.support.tables import assert_rows, frame
+from typeshift import (
+    ENTITY_TABLES,
+    AddProperty,
+    CopyEntities,
+    Kind,
+    Mapping,
+    MigrateTasks,
+    apply_migration,
+    read_repository,
+    run_migration,
+)
 from typeshift.jobs import documents, entities, previews, verification
 from typeshift.operators import joins
 
@@ -89,3 +100,25 @@ def test_each_payload_table_goes_through_python_once(spark, sample_dir, plan, jo
 def test_top_rows_of_a_type_are_cut_down_before_the_shuffle(spark, sample_dir, plan):
     text = plan(verification.verification_sample(spark, sample_dir))
     assert re.search("WindowGroupLimit.*Partial", text)
+
+
+def test_bucketed_payloads_are_not_shuffled(spark, sample_dir, tmp_path, no_broadcast, plan):
+    releases, index = read_repository(spark, sample_dir, ["releases", "tasks"]).values()
+    releases.write.bucketBy(8, "release_id").saveAsTable("bucketed", path=f"{tmp_path}/table")
+    mapping = Mapping.of(MigrateTasks("ferry.ShipTask", "barge.Ship"))
+    migration = apply_migration({"releases": spark.table("bucketed"), "tasks": index}, mapping)
+    payload_side, index_side = plan(migration.tables["releases"]).split("Bucketed: true")
+    assert ("Exchange" in payload_side, "Exchange" in index_side) == (False, True)
+
+
+def test_retried_tasks_neither_lose_nor_repeat_rows(spark, tmp_path, no_broadcast):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    entities = frame(spark, "entities", [(n * n, "AB"[n % 2], "x") for n in range(50)]).coalesce(2)
+    mapping = Mapping.of(CopyEntities("A", "C", "-2"))
+    flaky = {"entities": entities.mapInArrow(fail_once, entities.schema)}
+    wanted = apply_migration({"entities": entities}, mapping).tables["entities"]
+    assert_rows(run_migration(flaky, mapping, tmp_path)["entities"], wanted)

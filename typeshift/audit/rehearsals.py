@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typeshift.migrations.entity import EntityMigration
-from typeshift.operators.documents import Render, retype_task_index, rewrite_opened, rewrite_tasks, steps_by_release
+from typeshift.operators.documents import (
+    Render,
+    retype_task_index,
+    rewrite_opened,
+    rewrite_tasks,
+    steps_by_release,
+)
 from typeshift.operators.entities import final_type
 from typeshift.operators.joins import lookup
 from typeshift.operators.tasks import task_list
@@ -121,9 +127,9 @@ def second_run_damage(releases: DataFrame, index: DataFrame, mapping: Mapping) -
     )
     n_changed = "size(filter(zip_with(first, second, (a, b) -> a <> b), differs -> differs))"
     return (
-        twice.where("_outcome.json IS NOT NULL")
+        twice.where("_json IS NOT NULL")
         .withColumns({"first": first, "second": second})
-        .selectExpr("release_id", f"{n_changed} AS n_tasks_changed", "_outcome.json AS json_twice")
+        .selectExpr("release_id", f"{n_changed} AS n_tasks_changed", "_json AS json_twice")
         .where("n_tasks_changed > 0")
     )
 

@@ -94,7 +94,7 @@ def script_field_changes(releases: DataFrame, index: DataFrame, mapping: Mapping
     change = """CASE WHEN pair.old_value IS NULL THEN 'added'
                      WHEN pair.new_value IS NULL THEN 'removed' ELSE 'changed' END AS change"""
     return (
-        rewritten.where("_outcome.json IS NOT NULL")
+        rewritten.where("_json IS NOT NULL")
         .select("release_id", old.alias("old"), new.alias("new"))
         .selectExpr("release_id", "inline(arrays_zip(old, new))")
         .selectExpr("release_id", "old.phase_no", "old.task_no", pairs)

@@ -25,7 +25,7 @@ class CommitError(TypeshiftError):
 
 
 class ResumeError(TypeshiftError):
-    """The target holds the progress of a different migration."""
+    """The progress recorded in the target does not allow this migration to start."""
 
 
 class BackupError(TypeshiftError):

@@ -28,7 +28,8 @@ class Kind(str, Enum):
 
 PROPERTY_KINDS = (Kind.STRING, Kind.BOOLEAN, Kind.INTEGER, Kind.DATE)
 FIELD_KINDS = (Kind.STRING, Kind.BOOLEAN, Kind.INTEGER, Kind.OBJECT, Kind.LIST)
-_CONTAINERS = {Kind.OBJECT: dict, Kind.LIST: list}
+_CONTAINERS = (Kind.OBJECT, Kind.LIST)
+_KEPT_AS_IS = {Kind.STRING: str, Kind.BOOLEAN: bool, Kind.OBJECT: dict, Kind.LIST: list}
 
 
 def as_kind(name: str, allowed: tuple[Kind, ...]) -> Kind:
@@ -60,14 +61,11 @@ def convert(value: JsonValue, kind: Kind) -> JsonValue:
 
     For the scalar kinds, an array of one element counts as that element. Null never converts.
     """
-    if kind not in _CONTAINERS:
-        while isinstance(value, list) and len(value) == 1:
-            value = value[0]
+    while isinstance(value, list) and len(value) == 1 and kind not in _CONTAINERS:
+        value = value[0]
+    if type(value) is _KEPT_AS_IS.get(kind):
+        return value
     match kind, value:
-        case (Kind.STRING, str()) | (Kind.BOOLEAN, bool()):
-            return value
-        case (Kind.OBJECT, dict()) | (Kind.LIST, list()):
-            return value
         case Kind.STRING, Number():
             return value.literal
         case Kind.STRING, bool():

@@ -58,7 +58,7 @@ class DocumentMigration:
             return rewrite_opened(rows, opened_by[table.index], mapping, table, render)
 
         payloads = concurrently(session_of(repo), migrate, payload_tables(repo))
-        marked = {table.name: rows for table, rows in payloads.items()}
+        marked = {table.name: rows.drop("_json") for table, rows in payloads.items()}
         return cls(mapping, marked | {n: retype_task_index(repo[n], mapping) for n in indexes})
 
     @classmethod
@@ -104,7 +104,7 @@ class DocumentMigration:
         ]
         lines = local_table(self.spark, addressed, "step int, table_name string, message string")
         return (
-            union_all([lines, *map(self._visits, self.marked)])
+            union_all([lines, *concurrently(self.spark, self._visits, self.marked).values()])
             .groupBy("step", "table_name")
             .agg(
                 F.expr("count_if(opened) AS rows_opened"),
@@ -130,6 +130,7 @@ class DocumentMigration:
 
     @property
     def audit_tables(self) -> Repository:
+        """The tables that are published beside the migrated ones."""
         return {
             "migration_report": self.report,
             "edit_warnings": self.warnings,
@@ -151,8 +152,9 @@ class DocumentMigration:
                 "string(NULL) AS json",
             )
         (table,) = (table for table in payload_tables(self.marked) if table.name == name)
-        text = payload_text(F.expr("if(rewrites > 0, content, NULL)"), table.codec)
-        return with_outcome(self.marked[name]).withColumn("json", text)
+        new_content = F.expr("if(array_size(_outcome.rewritten) > 0, content, NULL)")
+        text = payload_text(new_content, table.codec)
+        return with_outcome(self.marked[name].withColumn("_json", text))
 
     @property
     def spark(self) -> SparkSession:

@@ -4,8 +4,8 @@ All steps that open a payload share one parse of it. A rewritten payload is stor
 form; every other payload keeps its bytes. A step that fails on a row leaves the row wholly as it
 found it, and later steps go on from there.
 
-The payload operators add the struct ``_outcome``, null for a row that no step opened, from which
-``with_outcome`` and the audit tables are derived.
+The payload operators add ``_json``, the text of a rewritten payload, and the struct ``_outcome``,
+which is null for a row that no step opened. ``with_outcome`` turns both into plain columns.
 """
 
 import zlib
@@ -95,7 +95,7 @@ def retype_task_index(index: DataFrame, mapping: Mapping) -> DataFrame:
 
 
 def steps_by_release(index: DataFrame, mapping: Mapping) -> DataFrame:
-    """The ``_steps`` that open each release, each going by the index as earlier ones leave it."""
+    """The steps that each release is ``_opened_by``. Each sees the renames of earlier ones."""
     types = [step.action.type for step in mapping.steps_of(MigrateTasks)]
     listed = index.where(F.col("type").isin(types)).where("release_id IS NOT NULL")
     # The set holds step numbers, so it is no larger than the mapping however big the release is.
@@ -103,7 +103,7 @@ def steps_by_release(index: DataFrame, mapping: Mapping) -> DataFrame:
         retype_task_index(listed, mapping)
         .selectExpr("release_id", "explode_outer(_steps) AS step")
         .groupBy("release_id")
-        .agg(F.expr("sort_array(collect_set(step)) AS _steps"))
+        .agg(F.expr("sort_array(collect_set(step)) AS _opened_by"))
     )
 
 
@@ -132,8 +132,9 @@ def rewrite_opened(
         return _rewrite(blob, [steps[n] for n in numbers], table, render) if numbers else None
 
     rows = lookup(payloads, opened_by, "release_id", row_id=table.key)
-    outcome = map_rows(rewrite, _OUTCOME, F.expr("if(_steps IS NULL, NULL, content)"), "_steps")
-    return _with_new_content(rows, outcome).drop("_steps")
+    opened_content = F.expr("if(_opened_by IS NULL, NULL, content)")
+    outcome = map_rows(rewrite, _OUTCOME, opened_content, "_opened_by")
+    return _with_new_content(rows, outcome).drop("_opened_by")
 
 
 def with_outcome(rewritten: DataFrame) -> DataFrame:
@@ -144,23 +145,24 @@ def with_outcome(rewritten: DataFrame) -> DataFrame:
     describe the matched tasks and their skipped edits. ``json`` is the new text, if there is one.
     """
     counted = rewritten.selectExpr(
-        "*",
+        "* EXCEPT (_outcome, _json)",
         "coalesce(array_size(_outcome.rewritten), 0) AS rewrites",
         "coalesce(array_size(_outcome.failures), 0) AS failures",
         "coalesce(_outcome.n_matched, 0) AS n_matched",
         "coalesce(_outcome.max_depth, 0) AS max_depth",
         "coalesce(array_size(_outcome.warnings), 0) AS n_skipped",
-        "_outcome.json",
+        "_json AS json",
     )
     status = "if(failures > 0, 'failed', if(rewrites > 0, 'rewritten', 'kept'))"
-    return counted.withColumn("status", F.expr(status)).drop("_outcome")
+    return counted.withColumn("status", F.expr(status))
 
 
 def _with_new_content(rows: DataFrame, outcome: Column) -> DataFrame:
     return rows.withColumn("_outcome", outcome).withColumns(
         {
             "content": F.coalesce("_outcome.content", "content"),
-            "_outcome": F.col("_outcome").dropFields("content"),
+            "_outcome": F.col("_outcome").dropFields("content", "json"),
+            "_json": F.col("_outcome.json"),
         }
     )
 

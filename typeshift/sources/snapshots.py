@@ -45,14 +45,15 @@ class Snapshot:
     def __getitem__(self, name: str) -> DataFrame:
         return self.with_marks(name).drop(*MARK_COLUMNS)
 
-    def with_marks(self, name: str) -> DataFrame:
-        """A table with the marks that a document migration left on its rows, if there are any."""
+    def with_marks(self, name: str, last_part: bool = False) -> DataFrame:
+        """A table, or only the rows appended last, with any marks of a document migration."""
         if name not in self:
             raise RepositoryError(f"version {self.version} of {self.root} has no table {name}")
         schema = StructType.fromJson(self.tables[name]["schema"])
-        if not self.folders(name):
+        folders = self.folders(name)[-1:] if last_part else self.folders(name)
+        if not folders:
             return local_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*self.folders(name))
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def read(self, *names: str) -> Repository:
         """The named tables, or all of them."""

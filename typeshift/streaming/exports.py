@@ -10,7 +10,7 @@ from typeshift.operators.properties import change_properties
 from typeshift.plans.actions import DeleteEntities, Mapping, RenameType
 from typeshift.plans.routes import PROPERTY_CHANGES
 from typeshift.runtime import local_table, spread
-from typeshift.schema import PROPERTIES, RELEASES, Repository
+from typeshift.schema import PROPERTIES, RELEASES
 from typeshift.sources.snapshots import Snapshot
 from typeshift.streaming.sink import commit_batches, prepare_target
 
@@ -31,16 +31,20 @@ def start_release_migration(
     spark = releases.sparkSession
     opened_by = steps_by_release(index, mapping)
 
-    def migrated(batch: DataFrame, steps: DataFrame) -> Repository:
-        marked = {RELEASES.name: rewrite_opened(batch, steps, mapping, RELEASES, Render.STORED)}
-        return marked | {"quarantine": DocumentMigration(mapping, marked).failures}
+    def migrate(batch: DataFrame, steps: DataFrame) -> DataFrame:
+        rows = spread(batch, RELEASES.key)
+        return rewrite_opened(rows, steps, mapping, RELEASES, Render.STORED).drop("_json")
+
+    def failures(migrated: DataFrame) -> DataFrame:
+        return DocumentMigration(mapping, {RELEASES.name: migrated}).failures
 
     def append(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
-        rows = spread(batch, RELEASES.key)
-        return snapshot.stage(append=migrated(rows, snapshot["release_steps"]))
+        staged = snapshot.stage(append={RELEASES.name: migrate(batch, snapshot["release_steps"])})
+        written = staged.with_marks(RELEASES.name, last_part=True)
+        return staged.stage(append={"quarantine": failures(written)})
 
-    empty = migrated(local_table(spark, [], releases.schema), opened_by.limit(0))
-    schemas = {name: rows.schema for name, rows in empty.items()}
+    nothing = migrate(local_table(spark, [], releases.schema), opened_by.limit(0))
+    schemas = {RELEASES.name: nothing.schema, "quarantine": failures(nothing).schema}
     prepare_target(spark, target, mapping.fingerprint, schemas, {"release_steps": opened_by})
     return commit_batches(releases, target, append, interval)
 
