@@ -1,6 +1,6 @@
 """Checking stored records against what the new plugins declare."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typeshift.operators.declarations import FITTING_JSON_KIND, declarations, declared_types
@@ -81,12 +81,15 @@ def script_problems(
     ``problem`` is ``missing``, ``undeclared`` or ``wrong_kind``. A field that holds JSON null
     counts as absent.
     """
-    fitting = F.try_element_at(constant_map(FITTING_JSON_KIND, "string"), "kind")
-    rules = (
-        declarations(plugin_types, "task")
-        .select("type", "name", F.struct(fitting.alias("kind"), "required").alias("rule"))
-        .groupBy(F.expr("type AS script_type"))
-        .agg(F.expr("map_from_entries(collect_list(struct(name, rule))) AS rules"))
+    fitting = constant_map(FITTING_JSON_KIND, "string")
+
+    def rule(declared: Column) -> Column:
+        kind = F.try_element_at(fitting, declared["kind"])
+        return F.struct(kind.alias("kind"), declared["required"].alias("required"))
+
+    rules = declared_types(plugin_types, "task").select(
+        F.col("type").alias("script_type"),
+        F.map_from_arrays("declared.name", F.transform("declared", rule)).alias("rules"),
     )
     verdicts = """explode(map_zip_with(
         map_filter(field_kinds, (field, kind) -> field <> 'type' AND kind <> 'null'),
@@ -97,7 +100,7 @@ def script_problems(
     )) AS (field, problem)"""
     return (
         flatten_tasks(releases.select("release_id", "content"), table, "script_type", "field_kinds")
-        .join(F.broadcast(rules), "script_type")
+        .join(rules, "script_type")
         .selectExpr("script_type AS type", "release_id", verdicts)
         .where("problem IS NOT NULL")
         .groupBy("type", "field", "problem")
