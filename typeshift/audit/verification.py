@@ -97,6 +97,7 @@ def script_field_changes(releases: DataFrame, index: DataFrame, mapping: Mapping
         rewritten.where("_json IS NOT NULL")
         .select("release_id", old.alias("old"), new.alias("new"))
         .selectExpr("release_id", "inline(arrays_zip(old, new))")
+        .where("map_entries(old.field_json) <> map_entries(new.field_json)")
         .selectExpr("release_id", "old.phase_no", "old.task_no", pairs)
         .where("NOT (pair.old_value <=> pair.new_value)")
         .selectExpr("release_id", "phase_no", "task_no", "field", change, "pair.*")
@@ -109,6 +110,7 @@ def recently_used(entities: DataFrame, mapping: Mapping, per_type: int = 5) -> D
     renamed = [start for start, route in routes.items() if route.end != start and not route.deleted]
     moved = entities.where(F.col("type").isin(renamed)).select("type", "id", "path", "modified_at")
     recency = Window.partitionBy("type").orderBy(F.desc_nulls_last("modified_at"), "id")
+    # Only the mapping's own types are counted, so the counts are small enough to broadcast.
     return (
         moved.withColumn("rank", F.row_number().over(recency))
         .where(f"rank <= {per_type}")

@@ -5,9 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from typeshift.runtime import new_folder
 from typeshift.schema import ENTITY_TABLES
 from typeshift.sources.mappings import valid_mappings
-from typeshift.sources.repository import read_tables
+from typeshift.sources.repository import read_tables, write_table
 from typeshift.suggest.field_edits import suggest_edits
 from typeshift.suggest.missing_types import held_out_accuracy, predict_types
 from typeshift.suggest.successors import suggest_successors
@@ -20,11 +21,15 @@ def suggest_type_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_successors(*read_tables(spark, data_dir, *ENTITY_TABLES, "plugin_types"))
 
 
-def infer_missing_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every entity's type, and log the accuracy on a held-out fifth of the typed ones."""
+def infer_missing_types(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Predict every entity's type, and publish the accuracy on a held-out fifth of them."""
     entities, properties = read_tables(spark, data_dir, *ENTITY_TABLES)
     predictions = predict_types(entities, properties, held_out=F.expr("id % 5 = 0"))
-    log.info("accuracy on %d held-out entities: %s", *held_out_accuracy(predictions).first())
+    target = output_dir or new_folder(spark, "type-model")
+    accuracy = write_table(held_out_accuracy(predictions), "accuracy", target)
+    log.info("accuracy on %d held-out entities: %s", *accuracy.first())
     return predictions
 
 

@@ -28,6 +28,7 @@ def run_upgrade(repo: Repository, mapping: Mapping, backup_folder: str, target:
     types = [step.action.type for step in mapping.steps_of(MigrateTasks)]
     left = remaining_types(published.read(*repo), types).withColumnRenamed("type", "old_type")
     retires = "target = 'task' AND old_type <> new_type"
+    # Both broadcast sides have at most one row per step.
     return (
         preview.join(F.broadcast(altered.select("step", "rows_affected")), "step")
         .join(F.broadcast(left), "old_type", "left")

@@ -68,5 +68,6 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def merge_write_log(entities: DataFrame, log: DataFrame) -> DataFrame:
     """Bring exported entities up to date. ``last_change_id`` is null for an unchanged entity."""
-    exported = entities.withColumn("last_change_id", F.expr("bigint(NULL)"))
-    return merge_changes(exported, latest_changes(usable_writes(log)))
+    if "last_change_id" not in entities.columns:
+        entities = entities.withColumn("last_change_id", F.expr("bigint(NULL)"))
+    return merge_changes(entities, latest_changes(usable_writes(log)))

@@ -12,7 +12,7 @@ COMPRESSION_ALLOWANCE = 4
 # A key is cut into slices of about SLICE_ROWS rows, judging by a sample. No key outside the
 # MAX_HOT_KEYS commonest can hold more than a thousandth of the rows.
 SAMPLE_FRACTION = 0.01
-SLICE_ROWS = 5_000
+SLICE_ROWS = 2_000
 MAX_SLICES = 10_000
 MAX_HOT_KEYS = 1_000
 

@@ -29,7 +29,8 @@ class Snapshot:
     """One version of the tables under ``root``; version 0 is the empty start.
 
     ``tables`` gives the schema and folders of each table. ``state`` is a note that was committed
-    with them, such as the last finished step of a migration.
+    with them, such as the last finished step of a migration. ``staged_in`` is the folder of a
+    version that is still being written.
     """
 
     spark: SparkSession = field(repr=False)
@@ -37,7 +38,7 @@ class Snapshot:
     version: int = 0
     tables: dict[str, dict] = field(default_factory=dict, repr=False)
     state: dict = field(default_factory=dict)
-    committed: bool = True
+    staged_in: str | None = None
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -70,8 +71,8 @@ class Snapshot:
         """
         append = append or {}
         frames = (replace or {}) | append
-        version = self.version + 1 if self.committed else self.version
-        folder = f"v{version}-{uuid.uuid4().hex[:12]}"
+        version = self.version if self.staged_in else self.version + 1
+        folder = self.staged_in or f"v{version}-{uuid.uuid4().hex[:12]}"
 
         def write(name: str) -> dict:
             part = f"{folder}/{name}.parquet"
@@ -80,7 +81,7 @@ class Snapshot:
             return {"schema": frames[name].schema.jsonValue(), "parts": [*earlier, part]}
 
         tables = self.tables | concurrently(self.spark, write, frames)
-        return dataclasses.replace(self, version=version, tables=tables, committed=False)
+        return dataclasses.replace(self, version=version, tables=tables, staged_in=folder)
 
     def declare(self, schemas: dict[str, StructType]) -> Self:
         """Stage an empty table, to be appended to later, for each of ``schemas`` that is new."""
@@ -91,7 +92,7 @@ class Snapshot:
         """Publish a staged version. Fails if another job has published that version number."""
         manifest = json.dumps({"tables": self.tables, "state": state})
         files.write_new_text(self.spark, _manifest_path(self.root, self.version), manifest)
-        return dataclasses.replace(self, state=state, committed=True)
+        return dataclasses.replace(self, state=state, staged_in=None)
 
 
 def open_snapshot(spark: SparkSession, root: str, version: int | None = None) -> Snapshot:

@@ -23,7 +23,7 @@ def predict_types(entities: DataFrame, properties: DataFrame, held_out: Column)
     The role is ``untyped``, ``test`` if the entity is ``held_out``, else ``train``. Entities with
     equal sets of names get equal predictions.
     """
-    names = properties.select("entity_id", "name").dropna().distinct()
+    names = materialize(properties.select("entity_id", "name").dropna().distinct(), "names")
     # A set is known by an order-free hash, so that no entity's names are gathered in one place.
     sets = names.groupBy("entity_id").agg(F.bit_xor(F.xxhash64("name"))).toDF("id", "name_set")
     role = F.when(F.isnull("type"), "untyped").when(held_out, "test").otherwise("train")
