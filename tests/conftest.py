@@ -10,13 +10,15 @@ pytest.register_assert_rewrite("tests.support.tables")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     home = tmp_path_factory.mktemp("spark")
-    derby = f"-Dderby.stream.error.file={home}/derby.log"
+    # Tiny queries finish sooner without the JVM's optimizing compiler.
+    jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+    jvm_options += f" -Dderby.stream.error.file={home}/derby.log"
     session = (
         SparkSession.builder.master("local[*, 2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", derby)
+        .config("spark.driver.extraJavaOptions", jvm_options)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(home / "shared"))
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))

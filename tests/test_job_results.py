@@ -6,7 +6,9 @@ Each runs on the sample export, and on an awkward one without broadcasts, as it
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files
+from typing import NamedTuple
 
 import pytest
 
@@ -25,30 +27,40 @@ WITH_SQL = [name for name in JOBS if files(jobs).joinpath("sql", f"{name}.sql").
 WITH_MODEL = [name for name in JOBS if hasattr(expected, name)]
 
 
-@pytest.fixture(scope="session")
-def awkward_dir(spark, sample_dir, tmp_path_factory):
-    export = AwkwardExport(read_export(sample_dir)["mappings"], seed=1)
-    return write_export(tmp_path_factory.mktemp("awkward"), export.tables(), n_files=2)
+class Run(NamedTuple):
+    data_dir: str
+    results: dict[str, Future]
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request):
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def run(request, spark, sample_dir, tmp_path_factory):
+    """Start the selected jobs on one export. They are small, so several run at a time."""
+    session, data_dir = spark.newSession(), sample_dir
     if request.param == "awkward":
-        request.getfixturevalue("no_broadcast")
-    return request.getfixturevalue(f"{request.param}_dir")
+        export = AwkwardExport(read_export(sample_dir)["mappings"], seed=1)
+        data_dir = write_export(tmp_path_factory.mktemp("awkward"), export.tables(), n_files=2)
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def rows_of(name):
+        return JOBS[name](session, data_dir).collect()
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    selected = [case["name"] for case in cases if case["run"] == request.param]
+    with ThreadPoolExecutor(4) as pool:
+        yield Run(data_dir, {name: pool.submit(rows_of, name) for name in selected})
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_equals_its_sql(spark, data_dir, name):
-    columns, rows = run_sql(data_dir, jobs.equivalent_sql(name))
-    result = JOBS[name](spark, data_dir)
-    assert result.columns == columns
-    assert rows
-    assert_rows(result, rows)
+def test_job_equals_its_sql(run, name):
+    columns, wanted = run_sql(run.data_dir, jobs.equivalent_sql(name))
+    rows = run.results[name].result()
+    assert_rows(rows, wanted)
+    assert list(rows[0].asDict()) == columns
 
 
 @pytest.mark.parametrize("name", WITH_MODEL)
-def test_job_equals_its_brute_force_version(spark, data_dir, name):
-    rows = list(getattr(expected, name)(read_export(data_dir)))
-    assert rows
-    assert_rows(JOBS[name](spark, data_dir), rows)
+def test_job_equals_its_brute_force_version(run, name):
+    wanted = list(getattr(expected, name)(read_export(run.data_dir)))
+    assert wanted
+    assert_rows(run.results[name].result(), wanted)

@@ -62,6 +62,15 @@ def test_a_side_is_broadcast_only_if_it_is_known_to_be_small(spark, configure):
     assert not joins.fits_broadcast(large)
 
 
+def test_a_small_batch_is_looked_up_without_shuffling_the_large_side(spark, configure, plan):
+    configure("spark.sql.autoBroadcastJoinThreshold", "2500")
+    large = spark.range(100_000).selectExpr("id AS key", "id * 2 AS value")
+    batch = spark.range(3).selectExpr("id", "id * 60000 AS key")
+    joined = joins.lookup(batch, joins.narrowed(large, batch.select("key")), "key")
+    assert "SortMergeJoin" not in plan(joined)
+    assert_rows(joined.select("value"), [(0,), (120_000,), (None,)])
+
+
 def test_an_entity_plan_does_not_grow_with_the_mapping(spark, sample_dir, plan):
     repo = read_repository(spark, sample_dir, ENTITY_TABLES)
 

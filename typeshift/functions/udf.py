@@ -11,8 +11,9 @@ from pyspark.sql.types import DataType
 
 import typeshift
 
-# Payloads grow many times over when inflated, so a batch is worked off in slices of this size.
+# Payloads grow many times over when inflated, so a batch is worked off in small slices.
 SLICE_ROWS = 512
+SLICE_BYTES = 4 * 1024 * 1024
 
 # The helpers travel inside each task, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(typeshift)
@@ -30,8 +31,10 @@ def map_rows(function: Callable, return_type: str, *arguments: Column | str) ->
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            for start in range(0, len(columns[0]), SLICE_ROWS):
-                values = (column.slice(start, SLICE_ROWS).to_pylist() for column in columns)
+            n_rows, n_bytes = len(columns[0]), columns[0].nbytes
+            step = min(SLICE_ROWS, 1 + n_rows * SLICE_BYTES // (n_bytes + 1))
+            for start in range(0, n_rows, step):
+                values = (column.slice(start, step).to_pylist() for column in columns)
                 yield pa.array(list(map(function, *values)), arrow_type)
 
     evaluate.__name__ = function.__name__

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from typeshift.runtime import broadcast_threshold, estimated_bytes, local_table
+from typeshift.runtime import broadcast_threshold, estimated_bytes, local_table, quoted
 
 # Spark applies its broadcast threshold to compressed files. Measured rows are not compressed, so
 # they may be this many times larger.
@@ -42,6 +42,17 @@ def lookup(
     return joined.unionByName(rows.where(~only.eqNullSafe(True)), allowMissingColumns=True)
 
 
+def narrowed(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Cut a large table down to the keys in the one column of ``wanted``, where that is cheap.
+
+    A small batch of rows can then be looked up in it without shuffling the large table.
+    """
+    keys = wanted.distinct()
+    if fits_broadcast(keyed) or not fits_broadcast(keys):
+        return keyed
+    return keyed.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether ``frame`` is small enough to send to every executor.
 
@@ -53,7 +64,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
         return False
     if estimated_bytes(frame) <= threshold:
         return True
-    row_bytes = " + ".join(_cell_bytes(name, dtype) for name, dtype in frame.dtypes)
+    row_bytes = " + ".join(_cell_bytes(quoted(name), dtype) for name, dtype in frame.dtypes)
     measured = frame.selectExpr(f"coalesce(sum(8 + {row_bytes}), 0)").first()[0]
     return measured <= threshold * COMPRESSION_ALLOWANCE
 
@@ -92,7 +103,7 @@ def salted_join(
 
 def _cell_bytes(column: str, dtype: str) -> str:
     if dtype in ("string", "binary"):
-        return f"8 + coalesce(octet_length(`{column}`), 0)"
+        return f"8 + coalesce(octet_length({column}), 0)"
     if dtype.startswith(("array", "map", "struct")):
-        return f"32 + coalesce(octet_length(to_json(`{column}`)), 0)"
+        return f"32 + coalesce(octet_length(to_json({column})), 0)"
     return "8"

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from typeshift.migrations.document import DocumentMigration
 from typeshift.operators.documents import Render, rewrite_opened, steps_by_release
+from typeshift.operators.joins import narrowed
 from typeshift.operators.properties import change_properties
 from typeshift.plans.actions import DeleteEntities, Mapping, RenameType
 from typeshift.plans.routes import PROPERTY_CHANGES
@@ -39,7 +40,8 @@ def start_release_migration(
         return DocumentMigration(mapping, {RELEASES.name: migrated}).failures
 
     def append(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
-        staged = snapshot.stage(append={RELEASES.name: migrate(batch, snapshot["release_steps"])})
+        steps = narrowed(snapshot["release_steps"], batch.select("release_id"))
+        staged = snapshot.stage(append={RELEASES.name: migrate(batch, steps)})
         written = staged.with_marks(RELEASES.name, last_part=True)
         return staged.stage(append={"quarantine": failures(written)})
 
@@ -68,7 +70,8 @@ def start_property_migration(
     prepare_target(entities.sparkSession, target, mapping.fingerprint, schemas, {"owners": owners})
 
     def migrate(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
-        survivors = change_properties(snapshot["owners"], batch, mapping.steps)
+        concerned = narrowed(snapshot["owners"], batch.selectExpr("entity_id AS id"))
+        survivors = change_properties(concerned, batch, mapping.steps)
         return snapshot.stage(append={PROPERTIES: survivors})
 
     return commit_batches(properties, target, migrate, interval)
