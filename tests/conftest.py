@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support.tables")
+from tests.support.awkward import AwkwardExport
+from tests.support.tables import read_export, write_export
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +37,19 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(
+    spark: SparkSession, sample_dir: str, tmp_path_factory: pytest.TempPathFactory
+) -> str:
+    export = AwkwardExport(read_export(sample_dir)["mappings"], seed=1)
+    return write_export(tmp_path_factory.mktemp("awkward"), export.tables(), n_files=2)
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for one test."""

@@ -56,7 +56,10 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     """Both sides hold the same rows equally often, in any order."""
     found, wanted = _bag(actual), _bag(expected)
     surplus, lacking = list(found - wanted), list(wanted - found)
-    assert (surplus[:3], lacking[:3]) == ([], []), f"{len(surplus)} surplus, {len(lacking)} lacking"
+    assert found == wanted, (
+        f"{len(surplus)} surplus rows such as {surplus[:3]}, "
+        f"{len(lacking)} lacking such as {lacking[:3]}"
+    )
 
 
 def _bag(rows: DataFrame | Iterable[tuple]) -> Counter:

@@ -79,6 +79,7 @@ def test_published_tables_keep_their_columns_and_can_be_migrated_again(spark, tm
     assert snapshot.version == 2
     for name, wanted in with_extra_column("C").items():
         assert snapshot[name].dtypes == wanted.dtypes
+        assert "json" not in snapshot.with_marks(name).schema.simpleString()
         assert_rows(snapshot[name], wanted)
 
 

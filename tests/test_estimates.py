@@ -7,17 +7,18 @@ from contextlib import suppress
 
 import pytest
 
+from tests.support import brute_force
 from tests.support.documents import release, script
 from tests.support.tables import assert_rows, frame, read_export
 from typeshift.audit.estimates import property_cardinality, sampled_match_share
 from typeshift.jobs import discovery
 
 
-def test_cardinalities_are_within_five_percent(spark, sample_dir):
+def test_cardinalities_are_within_five_percent(spark, data_dir):
     by_name = defaultdict(list)
-    for row in read_export(sample_dir)["entity_properties"]:
+    for row in read_export(data_dir)["entity_properties"]:
         by_name[row["name"]].append(row)
-    result = discovery.approx_property_cardinality(spark, sample_dir).collect()
+    result = discovery.approx_property_cardinality(spark, data_dir).collect()
     assert {row.name: row.n_rows for row in result} == {k: len(v) for k, v in by_name.items()}
     for name, _, *estimates in result:
         for column, estimate in zip(("entity_id", "string_value"), estimates):
@@ -32,13 +33,13 @@ def test_cardinalities_of_large_empty_and_blank_columns(spark):
     assert values == {0: pytest.approx(300_000, rel=0.05), 1: 1, 2: 0}
 
 
-def test_size_quantiles_are_sizes_near_the_right_rank(spark, sample_dir):
-    result = discovery.approx_payload_sizes(spark, sample_dir).collect()
+def test_size_quantiles_are_sizes_near_the_right_rank(spark, data_dir):
+    result = discovery.approx_payload_sizes(spark, data_dir).collect()
     assert len(result) == 4
     for table, n_payloads, total, largest, *quantiles in result:
         unpack = bytes if table == "archive_releases" else zlib.decompress
         sizes = []
-        for row in read_export(sample_dir)[table]:
+        for row in read_export(data_dir)[table]:
             with suppress(zlib.error, TypeError):
                 sizes.append(len(unpack(row["content"])))
         sizes.sort()
@@ -49,6 +50,22 @@ def test_size_quantiles_are_sizes_near_the_right_rank(spark, sample_dir):
             assert first <= last and first - slack <= share * len(sizes) <= last + slack
 
 
+def test_match_shares_of_small_types_equal_the_true_shares(spark, data_dir):
+    tables, stored, listed = read_export(data_dir), {}, defaultdict(set)
+    for row in tables["releases"]:
+        tasks = brute_force.tasks_in("releases", brute_force.document("releases", row), deep=False)
+        scripts = (brute_force.script_of(task) for *_, task in tasks)
+        stored[row["release_id"]] = {brute_force.text_at(found, "type") for found in scripts}
+    for row in tables["tasks"]:
+        if (row["type"] or "").startswith("ferry.") and row["release_id"] in stored:
+            listed[row["type"]].add(row["release_id"])
+    wanted = [
+        (name, len(keys), len(keys), sum(name in stored[key] for key in keys) / len(keys))
+        for name, keys in listed.items()
+    ]
+    assert_rows(discovery.sampled_rewrite_estimate(spark, data_dir), wanted)
+
+
 def test_a_sample_is_repeatable_close_and_exact_when_it_is_everything(spark):
     hit, nested = (zlib.compress(release(t)) for t in (script("p.A"), {"tasks": [script("p.A")]}))
     stored = [(key, hit if key < 1500 else nested) for key in range(5000)]

@@ -3,12 +3,14 @@
 import pytest
 
 from tests.support.tables import assert_rows, frame
+from typeshift.operators import hierarchy
 from typeshift.operators.hierarchy import (
     clone_subtrees,
     delete_subtrees,
     rebuild_paths,
     subtrees_of,
 )
+from typeshift.runtime import materialize
 
 
 def chain(first_id: int, length: int, top_parent: int | None) -> list[tuple]:
@@ -32,6 +34,20 @@ def test_chains_are_followed_to_their_end_and_loops_are_told_apart(
     assert_rows(rebuild_paths(frame(spark, "entities", rows)), wanted)
 
 
+def test_trails_in_a_loop_do_not_grow_with_the_deepest_chain(spark, monkeypatch):
+    lengths = []
+
+    def watch(pointers, label):
+        written = materialize(pointers, label)
+        looping = written.where("id >= 3000 AND _trail IS NOT NULL")
+        lengths.extend(len(row["_trail"]) for row in looping.collect())
+        return written
+
+    monkeypatch.setattr(hierarchy, "materialize", watch)
+    rebuild_paths(frame(spark, "entities", chain(0, 100, None) + chain(3000, 50, 3049)))
+    assert 0 < max(lengths) < len("/n") * 50
+
+
 def test_a_loop_through_a_copied_entity_is_cloned_as_a_loop(spark):
     rows = [(1, "Top", "a", "/a", 2), (2, "T", "b", "stale", 1), (3, "T", "c", "/c", None)]
     clones = clone_subtrees(frame(spark, "entities", rows), "Top", "New", "-2")

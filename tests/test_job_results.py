@@ -13,8 +13,7 @@ from typing import NamedTuple
 import pytest
 
 from tests.support import expected
-from tests.support.awkward import AwkwardExport
-from tests.support.tables import assert_rows, read_export, run_sql, write_export
+from tests.support.tables import assert_rows, read_export, run_sql
 from typeshift import jobs
 
 JOBS = {
@@ -33,12 +32,10 @@ class Run(NamedTuple):
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
-def run(request, spark, sample_dir, tmp_path_factory):
+def run(request, spark):
     """Start the selected jobs on one export. They are small, so several run at a time."""
-    session, data_dir = spark.newSession(), sample_dir
+    session, data_dir = spark.newSession(), request.getfixturevalue(f"{request.param}_dir")
     if request.param == "awkward":
-        export = AwkwardExport(read_export(sample_dir)["mappings"], seed=1)
-        data_dir = write_export(tmp_path_factory.mktemp("awkward"), export.tables(), n_files=2)
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def rows_of(name):

@@ -1,6 +1,7 @@
 """Reading exports, publishing snapshots, and backups."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -96,3 +97,9 @@ def test_scratch_tables_live_in_the_shared_folder_and_only_they_are_dropped(spar
     drop_scratch_tables(spark)
     assert not list(shared.glob("scratch-probe-*"))
     assert_rows(published["tasks"], ROWS)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RepositoryError, match="spark.checkpoint.dir"):
+        new_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")

@@ -10,13 +10,23 @@ from tests.support.documents import document_repository, script
 from tests.support.tables import assert_rows, frame, read_export
 from typeshift import Mapping, MigrateTasks, RenameField, apply_migration, parse_mapping
 from typeshift.audit.conformance import script_problems
-from typeshift.jobs.suggestions import infer_missing_types
+from typeshift.jobs.suggestions import infer_missing_types, suggest_field_edits
 from typeshift.sources.mappings import stored_mapping
 from typeshift.sources.repository import read_tables
 from typeshift.suggest.field_edits import suggest_edits
 from typeshift.suggest.missing_types import predict_types
 
 
+def drafted_mapping(edits) -> Mapping:
+    actions = {}
+    for edit in sorted(edits):
+        types = {"oldValue": edit.old_type, "newValue": edit.new_type}
+        parameters = {"taskParentType": "pythonScript", **types}
+        new = {"action": "update", "type": "task", "properties": parameters, "contentActions": []}
+        actions.setdefault(edit.old_type, new)["contentActions"].append(json.loads(edit.edit))
+    return parse_mapping(json.dumps({"systemType": "document", "actions": [*actions.values()]}))
+
+
 def test_predicted_types_beat_looking_up_the_same_set_of_names(spark, sample_dir):
     names = defaultdict(frozenset)
     for row in read_export(sample_dir)["entity_properties"]:
@@ -71,6 +81,12 @@ def test_renames_of_held_out_types_are_recovered(spark, sample_dir):
     assert len(found & wanted) >= 0.8 * max(len(found), len(wanted)), found ^ wanted
 
 
+def test_every_drafted_edit_passes_validation(spark, data_dir):
+    edits = suggest_field_edits(spark, data_dir).collect()
+    assert sum(len(action.edits) for action in drafted_mapping(edits).actions) == len(edits) > 0
+    assert all(0 <= edit.confidence <= 1 and edit.n_scripts > 0 for edit in edits)
+
+
 def test_a_draft_is_a_valid_mapping_that_makes_old_tasks_conform(spark):
     def old(n):
         return script("old.Mail", subject="s", who=f"user{n}", cc="x", tries=str(n), junk=0)
@@ -96,11 +112,6 @@ def test_a_draft_is_a_valid_mapping_that_makes_old_tasks_conform(spark):
         ("create", "mode", 'say "hi"'),
         ("delete", "junk", None),
     ]
-    types = {"oldValue": "old.Mail", "newValue": edits[0].new_type}
-    types["taskParentType"] = "pythonScript"
-    action = {"action": "update", "type": "task", "properties": types}
-    action["contentActions"] = [json.loads(edit.edit) for edit in edits]
-    mapping = parse_mapping(json.dumps({"systemType": "document", "actions": [action]}))
-    migrated = apply_migration(repo, mapping).tables
+    migrated = apply_migration(repo, drafted_mapping(edits)).tables
     assert_rows(migrated["tasks"].select("type").distinct(), [("new.Mail",)])
     assert script_problems(migrated["releases"], declared).isEmpty()

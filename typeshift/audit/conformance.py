@@ -51,10 +51,11 @@ def property_problems(
     declared = declarations(plugin_types, "entity")
     checked = entities.join(declared_types(plugin_types, "entity"), "type", "left_semi")
     checked = checked.selectExpr("id AS entity_id", "type")
-    misplaced = " OR ".join(f"({c} IS NOT NULL AND kind <> '{c}')" for c in VALUE_COLUMNS)
+    flagged = properties.selectExpr("*", *(f"{c} IS NOT NULL AS has_{c}" for c in VALUE_COLUMNS))
+    misplaced = " OR ".join(f"(has_{c} AND kind <> '{c}')" for c in VALUE_COLUMNS)
     # Sound rows of optional properties prove nothing, so they are dropped before the shuffle.
     stored = (
-        lookup(properties, checked, "entity_id", how="inner")
+        lookup(flagged, checked, "entity_id", how="inner")
         .join(declared, ["type", "name"], "left")
         .withColumn("offends", F.expr(f"kind IS NULL OR {misplaced}"))
         .where("offends OR required")

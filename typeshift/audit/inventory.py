@@ -69,14 +69,15 @@ def type_usage(repo: Repository) -> DataFrame:
 
 def profile_properties(entities: DataFrame, properties: DataFrame) -> DataFrame:
     """For each entity type and property name: how common it is, its kinds and its usual text."""
-    owners = entities.selectExpr("id AS entity_id", "type")
-    rows = lookup(properties, owners, "entity_id", how="inner")
     filled = {f"n_{c.removesuffix('_value')}": f"{c} IS NOT NULL" for c in VALUE_COLUMNS}
     filled["n_empty"] = " AND ".join(f"{column} IS NULL" for column in VALUE_COLUMNS)
+    # Flags are set before the join, so that long texts are not shuffled just to be counted.
+    flagged = properties.selectExpr("*", *(f"{test} AS {name}" for name, test in filled.items()))
+    rows = lookup(flagged, entities.selectExpr("id AS entity_id", "type"), "entity_id", how="inner")
     usage = rows.groupBy("type", "name").agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count(DISTINCT entity_id) AS n_entities"),
-        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in filled.items()),
+        *(F.expr(f"count_if({name}) AS {name}") for name in filled),
     )
     top_strings = (
         rows.where("string_value IS NOT NULL")

@@ -1,5 +1,7 @@
 """Operators that follow parent links, to any depth and despite loops."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from typeshift.runtime import materialize, union_all
 
 # Pointers that fit a broadcast are followed this often per pass, since no shuffle lies between.
 BROADCAST_HOPS = 5
+# Trails grow to about this many names before it is known which of them lead to an anchor.
+BLIND_REACH = 32
 
 _POINTER = ("_status", "_anchor_id", "_distance", "_trail")
 
@@ -37,7 +41,8 @@ def with_nearest_anchor(
     )
     unsettled = start.where("_status IS NULL")
     parent_ids = unsettled.selectExpr("parent_id AS id").distinct()
-    parents = _settle(start.select("id", *_POINTER).join(parent_ids, "id", "left_semi"))
+    parents = start.select("id", *_POINTER).join(parent_ids, "id", "left_semi")
+    parents = _settle(parents)[0] if anchor_path is None else _settle_with_trails(parents)
     answered = _extended(lookup(unsettled, _tips(parents), "_anchor_id"))
     found = {column: F.expr(f"if(_status = 'found', {column}, NULL)") for column in _POINTER[1:]}
     rows = start.where("_status IS NOT NULL").unionByName(answered)
@@ -102,12 +107,27 @@ def clone_subtrees(entities: DataFrame, old: str, new: str, suffix: str) -> Data
     )
 
 
-def _settle(pointers: DataFrame) -> DataFrame:
-    """Follow every pointer to the end of its chain; those in or below a loop keep a null status.
+def _settle_with_trails(pointers: DataFrame) -> DataFrame:
+    """Settle pointers without letting the trails inside loops grow as long as the deepest chain.
+
+    Most trees end within the blind reach. If one does not, the loops are first found without
+    trails, and only the other trails are continued.
+    """
+    pointers, finished = _settle(pointers, BLIND_REACH)
+    if finished:
+        return pointers
+    fates, _ = _settle(pointers.withColumn("_trail", F.expr("string(NULL)")))
+    anchored = pointers.join(fates.where("_status = 'found'"), "id", "left_semi")
+    return _settle(anchored)[0].union(fates.where("_status IS DISTINCT FROM 'found'"))
+
+
+def _settle(pointers: DataFrame, max_reach: float = math.inf) -> tuple[DataFrame, bool]:
+    """Follow the pointers to the ends of their chains, and say if ``max_reach`` was enough.
 
     In each pass a pointer takes over the one at its tip, so its reach at least doubles and the
     passes grow with the logarithm of the depth. A chain that ends beyond the reach passes through
-    one that only just fits it. Once there is no such chain, only loops are left.
+    one that only just fits it. Once there is no such chain, only loops are left, and their status
+    stays null.
     """
     settled, latest = [], materialize(pointers, "pointers")
     while True:
@@ -118,8 +138,9 @@ def _settle(pointers: DataFrame) -> DataFrame:
             "max(_distance) FILTER (WHERE _status IS NULL)",
             "max(_distance) FILTER (WHERE _status IS NOT NULL)",
         ).first()
-        if reach is None or longest != reach - 1:
-            return union_all([*settled, latest])
+        finished = reach is None or longest != reach - 1
+        if finished or reach >= max_reach:
+            return union_all([*settled, latest]), finished
 
 
 def _jump(pointers: DataFrame, tips: DataFrame) -> DataFrame:

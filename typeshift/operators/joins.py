@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from typeshift.runtime import broadcast_threshold, estimated_bytes, local_table, quoted
 
-# Spark applies its broadcast threshold to compressed files. Measured rows are not compressed, so
-# they may be this many times larger.
-COMPRESSION_ALLOWANCE = 4
+# Spark applies its broadcast threshold to compressed files, so uncompressed rows may be this many
+# times larger.
+USUAL_COMPRESSION = 4
+# Files can hide far more than that, so an estimate counts only if it leaves this much room.
+HIGH_COMPRESSION = 20
 
 # A key is cut into slices of about SLICE_ROWS rows, judging by a sample. No key outside the
 # MAX_HOT_KEYS commonest can hold more than a thousandth of the rows.
@@ -56,17 +58,16 @@ def narrowed(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether ``frame`` is small enough to send to every executor.
 
-    The optimizer's estimate is free but ignores filters, so a frame that looks too large is
-    measured. A session that has turned broadcasts off gets none.
+    The optimizer's estimate is free, but ignores filters and compression. Unless it is tiny, the
+    frame is measured. A session that has turned broadcasts off gets none.
     """
-    threshold = broadcast_threshold(frame.sparkSession)
-    if threshold <= 0:
+    limit = broadcast_threshold(frame.sparkSession) * USUAL_COMPRESSION
+    if limit <= 0:
         return False
-    if estimated_bytes(frame) <= threshold:
+    if estimated_bytes(frame) * HIGH_COMPRESSION <= limit:
         return True
     row_bytes = " + ".join(_cell_bytes(quoted(name), dtype) for name, dtype in frame.dtypes)
-    measured = frame.selectExpr(f"coalesce(sum(8 + {row_bytes}), 0)").first()[0]
-    return measured <= threshold * COMPRESSION_ALLOWANCE
+    return frame.selectExpr(f"coalesce(sum(8 + {row_bytes}), 0)").first()[0] <= limit
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:

@@ -12,13 +12,14 @@ from typeshift.sources.snapshots import Snapshot, open_snapshot
 
 
 def read_arrivals(
-    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files under a folder or glob as a stream, with the table's declared schema."""
+    """The Parquet files under a folder or glob as a stream, with the table's declared schema.
+
+    A backlog is worked off ``files_per_batch`` at a time, which bounds what a restart repeats.
+    """
     reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def prepare_target(
