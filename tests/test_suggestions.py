@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from tests.support.documents import document_repository, script
 from tests.support.tables import assert_rows, frame, read_export
 from typeshift import Mapping, MigrateTasks, RenameField, apply_migration, parse_mapping
-from typeshift.audit.conformance import script_problems
+from typeshift.audit.conformance import SCRIPT_COLUMNS, script_problems
 from typeshift.jobs.suggestions import infer_missing_types, suggest_field_edits
+from typeshift.operators.tasks import flatten_tasks
+from typeshift.schema import RELEASES
 from typeshift.sources.mappings import stored_mapping
 from typeshift.sources.repository import read_tables
 from typeshift.suggest.field_edits import suggest_edits
@@ -114,4 +116,5 @@ def test_a_draft_is_a_valid_mapping_that_makes_old_tasks_conform(spark):
     ]
     migrated = apply_migration(repo, drafted_mapping(edits)).tables
     assert_rows(migrated["tasks"].select("type").distinct(), [("new.Mail",)])
-    assert script_problems(migrated["releases"], declared).isEmpty()
+    tasks = flatten_tasks(migrated["releases"], RELEASES, *SCRIPT_COLUMNS)
+    assert script_problems(tasks, declared).isEmpty()

@@ -4,6 +4,7 @@ The names here cover a whole migration. Single operators are in ``typeshift.oper
 ``typeshift.audit``, and worked examples of everything in ``typeshift.jobs``.
 """
 
+from typeshift.audit.preflight import run_preflight
 from typeshift.errors import MappingError, TypeshiftError
 from typeshift.functions.edits import AddField, DropField, RenameField, SetValue, StringToList
 from typeshift.functions.values import Kind
@@ -67,6 +68,7 @@ __all__ = [
     "restore",
     "run_mapping_file",
     "run_migration",
+    "run_preflight",
     "run_resumable",
     "run_strict",
     "run_upgrade",

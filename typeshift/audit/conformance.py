@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from typeshift.operators.declarations import FITTING_JSON_KIND, declarations, declared_types
 from typeshift.operators.joins import lookup
-from typeshift.operators.tasks import flatten_tasks
 from typeshift.runtime import constant_map, union_all
-from typeshift.schema import ENTITIES, RELEASES, VALUE_COLUMNS, PayloadTable, Repository
+from typeshift.schema import ENTITIES, VALUE_COLUMNS, Repository
 
 # The category of plugin types that the type column of each table must name.
 CATEGORIES = {
@@ -16,6 +15,7 @@ CATEGORIES = {
     "tasks": "task",
     "archive_tasks": "task",
 }
+SCRIPT_COLUMNS = ("script_type", "field_kinds")
 
 
 def undeclared_type_counts(
@@ -74,13 +74,12 @@ def property_problems(
     )
 
 
-def script_problems(
-    releases: DataFrame, plugin_types: DataFrame, table: PayloadTable = RELEASES
-) -> DataFrame:
+def script_problems(tasks: DataFrame, plugin_types: DataFrame) -> DataFrame:
     """The fields that break the declaration of each task type, and in how many scripts.
 
-    ``problem`` is ``missing``, ``undeclared`` or ``wrong_kind``. A field that holds JSON null
-    counts as absent.
+    ``tasks`` has the ``SCRIPT_COLUMNS`` of stored or migrated releases, from ``flatten_tasks`` or
+    ``migrated_tasks``. ``problem`` is ``missing``, ``undeclared`` or ``wrong_kind``. A field that
+    holds JSON null counts as absent.
     """
     fitting = constant_map(FITTING_JSON_KIND, "string")
 
@@ -100,8 +99,7 @@ def script_problems(
                                     WHEN NOT (kind <=> rule.kind) THEN 'wrong_kind' END
     )) AS (field, problem)"""
     return (
-        flatten_tasks(releases.select("release_id", "content"), table, "script_type", "field_kinds")
-        .join(rules, "script_type")
+        tasks.join(rules, "script_type")
         .selectExpr("script_type AS type", "release_id", verdicts)
         .where("problem IS NOT NULL")
         .groupBy("type", "field", "problem")

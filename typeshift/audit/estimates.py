@@ -72,7 +72,7 @@ def sampled_match_share(
         .agg(F.expr("collect_list(type) AS types")),
         "sample",
     )
-    scripts = task_list("content", RELEASES, "script_type", subtasks=False)
+    scripts = task_list(RELEASES, "script_type", subtasks=False)
     tested = (
         spread(releases, "release_id")
         .join(sample, "release_id")

@@ -80,7 +80,7 @@ def _dangling(
 
 def _type_counts(repo: Repository, store: str) -> DataFrame:
     table = _STORES[store]
-    types = task_list("content", table, "task_type")["task_type"].alias("types")
+    types = task_list(table, "task_type")["task_type"].alias("types")
     readable = spread(repo[table.name], table.key).select("release_id", types).dropna()
     readable = materialize(readable, "task-types")
     stored = readable.selectExpr("release_id", "explode(types) AS type", "true AS stored")

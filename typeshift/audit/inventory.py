@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from typeshift.operators.joins import lookup
 from typeshift.operators.payloads import root_strings
 from typeshift.operators.properties import with_property_counts
-from typeshift.operators.tasks import stored_tasks
+from typeshift.operators.tasks import flatten_tasks
 from typeshift.runtime import materialize, quoted, spread, together, union_all
 from typeshift.schema import (
     ARCHIVE_RELEASES,
@@ -98,7 +98,7 @@ def profile_properties(entities: DataFrame, properties: DataFrame) -> DataFrame:
 def all_scripts(releases: DataFrame, archive_releases: DataFrame, *columns: str) -> DataFrame:
     """Every typed script, ``live`` or archived, at any depth: its ``type`` and ``columns``."""
     scripts = union_all(
-        stored_tasks(rows, table, "script_type", *columns).selectExpr(
+        flatten_tasks(rows, table, "script_type", *columns).selectExpr(
             "script_type AS type", *columns, f"{table is RELEASES} AS live"
         )
         for rows, table in ((releases, RELEASES), (archive_releases, ARCHIVE_RELEASES))
@@ -130,7 +130,7 @@ def configuration_dependents(
     """
     stores = {"live": (releases, RELEASES), "archived": (archive_releases, ARCHIVE_RELEASES)}
     mentions = union_all(
-        stored_tasks(rows, table, "field_strings")
+        flatten_tasks(rows, table, "field_strings")
         .selectExpr("release_id", "explode(field_strings) AS ref")
         .groupBy("ref")
         .agg(

@@ -4,20 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typeshift.migrations.entity import EntityMigration
-from typeshift.operators.documents import (
-    Render,
-    retype_task_index,
-    rewrite_opened,
-    rewrite_tasks,
-    steps_by_release,
-)
 from typeshift.operators.entities import final_type
 from typeshift.operators.joins import lookup
-from typeshift.operators.tasks import task_list
+from typeshift.operators.trials import changed_tasks
 from typeshift.plans.actions import AddProperty, Mapping, RenameProperty, RenameType, numbered
 from typeshift.plans.routes import type_routes
 from typeshift.runtime import local_table, materialize, union_all
-from typeshift.schema import ENTITIES, RELEASES, VALUE_COLUMNS, Repository, session_of
+from typeshift.schema import ENTITIES, VALUE_COLUMNS, Repository, session_of
 
 
 def path_collisions(entities: DataFrame, type_name: str, suffix: str) -> DataFrame:
@@ -117,20 +110,10 @@ def second_run_damage(releases: DataFrame, index: DataFrame, mapping: Mapping) -
 
     Key order does not count as a change. ``json_twice`` is the text after the second run.
     """
-    once = rewrite_tasks(releases, index, mapping, render=Render.DRAFT)
-    once = once.selectExpr("release_id", "content", "content AS content_once")
-    reopened_by = steps_by_release(retype_task_index(index, mapping), mapping)
-    twice = rewrite_opened(once, reopened_by, mapping, RELEASES, Render.DRAFT)
-    first, second = (
-        task_list(content, RELEASES, "sorted_json", subtasks=False)
-        for content in ("content_once", "content")
-    )
-    n_changed = "size(filter(zip_with(first, second, (a, b) -> a <> b), differs -> differs))"
-    return (
-        twice.where("_json IS NOT NULL")
-        .withColumns({"first": first, "second": second})
-        .selectExpr("release_id", f"{n_changed} AS n_tasks_changed", "_json AS json_twice")
-        .where("n_tasks_changed > 0")
+    twice, first_run = mapping.then(mapping), len(mapping.steps)
+    damaged = changed_tasks(releases, index, twice, "sorted_json", since=first_run, with_text=True)
+    return damaged.selectExpr(
+        "release_id", "size(changes) AS n_tasks_changed", "json AS json_twice"
     )
 
 

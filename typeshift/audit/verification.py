@@ -5,21 +5,13 @@ from pyspark.sql import functions as F
 
 from typeshift.audit.inventory import entity_census
 from typeshift.functions.tasktree import SCRIPT_KEY
-from typeshift.migrations.document import DocumentMigration
-from typeshift.operators.documents import Render, rewrite_tasks
 from typeshift.operators.entities import final_type
-from typeshift.operators.tasks import flatten_tasks, stored_tasks, task_list
+from typeshift.operators.tasks import flatten_tasks
+from typeshift.operators.trials import changed_tasks, migrated_tasks
 from typeshift.plans.actions import Mapping, MigrateTasks
 from typeshift.plans.routes import type_routes
 from typeshift.runtime import constant_map, union_all
-from typeshift.schema import (
-    INDEX_TABLES,
-    RELEASES,
-    PayloadTable,
-    Repository,
-    payload_tables,
-    row_labels,
-)
+from typeshift.schema import INDEX_TABLES, PayloadTable, Repository, payload_tables, row_labels
 
 
 def reconcile_types(before: Repository, after: Repository) -> DataFrame:
@@ -37,27 +29,27 @@ def reconcile_types(before: Repository, after: Repository) -> DataFrame:
     )
 
 
-def residual_scripts(migration: DocumentMigration, prefix: str) -> DataFrame:
-    """The scripts whose type still starts with ``prefix`` after a migration, and the ``cause``.
+def residual_scripts(repo: Repository, mapping: Mapping, prefix: str) -> DataFrame:
+    """The scripts whose type still starts with ``prefix`` after ``mapping``, and the ``cause``.
 
     That is ``unmapped`` if no action is for the type, ``subtask`` if the actions do not reach so
     deep, ``unindexed`` if none of them opened the row, else ``failed``.
     """
     actions = {}
-    for number, action in migration.mapping.steps_of(MigrateTasks):
+    for number, action in mapping.steps_of(MigrateTasks):
         if action.parent_key == SCRIPT_KEY:
             actions.setdefault(action.type, []).append({"step": number, "deep": action.subtasks})
 
     def scripts_in(table: PayloadTable) -> DataFrame:
-        labels = row_labels(table.name)
-        rows = migration.marked[table.name].select(*labels, "_outcome.opened", "content")
-        return flatten_tasks(rows, table, "phase_no", "task_path", "script_type")
+        columns = ("phase_no", "task_path", "script_type")
+        tasks = migrated_tasks(repo[table.name], repo[table.index], mapping, table, *columns)
+        return tasks.select(*row_labels(table.name), "_opened_by", *columns)
 
-    scripts = union_all(scripts_in(t) for t in payload_tables(migration.marked) if t.index)
+    scripts = union_all(scripts_in(t) for t in payload_tables(repo) if t.index)
     by_type = constant_map(actions, "array<struct<step:int,deep:boolean>>")
     cause = """CASE WHEN actions IS NULL THEN 'unmapped'
                     WHEN contains(task_path, '.') AND NOT array_max(actions.deep) THEN 'subtask'
-                    WHEN arrays_overlap(actions.step, opened) THEN 'failed'
+                    WHEN arrays_overlap(actions.step, _opened_by) THEN 'failed'
                     ELSE 'unindexed' END AS cause"""
     return (
         scripts.where(F.col("script_type").startswith(prefix))
@@ -70,7 +62,7 @@ def remaining_types(repo: Repository, types: list[str]) -> DataFrame:
     """For those of the task ``types`` that still occur: their index rows and their scripts."""
     indexed = (repo[n].selectExpr("type", "true AS indexed") for n in INDEX_TABLES if n in repo)
     tables = [table for table in payload_tables(repo) if table.index]
-    scripts = (stored_tasks(repo[table.name], table, "script_type") for table in tables)
+    scripts = (flatten_tasks(repo[table.name], table, "script_type") for table in tables)
     stored = (rows.selectExpr("script_type AS type", "false AS indexed") for rows in scripts)
     found = union_all([*indexed, *stored]).where(F.col("type").isin(types))
     return found.groupBy("type").agg(
@@ -79,26 +71,14 @@ def remaining_types(repo: Repository, types: list[str]) -> DataFrame:
 
 
 def script_field_changes(releases: DataFrame, index: DataFrame, mapping: Mapping) -> DataFrame:
-    """The old and new value of each top-level script field that ``mapping`` changes.
-
-    Edits never move a task, so old and new scripts pair up by position inside each row, without
-    a join.
-    """
-    both = releases.selectExpr("release_id", "content", "content AS old_content")
-    rewritten = rewrite_tasks(both, index, mapping, render=Render.DRAFT)
-    old = task_list("old_content", RELEASES, "phase_no", "task_no", "field_json", subtasks=False)
-    new = task_list("content", RELEASES, "field_json", subtasks=False)
-    pairs = """explode(map_zip_with(
-        old.field_json, new.field_json, (_, a, b) -> struct(a AS old_value, b AS new_value)
-    )) AS (field, pair)"""
+    """The old and new value of each top-level script field that ``mapping`` changes."""
+    pairs = "map_zip_with(old, new, (_, a, b) -> struct(a AS old_value, b AS new_value))"
     change = """CASE WHEN pair.old_value IS NULL THEN 'added'
                      WHEN pair.new_value IS NULL THEN 'removed' ELSE 'changed' END AS change"""
     return (
-        rewritten.where("_json IS NOT NULL")
-        .select("release_id", old.alias("old"), new.alias("new"))
-        .selectExpr("release_id", "inline(arrays_zip(old, new))")
-        .where("map_entries(old.field_json) <> map_entries(new.field_json)")
-        .selectExpr("release_id", "old.phase_no", "old.task_no", pairs)
+        changed_tasks(releases, index, mapping, "field_json")
+        .selectExpr("release_id", "inline(changes)")
+        .selectExpr("release_id", "phase_no", "task_no", f"explode({pairs}) AS (field, pair)")
         .where("NOT (pair.old_value <=> pair.new_value)")
         .selectExpr("release_id", "phase_no", "task_no", "field", change, "pair.*")
     )

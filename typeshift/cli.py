@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from typeshift.audit.preflight import run_preflight
 from typeshift.errors import TypeshiftError
 from typeshift.migrations.in_database import migrate_in_database
 from typeshift.migrations.preview import PREVIEW_TABLES, preview_migration
@@ -44,6 +45,12 @@ class Commands:
         repo = self._repository(mapping.system, PREVIEW_TABLES[mapping.system])
         _show_steps(preview_migration(repo, mapping, chained=True), mapping)
 
+    def check(self) -> None:
+        """Find what the mapping would fail on, miss or break, and write the findings as tables."""
+        mapping = self._mapping()
+        repo = self._repository(mapping.system, SYSTEM_TABLES[mapping.system])
+        run_preflight(repo, mapping, self._args.target).show(truncate=False)
+
     def run(self) -> None:
         """Migrate files into a new snapshot or, without --source, the databases in place."""
         args, mapping = self._args, self._mapping()
@@ -103,6 +110,10 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.validate, reads_repository=False).add_argument("mapping")
     command(Commands.preview).add_argument("mapping")
 
+    check = command(Commands.check)
+    check.add_argument("mapping")
+    check.add_argument("--target", required=True, help="folder for the findings")
+
     run = command(Commands.run)
     run.add_argument("mapping")
     run.add_argument("--target", required=True, help="folder for the snapshot and audit tables")

@@ -25,9 +25,9 @@ def unpack(blob: bytes | None, codec: Codec) -> bytes | None:
     return data if inflater.eof and not inflater.unused_data else None
 
 
-def pack(text: str, codec: Codec, level: int = zlib.Z_DEFAULT_COMPRESSION) -> bytes:
+def pack(text: str, codec: Codec) -> bytes:
     """The blob that stores ``text``."""
-    return zlib.compress(text.encode(), level) if codec is Codec.ZLIB else text.encode()
+    return zlib.compress(text.encode()) if codec is Codec.ZLIB else text.encode()
 
 
 def read_text(blob: bytes | None, codec: Codec) -> tuple[str, str | None]:

@@ -53,7 +53,7 @@ def rewrite_tasks_any_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     edits = [_MOVE_SERVER, _COUNT_FAILURES]
     mapping = Mapping.of(MigrateTasks("ferry.ShipTask", "barge.Ship", edits, subtasks=True))
     releases, index = read_tables(spark, data_dir, "releases", "tasks")
-    rewritten = rewrite_tasks(releases, index, mapping, render=Render.DRAFT)
+    rewritten = rewrite_tasks(releases, index, mapping, render=Render.TEXT)
     opened = with_outcome(rewritten.where("_outcome IS NOT NULL"))
     return opened.select("release_id", "status", "n_matched", "max_depth", "json")
 

@@ -8,7 +8,7 @@ from typeshift.functions.edits import AddField, DropField, RenameField, SetValue
 from typeshift.functions.values import Kind
 from typeshift.operators import payloads
 from typeshift.operators.json_fields import edit_fields
-from typeshift.operators.tasks import stored_tasks
+from typeshift.operators.tasks import flatten_tasks
 from typeshift.runtime import spread
 from typeshift.schema import PAYLOAD_TABLES, RELEASES, stacked
 from typeshift.sources.repository import read_repository, read_table, read_tables
@@ -42,7 +42,7 @@ def flatten_release_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per task, at any depth, of every readable release."""
     place = ("phase_no", "task_path", "depth")
     details = ("task_id", "task_type", "title", "status", "script_json")
-    return stored_tasks(read_table(spark, data_dir, "releases"), RELEASES, *place, *details)
+    return flatten_tasks(read_table(spark, data_dir, "releases"), RELEASES, *place, *details)
 
 
 def json_add_field(spark: SparkSession, data_dir: str) -> DataFrame:

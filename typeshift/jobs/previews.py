@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from typeshift.audit import rehearsals
+from typeshift.audit.preflight import run_preflight
 from typeshift.migrations.document import DocumentMigration
 from typeshift.migrations.preview import PREVIEW_TABLES, preview_migration
 from typeshift.operators.documents import Render
-from typeshift.runtime import concurrently, union_all
+from typeshift.runtime import concurrently, new_folder, union_all
 from typeshift.schema import DOCUMENT_TABLES, ENTITIES, ENTITY_TABLES, INDEX_TABLES
 from typeshift.sources.mappings import stored_mapping
 from typeshift.sources.repository import read_repository, read_table, read_tables
@@ -42,6 +43,15 @@ def chained_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def migration_preflight(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run every check on the plugin replacement, publish the findings, and count them."""
+    mapping = stored_mapping(spark, data_dir, "plugin_replace")
+    repo = read_repository(spark, data_dir, DOCUMENT_TABLES)
+    return run_preflight(repo, mapping, output_dir or new_folder(spark, "preflight"))
+
+
 def migration_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payload and stored value that would stop a strict run of the plugin replacement."""
     mapping = stored_mapping(spark, data_dir, "plugin_replace")

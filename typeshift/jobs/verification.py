@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from typeshift.audit import conformance, verification
 from typeshift.migrations.document import DocumentMigration
 from typeshift.migrations.entity import EntityMigration
-from typeshift.operators.documents import Render, rewrite_tasks
+from typeshift.operators.documents import Render
+from typeshift.operators.trials import migrated_tasks
 from typeshift.runtime import new_folder
-from typeshift.schema import ENTITIES, ENTITY_TABLES, PROPERTIES, TASK_TABLES
+from typeshift.schema import ENTITIES, ENTITY_TABLES, PROPERTIES, RELEASES, TASK_TABLES
 from typeshift.sources.mappings import stored_mapping, stored_mappings
 from typeshift.sources.repository import read_repository, read_table, read_tables, write_table
 
@@ -23,8 +24,7 @@ def residual_old_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tasks that still have a ferry type after the plugin replacement, and why."""
     mapping = stored_mapping(spark, data_dir, "plugin_replace")
     repo = read_repository(spark, data_dir, TASK_TABLES)
-    migration = DocumentMigration.of(repo, mapping, Render.DRAFT)
-    return verification.residual_scripts(migration, "ferry.")
+    return verification.residual_scripts(repo, mapping, "ferry.")
 
 
 def field_change_log(
@@ -59,8 +59,9 @@ def script_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The migrated tasks' missing, undeclared and wrongly typed fields: the edits still lacking."""
     replace, reshape = stored_mappings(spark, data_dir, "plugin_replace", "field_reshape")
     releases, index, declared = read_tables(spark, data_dir, "releases", "tasks", "plugin_types")
-    migrated = rewrite_tasks(releases, index, replace.then(reshape), render=Render.DRAFT)
-    return conformance.script_problems(migrated, declared)
+    both = replace.then(reshape)
+    tasks = migrated_tasks(releases, index, both, RELEASES, *conformance.SCRIPT_COLUMNS)
+    return conformance.script_problems(tasks, declared)
 
 
 def verification_sample(spark: SparkSession, data_dir: str) -> DataFrame:

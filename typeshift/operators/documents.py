@@ -8,47 +8,35 @@ The payload operators add ``_json``, the text of a rewritten payload, and the st
 which is null for a row that no step opened. ``with_outcome`` turns both into plain columns.
 """
 
-import zlib
-from collections.abc import Sequence
-from enum import Enum
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typeshift.functions.codecs import Codec, pack, read_document
-from typeshift.functions.edits import ConversionFailed
 from typeshift.functions.jsontext import stored_form
-from typeshift.functions.tasktree import Task, find_tasks
+from typeshift.functions.rewrite import OUTCOME_SCHEMA, apply_steps, retyped, unreadable
 from typeshift.functions.udf import map_rows
 from typeshift.operators.entities import final_type
 from typeshift.operators.joins import lookup
-from typeshift.plans.actions import Mapping, MigrateTasks, RetypeDocuments, Step
+from typeshift.plans.actions import Mapping, MigrateTasks, RetypeDocuments
 from typeshift.plans.routes import type_routes
 from typeshift.runtime import constant_map, spread
 from typeshift.schema import CONFIGURATIONS, RELEASES, PayloadTable
 
-_OUTCOME = """
-    opened array<int>, rewritten array<int>, n_matched int, max_depth int,
-    failures array<struct<
-        step:int, reason:string, phase_no:int, task_no:int, field:string, stored_value:string
-    >>,
-    warnings array<struct<
-        step:int, phase_no:int, task_no:int, edit_no:int, verb:string, field:string, reason:string
-    >>,
-    json string, content binary
-"""
+_RESULT = f"{OUTCOME_SCHEMA}, json string, content binary"
 
 
 class Render(Enum):
-    """How much work goes into a rewritten payload. Compressing is the costliest part of it.
+    """How far a rewritten document is taken. Writing and compressing it is half of the work.
 
-    ``STORED`` is for publishing. ``DRAFT`` skips compression, yet gives valid payloads, for
-    results that are only inspected. ``NONE`` keeps the old payloads and reports outcomes only.
+    ``STORED`` gives its text and its new ``content``. ``TEXT`` gives the text and ``NONE`` only
+    the outcome; both leave ``content`` as it was, so they are for rehearsals.
     """
 
-    STORED = zlib.Z_DEFAULT_COMPRESSION
-    DRAFT = zlib.Z_NO_COMPRESSION
-    NONE = None
+    STORED = auto()
+    TEXT = auto()
+    NONE = auto()
 
 
 def retype_documents(
@@ -67,15 +55,15 @@ def retype_documents(
             return None
         document = read_document(blob, codec)
         if document is None:
-            return _unreadable([step for step in steps if step.action.type == type_name])
+            return unreadable([step for step in steps if step.action.type == type_name])
         route = routes[type_name]
-        payload = _rendered(_retyped(document, route.end), codec, render)
+        payload = _rendered(retyped(document, route.end), codec, render)
         return {"opened": route.numbers, "rewritten": route.numbers, **payload}
 
     opened = F.col("type").isin(list(routes))
     masked = (F.when(opened, F.col(column)) for column in ("content", "type"))
     new_type = F.when(F.expr("_outcome.rewritten IS NOT NULL"), final_type(routes))
-    return _with_new_content(configurations, map_rows(retype, _OUTCOME, *masked)).withColumn(
+    return _with_new_content(configurations, map_rows(retype, _RESULT, *masked)).withColumn(
         "type", F.coalesce(new_type, "type")
     )
 
@@ -129,11 +117,18 @@ def rewrite_opened(
     steps = {step.number: step for step in mapping.steps_of(MigrateTasks)}
 
     def rewrite(blob: bytes | None, numbers: list[int] | None) -> dict | None:
-        return _rewrite(blob, [steps[n] for n in numbers], table, render) if numbers else None
+        if not numbers:
+            return None
+        opening = [steps[number] for number in numbers]
+        document = read_document(blob, table.codec)
+        if document is None:
+            return unreadable(opening)
+        outcome = apply_steps(document, opening, table.single_task)
+        return outcome | (_rendered(document, table.codec, render) if outcome["rewritten"] else {})
 
     rows = lookup(payloads, opened_by, "release_id", row_id=table.key)
     opened_content = F.expr("if(_opened_by IS NULL, NULL, content)")
-    outcome = map_rows(rewrite, _OUTCOME, opened_content, "_opened_by")
+    outcome = map_rows(rewrite, _RESULT, opened_content, "_opened_by")
     return _with_new_content(rows, outcome).drop("_opened_by")
 
 
@@ -167,75 +162,8 @@ def _with_new_content(rows: DataFrame, outcome: Column) -> DataFrame:
     )
 
 
-def _rewrite(blob: bytes | None, steps: list[Step], table: PayloadTable, render: Render) -> dict:
-    document = read_document(blob, table.codec)
-    if document is None:
-        return _unreadable(steps)
-    tasks = find_tasks(document, table.single_task, any(step.action.subtasks for step in steps))
-    outcome = {
-        "opened": [step.number for step in steps],
-        "rewritten": [],
-        "n_matched": 0,
-        "max_depth": 0,
-        "failures": [],
-        "warnings": [],
-    }
-    for step in steps:
-        if matches := _matches(tasks, step.action):
-            _apply_step(step, matches, outcome)
-    return outcome | _rendered(document, table.codec, render) if outcome["rewritten"] else outcome
-
-
-def _matches(tasks: list[Task], action: MigrateTasks) -> list[Task]:
-    key, type_name = action.parent_key, action.type
-    return [
-        task
-        for task in (tasks if key else ())
-        if isinstance(target := task.body.get(key), dict)
-        and target.get("type") == type_name
-        and (action.subtasks or len(task.path) == 1)
-    ]
-
-
-def _apply_step(step: Step, matches: list[Task], outcome: dict) -> None:
-    """Edit copies of the matched objects, and put them in place only if none fails."""
-    number, action = step
-    edited, warnings = [], []
-    for task in matches:
-        place = (task.phase_no, task.path[0])
-        fields = _retyped(task.body[action.parent_key], action.new_type)
-        try:
-            for edit_no, edit in enumerate(action.edits, 1):
-                if not edit.apply(fields):
-                    skipped = (edit_no, edit.verb, edit.name, edit.skip_reason)
-                    warnings.append((number, *place, *skipped))
-        except ConversionFailed as failure:
-            met = stored_form(failure.value)
-            outcome["failures"].append((number, "conversion", *place, failure.name, met))
-            return
-        edited.append(fields)
-    for task, fields in zip(matches, edited):
-        task.body[action.parent_key] = fields
-    outcome["rewritten"].append(number)
-    outcome["warnings"] += warnings
-    outcome["n_matched"] += len(matches)
-    outcome["max_depth"] = max(outcome["max_depth"], *(len(task.path) for task in matches))
-
-
-def _retyped(fields: dict, new_type: str) -> dict:
-    copy = dict(fields)
-    copy.pop("type", None)
-    copy["type"] = new_type
-    return copy
-
-
-def _unreadable(steps: Sequence[Step]) -> dict:
-    failures = [(step.number, "unreadable", None, None, None, None) for step in steps]
-    return {"opened": [step.number for step in steps], "failures": failures}
-
-
 def _rendered(document: dict, codec: Codec, render: Render) -> dict:
     if render is Render.NONE:
         return {}
     text = stored_form(document)
-    return {"json": text, "content": pack(text, codec, render.value)}
+    return {"json": text, "content": pack(text, codec) if render is Render.STORED else None}

@@ -1,6 +1,6 @@
 """Release documents as rows of tasks, so that everything else about them is plain Spark SQL."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,35 +56,35 @@ TASK_COLUMNS: dict[str, tuple[str, Callable[[Task], object]]] = {
 }
 
 
-def task_list(
-    content: Column | str, table: PayloadTable, *columns: str, subtasks: bool = True
-) -> Column:
-    """An array with a struct of ``columns`` per task in a payload; null if that is unreadable."""
+def task_reader(
+    table: PayloadTable, columns: Sequence[str], subtasks: bool
+) -> tuple[Callable[[dict], list], str]:
+    """A function that reads ``columns`` from each task of a document, and its Spark type."""
     readers = [TASK_COLUMNS[column][1] for column in columns]
     fields = ", ".join(f"{column}:{TASK_COLUMNS[column][0]}" for column in columns)
 
-    def list_tasks(blob: bytes | None) -> list | None:
-        document = read_document(blob, table.codec)
-        if document is None:
-            return None
+    def read(document: dict) -> list:
         tasks = find_tasks(document, table.single_task, subtasks)
-        return list(zip(*(map(read, tasks) for read in readers)))
+        return list(zip(*(map(reader, tasks) for reader in readers)))
 
-    return map_rows(list_tasks, f"array<struct<{fields}>>", content)
+    return read, f"array<struct<{fields}>>"
 
 
-def flatten_tasks(payloads: DataFrame, table: PayloadTable, *columns: str) -> DataFrame:
-    """One row per task at any depth: ``columns`` and the payload row's own, without ``content``.
+def task_list(table: PayloadTable, *columns: str, subtasks: bool = True) -> Column:
+    """An array with a struct of ``columns`` per task in ``content``; null if that is unreadable."""
+    read, data_type = task_reader(table, columns, subtasks)
 
-    Unreadable payloads yield no rows.
-    """
-    listed = payloads.withColumn("_tasks", task_list("content", table, *columns)).drop("content")
-    return listed.select("*", F.inline("_tasks")).drop("_tasks")
+    def list_tasks(blob: bytes | None) -> list | None:
+        document = read_document(blob, table.codec)
+        return None if document is None else read(document)
 
+    return map_rows(list_tasks, data_type, "content")
 
-def stored_tasks(payloads: DataFrame, table: PayloadTable, *columns: str) -> DataFrame:
-    """``flatten_tasks`` for a table as it was read: its key and ``columns``, using all cores."""
-    return flatten_tasks(spread(payloads.select(table.key, "content"), table.key), table, *columns)
+
+def flatten_tasks(payloads: DataFrame, table: PayloadTable, *columns: str) -> DataFrame:
+    """One row per task, at any depth, of each readable payload: the table's key and ``columns``."""
+    tasks = task_list(table, *columns).alias("tasks")
+    return spread(payloads, table.key).select(table.key, tasks).select(table.key, F.inline("tasks"))
 
 
 def rebuild_task_index(
@@ -95,7 +95,7 @@ def rebuild_task_index(
     Every task with a string id gets one row. An unreadable release keeps its old rows, without
     repeats, and all other old rows go. ``was_indexed`` says whether the old index had the row.
     """
-    tasks = task_list("content", table, "task_id", "task_type")
+    tasks = task_list(table, "task_id", "task_type")
     listed = spread(releases, table.key).select("release_id", tasks.alias("tasks"))
     listed = materialize(listed, "release-tasks")
     unreadable = listed.where("tasks IS NULL").select("release_id")
