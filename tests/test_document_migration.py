@@ -1,13 +1,15 @@
 """Document migrations on hand-written payloads. The unreadable ones are made up for the tests."""
 
 import json
+import random
 import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import brute_force
 from tests.support.documents import document_repository, release, script
-from tests.support.tables import assert_rows, frame
+from tests.support.tables import assert_rows, frame, read_export
 from typeshift import (
     AddField,
     Kind,
@@ -16,13 +18,14 @@ from typeshift import (
     RenameField,
     RetypeDocuments,
     apply_migration,
+    parse_mapping,
     read_repository,
     run_migration,
     run_strict,
 )
 from typeshift.errors import StrictRunError
 from typeshift.operators.tasks import flatten_tasks, rebuild_task_index
-from typeshift.schema import DOCUMENT_TABLES, RELEASES
+from typeshift.schema import DOCUMENT_TABLES, RELEASES, TASK_TABLES
 
 TO_INTEGER = RenameField("n", "count", Kind.INTEGER)
 
@@ -31,6 +34,43 @@ def contents(table) -> dict:
     return {row[0]: row.content for row in table.collect()}
 
 
+def random_mapping(seed: int) -> str:
+    """Many task actions on few types and fields, so that each meets the work of the others."""
+    pick = random.Random(seed).choice
+    types = ["ferry.ShipTask", "barge.Ship", "tally.OpenTicket", "chirp.Notify"]
+    fields = ["ferryServer", "server", "target", "title", "summary", "type"]
+    constants = {"integer_value": "+7", "boolean_value": "True", "list_of_string_value": "[1.50]"}
+
+    def edit() -> dict:
+        kind = pick(list(constants))
+        parameters = {
+            "create": {"value": constants[kind], "valueDataType": kind},
+            "delete": {},
+            "updateName": {"newName": pick(fields), "valueDataType": pick([kind, "string_value"])},
+            "updateValue": {"newValue": constants[kind], "valueDataType": kind},
+            "updateKind": {"oldKindType": "string_value", "newKindType": "list_of_string_value"},
+        }
+        verb = pick(list(parameters))
+        return {"action": verb, "properties": {"name": pick(fields), **parameters[verb]}}
+
+    def action() -> dict:
+        parent = pick(["pythonScript"] * 4 + ["failureScript", ""])
+        names = {"oldValue": pick(types), "newValue": pick(types), "taskParentType": parent}
+        edits = [edit() for _ in range(pick(range(5)))]
+        return {"action": "update", "type": "task", "properties": names, "contentActions": edits}
+
+    return json.dumps({"systemType": "document", "actions": [action() for _ in range(12)]})
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_a_whole_mapping_equals_its_steps_one_by_one(spark, awkward_dir, seed):
+    actions = brute_force.actions_in(random_mapping(seed))
+    wanted = brute_force.run_documents(read_export(awkward_dir), actions)
+    repo = read_repository(spark, awkward_dir, TASK_TABLES)
+    for name, table in apply_migration(repo, parse_mapping(random_mapping(seed))).tables.items():
+        assert_rows(table, [[row[column] for column in table.columns] for row in wanted[name]])
+
+
 def test_only_rewritten_payloads_lose_their_bytes(spark):
     roomy = zlib.compress(json.dumps(json.loads(release(script("A"))), indent=2).encode(), 1)
     stored = {1: roomy, 2: roomy, 3: roomy, 4: b"junk"}
