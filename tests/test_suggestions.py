@@ -1,4 +1,4 @@
-"""Learnt proposals, judged on what was held out from them."""
+"""Learnt proposals, measured on what was held out from them."""
 
 import json
 from collections import Counter, defaultdict
