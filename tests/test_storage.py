@@ -55,6 +55,13 @@ def test_versions_share_unchanged_tables_and_stay_readable(spark, tmp_path, task
     assert_rows(open_snapshot(spark, tmp_path, version=1)["tasks"], ROWS)
 
 
+def test_appended_folders_can_be_merged(spark, tmp_path, tasks):
+    grown = write_repository({"tasks": tasks}, tmp_path).stage(append={"tasks": tasks}).commit(n=1)
+    merged = grown.stage({"tasks": grown.with_marks("tasks")}).commit(**grown.state)
+    assert (len(merged.folders("tasks")), merged.state) == (1, {"n": 1})
+    assert_rows(merged["tasks"], ROWS * 2)
+
+
 def test_the_later_of_two_writers_is_refused(spark, tmp_path, tasks):
     slow = open_snapshot(spark, tmp_path).stage({"tasks": tasks.limit(1)})
     write_repository({"tasks": tasks}, tmp_path)
