@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from typeshift.runtime import broadcast_threshold, estimated_bytes, local_table, quoted
+from typeshift.runtime import broadcast_threshold, estimated_bytes, local_table, quoted, union_all
 
 # Spark applies its broadcast threshold to compressed files, so uncompressed rows may be this many
 # times larger.
@@ -18,6 +18,10 @@ SLICE_ROWS = 2_000
 MAX_SLICES = 10_000
 MAX_HOT_KEYS = 1_000
 
+# A key filter has at most this many 64-bit words. Up to eight million keys, it lets through fewer
+# than one in twenty of the rows that have none of them.
+FILTER_WORDS = 1 << 20
+
 
 def lookup(
     rows: DataFrame,
@@ -27,21 +31,42 @@ def lookup(
     row_id: str = "id",
     how: str = "left",
     only: Column | None = None,
+    screen: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``keyed``, which has one row per ``key``, without overloading any task.
 
     ``keyed`` is broadcast if it proves small. Otherwise the rows of hot keys are spread over
     many tasks by their ``row_id``. In a left join, ``only`` limits which rows are looked up; the
-    others get nulls and stay out of the shuffle.
+    others get nulls and stay out of the shuffle. With ``screen``, so do most rows whose key is not
+    in ``keyed``, which pays if they are many or large.
     """
     if fits_broadcast(keyed):
         match = F.expr(f"{key} = _key")
         small = F.broadcast(keyed.withColumnRenamed(key, "_key"))
         return rows.join(small, match if only is None else match & only, how).drop("_key")
-    if only is None:
-        return salted_join(rows, keyed, key, row_id, how)
-    joined = salted_join(rows.where(only), keyed, key, row_id, how)
-    return joined.unionByName(rows.where(~only.eqNullSafe(True)), allowMissingColumns=True)
+    bypassing = []
+    if only is not None:
+        rows, others = rows.where(only), rows.where(~only.eqNullSafe(True))
+        bypassing.append(others)
+    if screen:
+        rows, others = split_by_keys(rows, keyed, key)
+        bypassing.append(others)
+    joined = salted_join(rows, keyed, key, row_id, how)
+    return union_all([joined, *bypassing]) if how == "left" else joined
+
+
+def split_by_keys(rows: DataFrame, keyed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in ``keyed``, and those whose key is not, without a shuffle.
+
+    The keys are folded into a Bloom filter of bounded size, which is broadcast. The more keys
+    there are, the more rows land in the first part needlessly; none is ever missing from it.
+    """
+    digest = f"xxhash64(try_cast({key} AS {dict(keyed.dtypes)[key]}))"
+    word = f"pmod(shiftright({digest}, 24), {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {6 * n}) & 63))" for n in range(4))
+    words = keyed.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"{word} = _word AND (~_bits & ({bits})) = 0")
+    return tuple(rows.join(F.broadcast(words), passes, how) for how in ("semi", "anti"))
 
 
 def narrowed(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -81,11 +106,14 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
 def salted_join(
     rows: DataFrame, keyed: DataFrame, key: str, row_id: str = "id", how: str = "left"
 ) -> DataFrame:
-    """A shuffle join that cuts each hot key into slices, and copies its ``keyed`` row to each."""
+    """A shuffle join that cuts each hot key into slices, and copies its ``keyed`` row to each.
+
+    Each task hashes its share of ``keyed``, so ``rows`` are never sorted.
+    """
     keyed = keyed.withColumnRenamed(key, "_key")
     slices = {} if key == row_id else hot_keys(rows, key)
     if not slices:
-        return rows.join(keyed, F.expr(f"{key} = _key"), how).drop("_key")
+        return rows.join(keyed.hint("shuffle_hash"), F.expr(f"{key} = _key"), how).drop("_key")
     schema = f"_hot {dict(rows.dtypes)[key]}, _slices int"
     hot = F.broadcast(local_table(rows.sparkSession, list(slices.items()), schema))
     # The salt depends on the row alone, so a retried task sends each row to the same place.
@@ -95,9 +123,10 @@ def salted_join(
     copies = keyed.join(hot, F.expr("_key = _hot"), "left").withColumn(
         "_copy", F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
     )
+    copies = copies.drop("_hot", "_slices").hint("shuffle_hash")
     return (
         salted.drop("_hot", "_slices")
-        .join(copies.drop("_hot", "_slices"), F.expr(f"{key} = _key AND _salt = _copy"), how)
+        .join(copies, F.expr(f"{key} = _key AND _salt = _copy"), how)
         .drop("_key", "_salt", "_copy")
     )
 
