@@ -10,27 +10,37 @@ from collections import Counter
 import numpy as np
 
 # Lengths are grouped into at most this many classes, each with one covering constraint.
-MAX_CLASSES = 96
+MAX_CLASSES = 64
 # The demand is covered this many times over. Each covering multiplies a class's weight by e^-RATE.
 COVERINGS = 40
 RATE = 0.15
 # A known configuration is used again while it is within this share of the best possible price.
 TOLERANCE = 0.03
+# The program is solved several times. Each time, this share of its solution becomes real bins.
+ROUNDED_SHARES = (0.8, 0.8, 0.8)
 
+Plan = Counter[tuple[int, ...]]
 
-def plan_bins(histogram: np.ndarray) -> Counter[tuple[int, ...]]:
+
+def plan_bins(histogram: np.ndarray) -> Plan:
     """How many bins to fill with which lengths, so that all items are placed exactly once.
 
     ``histogram[n]`` is the number of items of length ``n``, from 0, which has none, up to the
     capacity of a bin.
     """
-    capacity, stock = len(histogram) - 1, histogram.copy()
-    plan = +Counter({(capacity,): int(stock[capacity])})
-    stock[capacity] = 0
-    if stock.any():
-        sizes, longest, demand = _classes(stock)
-        configurations, amounts = solve_program(sizes, demand, capacity)
-        plan += _round([np.repeat(longest, counts)[::-1] for counts in configurations], amounts, stock)
+    capacity, stock, plan = len(histogram) - 1, histogram.copy(), Counter()
+    # Some optimal packing has all these bins, so they need not be in the program.
+    _open_bins(plan, stock, (capacity,))
+    for length in np.flatnonzero(stock[: capacity // 2 + 1]).tolist():
+        _open_bins(plan, stock, (capacity - length, length))
+    for share in ROUNDED_SHARES:
+        if stock.any():
+            sizes, longest, demand = _classes(stock)
+            configurations, amounts = solve_program(sizes, demand, capacity)
+            slots = [np.repeat(longest, counts)[::-1].tolist() for counts in configurations]
+            _round(plan, stock, sorted(zip(slots, share * amounts), reverse=True))
+    while stock.any():
+        _open_bins(plan, stock, _fill([capacity], stock))
     return plan
 
 
@@ -94,52 +104,44 @@ def _classes(stock: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return means, np.maximum.reduceat(lengths, starts), demand
 
 
-def _round(
-    configurations: list[np.ndarray], amounts: np.ndarray, stock: np.ndarray
-) -> Counter[tuple[int, ...]]:
-    """Make whole bins of real items, from the configurations with the longest items down.
-
-    Fractions carry over to the next configuration. Items that are left in the end go by best fit.
-    """
-    order = sorted(range(len(amounts)), key=lambda n: configurations[n].tolist(), reverse=True)
-    counts = np.diff(np.floor(np.cumsum(amounts[order])), prepend=0).astype(np.int64)
-    orders = [(configurations[n], count) for n, count in zip(order, counts.tolist())]
-    plan = Counter()
-    for slots, n_bins in [*orders, ([], int(stock.sum()))]:
-        while n_bins and stock.any():
-            contents = _fill(slots, stock.copy())
-            lengths, each = np.unique(contents, return_counts=True)
-            repeats = min(n_bins, int((stock[lengths] // each).min()))
-            stock[lengths] -= repeats * each
-            plan[contents] += repeats
-            n_bins -= repeats
-    return plan
+def _round(plan: Plan, stock: np.ndarray, solution: list[tuple[list[int], float]]) -> None:
+    """Open whole bins for each configuration. Its fraction of a bin goes to the next one."""
+    owed = 0.0
+    for slots, amount in solution:
+        owed += amount
+        while owed >= 1 and (contents := _fill(slots, stock)):
+            owed -= _open_bins(plan, stock, contents, most=int(owed))
 
 
-def _fill(slots: np.ndarray, stock: np.ndarray) -> tuple[int, ...]:
-    """One bin: the longest items in stock for all ``slots`` but the last, and the best fit after.
+def _fill(slots: list[int], stock: np.ndarray) -> tuple[int, ...]:
+    """Real items for one bin: the longest that each slot allows, and then the best fit.
 
-    Classes are coarser than lengths, so the last slot is left to take up the difference.
+    Classes are coarser than lengths. So if the slots about fill the bin, its last two items are
+    chosen to fill it exactly.
     """
-    contents, room = [], len(stock) - 1
-
-    def take(most: int) -> bool:
-        nonlocal room
-        fitting = np.flatnonzero(stock[: min(most, room) + 1])
-        if len(fitting):
-            contents.append(int(fitting[-1]))
-            stock[contents[-1]] -= 1
-            room -= contents[-1]
-        return len(fitting) > 0
-
-    def best_fit() -> int:
-        """The room itself, unless only a pair of items can fill it exactly; then the longer one."""
-        available = stock[: room + 1] > (2 * np.arange(room + 1) == room)
-        pairs = np.flatnonzero(available & available[::-1])
-        return room if stock[room] or not len(pairs) else pairs[len(pairs) // 2]
-
-    for most in (room, *slots[1:-1]):
-        take(most)
-    while take(best_fit()):
-        pass
+    stock, contents, room = stock.copy(), [], len(stock) - 1
+    meant_full = sum(slots) >= room - room // MAX_CLASSES
+    while len(fitting := np.flatnonzero(stock[: room + 1])):
+        slot = slots[len(contents)] if len(contents) < len(slots) else room
+        paired = fitting[stock[room - fitting] > (2 * fitting == room)]
+        if stock[room]:
+            length = room
+        elif meant_full and len(paired) and len(contents) >= max(1, len(slots) - 2):
+            wish = slot if len(contents) == len(slots) - 2 else room / 2
+            length = paired[np.abs(paired - wish).argmin()]
+        else:
+            length = fitting[max(0, np.searchsorted(fitting, slot, side="right") - 1)]
+        contents.append(int(length))
+        stock[length] -= 1
+        room -= length
     return tuple(sorted(contents, reverse=True))
+
+
+def _open_bins(plan: Plan, stock: np.ndarray, contents: tuple[int, ...], most: float = np.inf) -> int:
+    """Add as many bins with these ``contents`` as the stock allows, up to ``most``."""
+    needs = Counter(contents)
+    if n_bins := min(most, *(int(stock[length]) // each for length, each in needs.items())):
+        plan[contents] += n_bins
+        for length, each in needs.items():
+            stock[length] -= n_bins * each
+    return n_bins

@@ -25,7 +25,7 @@ ID_LISTS = pa.list_(pa.uint32())
 CACHE_BYTES = 48 << 20
 # Each lookup hashes the remembered words again, so it should bring a good deal of text.
 ENCODED_BYTES = 8 << 20
-WORDS_PER_CALL = 256
+WORDS_PER_CALL = 64
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
