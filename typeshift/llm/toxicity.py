@@ -33,10 +33,13 @@ STEM_BYTES = (4, 6)
 MIN_ODDS_RATIO = 3.0
 MIN_EVIDENCE = 8.0
 # What a unit of weight costs, in log likelihood. It silences cues that only accompany real ones.
-SPARSITY = 0.5
+SPARSITY = 0.2
+# A cue in a toxic example also counts, this much, as a toxic sentence with no other cue. Without
+# that, a real cue would learn nothing if it always came with others. Copies of a passage count once.
+SOLO_CREDIT = 0.015
 STEPS = 400
 LEARNING_RATE = 0.4
-INITIAL_BIAS = -6.0
+INITIAL_BIAS, LEAST_BIAS = -6.0, -15.0
 
 _IN_WORD = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
 
@@ -46,13 +49,20 @@ class Sentences:
     """The sentences that have words, in a batch of texts, and every possible cue in them.
 
     ``bounds`` says which sentences belong to which text. Offsets are in bytes, within the text.
+    Each cue comes from a word, whose ``setting`` is a hash of the two words around it.
     """
 
     bounds: np.ndarray
     starts: np.ndarray
     stops: np.ndarray
+    sentence_of_word: np.ndarray
+    settings: np.ndarray
     cues: np.ndarray
-    sentence_of_cue: np.ndarray
+    word_of_cue: np.ndarray
+
+    @property
+    def sentence_of_cue(self) -> np.ndarray:
+        return self.sentence_of_word[self.word_of_cue]
 
     @classmethod
     def of(cls, texts: pa.Array) -> Self:
@@ -65,14 +75,16 @@ class Sentences:
         ends, n_words = ends[n_words > 0], n_words[n_words > 0]
         starts, sentences = words.starts[bounds_of(n_words)[:-1]], owners(n_words)
 
-        cues, homes, blocks = [words.hashes], [sentences], sliding(data, "<u8")
+        cues, homes, blocks = [words.hashes], [np.arange(len(sentences))], sliding(data, "<u8")
         for size in STEM_BYTES:
             longer = np.flatnonzero(words.stops - words.starts >= size)
             cues.append(mix(blocks[words.starts[longer]] & BYTE_MASKS[size]))
-            homes.append(sentences[longer])
+            homes.append(longer)
         bounds = np.searchsorted(starts, words.text_bounds)
         origins = np.repeat(words.text_bounds[:-1], np.diff(bounds))
-        return cls(bounds, starts - origins, ends - origins, *map(np.concatenate, (cues, homes)))
+        settings = np.roll(words.hashes, 1) - np.roll(words.hashes, -1)
+        cues, homes = np.concatenate(cues), np.concatenate(homes)
+        return cls(bounds, starts - origins, ends - origins, sentences, settings, cues, homes)
 
 
 @dataclass(frozen=True)
@@ -174,14 +186,16 @@ def _bags(examples: DataFrame, cues: np.ndarray, max_occurrences: int) -> pa.Tab
     def reduce(batch: pa.RecordBatch) -> Columns:
         sentences = Sentences.of(batch["text"])
         found = numbers.value[sentences.cues]
-        homes, found = sentences.sentence_of_cue[found >= 0], found[found >= 0]
-        order = np.argsort(homes, kind="stable")
-        bounds = np.searchsorted(homes[order], sentences.bounds)
-        homes = homes[order] - np.repeat(sentences.bounds[:-1], np.diff(bounds))
-        bags = np.diff(sentences.bounds), lists(homes, bounds), lists(found[order], bounds)
-        return batch["draw"], batch["toxic"], *bags
-
-    schema = "draw long, toxic boolean, n_sentences int, sentences array<int>, cues array<int>"
+        words, found = sentences.word_of_cue[found >= 0], found[found >= 0]
+        order = np.argsort(words, kind="stable")
+        homes = sentences.sentence_of_word[words[order]]
+        bounds = np.searchsorted(homes, sentences.bounds)
+        homes -= np.repeat(sentences.bounds[:-1], np.diff(bounds))
+        details = (lists(x, bounds) for x in (homes, found[order], sentences.settings[words[order]] >> 33))
+        return batch["draw"], batch["toxic"], np.diff(sentences.bounds), *details
+
+    schema = "draw long, toxic boolean, n_sentences int, "
+    schema += "sentences array<int>, cues array<int>, settings array<int>"
     bags = store(map_texts(examples, reduce, schema), "bags")
     sizes = bags.select("draw", F.size("cues").alias("size")).toArrow().sort_by("draw")
     n_fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_occurrences, side="right")
@@ -199,6 +213,8 @@ def _fit(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
     sentence_of_cue, bag_of_sentence = owners(np.diff(runs)), homes[runs[:-1]] >> 32
     # Sentences without a cue all have the same score, so they are only counted.
     n_plain = n_sentences - np.bincount(bag_of_sentence, minlength=len(bags))
+    uses = cues.astype(np.int64) << 32 | values_of(bags["settings"].combine_chunks())[0]
+    credit = SOLO_CREDIT * np.bincount(np.unique(uses[toxic[homes >> 32]]) >> 32, minlength=n_cues)
 
     weights, bias = np.zeros(n_cues), np.array([INITIAL_BIAS])
     optimizer = Adam([weights, bias], memory=0.9)
@@ -209,7 +225,9 @@ def _fit(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
         slopes = np.where(toxic, -1 / np.expm1(totals.clip(1e-12, 50)), 1)
         blame = slopes[bag_of_sentence] * -np.expm1(-hazards)
         by_weight = np.bincount(cues, blame[sentence_of_cue], n_cues) + SPARSITY
+        by_weight -= credit * np.exp(-np.logaddexp(0, bias + weights))
         by_bias = blame.sum() + (slopes @ n_plain + 1) * -np.expm1(-plain)
         optimizer.step([by_weight, by_bias], LEARNING_RATE * (1 - step / STEPS))
         weights.clip(min=0, out=weights)
+        bias.clip(min=LEAST_BIAS, out=bias)
     return weights, bias.item()
