@@ -50,7 +50,7 @@ def solve_program(
     """Configurations, as counts of each size, and amounts of them that cover the ``demand``.
 
     Each step takes the configuration that is worth most at the current weights, as often as it can
-    without covering any size more than once, and lowers the weights of what it covered.
+    without covering any open size more than once, and lowers the weights of what it covered.
     """
     limits = np.minimum(demand, capacity // sizes)
     known, amounts = np.zeros((0, len(sizes))), []
@@ -67,8 +67,9 @@ def solve_program(
                 worth = known @ prices
         choice = worth.argmax()
         shares = known[choice] / demand
-        amounts[choice] += 1 / shares.max()
-        covered += shares / shares.max()
+        amount = 1 / shares[covered < COVERINGS].max()
+        amounts[choice] += amount
+        covered += amount * shares
     return known.astype(np.int64), np.array(amounts) / covered.min()
 
 
