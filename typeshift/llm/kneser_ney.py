@@ -96,11 +96,15 @@ class KneserNeyModel:
         return np.add.reduceat(costs, bounds_of(words.counts + 1)[:-1]) / (words.counts + 1)
 
 
-def train_kneser_ney(texts: DataFrame, order: int, n_words: int) -> KneserNeyModel:
-    """Count a model over all ``texts``, in which the ``n_words`` commonest words are tokens."""
+def train_kneser_ney(texts: DataFrame, order: int, n_words: int, min_count: int) -> KneserNeyModel:
+    """Count a model over all ``texts``.
+
+    Its own tokens are the ``n_words`` commonest words, as far as they occur ``min_count`` times.
+    Rarer words would let it learn single texts by heart.
+    """
     if order < 1 or (FIRST_WORD + n_words) ** order > MAX_NGRAMS:
         raise ValueError(f"{n_words} words allow too many n-grams of order {order}")
-    vocabulary = _commonest_words(texts, n_words)
+    vocabulary = _commonest_words(texts, n_words, min_count)
 
     def find_ngrams(batch: pa.RecordBatch) -> Columns:
         return [vocabulary.ngrams(split_words(batch["text"]), order)]
@@ -124,12 +128,12 @@ def discounts(count_of_counts: list[int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def _commonest_words(texts: DataFrame, n_words: int) -> Vocabulary:
+def _commonest_words(texts: DataFrame, n_words: int, min_count: int) -> Vocabulary:
     def find_words(batch: pa.RecordBatch) -> Columns:
         return [split_words(batch["text"]).hashes.view(np.int64)]
 
-    counts = store(count_items(texts, find_words, word="long"), "words")
-    commonest = counts.orderBy(F.desc("count"), "word").limit(n_words).toArrow()
+    counts = count_items(texts, find_words, word="long").where(F.col("count") >= min_count)
+    commonest = store(counts, "words").orderBy(F.desc("count"), "word").limit(n_words).toArrow()
     hashes = commonest["word"].to_numpy().view(np.uint64)
     known = HashArray.of(hashes, FIRST_WORD + np.arange(len(hashes)), missing=-1)
     return Vocabulary(known, FIRST_WORD + len(hashes))

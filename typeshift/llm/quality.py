@@ -27,7 +27,8 @@ def judge_quality(
     documents: DataFrame,
     *,
     order: int = 2,
-    n_words: int = 2_000,
+    n_words: int = 1_000,
+    min_count: int = 100,
     lower_reach: float = 3.0,
     upper_reach: float = 4.0,
 ) -> DataFrame:
@@ -38,7 +39,8 @@ def judge_quality(
     corpus, lies between ``min_perplexity`` and ``max_perplexity`` of their language. Below that
     band lie menus, markup and other mechanical text; above it lies noise. It reaches
     ``lower_reach`` and ``upper_reach`` interquartile ranges beyond the quartiles of the language's
-    log perplexities, so a clean corpus does not lose a fixed share.
+    log perplexities, so a clean corpus does not lose a fixed share. Copies each count, so a text
+    that makes up several percent of the corpus can fall below the band, like other boilerplate.
 
     A null text is empty, and fails for lack of words. Null is a language like any other. A language
     whose documents all fail has no band. Texts are read whole, and rows with null or repeated ids
@@ -46,7 +48,8 @@ def judge_quality(
     gives an empty result.
     """
     texts = texts_of(documents, F.col("lang").cast("string"))
-    model = share(documents.sparkSession, train_kneser_ney(texts.select("text"), order, n_words))
+    model = train_kneser_ney(texts.select("text"), order, n_words, min_count)
+    model = share(documents.sparkSession, model)
 
     def measure(batch: pa.RecordBatch) -> Columns:
         words = split_words(batch["text"])
