@@ -24,6 +24,7 @@ from typeshift import (
     run_strict,
 )
 from typeshift.errors import StrictRunError
+from typeshift.operators.payloads import decode_payloads
 from typeshift.operators.tasks import flatten_tasks, rebuild_task_index
 from typeshift.schema import DOCUMENT_TABLES, RELEASES, TASK_TABLES
 
@@ -162,6 +163,23 @@ def test_subtasks_are_reached_only_on_request(spark, subtasks, deepest):
     assert_rows(typed, [(1, 301, deepest)])
 
 
+def test_nesting_has_no_limit(spark):
+    def nested(type_name):
+        task = '{"tasks":[' * 20_000 + '{"pythonScript":{"type":"%s"}}' % type_name + "]}" * 20_000
+        return '{"phases":[{"tasks":[%s]}]}' % task
+
+    repo = {
+        "releases": frame(spark, "releases", [(1, zlib.compress(nested("A").encode()))]),
+        "tasks": frame(spark, "tasks", [("t", 1, "A")]),
+    }
+    mapping = Mapping.of(MigrateTasks("A", "B", subtasks=True))
+    releases = apply_migration(repo, mapping).tables["releases"]
+    decoded = decode_payloads(releases, RELEASES.codec)
+    assert_rows(decoded.select("status", "text"), [("ok", nested("B"))])
+    typed = flatten_tasks(releases, RELEASES, "depth", "task_type").dropna()
+    assert_rows(typed, [(1, 20_001, "B")])
+
+
 def test_an_unpaired_surrogate_does_not_stop_a_job(spark):
     repo = document_repository(spark, {1: [{**script("A", note="\ud83d"), "title": "\ud83d"}]})
     releases = apply_migration(repo, Mapping.of(MigrateTasks("A", "B"))).tables["releases"]

@@ -11,7 +11,13 @@ from tests.support import brute_force
 from typeshift import AddField, DropField, Kind, MappingError, RenameField, SetValue, StringToList
 from typeshift.functions.codecs import Codec, diagnose, pack, read_text
 from typeshift.functions.edits import ConversionFailed
-from typeshift.functions.jsontext import parse, stored_form
+from typeshift.functions.jsontext import (
+    encodable,
+    parse,
+    parse_without_recursion,
+    stored_form,
+    write_without_recursion,
+)
 from typeshift.functions.values import FIELD_KINDS, convert, read_constant
 
 NUMBERS = st.from_regex(
@@ -43,6 +49,27 @@ def test_compact_json_survives_a_round_trip(value):
 )
 def test_stored_form(text, stored):
     assert stored_form(parse(text)) == stored
+    assert encodable(write_without_recursion(parse_without_recursion(text))) == stored
+
+
+@given(st.lists(st.sampled_from([*"[]{},: \n", '"a"', '"b"', '"a":', "1.50", "null", "{}", "x"])))
+def test_both_parsers_accept_the_same_texts(tokens):
+    def outcome(read, write, text):
+        try:
+            return [write(read(text), sort_keys) for sort_keys in (False, True)]
+        except ValueError:
+            return None
+
+    for form in ("%s", "[%s]", '{"b":[1,{}],%s}', '[{"b":0,"a":%s},2]'):
+        text = form % "".join(tokens)
+        slow = outcome(parse_without_recursion, write_without_recursion, text)
+        assert slow == outcome(parse, stored_form, text)
+
+
+@pytest.mark.parametrize("text", ["2025-03-01X17:30", "0001-01-01T00:00:00+01:00", "20250301"])
+def test_malformed_dates_are_refused(text):
+    with pytest.raises(MappingError):
+        read_constant(text, Kind.DATE)
 
 
 @pytest.mark.parametrize("text", ["NaN", "-Infinity", "{a:1}", "[1,]", "01", "{}{}", '"\t"', ""])

@@ -5,12 +5,16 @@ not change fields that nobody named, so stored documents go through these functi
 """
 
 import json
+import re
 import uuid
 from dataclasses import dataclass
 
 # The standard encoder cannot write a raw token. Numbers pass through it as strings between two
 # of these marks, which no stored text contains, and are unquoted afterwards.
 _MARK = uuid.uuid4().hex
+_SPACE = re.compile(r"[ \t\n\r]*")
+_OPENED_BY = {"[": list, "{": dict}
+_CLOSER = {list: "]", dict: "}"}
 
 
 @dataclass(slots=True)
@@ -60,23 +64,84 @@ _WRITERS = {sort_keys: _Writer(sort_keys) for sort_keys in (False, True)}
 
 
 def parse(text: str) -> JsonValue:
-    """Parse one strict JSON value, or raise ``ValueError``."""
+    """Parse one strict JSON value, nested to any depth, or raise ``ValueError``."""
     try:
         return _READER.decode(text)
     except RecursionError:
-        raise ValueError("nested too deeply") from None
+        return parse_without_recursion(text)
 
 
 def stored_form(value: JsonValue, sort_keys: bool = False) -> str:
     """Write ``value`` without white space, and with only the escapes that JSON demands."""
     if isinstance(value, Number):
         return value.literal
-    text = _WRITERS[sort_keys].encode(value)
+    try:
+        text = _WRITERS[sort_keys].encode(value)
+    except RecursionError:
+        text = write_without_recursion(value, sort_keys)
     if _MARK in text:
         text = text.replace(f'"{_MARK}', "").replace(f'{_MARK}"', "")
     return encodable(text)
 
 
+def parse_without_recursion(text: str) -> JsonValue:
+    """The slow way to ``parse``: containers go on a stack, and only scalars to the decoder."""
+    stack, at = [[]], 0
+
+    def upcoming() -> str:
+        nonlocal at
+        at = _SPACE.match(text, at).end()
+        return text[at : at + 1]
+
+    def expect(mark: str) -> int:
+        if upcoming() != mark:
+            raise ValueError(f"expected {mark or 'the end'} at offset {at}")
+        return at
+
+    while True:
+        if isinstance(holder := stack[-1], dict):
+            key, at = _READER.raw_decode(text, expect('"'))
+            at = expect(":") + 1
+        container = _OPENED_BY.get(upcoming())
+        value, at = (container(), at + 1) if container else _READER.raw_decode(text, at)
+        if isinstance(holder, dict):
+            holder[key] = value
+        else:
+            holder.append(value)
+        if container:
+            stack.append(value)
+        while len(stack) > 1 and upcoming() == _CLOSER[type(stack[-1])]:
+            stack.pop()
+            at += 1
+        if len(stack) == 1:
+            expect("")
+            return stack[0][0]
+        if stack[-1] is not value:
+            at = expect(",") + 1
+
+
+def write_without_recursion(value: JsonValue, sort_keys: bool = False) -> str:
+    """The slow way to write JSON. The stack holds values, and finished text in tuples."""
+    write, parts, stack = _WRITERS[sort_keys].encode, [], [value]
+    while stack:
+        match item := stack.pop():
+            case tuple():
+                parts += item
+            case Number():
+                parts.append(item.literal)
+            case list() if item:
+                stack.append(("]",))
+                for at in reversed(range(len(item))):
+                    stack += [item[at], ("," if at else "[",)]
+            case dict() if item:
+                stack.append(("}",))
+                for at, key in reversed(list(enumerate(sorted(item) if sort_keys else item))):
+                    stack += [item[key], ("," if at else "{", write(key), ":")]
+            case _:
+                parts.append(write(item))
+    return "".join(parts)
+
+
 def encodable(text: str) -> str:
     """Escape unpaired surrogates, which JSON can hold but UTF-8 cannot."""
     return text if text.isascii() else text.encode("utf-8", "backslashreplace").decode()

@@ -56,7 +56,7 @@ def _matches(tasks: list[Task], action: MigrateTasks) -> list[Task]:
         for task in (tasks if key else ())
         if isinstance(target := task.body.get(key), dict)
         and target.get("type") == type_name
-        and (action.subtasks or len(task.path) == 1)
+        and (action.subtasks or task.depth == 1)
     ]
 
 
@@ -65,7 +65,7 @@ def _apply_step(step: Step, matches: list[Task], outcome: dict) -> None:
     number, action = step
     edited, warnings = [], []
     for task in matches:
-        place = (task.phase_no, task.path[0])
+        place = (task.phase_no, task.task_no)
         fields = retyped(task.body[action.parent_key], action.new_type)
         try:
             for edit_no, edit in enumerate(action.edits, 1):
@@ -82,4 +82,4 @@ def _apply_step(step: Step, matches: list[Task], outcome: dict) -> None:
     outcome["rewritten"].append(number)
     outcome["warnings"] += warnings
     outcome["n_matched"] += len(matches)
-    outcome["max_depth"] = max(outcome["max_depth"], *(len(task.path) for task in matches))
+    outcome["max_depth"] = max(outcome["max_depth"], *(task.depth for task in matches))

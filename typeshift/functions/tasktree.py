@@ -5,13 +5,28 @@ from dataclasses import dataclass
 SCRIPT_KEY = "pythonScript"
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False, repr=False)
 class Task:
-    """A task object and its place. Positions count from 1; a backup's root is task 0 of phase 0."""
+    """A task object and its place. Positions count from 1; a backup's root is task 0 of phase 0.
+
+    ``task_no`` is the position of the top-level task that it is or belongs to.
+    """
 
     phase_no: int
-    path: tuple[int, ...]
+    task_no: int
+    position: int
     body: dict
+    depth: int = 1
+    parent: "Task | None" = None
+
+    @property
+    def path(self) -> list[int]:
+        """The positions from the top-level task down to this one."""
+        task, positions = self, []
+        while task:
+            positions.append(task.position)
+            task = task.parent
+        return positions[::-1]
 
     @property
     def script(self) -> dict | None:
@@ -25,10 +40,10 @@ def find_tasks(document: dict, single_task: bool, subtasks: bool) -> list[Task]:
     Where a key on the way is absent or holds another shape, there is no task and no error.
     """
     if single_task:
-        top_level = [Task(0, (0,), document)]
+        top_level = [Task(0, 0, 0, document)]
     else:
         top_level = [
-            Task(phase_no, (task_no,), body)
+            Task(phase_no, task_no, task_no, body)
             for phase_no, phase in _objects(document, "phases")
             for task_no, body in _objects(phase, "tasks")
         ]
@@ -40,7 +55,8 @@ def find_tasks(document: dict, single_task: bool, subtasks: bool) -> list[Task]:
         found.append(task)
         if "tasks" in task.body:
             for position, body in reversed(_objects(task.body, "tasks")):
-                pending.append(Task(task.phase_no, (*task.path, position), body))
+                place = task.phase_no, task.task_no, position
+                pending.append(Task(*place, body, task.depth + 1, task))
     return found
 
 

@@ -11,6 +11,7 @@ from typeshift.errors import MappingError
 from typeshift.functions.jsontext import JsonValue, Number, parse
 
 _INTEGER = re.compile(r"([+-]?)0*([0-9]{1,10})")
+_DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9][-+:.,0-9]*Z?)?")
 _INT_BITS = 32
 _INT_LIMIT = 2 ** (_INT_BITS - 1)
 
@@ -52,7 +53,7 @@ def read_constant(text: str, kind: Kind) -> str | bool | int | datetime | dict |
         if kind is Kind.INTEGER:
             return _integer(text)
         return convert(parse(text) if kind in _CONTAINERS else text, kind)
-    except ValueError:
+    except (OverflowError, ValueError):
         raise MappingError(f"{text!r} is not a valid {kind.value}") from None
 
 
@@ -103,5 +104,7 @@ def _wrapped_integer(literal: str) -> int:
 
 def _timestamp(text: str) -> datetime:
     """Read ``yyyy-MM-dd HH:mm:ss.SSS`` or ISO 8601. A time with an offset is stored as UTC."""
+    if not _DATE.fullmatch(text):
+        raise ValueError("not a date")
     moment = datetime.fromisoformat(text)
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment

@@ -40,9 +40,9 @@ def _field_strings(task: Task) -> list[str]:
 # What can be read from each task. A job names the columns it needs and pays for no others.
 TASK_COLUMNS: dict[str, tuple[str, Callable[[Task], object]]] = {
     "phase_no": ("int", lambda task: task.phase_no),
-    "task_no": ("int", lambda task: task.path[0]),
+    "task_no": ("int", lambda task: task.task_no),
     "task_path": ("string", lambda task: ".".join(map(str, task.path))),
-    "depth": ("int", lambda task: len(task.path)),
+    "depth": ("int", lambda task: task.depth),
     "task_id": ("string", lambda task: string_at(task.body, "id")),
     "task_type": ("string", _task_type),
     "title": ("string", lambda task: string_at(task.body, "title")),
@@ -94,6 +94,7 @@ def rebuild_task_index(
 
     Every task with a string id gets one row. An unreadable release keeps its old rows, without
     repeats, and all other old rows go. ``was_indexed`` says whether the old index had the row.
+    Documents hold nothing for other columns of the old index, so the new one does not have them.
     """
     tasks = task_list(table, "task_id", "task_type")
     listed = spread(releases, table.key).select("release_id", tasks.alias("tasks"))
@@ -107,6 +108,7 @@ def rebuild_task_index(
         .groupBy("task_id", "release_id", "type")
         .agg(F.expr("bool_or(stored) AS stored"), F.expr("NOT bool_and(stored) AS was_indexed"))
     )
+    rows = materialize(rows, "index-rows")
     only_indexed = rows.where("NOT stored")
     carried = lookup(only_indexed, unreadable, "release_id", row_id="task_id", how="left_semi")
     return rows.where("stored").union(carried).drop("stored"), unreadable
