@@ -9,9 +9,13 @@ from collections.abc import Callable, Collection, Sequence
 from typeshift.errors import ResumeError
 from typeshift.migrations.run import apply_migration
 from typeshift.plans.actions import Mapping
-from typeshift.schema import Repository, session_of
+from typeshift.runtime import MAX_TASK_BYTES, estimated_bytes
+from typeshift.schema import ARCHIVE_RELEASES, RELEASES, Repository, session_of
 from typeshift.sources.snapshots import Snapshot, open_snapshot
 
+# The most that Spark allows by default.
+MAX_BUCKETS = 100_000
+
 
 def run_resumable(
     repo: Repository,
@@ -20,6 +24,7 @@ def run_resumable(
     *,
     commit_after: Collection[int] | None = None,
     before_commit: Callable[[str, int], None] | None = None,
+    bucket_bytes: int = MAX_TASK_BYTES,
 ) -> dict[str, Snapshot]:
     """Run or continue ``mapping``, and return the final snapshot of each store.
 
@@ -30,6 +35,9 @@ def run_resumable(
     By default every step is committed. ``commit_after`` names fewer steps, which trades the work
     that a stop can lose against passes over the data. ``before_commit(target, step)`` is called
     when a step's output is written but not yet committed; raising from it stops the run.
+
+    Releases that take up more than ``bucket_bytes`` are stored in buckets of about that size, so
+    that only the first commit shuffles them.
     """
     spark = session_of(repo)
     snapshots = {target: open_snapshot(spark, target) for target in stores}
@@ -43,13 +51,24 @@ def run_resumable(
         for target, names in stores.items():
             if snapshots[target].state.get("step", -1) >= last:
                 continue
-            staged = _stage_steps(snapshots[target], {n: repo[n] for n in names}, mapping, last)
+            source, snapshot = {name: repo[name] for name in names}, snapshots[target]
+            if points and not snapshot.version:
+                snapshot = snapshot.bucketed(_bucket_counts(source, bucket_bytes))
+            staged = _stage_steps(snapshot, source, mapping, last)
             if before_commit:
                 before_commit(target, last)
             snapshots[target] = staged.commit(mapping=mapping.fingerprint, step=last)
     return snapshots
 
 
+def _bucket_counts(source: Repository, bucket_bytes: int) -> dict[str, int]:
+    """Only tables in files have a known size."""
+    names = [t.name for t in (RELEASES, ARCHIVE_RELEASES) if t.name in source]
+    sizes = {name: estimated_bytes(source[name]) for name in names if source[name].inputFiles()}
+    counts = {name: -(-size // bucket_bytes) for name, size in sizes.items()}
+    return {name: min(count, MAX_BUCKETS) for name, count in counts.items() if count > 1}
+
+
 def _stage_steps(snapshot: Snapshot, source: Repository, mapping: Mapping, last: int) -> Snapshot:
     """Write the effect of the uncommitted steps up to ``last``, reusing unchanged tables."""
     pending = mapping.between(snapshot.state.get("step", 0) + 1, last)

@@ -2,11 +2,13 @@
 
 import atexit
 import json
+import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial, reduce
 from typing import TypeVar
 
@@ -73,6 +75,18 @@ def drop_scratch_tables(spark: SparkSession) -> None:
         system.delete(path, True)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the queries that start inside the block."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous != value:
+            spark.conf.set(key, previous)
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as an object."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -101,6 +115,12 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_partitioned_by(frame: DataFrame, key: str) -> bool:
+    """Whether a join on ``key`` can leave the rows where they are, as in buckets. Runs no job."""
+    partitioning = frame._jdf.queryExecution().sparkPlan().outputPartitioning().toString()
+    return bool(re.fullmatch(rf"hashpartitioning\({key}#\w+, \d+\)", partitioning))
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
     return spark._jconf.autoBroadcastJoinThreshold()

@@ -1,5 +1,6 @@
 """The names that tables and columns have in a particular installation."""
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 from typeshift.errors import RepositoryError
 from typeshift.schema import SCHEMAS
 
+QUOTED_NAME = re.compile(r'"(?:[^"]|"")+"')
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -16,6 +19,7 @@ class Layout:
 
     ``tables`` maps our table names to stored ones. ``columns`` does the same for the columns of
     each table, as in ``{"entities": {"type": "item_type"}}``. Column names match in any case.
+    A name of a table or column that is written in double quotes, as in SQL, is taken exactly.
     """
 
     tables: dict[str, str] = field(default_factory=dict)
@@ -24,6 +28,13 @@ class Layout:
     def stored_table(self, table: str) -> str:
         return self.tables.get(table, table)
 
+    def required_schema(self, table: str) -> StructType:
+        """The columns that a table must have, under their stored names."""
+        schema, renamed = StructType(), self.columns.get(table, {})
+        for column in StructType.fromDDL(SCHEMAS[table]):
+            schema.add(unquoted(renamed.get(column.name, column.name)), column.dataType)
+        return schema
+
     def our_names(self, table: str, stored_columns: list[str]) -> list[str]:
         """Our name for each stored column, refusing a table that lacks a required one.
 
@@ -31,8 +42,10 @@ class Layout:
         """
         renamed = self.columns.get(table, {})
         required = StructType.fromDDL(SCHEMAS[table]).names
-        ours = {renamed.get(name, name).lower(): name for name in required}
-        names = [ours.get(column.lower(), column) for column in stored_columns]
+        stored = {renamed.get(name, name): name for name in required}
+        exact = {unquoted(spelt): name for spelt, name in stored.items()}
+        loose = {spelt.lower(): name for spelt, name in stored.items()}
+        names = [exact.get(c) or loose.get(c.lower(), c) for c in stored_columns]
         if missing := [renamed.get(name, name) for name in required if name not in names]:
             raise RepositoryError(f"{self.stored_table(table)} lacks {', '.join(missing)}")
         return names
@@ -50,4 +63,9 @@ class Layout:
         return frame.withColumns(casts) if casts else frame
 
 
+def unquoted(name: str) -> str:
+    """A stored name without the double quotes around its parts."""
+    return QUOTED_NAME.sub(lambda part: part[0][1:-1].replace('""', '"'), name)
+
+
 STANDARD_LAYOUT = Layout()

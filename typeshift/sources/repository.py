@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from typeshift.errors import RepositoryError
 from typeshift.runtime import concurrently
 from typeshift.schema import Repository, session_of
-from typeshift.sources.layout import STANDARD_LAYOUT, Layout
+from typeshift.sources.layout import STANDARD_LAYOUT, Layout, unquoted
 from typeshift.sources.snapshots import Snapshot, open_snapshot
 
 
@@ -25,7 +25,7 @@ def read_repository(
     def read(name: str) -> DataFrame:
         if name in snapshot:
             return STANDARD_LAYOUT.adopt(name, snapshot[name])
-        path = f"{location}/{layout.stored_table(name)}.parquet"
+        path = f"{location}/{unquoted(layout.stored_table(name))}.parquet"
         try:
             stored = spark.read.parquet(path)
         except AnalysisException as error:

@@ -9,16 +9,23 @@ import dataclasses
 import json
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from typeshift.errors import RepositoryError
 from typeshift.runtime import concurrently, local_table
-from typeshift.schema import MARK_COLUMNS, Repository
+from typeshift.schema import MARK_COLUMNS, Repository, key_of
 from typeshift.sources import files
+from typeshift.sources.buckets import read_bucketed, write_bucketed
+
+Merge = Callable[[DataFrame], DataFrame]
+
+# This many appended folders are merged into one, and this many of those in turn.
+MERGED_FOLDERS = 16
 
 _MANIFESTS = "_versions"
 _MANIFEST_NAME = re.compile(r"([0-9]+)\.json")
@@ -30,7 +37,7 @@ class Snapshot:
 
     ``tables`` gives the schema and folders of each table. ``state`` is a note that was committed
     with them, such as the last finished step of a migration. ``staged_in`` is the folder of a
-    version that is still being written.
+    version that is still being written. Tables in ``buckets`` are written in that many buckets.
     """
 
     spark: SparkSession = field(repr=False)
@@ -38,6 +45,7 @@ class Snapshot:
     version: int = 0
     tables: dict[str, dict] = field(default_factory=dict, repr=False)
     state: dict = field(default_factory=dict)
+    buckets: dict[str, int] = field(default_factory=dict)
     staged_in: str | None = None
 
     def __contains__(self, name: str) -> bool:
@@ -50,11 +58,8 @@ class Snapshot:
         """A table, or only the rows appended last, with any marks of a document migration."""
         if name not in self:
             raise RepositoryError(f"version {self.version} of {self.root} has no table {name}")
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        folders = self.folders(name)[-1:] if last_part else self.folders(name)
-        if not folders:
-            return local_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        parts = self.tables[name]["parts"]
+        return self._read(name, parts[-1:] if last_part else parts)
 
     def read(self, *names: str) -> Repository:
         """The named tables, or all of them."""
@@ -71,17 +76,64 @@ class Snapshot:
         """
         append = append or {}
         frames = (replace or {}) | append
-        version = self.version if self.staged_in else self.version + 1
-        folder = self.staged_in or f"v{version}-{uuid.uuid4().hex[:12]}"
+        staged = self._next_version()
 
         def write(name: str) -> dict:
-            part = f"{folder}/{name}.parquet"
+            part = f"{staged.staged_in}/{name}.parquet"
+            entry = {"schema": frames[name].schema.jsonValue(), "parts": [part]}
+            if name in self.buckets and name not in append:
+                rows, key, n_buckets = frames[name], key_of(name), self.buckets[name]
+                # A later version is made from the one before, so its rows are in place already.
+                if "buckets" not in self.tables.get(name, {}):
+                    rows = rows.repartition(n_buckets, key)
+                write_bucketed(rows, f"{self.root}/{part}", key, n_buckets)
+                return entry | {"buckets": n_buckets}
             frames[name].write.parquet(f"{self.root}/{part}")
-            earlier = self.tables[name]["parts"] if name in append and name in self else []
-            return {"schema": frames[name].schema.jsonValue(), "parts": [*earlier, part]}
+            if name in append and name in self:
+                entry["parts"] = [*self.tables[name]["parts"], part]
+                entry["appends"] = self.tables[name].get("appends", 0) + 1
+            return entry
+
+        return staged._with_tables(concurrently(self.spark, write, frames))
+
+    def bucketed(self, buckets: dict[str, int]) -> Self:
+        """From now on, write these tables in so many buckets of their unique keys.
+
+        That costs one shuffle. Later migrations of such a table then need none, to read or write.
+        """
+        return dataclasses.replace(self, buckets=buckets | self.buckets)
 
-        tables = self.tables | concurrently(self.spark, write, frames)
-        return dataclasses.replace(self, version=version, tables=tables, staged_in=folder)
+    def compact(self, name: str, merge: Merge | None = None) -> Self:
+        """Stage the merging of a table's newest folders, if that is due after its latest append.
+
+        Folders are merged like the digits of a counter carry. Their number, and how often a row is
+        written, thus grow only with the logarithm of the appends. ``merge`` may reduce the rows.
+        """
+        entry, n_merged = self.tables[name], 1
+        n_appends = entry.get("appends", 1)
+        while n_appends % MERGED_FOLDERS == 0:
+            n_appends, n_merged = n_appends // MERGED_FOLDERS, n_merged + MERGED_FOLDERS - 1
+        if n_merged == 1:
+            return self
+        staged, rows = self._next_version(), self._read(name, entry["parts"][-n_merged:])
+        part = f"{staged.staged_in}/{name}-merged.parquet"
+        (merge(rows) if merge else rows).write.parquet(f"{self.root}/{part}")
+        return staged._with_tables({name: entry | {"parts": [*entry["parts"][:-n_merged], part]}})
+
+    def upsert(self, name: str, rows: DataFrame, slice_no: Column, merge: Merge) -> Self:
+        """Stage a table with ``rows`` merged into it, rewriting only the slices that they are in.
+
+        ``slice_no`` gives each row one of a small, fixed set of whole numbers.
+        """
+        touched = [f"slice={number}" for (number,) in rows.select(slice_no).distinct().collect()]
+        entry, staged = self.tables[name], self._next_version()
+        stale = [part for part in entry["parts"] if part.rpartition("/")[2] in touched]
+        merged = merge(self._read(name, stale).unionByName(rows)).withColumn("slice", slice_no)
+        folder = f"{staged.staged_in}/{name}.parquet"
+        merged.write.partitionBy("slice").parquet(f"{self.root}/{folder}")
+        parts = [part for part in entry["parts"] if part not in stale]
+        parts += [f"{folder}/{piece}" for piece in touched]
+        return staged._with_tables({name: entry | {"parts": parts}})
 
     def declare(self, schemas: dict[str, StructType]) -> Self:
         """Stage an empty table, to be appended to later, for each of ``schemas`` that is new."""
@@ -90,10 +142,28 @@ class Snapshot:
 
     def commit(self, **state: object) -> Self:
         """Publish a staged version. Fails if another job has published that version number."""
-        manifest = json.dumps({"tables": self.tables, "state": state})
+        manifest = json.dumps({"tables": self.tables, "state": state, "buckets": self.buckets})
         files.write_new_text(self.spark, _manifest_path(self.root, self.version), manifest)
         return dataclasses.replace(self, state=state, staged_in=None)
 
+    def _next_version(self) -> Self:
+        if self.staged_in:
+            return self
+        folder = f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        return dataclasses.replace(self, version=self.version + 1, staged_in=folder)
+
+    def _with_tables(self, entries: dict[str, dict]) -> Self:
+        return dataclasses.replace(self, tables=self.tables | entries)
+
+    def _read(self, name: str, parts: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self.tables[name]["schema"])
+        folders = [f"{self.root}/{part}" for part in parts]
+        if not folders:
+            return local_table(self.spark, [], schema)
+        if n_buckets := self.tables[name].get("buckets"):
+            return read_bucketed(self.spark, folders[0], schema, key_of(name), n_buckets)
+        return self.spark.read.schema(schema).parquet(*folders)
+
 
 def open_snapshot(spark: SparkSession, root: str, version: int | None = None) -> Snapshot:
     """The newest, or the given, committed version under ``root``."""
@@ -107,7 +177,7 @@ def open_snapshot(spark: SparkSession, root: str, version: int | None = None) ->
     if version == 0:
         return Snapshot(spark, root)
     manifest = json.loads(files.read_text(spark, _manifest_path(root, version)))
-    return Snapshot(spark, root, version, manifest["tables"], manifest["state"])
+    return Snapshot(spark, root, version, **manifest)
 
 
 def _manifest_path(root: str, version: int) -> str:
