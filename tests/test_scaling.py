@@ -17,9 +17,17 @@ from typeshift import (
     apply_migration,
     read_repository,
     run_migration,
+    run_resumable,
 )
 from typeshift.jobs import documents, entities, previews, verification
 from typeshift.operators import joins
+from typeshift.schema import LIVE_TASK_TABLES
+
+
+def moved_columns(formatted_plan: str, operator: str) -> list[set[str]]:
+    """The columns that go into each ``Exchange`` or each ``Sort`` of a plan."""
+    inputs = re.findall(rf"\(\d+\) {operator}\b.*\nInput \[\d+\]: \[(.*)\]", formatted_plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
 @pytest.fixture
@@ -47,13 +55,56 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(configure, no_broadcast, sk
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salting_does_not_change_the_result(no_broadcast, skewed, how):
+@pytest.mark.parametrize("screen", [False, True])
+def test_salting_and_screening_do_not_change_the_result(no_broadcast, skewed, how, screen):
     rows, keyed = skewed
-    salted = joins.lookup(rows, keyed, "key", how=how)
+    salted = joins.lookup(rows, keyed, "key", how=how, screen=screen)
     plain = rows.join(keyed, "key", how).select(salted.columns)
     assert_rows(*(side.selectExpr("count(*)", "sum(hash(*))") for side in (salted, plain)))
 
 
+@pytest.mark.parametrize(("n_words", "most"), [(joins.FILTER_WORDS, 1_010), (1, 100_000)])
+def test_a_key_filter_passes_every_match_even_when_it_is_full(spark, monkeypatch, n_words, most):
+    monkeypatch.setattr(joins, "FILTER_WORDS", n_words)
+    rows, keys = spark.range(100_000).selectExpr("int(id)"), spark.range(0, 100_000, 100)
+    passed, others = joins.split_by_keys(rows, keys, "id")
+    assert others.where("id % 100 = 0").isEmpty()
+    assert 100_000 - others.count() == passed.count() <= most
+
+
+def test_payloads_are_screened_and_never_sorted(spark, sample_dir, no_broadcast, plan):
+    repo = read_repository(spark, sample_dir, LIVE_TASK_TABLES)
+    migration = apply_migration(repo, Mapping.of(MigrateTasks("ferry.ShipTask", "barge.Ship")))
+    for name in ("releases", "task_backups"):
+        text = plan(migration.tables[name], "formatted")
+        assert not moved_columns(text, "Sort") and "LeftAnti" in text
+        # The index has been reduced once, for both tables.
+        assert "/tasks.parquet" not in text
+
+
+def test_sizes_of_payloads_are_taken_before_the_shuffle(spark, sample_dir, no_broadcast, plan):
+    text = plan(documents.affected_releases(spark, sample_dir), "formatted")
+    assert "content" not in set.union(*moved_columns(text, "Exchange"))
+
+
+def test_a_rehearsal_reads_only_what_it_opens(spark, sample_dir, no_broadcast, plan):
+    text = plan(previews.migration_blockers(spark, sample_dir), "formatted")
+    assert not re.search("LeftOuter|LeftAnti", text)
+    assert re.search(r"configurations.parquet\]\nPushedFilters: .*In\(type", text)
+
+
+def test_a_delete_shuffles_few_properties(spark, sample_dir, no_broadcast, monkeypatch):
+    join, shuffled = joins.salted_join, []
+
+    def counting_join(rows, *arguments):
+        shuffled.append(rows.count())
+        return join(rows, *arguments)
+
+    monkeypatch.setattr(joins, "salted_join", counting_join)
+    n_remaining = entities.delete_entities(spark, sample_dir).count()
+    assert 0 < sum(shuffled) < 0.05 * n_remaining
+
+
 def test_a_side_is_broadcast_only_if_it_is_known_to_be_small(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "2500")
     large = spark.range(2_000_000)
@@ -116,8 +167,20 @@ def test_bucketed_payloads_are_not_shuffled(spark, sample_dir, tmp_path, no_broa
     releases.write.bucketBy(8, "release_id").saveAsTable("bucketed", path=f"{tmp_path}/table")
     mapping = Mapping.of(MigrateTasks("ferry.ShipTask", "barge.Ship"))
     migration = apply_migration({"releases": spark.table("bucketed"), "tasks": index}, mapping)
-    payload_side, index_side = plan(migration.tables["releases"]).split("Bucketed: true")
-    assert ("Exchange" in payload_side, "Exchange" in index_side) == (False, True)
+    text = plan(migration.tables["releases"], "formatted")
+    assert "Bucketed: true" in text and "content" not in set.union(*moved_columns(text, "Exchange"))
+
+
+def test_resumable_runs_shuffle_releases_only_once(spark, sample_dir, tmp_path, no_broadcast, plan):
+    repo = read_repository(spark, sample_dir, ["releases", "tasks"])
+    mapping = Mapping.of(MigrateTasks("ferry.ShipTask", "A"), MigrateTasks("A", "B"))
+    stores = {str(tmp_path): list(repo)}
+    (published,) = run_resumable(repo, mapping, stores, bucket_bytes=50_000).values()
+    assert_rows(published["releases"], apply_migration(repo, mapping).tables["releases"])
+
+    again = apply_migration(read_repository(spark, tmp_path, repo), mapping).tables["releases"]
+    assert "content" not in set.union(*moved_columns(plan(again, "formatted"), "Exchange"))
+    assert len(published["releases"].inputFiles()) == published.buckets["releases"] > 1
 
 
 def test_retried_tasks_neither_lose_nor_repeat_rows(spark, tmp_path, no_broadcast):

@@ -71,25 +71,23 @@ def profile_properties(entities: DataFrame, properties: DataFrame) -> DataFrame:
     """For each entity type and property name: how common it is, its kinds and its usual text."""
     filled = {f"n_{c.removesuffix('_value')}": f"{c} IS NOT NULL" for c in VALUE_COLUMNS}
     filled["n_empty"] = " AND ".join(f"{column} IS NULL" for column in VALUE_COLUMNS)
-    # Flags are set before the join, so that long texts are not shuffled just to be counted.
-    flagged = properties.selectExpr("*", *(f"{test} AS {name}" for name, test in filled.items()))
-    rows = lookup(flagged, entities.selectExpr("id AS entity_id", "type"), "entity_id", how="inner")
-    usage = rows.groupBy("type", "name").agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("count(DISTINCT entity_id) AS n_entities"),
-        *(F.expr(f"count_if({name}) AS {name}") for name in filled),
+    types = entities.selectExpr("id AS entity_id", "type")
+    rows = lookup(properties, types, "entity_id", how="inner")
+    # One pass over the join gives a row for each entity and a row for each text of a property.
+    sets = [("type", "name", "entity_id"), ("type", "name", "string_value")]
+    parts = rows.selectExpr("*", *(f"{test} AS {name}" for name, test in filled.items()))
+    parts = parts.groupingSets(sets, "type", "name", "entity_id", "string_value").agg(
+        F.expr("count(*) AS n_rows"), *(F.expr(f"count_if({name}) AS {name}") for name in filled)
     )
-    top_strings = (
-        rows.where("string_value IS NOT NULL")
-        .groupBy(F.expr("type AS text_type"), F.expr("name AS text_name"), "string_value")
-        .count()
-        .groupBy("text_type", "text_name")
-        .agg(F.expr("min_by(string_value, struct(-count, string_value)) AS top_string"))
+    commonest = "min_by(string_value, struct(-n_rows, string_value))"
+    usage = parts.groupBy("type", "name").agg(
+        F.expr("count(entity_id) AS n_entities"),
+        F.expr(f"{commonest} FILTER (WHERE string_value IS NOT NULL) AS top_string"),
+        *(F.expr(f"sum(if(entity_id IS NULL, 0, {n})) AS {n}") for n in ("n_rows", *filled)),
     )
     sizes = entities.groupBy(F.expr("type AS sized_type")).agg(F.expr("count(*) AS n_of_type"))
     return (
-        usage.join(top_strings, F.expr("type <=> text_type AND name <=> text_name"), "left")
-        .join(sizes, F.expr("type <=> sized_type"))
+        usage.join(sizes, F.expr("type <=> sized_type"))
         .withColumn("coverage", F.expr("n_entities / n_of_type"))
         .select("type", "name", "n_rows", "n_entities", "coverage", *filled, "top_string")
     )

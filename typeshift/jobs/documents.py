@@ -28,9 +28,9 @@ def retype_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def affected_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The releases that a migration of the ship tasks would open, and their stored size."""
     releases, index = read_tables(spark, data_dir, "releases", "tasks")
-    return documents.affected_releases(releases, index, "ferry.ShipTask").selectExpr(
-        "release_id", "n_indexed", "bigint(octet_length(content)) AS content_bytes"
-    )
+    sizes = releases.selectExpr("release_id", "bigint(octet_length(content)) AS content_bytes")
+    affected = documents.affected_releases(sizes, index, "ferry.ShipTask")
+    return affected.select("release_id", "n_indexed", "content_bytes")
 
 
 def rewrite_nested_tasks(spark: SparkSession, data_dir: str) -> DataFrame:

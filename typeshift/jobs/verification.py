@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from typeshift.audit import conformance, verification
 from typeshift.migrations.document import DocumentMigration
 from typeshift.migrations.entity import EntityMigration
-from typeshift.operators.documents import Render
+from typeshift.operators.documents import Render, opens_configuration
 from typeshift.operators.trials import migrated_tasks
 from typeshift.runtime import new_folder
 from typeshift.schema import ENTITIES, ENTITY_TABLES, PROPERTIES, RELEASES, TASK_TABLES
@@ -42,8 +42,11 @@ def undeclared_types(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("plugin_upgrade", "plugin_replace", "field_reshape")
     upgrade, replace, reshape = stored_mappings(spark, data_dir, *names)
     repo = read_repository(spark, data_dir, [*conformance.CATEGORIES, "plugin_types"])
-    documents = DocumentMigration.of(repo, replace.then(reshape), Render.NONE)
+    both = replace.then(reshape)
+    documents = DocumentMigration.of(repo, both, Render.NONE)
     after = EntityMigration(repo, upgrade).tables | documents.tables
+    unopened = repo["configurations"].where(~opens_configuration(both).eqNullSafe(True))
+    after["configurations"] = after["configurations"].unionByName(unopened)
     return conformance.undeclared_type_counts(repo, after, repo["plugin_types"])
 
 

@@ -14,6 +14,7 @@ from typeshift.operators.documents import (
     steps_by_release,
     with_outcome,
 )
+from typeshift.operators.joins import reusable
 from typeshift.operators.payloads import payload_text
 from typeshift.plans.actions import Mapping
 from typeshift.runtime import concurrently, local_table, materialize, spread, union_all
@@ -49,7 +50,11 @@ class DocumentMigration:
         """Apply ``mapping`` to the document tables in ``repo``. Releases need their index."""
         mapping.require_system("document")
         indexes = [name for name in INDEX_TABLES if name in repo]
-        opened_by = {name: steps_by_release(repo[name], mapping) for name in indexes}
+
+        def opened_keys(index: str) -> DataFrame:
+            return reusable(steps_by_release(repo[index], mapping), "opened")
+
+        opened_by = concurrently(session_of(repo), opened_keys, indexes)
 
         def migrate(table: PayloadTable) -> DataFrame:
             rows = spread(repo[table.name], table.key)

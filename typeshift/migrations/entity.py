@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from typeshift.migrations.inserts import new_rows
 from typeshift.operators.changes import diff_tables
 from typeshift.operators.entities import final_type
-from typeshift.operators.joins import lookup
+from typeshift.operators.joins import fits_broadcast, reusable, split_by_keys
 from typeshift.operators.properties import Owners, property_owners, surviving, trace_properties
 from typeshift.plans.actions import AddProperty, CopyEntities, Mapping
 from typeshift.plans.cohorts import Cohort, rows_matched, with_inserts
@@ -129,7 +129,7 @@ class EntityMigration:
                 ranges.append(given.selectExpr("id AS entity_id", f"{place} AS _route"))
         first_clones = union_all(ranges).groupBy("entity_id").agg(F.expr("min(_route) AS _route"))
         unused = first_clones.join(entities.selectExpr("id AS entity_id"), "entity_id", "left_anti")
-        return Owners(ids.union(unused), [*routes, *onward.values()])
+        return Owners(reusable(ids.union(unused), "owners"), [*routes, *onward.values()])
 
     @cached_property
     def _cohorts(self) -> list[Cohort]:
@@ -158,11 +158,18 @@ class EntityMigration:
     def _property_census(self, owners: Owners) -> list[Cohort]:
         mentioned = F.when(F.col("name").isin(owners.property_names), F.col("name"))
         rows = self._input[PROPERTIES].select("id", "entity_id", mentioned.alias("name"))
-        if owners.routes:
-            rows = lookup(rows, owners.ids, "entity_id")
-        else:
+        rows = rows.withColumn("n", F.lit(1))
+        figures = F.expr("sum(n) AS n"), F.expr("max(id) AS id")
+        if not owners.routes:
             rows = rows.withColumn("_route", F.expr("int(NULL)"))
-        groups = rows.groupBy("_route", "name").agg(F.count("*"), F.max("id"))
+        elif fits_broadcast(owners.ids):
+            rows = rows.join(F.broadcast(owners.ids), "entity_id", "left")
+        else:
+            # Only counts are shuffled: a few for each owner, however many rows it has.
+            owned, others = split_by_keys(rows, owners.ids, "entity_id")
+            counts = owned.groupBy("entity_id", "name").agg(*figures)
+            rows = union_all([counts.join(owners.ids, "entity_id", "left"), others])
+        groups = rows.groupBy("_route", "name").agg(*figures)
         routes = {None: Route((), None)} | dict(enumerate(owners.routes))
         return [
             Cohort(PROPERTIES, property_route(routes[place], name), *figures)

@@ -18,7 +18,7 @@ from typeshift.functions.jsontext import stored_form
 from typeshift.functions.rewrite import OUTCOME_SCHEMA, apply_steps, retyped, unreadable
 from typeshift.functions.udf import map_rows
 from typeshift.operators.entities import final_type
-from typeshift.operators.joins import lookup
+from typeshift.operators.joins import lookup, reusable
 from typeshift.plans.actions import Mapping, MigrateTasks, RetypeDocuments
 from typeshift.plans.routes import type_routes
 from typeshift.runtime import constant_map, spread
@@ -31,7 +31,8 @@ class Render(Enum):
     """How far a rewritten document is taken. Writing and compressing it is half of the work.
 
     ``STORED`` gives its text and its new ``content``. ``TEXT`` gives the text and ``NONE`` only
-    the outcome; both leave ``content`` as it was, so they are for rehearsals.
+    the outcome. Both are for rehearsals: they leave ``content`` as it was, and leave out the rows
+    that no step opens.
     """
 
     STORED = auto()
@@ -60,7 +61,9 @@ def retype_documents(
         payload = _rendered(retyped(document, route.end), codec, render)
         return {"opened": route.numbers, "rewritten": route.numbers, **payload}
 
-    opened = F.col("type").isin(list(routes))
+    opened = opens_configuration(mapping)
+    if render is not Render.STORED:
+        configurations = configurations.where(opened)
     masked = (F.when(opened, F.col(column)) for column in ("content", "type"))
     new_type = F.when(F.expr("_outcome.rewritten IS NOT NULL"), final_type(routes))
     return _with_new_content(configurations, map_rows(retype, _RESULT, *masked)).withColumn(
@@ -68,6 +71,11 @@ def retype_documents(
     )
 
 
+def opens_configuration(mapping: Mapping) -> Column:
+    """Whether any step of ``mapping`` opens a configuration."""
+    return F.col("type").isin(list(type_routes(mapping.steps_of(RetypeDocuments))))
+
+
 def affected_releases(releases: DataFrame, index: DataFrame, type_name: str) -> DataFrame:
     """The releases that the index lists for a task type, each with its ``n_indexed`` rows."""
     listed = index.where(F.col("type") == type_name).groupBy("release_id")
@@ -106,7 +114,7 @@ def rewrite_tasks(
 
     An action opens only rows whose ``release_id`` the index lists for its type.
     """
-    opened_by = steps_by_release(index, mapping)
+    opened_by = reusable(steps_by_release(index, mapping), "opened")
     return rewrite_opened(spread(payloads, table.key), opened_by, mapping, table, render)
 
 
@@ -126,7 +134,8 @@ def rewrite_opened(
         outcome = apply_steps(document, opening, table.single_task)
         return outcome | (_rendered(document, table.codec, render) if outcome["rewritten"] else {})
 
-    rows = lookup(payloads, opened_by, "release_id", row_id=table.key)
+    how = "left" if render is Render.STORED else "inner"
+    rows = lookup(payloads, opened_by, "release_id", row_id=table.key, how=how, screen=True)
     opened_content = F.expr("if(_opened_by IS NULL, NULL, content)")
     outcome = map_rows(rewrite, _RESULT, opened_content, "_opened_by")
     return _with_new_content(rows, outcome).drop("_opened_by")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typeshift.operators.ids import assign_ids
-from typeshift.operators.joins import lookup
+from typeshift.operators.joins import lookup, reusable
 from typeshift.plans.actions import RenameType, numbered
 from typeshift.plans.routes import Route, type_routes
 from typeshift.runtime import constant_map
@@ -71,9 +71,10 @@ def delete_entities(
     entities: DataFrame, properties: DataFrame, type_name: str
 ) -> tuple[DataFrame, DataFrame]:
     """Both tables without the entities of a type and their properties. Children stay."""
+    doomed = reusable(ids_of_type(entities, type_name), "deleted")
     return (
         entities.where(~F.col("type").eqNullSafe(type_name)),
-        lookup(properties, ids_of_type(entities, type_name), "entity_id", how="left_anti"),
+        lookup(properties, doomed, "entity_id", how="left_anti", screen=True),
     )
 
 

@@ -76,9 +76,9 @@ def delete_subtrees(
     entities: DataFrame, properties: DataFrame, subtrees: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Both tables without the entities in ``subtrees`` and their properties."""
-    return (
-        lookup(entities, subtrees.select("id"), "id", how="left_anti"),
-        lookup(properties, subtrees.selectExpr("id AS entity_id"), "entity_id", how="left_anti"),
+    return tuple(
+        lookup(rows, subtrees.select(F.col("id").alias(key)), key, how="left_anti", screen=True)
+        for rows, key in ((entities, "id"), (properties, "entity_id"))
     )
 
 
@@ -107,6 +107,27 @@ def clone_subtrees(entities: DataFrame, old: str, new: str, suffix: str) -> Data
     )
 
 
+def reachable(entities: DataFrame, starts: DataFrame, *columns: str) -> DataFrame:
+    """Each ``id`` of ``starts``, and all that they lead to by the links in any of ``columns``.
+
+    Besides its links, an entity has a shortcut whose length doubles with every pass. So a long
+    chain of one kind of link takes only a few passes. Loops end when a pass finds nothing new.
+    """
+    links = entities.select("id", *columns, F.coalesce(*columns).alias("shortcut"))
+    targets = F.explode(F.array(*columns, "shortcut")).alias("id")
+    first_hop = lookup(links, starts, "id", how="left_semi", screen=True).select(targets)
+    reached, n_reached = materialize(starts.union(first_hop).dropna().distinct(), "reached"), 0
+    # Only entities that something links to can be met from here on, and most are leaves.
+    links = links.join(links.select(targets).distinct(), "id", "left_semi")
+    while n_reached < (n_reached := reached.count()):
+        links = materialize(links, "links")
+        further = lookup(links, reached, "id", how="left_semi", screen=True).select(targets)
+        reached = materialize(reached.union(further).dropna().distinct(), "reached")
+        doubled = lookup(links, links.selectExpr("id AS shortcut", "shortcut AS _next"), "shortcut")
+        links = doubled.select("id", *columns, F.col("_next").alias("shortcut"))
+    return reached
+
+
 def _settle_with_trails(pointers: DataFrame) -> DataFrame:
     """Settle pointers without letting the trails inside loops grow as long as the deepest chain.
 

@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from typeshift.runtime import broadcast_threshold, estimated_bytes, local_table, quoted, union_all
+from typeshift.runtime import (
+    broadcast_threshold,
+    estimated_bytes,
+    is_partitioned_by,
+    local_table,
+    materialize,
+    quoted,
+    union_all,
+)
 
 # Spark applies its broadcast threshold to compressed files, so uncompressed rows may be this many
 # times larger.
@@ -48,11 +56,11 @@ def lookup(
     if only is not None:
         rows, others = rows.where(only), rows.where(~only.eqNullSafe(True))
         bypassing.append(others)
-    if screen:
+    if screen and not is_partitioned_by(rows, key):
         rows, others = split_by_keys(rows, keyed, key)
         bypassing.append(others)
     joined = salted_join(rows, keyed, key, row_id, how)
-    return union_all([joined, *bypassing]) if how == "left" else joined
+    return union_all([joined, *bypassing]) if how in ("left", "left_anti") else joined
 
 
 def split_by_keys(rows: DataFrame, keyed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -69,6 +77,11 @@ def split_by_keys(rows: DataFrame, keyed: DataFrame, key: str) -> tuple[DataFram
     return tuple(rows.join(F.broadcast(words), passes, how) for how in ("semi", "anti"))
 
 
+def reusable(keyed: DataFrame, label: str) -> DataFrame:
+    """``keyed`` for several lookups: computed only once, unless it is tiny anyway."""
+    return keyed if _is_tiny(keyed) else materialize(keyed, label)
+
+
 def narrowed(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
     """Cut a large table down to the keys in the one column of ``wanted``, where that is cheap.
 
@@ -89,7 +102,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
     limit = broadcast_threshold(frame.sparkSession) * USUAL_COMPRESSION
     if limit <= 0:
         return False
-    if estimated_bytes(frame) * HIGH_COMPRESSION <= limit:
+    if _is_tiny(frame):
         return True
     row_bytes = " + ".join(_cell_bytes(quoted(name), dtype) for name, dtype in frame.dtypes)
     return frame.selectExpr(f"coalesce(sum(8 + {row_bytes}), 0)").first()[0] <= limit
@@ -131,6 +144,11 @@ def salted_join(
     )
 
 
+def _is_tiny(frame: DataFrame) -> bool:
+    limit = broadcast_threshold(frame.sparkSession) * USUAL_COMPRESSION
+    return estimated_bytes(frame) * HIGH_COMPRESSION <= limit
+
+
 def _cell_bytes(column: str, dtype: str) -> str:
     if dtype in ("string", "binary"):
         return f"8 + coalesce(octet_length({column}), 0)"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from typeshift.functions.values import Kind
 from typeshift.operators.entities import ids_of_type
 from typeshift.operators.ids import assign_ids
-from typeshift.operators.joins import lookup
+from typeshift.operators.joins import lookup, reusable
 from typeshift.plans.actions import AddProperty, DeleteProperty, RenameProperty, Step, numbered
 from typeshift.plans.routes import Route, property_routes, type_routes
 from typeshift.runtime import constant, constant_map, quoted, union_all
@@ -97,7 +97,7 @@ def property_owners(entities: DataFrame, steps: Sequence[Step]) -> Owners:
     ids = entities.where(F.col("type").isin(list(routes))).select(
         F.expr("id AS entity_id"), F.try_element_at(places, "type").alias("_route")
     )
-    return Owners(ids, list(routes.values()))
+    return Owners(reusable(ids, "owners") if routes else ids, list(routes.values()))
 
 
 def trace_properties(properties: DataFrame, owners: Owners) -> DataFrame:
@@ -112,7 +112,7 @@ def trace_properties(properties: DataFrame, owners: Owners) -> DataFrame:
     deletes_owners = any(route.deleted for route in owners.routes)
     only = None if deletes_owners else F.col("name").isin(owners.property_names)
     return (
-        lookup(properties, owners.ids, "entity_id", only=only)
+        lookup(properties, owners.ids, "entity_id", only=only, screen=deletes_owners)
         .withColumn("_owner", F.get(constant(fates, f"array<{_OWNER_FATE}>"), "_route"))
         .selectExpr("*", "try_element_at(_owner.named, name) AS _own")
         .selectExpr(

@@ -11,7 +11,7 @@ from typeshift.functions.jsontext import stored_form
 from typeshift.functions.rewrite import apply_steps
 from typeshift.functions.udf import map_rows
 from typeshift.operators.documents import steps_by_release
-from typeshift.operators.joins import lookup
+from typeshift.operators.joins import lookup, reusable
 from typeshift.operators.tasks import TASK_COLUMNS, task_reader
 from typeshift.plans.actions import Mapping
 from typeshift.runtime import spread
@@ -78,4 +78,5 @@ def _with_steps(
     payloads: DataFrame, index: DataFrame, mapping: Mapping, table: PayloadTable, how: str
 ) -> DataFrame:
     rows, opened_by = spread(payloads, table.key), steps_by_release(index, mapping)
-    return lookup(rows, opened_by, "release_id", row_id=table.key, how=how)
+    opened_by = reusable(opened_by, "opened")
+    return lookup(rows, opened_by, "release_id", row_id=table.key, how=how, screen=True)
