@@ -21,11 +21,15 @@ def frame(spark: SparkSession, table: str, rows: Iterable[tuple]) -> DataFrame:
     return local_table(spark, _padded(table, rows), SCHEMAS[table])
 
 
-def write_rows(path: Path, table: str, rows: Iterable[tuple]) -> None:
+def write_rows(path: Path, table: str, rows: Iterable[tuple], **extra: str) -> None:
+    """Write rows to a file, with a constant in each ``extra`` column."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
     records = [dict(zip(schema.names, row)) for row in _padded(table, rows)]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    stored = pa.Table.from_pylist(records, schema)
+    for name, value in extra.items():
+        stored = stored.append_column(name, pa.array([value] * len(records), pa.string()))
+    pq.write_table(stored, path)
 
 
 def write_export(folder: Path, tables: dict[str, list[tuple]], n_files: int = 1) -> str:

@@ -2,7 +2,9 @@
 
 import zlib
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -19,6 +21,7 @@ from typeshift import (
     open_snapshot,
 )
 from typeshift.errors import ResumeError
+from typeshift.sources import snapshots
 from typeshift.sources.snapshots import Snapshot
 from typeshift.streaming import exports, write_log
 from typeshift.streaming.sink import read_arrivals
@@ -26,7 +29,10 @@ from typeshift.streaming.sink import read_arrivals
 
 @pytest.fixture(params=["before", "after"])
 def deliver(request, spark, tmp_path, monkeypatch):
-    """Feed two files to a stream, which crashes just before or after it commits the second."""
+    """Feed two files to a stream, which crashes just before or after it commits the second.
+
+    Both files have a column ``site`` that the library does not know, and the second also ``added``.
+    """
     commit = Snapshot.commit
 
     def crash(snapshot, **state):
@@ -40,9 +46,9 @@ def deliver(request, spark, tmp_path, monkeypatch):
         def catch_up():
             start(read_arrivals(spark, str(folder), table), *arguments, target).awaitTermination()
 
-        write_rows(folder / "1.parquet", table, first)
+        write_rows(folder / "1.parquet", table, first, site="first")
         catch_up()
-        write_rows(folder / "2.parquet", table, second)
+        write_rows(folder / "2.parquet", table, second, site="second", added="x")
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(Snapshot, "commit", crash)
             catch_up()
@@ -59,7 +65,9 @@ def test_releases_arrive_once_and_failures_are_quarantined_once(spark, deliver):
     files = [(1, old), (2, old)], [(3, old), (4, b"junk")]
     mapping = Mapping.of(MigrateTasks("A", "B"))
     result = deliver("releases", *files, exports.start_release_migration, index, mapping)
-    assert_rows(result["releases"], [(1, new), (2, old), (3, new), (4, b"junk")])
+    early, late = ("first", None), ("second", "x")
+    wanted = [(1, new, *early), (2, old, *early), (3, new, *late), (4, b"junk", *late)]
+    assert_rows(result["releases"], wanted)
     assert_rows(result["quarantine"].select("row_key", "reason"), [("4", "unreadable")])
 
 
@@ -69,18 +77,20 @@ def test_properties_arrive_once(spark, deliver):
     files = [(1, 1, "p"), (2, 2, "p")], [(3, 1, "p"), (4, None, "p")]
     start = exports.start_property_migration
     rows = deliver("entity_properties", *files, start, entities, mapping)["entity_properties"]
-    assert_rows(rows.select("id", "name"), [(1, "q"), (3, "q"), (4, "p")])
+    wanted = [(1, "q", "first", None), (3, "q", "second", "x"), (4, "p", "second", "x")]
+    assert_rows(rows.select("id", "name", "site", "added"), wanted)
 
 
 def test_a_late_change_does_not_bring_a_deleted_entity_back(spark, deliver):
     entities = frame(spark, "entities", [(1, "A"), (2, "A"), (3, "A")])
+    entities = entities.selectExpr("*", "'export' AS site")
     first = [(20, "delete", None, 1), (21, "update", None, 2, "C"), (22, "delete", None, 4)]
     late = [(10, "update", None, 1, "A"), (11, "delete", None, 2), (30, "insert", None, 4, "A")]
     late += [first[1], (31, "merge", None, 3, "Z")]
     mapping = Mapping.of(RenameType("A", "B"))
     result = deliver("entity_changes", first, late, write_log.start_catch_up, entities, mapping)
-    current = write_log.current_entities(result).select("id", "type")
-    assert_rows(current, [(2, "C"), (3, "B"), (4, "B")])
+    current = write_log.current_entities(result).select("id", "type", "site")
+    assert_rows(current, [(2, "C", "first"), (3, "B", "export"), (4, "B", "second")])
     assert_rows(result["quarantine"].select("change_id", "reason"), [(31, "unknown_op")])
 
 
@@ -91,6 +101,38 @@ def test_a_write_counts_once_however_late_or_often_it_arrives(spark, deliver):
     declared = frame(spark, "plugin_types", [("Known", "entity", []), ("Old", "task", [])])
     result = deliver("entity_changes", first, second, write_log.start_retired_type_watch, declared)
     assert_rows(result["retired_type_writes"], [(early, "Old", 1, 1, 2), (late, "Old", 0, 1, 9)])
+    # The second batch left the other day's slice where it was.
+    assert len({Path(folder).parent for folder in result.folders("retired_type_writes")}) == 2
+    assert "RocksDB" in Path(result.root, "_stream", "offsets", "1").read_text()
+
+
+def test_the_rows_written_for_a_batch_do_not_grow_with_the_log(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "MERGED_FOLDERS", 3)
+    for n in range(10):
+        changes = [(2 * n, "insert", None, 100 + n, "A"), (2 * n + 1, "update", None, 1, f"T{n}")]
+        write_rows(tmp_path / "in" / f"{n}.parquet", "entity_changes", changes)
+    log = read_arrivals(spark, f"{tmp_path}/in", "entity_changes", files_per_batch=1)
+    entities, mapping = frame(spark, "entities", [(1, "A")]), Mapping.of(RenameType("A", "B"))
+    write_log.start_catch_up(log, entities, mapping, f"{tmp_path}/out").awaitTermination()
+
+    result = open_snapshot(spark, f"{tmp_path}/out")
+    written = [len(pq.read_table(part)) for part in tmp_path.glob("out/*/changed_entities.parquet")]
+    assert written == [2] * 10
+    assert [len(pq.read_table(part)) for part in result.folders("changed_entities")] == [10, 2]
+    wanted = [(1, "T9"), *((100 + n, "B") for n in range(10))]
+    assert_rows(write_log.current_entities(result).select("id", "type"), wanted)
+
+
+def test_a_restart_that_would_lose_a_column_is_refused(spark, tmp_path):
+    table, folder = "entity_properties", tmp_path / "in"
+    folder.mkdir()
+    before_any_file = read_arrivals(spark, str(folder), table)
+    write_rows(folder / "1.parquet", table, [(1, 1, "p")], site="north")
+    arguments = frame(spark, "entities", []), Mapping.of(DeleteEntities("A")), f"{tmp_path}/out"
+    stream = read_arrivals(spark, str(folder), table)
+    exports.start_property_migration(stream, *arguments).awaitTermination()
+    with pytest.raises(ResumeError, match="would lose: site"):
+        exports.start_property_migration(before_any_file, *arguments)
 
 
 def test_unsuitable_and_changed_mappings_are_refused(spark, tmp_path):

@@ -47,8 +47,9 @@ def start_release_migration(
 
     nothing = migrate(local_table(spark, [], releases.schema), opened_by.limit(0))
     schemas = {RELEASES.name: nothing.schema, "quarantine": failures(nothing).schema}
-    prepare_target(spark, target, mapping.fingerprint, schemas, {"release_steps": opened_by})
-    return commit_batches(releases, target, append, interval)
+    initial = {"release_steps": opened_by}
+    start = prepare_target(releases, target, mapping.fingerprint, schemas, initial)
+    return commit_batches(releases, start, append, interval, dict.fromkeys(schemas))
 
 
 def start_property_migration(
@@ -67,11 +68,11 @@ def start_property_migration(
     types = [action.type for action in mapping.actions]
     owners = entities.where(F.col("type").isin(types)).select("id", "type")
     schemas = {PROPERTIES: properties.schema}
-    prepare_target(entities.sparkSession, target, mapping.fingerprint, schemas, {"owners": owners})
+    start = prepare_target(properties, target, mapping.fingerprint, schemas, {"owners": owners})
 
     def migrate(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
         concerned = narrowed(snapshot["owners"], batch.selectExpr("entity_id AS id"))
         survivors = change_properties(concerned, batch, mapping.steps)
         return snapshot.stage(append={PROPERTIES: survivors})
 
-    return commit_batches(properties, target, migrate, interval)
+    return commit_batches(properties, start, migrate, interval, dict.fromkeys(schemas))

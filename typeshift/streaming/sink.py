@@ -1,71 +1,96 @@
 """Reading arriving files, and committing each micro-batch to several tables exactly once."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from typeshift.errors import ResumeError
 from typeshift.schema import SCHEMAS, Repository
-from typeshift.sources.snapshots import Snapshot, open_snapshot
+from typeshift.sources.layout import STANDARD_LAYOUT, Layout
+from typeshift.sources.snapshots import Merge, Snapshot, open_snapshot
+
+_NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def read_arrivals(
-    spark: SparkSession, path: str, table: str, files_per_batch: int = 1000
+    spark: SparkSession,
+    path: str,
+    table: str,
+    files_per_batch: int = 1000,
+    schema: StructType | str | None = None,
+    layout: Layout = STANDARD_LAYOUT,
 ) -> DataFrame:
-    """The Parquet files under a folder or glob as a stream, with the table's declared schema.
+    """The Parquet files under a folder or glob as a stream. Unknown columns pass through.
 
-    A backlog is worked off ``files_per_batch`` at a time, which bounds what a restart repeats.
+    The stream's ``schema`` is declared when it starts. By default it has every column of any file
+    that has arrived, or the table's required columns if none has. Pass it if later files will bring
+    more. A backlog is worked off ``files_per_batch`` at a time, which bounds a restart's work.
     """
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    try:
+        schema = schema or spark.read.option("mergeSchema", True).parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() not in _NO_FILES:
+            raise
+        schema = layout.required_schema(table)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return layout.adopt(table, reader.parquet(path))
 
 
 def prepare_target(
-    spark: SparkSession,
-    target: str,
-    purpose: str,
-    empty: dict[str, StructType],
-    initial: Repository,
+    stream: DataFrame, target: str, purpose: str, empty: dict[str, StructType], initial: Repository
 ) -> Snapshot:
-    """Commit a stream's first tables, or check that a restart has the same ``purpose``."""
-    snapshot = open_snapshot(spark, target)
+    """Commit a stream's first tables, or check that a restart has the same ``purpose``.
+
+    The manifest records the stream's columns. A restart may add columns, which are null in the
+    earlier rows, but is refused if it would lose or retype one.
+    """
+    snapshot, columns = open_snapshot(stream.sparkSession, target), dict(stream.dtypes)
     if not snapshot.version:
-        return snapshot.declare(empty).stage(initial).commit(purpose=purpose)
+        return snapshot.declare(empty).stage(initial).commit(purpose=purpose, columns=columns)
     if snapshot.state.get("purpose") != purpose:
         raise ResumeError(f"{target} was written by another job or under another mapping")
-    return snapshot
+    recorded = snapshot.state.get("columns", {})
+    if lost := [name for name, dtype in recorded.items() if columns.get(name) != dtype]:
+        raise ResumeError(f"{target} has columns that the stream would lose: {', '.join(lost)}")
+    return replace(snapshot, state=snapshot.state | {"columns": columns})
 
 
 def commit_batches(
     stream: DataFrame,
-    target: str,
+    snapshot: Snapshot,
     stage: Callable[[DataFrame, Snapshot], Snapshot],
     interval: str | None,
+    appended: dict[str, Merge | None],
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream that commits ``stage(batch, newest snapshot)`` for each micro-batch.
 
     The batch number is committed with the tables, so a batch that is replayed after a restart is
-    recognised. The stream's checkpoint lives inside ``target``, so the two cannot drift apart.
+    recognised. The stream's checkpoint lives beside the tables, so the two cannot drift apart.
+    The tables that every batch is ``appended`` to are compacted, each by its own function, if any.
     Without an ``interval`` such as "1 minute", the stream ends when it has caught up.
     """
-    spark = stream.sparkSession
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        snapshot = open_snapshot(spark, target)
-        if batch_id > snapshot.state.get("batch", -1):
-            stage(batch, snapshot).commit(**snapshot.state | {"batch": batch_id})
-        else:
+        nonlocal snapshot
+        if batch_id <= snapshot.state.get("batch", -1):
             # Stateful operators still have to see the rows.
             batch.write.format("noop").mode("append").save()
+            return
+        staged = stage(batch, snapshot)
+        for name, merge in appended.items():
+            staged = staged.compact(name, merge)
+        snapshot = staged.commit(**snapshot.state | {"batch": batch_id})
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(commit)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{target}/_stream")
+        .option("checkpointLocation", f"{snapshot.root}/_stream")
         .trigger(**trigger)
         .start()
     )

@@ -14,20 +14,27 @@ from typeshift.operators.declarations import declared_types
 from typeshift.operators.entities import final_type
 from typeshift.plans.actions import Mapping, RenameType
 from typeshift.plans.routes import type_routes
+from typeshift.runtime import setting
 from typeshift.schema import ENTITIES
 from typeshift.sources.snapshots import Snapshot, open_snapshot
 from typeshift.streaming.sink import commit_batches, prepare_target
 
+# The hourly counts are stored in this many slices, which the days take turns to use.
+COUNT_SLICES = 64
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_catch_up(
     log: DataFrame, entities: DataFrame, mapping: Mapping, target: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a copy of the exported ``entities``, migrated by a mapping of renames, up to date.
 
-    The copy is stored as the migrated export plus one row per changed entity, and each batch is
-    upserted into the latter by key. A batch thus costs as much as the entities that have changed,
-    not as the whole table. Deletes stay as markers, so that an older change that arrives late
-    cannot bring an entity back. Writes that cannot be applied go to ``quarantine``.
+    The copy is stored as the migrated export plus changes by key. Each batch appends its latest
+    change of each entity, so it costs no more than its own size, and superseded changes go when
+    folders are merged. Deletes stay as markers, so that an older change that arrives late cannot
+    bring an entity back. Writes that cannot be applied go to ``quarantine``.
     """
     mapping.require_only(RenameType)
     new_type = final_type(type_routes(mapping.steps))
@@ -35,20 +42,22 @@ def start_catch_up(
         "changed_entities": usable_writes(log).schema,
         "quarantine": unusable_writes(log).schema,
     }
-    start = {"exported_entities": entities.withColumn("type", new_type)}
-    prepare_target(log.sparkSession, target, mapping.fingerprint, schemas, start)
+    initial = {"exported_entities": entities.withColumn("type", new_type)}
+    start = prepare_target(log, target, mapping.fingerprint, schemas, initial)
 
-    def upsert(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
-        writes = usable_writes(batch).withColumn("type", new_type)
-        changed = latest_changes(snapshot["changed_entities"].unionByName(writes))
-        return snapshot.stage({"changed_entities": changed}, {"quarantine": unusable_writes(batch)})
+    def append(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
+        changed = latest_changes(usable_writes(batch).withColumn("type", new_type))
+        tables = {"changed_entities": changed, "quarantine": unusable_writes(batch)}
+        return snapshot.stage(append=tables)
 
-    return commit_batches(log, target, upsert, interval)
+    appended = {"changed_entities": latest_changes, "quarantine": None}
+    return commit_batches(log, start, append, interval, appended)
 
 
 def current_entities(snapshot: Snapshot) -> DataFrame:
     """The copy that ``start_catch_up`` keeps, as of one snapshot. The stream may be running."""
-    return merge_changes(snapshot["exported_entities"], snapshot["changed_entities"])
+    changed = latest_changes(snapshot["changed_entities"])
+    return merge_changes(snapshot["exported_entities"], changed)
 
 
 def cut_over(spark: SparkSession, target: str) -> Snapshot:
@@ -63,7 +72,8 @@ def start_retired_type_watch(
     """Keep hourly counts of the writes with undeclared types in ``retired_type_writes``.
 
     A write counts once, however often and however late it is delivered, so there is no watermark.
-    The state holds one id per offending write; for a long watch, use the RocksDB state store.
+    The ids that have been seen are kept in RocksDB, on disk and not in the executors' heaps. A
+    batch rewrites only the slices of the table that hold its days.
     """
     hour = F.window("changed_at", "1 hour").start
     counts = (
@@ -79,12 +89,19 @@ def start_retired_type_watch(
         )
     )
     table = "retired_type_writes"
-    prepare_target(log.sparkSession, target, table, {table: counts.schema}, initial={})
+    start = prepare_target(counts, target, table, {table: counts.schema}, initial={})
 
-    def upsert(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
-        # All three figures only grow, so the largest of each is the current one.
-        newest = (F.max(column).alias(column) for column in counts.columns[2:])
-        merged = snapshot[table].unionByName(batch).groupBy("hour_start", "type").agg(*newest)
-        return snapshot.stage({table: merged})
+    def newest(rows: DataFrame) -> DataFrame:
+        """All three figures only grow, so the largest of each is the current one."""
+        figures = (F.max(column).alias(column) for column in counts.columns[2:])
+        return rows.groupBy("hour_start", "type").agg(*figures)
 
-    return commit_batches(counts, target, upsert, interval, output_mode="update")
+    def upsert(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
+        slice_no = F.expr(f"pmod(unix_date(date(hour_start)), {COUNT_SLICES})")
+        try:
+            return snapshot.upsert(table, batch.persist(), slice_no, newest)
+        finally:
+            batch.unpersist()
+
+    with setting(log.sparkSession, _STATE_STORE, _ROCKS_DB):
+        return commit_batches(counts, start, upsert, interval, appended={}, output_mode="update")
