@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from typeshift.audit.preflight import run_preflight
 from typeshift.errors import TypeshiftError
-from typeshift.migrations.in_database import migrate_in_database
+from typeshift.migrations.in_database import migrate_in_database, preview_in_database
 from typeshift.migrations.preview import PREVIEW_TABLES, preview_migration
 from typeshift.migrations.resume import run_resumable
 from typeshift.migrations.run import run_migration
@@ -19,7 +19,7 @@ from typeshift.plans.actions import SYSTEM_TABLES, Mapping
 from typeshift.runtime import drop_scratch_tables
 from typeshift.schema import TASK_TABLES, Repository
 from typeshift.sources import files
-from typeshift.sources.backup import back_up, restore
+from typeshift.sources.backup import back_up, restore, verify_backup
 from typeshift.sources.database import Database, read_databases
 from typeshift.sources.installation import Installation
 from typeshift.sources.mappings import load_mapping
@@ -42,8 +42,12 @@ class Commands:
     def preview(self) -> None:
         """Count the rows that each action matches, and change nothing."""
         mapping = self._mapping()
-        repo = self._repository(mapping.system, PREVIEW_TABLES[mapping.system])
-        _show_steps(preview_migration(repo, mapping, chained=True), mapping)
+        if self._args.source is None:
+            counts = preview_in_database(self._spark, self._databases(mapping.system), mapping)
+        else:
+            repo = self._repository(mapping.system, PREVIEW_TABLES[mapping.system])
+            counts = preview_migration(repo, mapping, chained=True)
+        _show_steps(counts, mapping)
 
     def check(self) -> None:
         """Find what the mapping would fail on, miss or break, and write the findings as tables."""
@@ -71,9 +75,10 @@ class Commands:
         _show_steps(result["migration_report"], mapping)
 
     def backup(self) -> None:
-        """Copy a repository, from files or its databases, to a folder with checksums."""
+        """Copy a repository, from files or its databases, to a folder, and verify the copy."""
         system = self._args.system
-        backup = back_up(self._repository(system, SYSTEM_TABLES[system]), self._args.target)
+        back_up(self._repository(system, SYSTEM_TABLES[system]), self._args.target)
+        backup = verify_backup(self._spark, self._args.target)
         print(f"backed up as version {backup.version} of {backup.root}")
 
     def restore(self) -> None:

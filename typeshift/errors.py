@@ -24,6 +24,10 @@ class CommitError(TypeshiftError):
     """A result could not be committed; the target is as it was."""
 
 
+class UnfinishedCommitError(TypeshiftError):
+    """A database did not confirm its commit. Running the migration again finds out and finishes."""
+
+
 class ResumeError(TypeshiftError):
     """The progress recorded in the target does not allow this migration to start."""
 
