@@ -609,3 +609,58 @@ def broken_entity_links(t):
             if row[column] in agents:
                 problem = "rebound" if row[column] in after else "dangling"
                 yield row["id"], row["type"], column, row[column], "attic.Agent", problem
+
+
+def extracted_rows(t):
+    """The rows of a rehearsal extract, as (table, row, reason)."""
+
+    def firsts(shaped):
+        return set(dict(sorted(shaped, key=lambda pair: pair[1], reverse=True)).values())
+
+    def shape_of(script):
+        return text_at(script, "type"), frozenset((k, type(v)) for k, v in script.items())
+
+    scripts = [
+        (name, row["release_id"], script_of(task))
+        for name, row, _, _, task in _tasks(t, _RELEASES)
+        if script_of(task) is not None
+    ]
+    examples = {
+        "entities": firsts(
+            ((entity["type"], frozenset(row["name"] for row in owned)), entity["id"])
+            for entity, owned in _by_entity(t)
+        ),
+        "configurations": firsts((row["type"], row["id"]) for row in t["configurations"]),
+    }
+    for own in _RELEASES:
+        examples[own] = firsts((shape_of(s), key) for name, key, s in scripts if name == own)
+
+    links = {row["id"]: {row["parent_id"], row["secured_ci"]} for row in t["entities"]}
+    entities, frontier = set(), examples["entities"]
+    while frontier:
+        entities |= frontier
+        frontier = (set.union(*map(links.get, frontier)) & links.keys()) - entities
+    mentioned = {
+        text_at(script, field)
+        for name, key, script in scripts
+        for field in script.keys() - {"type"}
+        if key in examples[name]
+    } - {None}
+    needed = {
+        "entities": lambda row: row["id"] in entities,
+        "entity_properties": lambda row: row["entity_id"] in entities,
+        "configurations": lambda r: text_at(model.document("configurations", r), "id") in mentioned,
+        **dict.fromkeys(_RELEASES, lambda row: False),
+        "tasks": lambda row: row["release_id"] in examples["releases"],
+        "task_backups": lambda row: row["release_id"] in examples["releases"],
+        "archive_tasks": lambda row: row["release_id"] in examples["archive_releases"],
+    }
+    for name, row in _rows(t, needed):
+        if next(iter(row.values())) in examples.get(name, ()):
+            yield name, row, "example"
+        elif needed[name](row):
+            yield name, row, "needed"
+
+
+def rehearsal_extract(t):
+    return ((name, key_text(row), reason) for name, row, reason in extracted_rows(t))

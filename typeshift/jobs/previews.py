@@ -5,14 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from typeshift.audit import rehearsals
+from typeshift.audit.extract import extract_examples
 from typeshift.audit.preflight import run_preflight
 from typeshift.migrations.document import DocumentMigration
 from typeshift.migrations.preview import PREVIEW_TABLES, preview_migration
 from typeshift.operators.documents import Render
 from typeshift.runtime import concurrently, new_folder, union_all
-from typeshift.schema import DOCUMENT_TABLES, ENTITIES, ENTITY_TABLES, INDEX_TABLES
+from typeshift.schema import DOCUMENT_TABLES, ENTITIES, ENTITY_TABLES, INDEX_TABLES, stacked
 from typeshift.sources.mappings import stored_mapping
-from typeshift.sources.repository import read_repository, read_table, read_tables
+from typeshift.sources.repository import read_repository, read_table, read_tables, write_repository
 
 
 def entity_migration_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +53,16 @@ def migration_preflight(
     return run_preflight(repo, mapping, output_dir or new_folder(spark, "preflight"))
 
 
+def rehearsal_extract(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish a small copy with an example of every stored shape; list its rows and why each is."""
+    extract = extract_examples(read_repository(spark, data_dir, ENTITY_TABLES + DOCUMENT_TABLES))
+    tables = {name: rows.drop("_reason") for name, rows in extract.items()}
+    write_repository(tables, output_dir or new_folder(spark, "extract"))
+    return stacked(extract, "row_key", "_reason").withColumnRenamed("_reason", "reason")
+
+
 def migration_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payload and stored value that would stop a strict run of the plugin replacement."""
     mapping = stored_mapping(spark, data_dir, "plugin_replace")
