@@ -8,8 +8,8 @@ from typeshift.migrations.preview import preview_migration
 from typeshift.migrations.run import run_migration
 from typeshift.plans.actions import Mapping, MigrateTasks
 from typeshift.runtime import materialize
-from typeshift.schema import Repository
-from typeshift.sources.backup import back_up
+from typeshift.schema import Repository, session_of
+from typeshift.sources.backup import back_up, verify_backup
 
 
 def run_upgrade(repo: Repository, mapping: Mapping, backup_folder: str, target: str) -> DataFrame:
@@ -17,11 +17,13 @@ def run_upgrade(repo: Repository, mapping: Mapping, backup_folder: str, target:
 
     ``previewed`` and ``altered`` are its live rows in the dry run and in the real one.
     ``index_left`` and ``scripts_left`` count what still has its old task type in the published
-    tables; they are null for a step that retires no task type.
+    tables; they are null for a step that retires no task type. Nothing is migrated unless the
+    backup reads back as it should.
     """
     mapping.require_system("document")
     preview = materialize(preview_migration(repo, mapping), "preview")
     back_up(repo, backup_folder)
+    verify_backup(session_of(repo), backup_folder)
     published = run_migration(repo, mapping, target)
 
     altered = published["migration_report"].where("table_name IN ('configurations', 'tasks')")
