@@ -12,6 +12,7 @@ from typeshift import Mapping, MigrateTasks, RenameField, apply_migration, parse
 from typeshift.audit.conformance import SCRIPT_COLUMNS, script_problems
 from typeshift.jobs.suggestions import infer_missing_types, suggest_field_edits
 from typeshift.operators.tasks import flatten_tasks
+from typeshift.runtime import concurrently
 from typeshift.schema import RELEASES
 from typeshift.sources.mappings import stored_mapping
 from typeshift.sources.repository import read_tables
@@ -21,7 +22,7 @@ from typeshift.suggest.missing_types import predict_types
 
 def drafted_mapping(edits) -> Mapping:
     actions = {}
-    for edit in sorted(edits):
+    for edit in sorted(edit for edit in edits if edit.verb != "review"):
         types = {"oldValue": edit.old_type, "newValue": edit.new_type}
         parameters = {"taskParentType": "pythonScript", **types}
         new = {"action": "update", "type": "task", "properties": parameters, "contentActions": []}
@@ -83,9 +84,59 @@ def test_renames_of_held_out_types_are_recovered(spark, sample_dir):
     assert len(found & wanted) >= 0.8 * max(len(found), len(wanted)), found ^ wanted
 
 
+def test_no_held_out_rename_is_drafted_as_a_delete(spark, sample_dir):
+    """Every type is held out in one of two folds, and at last all are held out together."""
+    steps = stored_mapping(spark, sample_dir, "plugin_replace").steps_of(MigrateTasks)
+    tables = read_tables(spark, sample_dir, "releases", "archive_releases", "plugin_types")
+    pilots = spark.read.parquet(f"{sample_dir}/migrated_tasks.parquet")
+    declared = {row["type"] for row in read_export(sample_dir)["plugin_types"]}
+    types = tuple(sorted({step.action.type for step in steps}))
+
+    def draft(hidden):
+        earlier = Mapping("document", tuple(s for s in steps if s.action.type not in hidden))
+        return suggest_edits(*tables, [earlier], pilots).collect()
+
+    for hidden, rows in concurrently(spark, draft, [types[::2], types[1::2], types]).items():
+        wanted = {
+            (action.type, edit.name): edit.new_name
+            for _, action in steps
+            for edit in action.edits
+            if action.type in hidden and action.new_type in declared
+            if isinstance(edit, RenameField)
+        }
+        met = [row for row in rows if (row.old_type, row.field) in wanted]
+        assert not [row for row in met if row.verb == "delete"]
+        renames = [row for row in met if row.verb == "updateName"]
+        n_right = sum(row.new_field == wanted[row.old_type, row.field] for row in renames)
+        assert n_right >= 0.8 * len(met) > 0
+
+
+def test_what_the_evidence_leaves_open_is_listed_for_review(spark):
+    def scripts(n):
+        old = script("old.Mail", subject="s", p=f"{n}", q=f"{n}-", options={})
+        return [old, script("new.Mail", subject="s", server=f"/{n}"), script("old.Zzz", z=1)]
+
+    repo = document_repository(spark, {n: scripts(n) for n in range(9)})
+    fields = [(name, "string_value", True) for name in ("subject", "server", "options")]
+    declared = frame(spark, "plugin_types", [("new.Mail", "task", fields)])
+    drafted = suggest_edits(repo["releases"], repo["archive_releases"], declared, earlier=[])
+    assert_rows(
+        drafted.select("old_type", "verb", "field", "new_field", "evidence"),
+        [
+            ("old.Mail", "review", "p", "server", "weak_rename"),
+            ("old.Mail", "review", "q", "server", "weak_rename"),
+            ("old.Mail", "review", None, "server", "no_default"),
+            ("old.Mail", "review", "options", "options", "no_conversion"),
+            ("old.Zzz", "review", None, None, "no_successor"),
+        ],
+    )
+
+
 def test_every_drafted_edit_passes_validation(spark, data_dir):
     edits = suggest_field_edits(spark, data_dir).collect()
-    assert sum(len(action.edits) for action in drafted_mapping(edits).actions) == len(edits) > 0
+    n_drafted = sum(edit.verb != "review" for edit in edits)
+    assert sum(len(action.edits) for action in drafted_mapping(edits).actions) == n_drafted > 0
+    assert all((edit.edit is None) == (edit.verb == "review") for edit in edits)
     assert all(0 <= edit.confidence <= 1 and edit.n_scripts > 0 for edit in edits)
 
 

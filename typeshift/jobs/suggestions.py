@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from typeshift.runtime import new_folder
 from typeshift.schema import ENTITY_TABLES
+from typeshift.sources import files
 from typeshift.sources.mappings import valid_mappings
 from typeshift.sources.repository import read_tables, write_table
 from typeshift.suggest.field_edits import suggest_edits
@@ -34,6 +35,11 @@ def infer_missing_types(
 
 
 def suggest_field_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draft the renames, conversions, defaults and deletes that each retired task type needs."""
+    """Draft the renames, conversions, defaults and deletes that each retired task type needs.
+
+    If the export has a table ``migrated_tasks`` of pilot teams' tasks, it is learnt from too.
+    """
     tables = read_tables(spark, data_dir, "releases", "archive_releases", "plugin_types")
-    return suggest_edits(*tables, earlier=valid_mappings(spark, data_dir))
+    path = f"{data_dir}/migrated_tasks.parquet"
+    pilots = spark.read.parquet(path) if files.exists(spark, path) else None
+    return suggest_edits(*tables, earlier=valid_mappings(spark, data_dir), pilots=pilots)

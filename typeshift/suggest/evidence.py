@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typeshift.audit.inventory import all_scripts
-from typeshift.functions.edits import AddField, RenameField
+from typeshift.functions.edits import AddField, DropField, RenameField
 from typeshift.operators.joins import lookup
+from typeshift.operators.tasks import flatten_tasks
 from typeshift.plans.actions import Mapping, MigrateTasks
 from typeshift.plans.routes import type_routes
-from typeshift.runtime import local_table, materialize
+from typeshift.runtime import local_table, materialize, union_all
+from typeshift.schema import TASK_BACKUPS
 
 _JSON_KIND = """CASE left(value, 1) WHEN '"' THEN 'string' WHEN '{' THEN 'object'
     WHEN '[' THEN 'array' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
@@ -25,11 +27,12 @@ class Precedents(NamedTuple):
     successors: DataFrame
     renames: DataFrame
     defaults: DataFrame
+    deletes: DataFrame
 
 
 def precedents(spark: SparkSession, mappings: Sequence[Mapping]) -> Precedents:
-    """The type moves, field renames and defaults of ``mappings``. The last default counts."""
-    moves, renames, defaults = set(), set(), {}
+    """The type moves, renames, defaults and deletes of ``mappings``. The last default counts."""
+    moves, renames, defaults, deletes = set(), set(), {}, set()
     for steps in (mapping.steps_of(MigrateTasks) for mapping in mappings):
         moves |= {(start, route.end) for start, route in type_routes(steps).items()}
         for edit in (edit for step in steps for edit in step.action.edits):
@@ -37,6 +40,8 @@ def precedents(spark: SparkSession, mappings: Sequence[Mapping]) -> Precedents:
                 renames.add((edit.name, edit.new_name, True))
             elif isinstance(edit, AddField):
                 defaults[edit.name, edit.kind.value] = edit.text
+            elif isinstance(edit, DropField):
+                deletes.add((edit.name, True))
 
     def table(rows: set[tuple], schema: str) -> DataFrame:
         return F.broadcast(local_table(spark, sorted(rows), schema))
@@ -46,12 +51,23 @@ def precedents(spark: SparkSession, mappings: Sequence[Mapping]) -> Precedents:
         table(moves, "old_type string, new_type string"),
         table(renames, "field string, new_field string, renamed_before boolean"),
         table(constants, "new_field string, kind string, earlier_value string"),
+        table(deletes, "field string, deleted_before boolean"),
     )
 
 
-def field_values(releases: DataFrame, archive_releases: DataFrame) -> DataFrame:
-    """The ``count`` of scripts for each ``type``, ``field`` and non-null JSON ``value``."""
+def field_values(
+    releases: DataFrame, archive_releases: DataFrame, pilots: DataFrame | None, known: DataFrame
+) -> DataFrame:
+    """The ``count`` of scripts for each ``type``, ``field`` and non-null JSON ``value``.
+
+    Of the ``pilots``, which are single tasks, only those with a ``known`` type count.
+    """
     scripts = all_scripts(releases, archive_releases, "field_json")
+    if pilots is not None:
+        tasks = pilots.selectExpr("id AS task_id", "content")
+        tasks = flatten_tasks(tasks, TASK_BACKUPS, "script_type", "field_json")
+        tasks = tasks.withColumnRenamed("script_type", "type").join(known, "type", "left_semi")
+        scripts = union_all([scripts, tasks])
     values = scripts.selectExpr("type", "explode(field_json) AS (field, value)")
     counts = values.where("value <> 'null'").groupBy("type", "field", "value").count()
     return materialize(counts, "field-values")

@@ -2,7 +2,8 @@
 
 There are three kinds of evidence. Earlier mappings show which successors, renames and defaults
 people chose. Tasks that already have the successor type show what its fields hold. The plugin's
-declarations say which fields it has, of which kinds.
+declarations say which fields it has, of which kinds. Where the evidence is too thin for an edit,
+the case is listed for review instead. In particular, no field is deleted that might fill a gap.
 """
 
 from collections.abc import Sequence
@@ -24,21 +25,22 @@ from typeshift.suggest.evidence import (
 
 # A field is usual for a type if this share of its scripts have it.
 USUAL_SHARE = 0.5
-# The least evidence, from 0 to 1, for proposing a successor or a rename.
+# The least evidence, from 0 to 1, for proposing a successor, a rename or a default.
 MIN_SUCCESSOR_SCORE = 0.25
 MIN_RENAME_SCORE = 0.35
+MIN_DEFAULT_SHARE = 0.5
 
 _TYPES = ["old_type", "new_type"]
 _FIELDS = ["field", "new_field"]
 _DETAILS = ["verb", *_FIELDS, "kind", "value", "n_scripts", "confidence", "evidence"]
 # An edit in the words of a mapping file. Null parameters are left out.
-_EDIT_JSON = """to_json(struct(verb AS action, struct(
+_EDIT_JSON = """if(verb = 'review', NULL, to_json(struct(verb AS action, struct(
     field AS name,
     new_field AS newName,
     value,
     if(verb = 'updateKind', NULL, kind) AS valueDataType,
     if(verb = 'updateKind', 'string_value', NULL) AS oldKindType,
-    if(verb = 'updateKind', kind, NULL) AS newKindType) AS properties)) AS edit"""
+    if(verb = 'updateKind', kind, NULL) AS newKindType) AS properties))) AS edit"""
 
 
 def suggest_edits(
@@ -46,19 +48,30 @@ def suggest_edits(
     archive_releases: DataFrame,
     plugin_types: DataFrame,
     earlier: Sequence[Mapping],
+    pilots: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per drafted edit of each undeclared script type for which a successor is found.
+    """One row per drafted edit, and per open question, of each undeclared script type.
 
     Edits are numbered in the order in which they should run. ``n_scripts`` counts the scripts
     that an edit would change, ``confidence`` is between 0 and 1, ``evidence`` says what the edit
     rests on, and ``edit`` is its JSON, ready for the ``contentActions`` of a mapping file.
+    ``pilots`` (id, content) are single tasks that already run on the new plugins.
+
+    An open question has the verb ``review``, no ``edit``, and as its evidence what is missing:
+
+    - ``no_successor``: no declared type fits well enough. ``new_type`` is the closest, if any.
+    - ``weak_rename``: ``field`` might be the one that ``new_field`` needs.
+    - ``no_default``: nothing says what the required ``new_field`` should hold.
+    - ``no_conversion``: no edit turns ``field`` into the declared ``kind``.
     """
     past = precedents(releases.sparkSession, earlier)
-    values = field_values(releases, archive_releases)
+    known = declared_types(plugin_types, "task").select("type")
+    values = field_values(releases, archive_releases, pilots, known)
     fields = field_profile(values)
-    compared = _compared_fields(fields, plugin_types, past)
+    compared, unmatched = _compared_fields(fields, plugin_types, past)
 
-    surplus = compared.where("kind IS NULL").select(*_TYPES, "field", "json_kind", "n_scripts")
+    surplus = compared.where("kind IS NULL")
+    surplus = surplus.select(*_TYPES, "field", "json_kind", "n_scripts", "fit")
     lacking = compared.where(f"kind IS NOT NULL AND coalesce(share, 0) < {USUAL_SHARE}").selectExpr(
         *_TYPES,
         "new_field",
@@ -67,22 +80,24 @@ def suggest_edits(
         "required",
         "n_of_type - coalesce(n_scripts, 0) AS n_lacking",
     )
-    renames = materialize(_renames(surplus, lacking, values, fields, past), "renames")
+    pairs = materialize(_scored_pairs(surplus, lacking, values, fields, past), "field-pairs")
+    renames = _one_to_one(pairs.where(f"confidence >= {MIN_RENAME_SCORE}"))
     misfits = compared.where("json_kind <> fitting_kind").selectExpr(
         "*", "kind_share AS confidence", "'declaration' AS evidence"
     )
     defaults = _defaults(lacking.join(renames, [*_TYPES, "new_field"], "left_anti"), fields, past)
-    deletes = surplus.join(renames, [*_TYPES, "field"], "left_anti").selectExpr(
-        "*", "'delete' AS verb", "0.5D AS confidence", "'declaration' AS evidence"
-    )
-    edits = union_all([_conversions(union_all([renames, misfits])), defaults, deletes])
-    stage = F.expr("array_position(array('updateName', 'updateKind', 'create', 'delete'), verb)")
-    edit_no = F.row_number().over(Window.partitionBy("old_type").orderBy(stage, "field"))
+    leftovers = _leftovers(surplus, pairs, renames, past)
+    edits = union_all([_conversions(union_all([renames, misfits])), defaults, leftovers, unmatched])
+    verbs = "array('updateName', 'updateKind', 'create', 'delete', 'review')"
+    order = F.expr(f"array_position({verbs}, verb)"), *_FIELDS
+    edit_no = F.row_number().over(Window.partitionBy("old_type").orderBy(*order))
     return edits.select(*_TYPES, edit_no.alias("edit_no"), *_DETAILS, F.expr(_EDIT_JSON))
 
 
-def _compared_fields(fields: DataFrame, plugin_types: DataFrame, past: Precedents) -> DataFrame:
-    """The stored fields of each retired type, lined up with those that its successor declares."""
+def _compared_fields(
+    fields: DataFrame, plugin_types: DataFrame, past: Precedents
+) -> tuple[DataFrame, DataFrame]:
+    """Each retired type's fields lined up with its successor's, and the types that have none."""
     declared = declarations(plugin_types, "task").select(
         F.expr("type AS new_type"),
         F.expr("name AS new_field"),
@@ -96,15 +111,21 @@ def _compared_fields(fields: DataFrame, plugin_types: DataFrame, past: Precedent
     chosen = past.successors.join(known.toDF("new_type"), "new_type", "left_semi")
     options = union_all([chosen.withColumn("score", F.lit(2.0)), _fits(retired, declared, past)])
     best = options.groupBy("old_type").agg(
-        F.expr("min_by(new_type, struct(-score, new_type)) AS new_type")
+        F.expr("min_by(new_type, struct(-score, new_type)) AS new_type"),
+        F.expr("least(max(score), 1D) AS fit"),
     )
     sizes = retired.where("field = 'type'").select("old_type", "n_of_type")
-    successors = materialize(best.join(sizes, "old_type"), "successors")
+    successors = materialize(sizes.join(best, "old_type", "left").fillna(0, "fit"), "successors")
+    unmatched = successors.where(f"fit < {MIN_SUCCESSOR_SCORE}").selectExpr(
+        *_TYPES, "n_of_type AS n_scripts", "fit AS confidence", *_for_review("no_successor")
+    )
+    successors = successors.where(f"fit >= {MIN_SUCCESSOR_SCORE}")
 
     stored = retired.where("field <> 'type'").drop("n_of_type")
-    stored = lookup(stored, successors.select(_TYPES), "old_type", row_id="field", how="inner")
-    wanted = successors.join(declared, "new_type").withColumn("field", F.col("new_field"))
-    return materialize(stored.join(wanted, [*_TYPES, "field"], "full"), "compared-fields")
+    stored = lookup(stored, successors.drop("n_of_type"), "old_type", row_id="field", how="inner")
+    wanted = successors.drop("fit").join(declared, "new_type")
+    wanted = wanted.withColumn("field", F.col("new_field"))
+    return materialize(stored.join(wanted, [*_TYPES, "field"], "full"), "compared"), unmatched
 
 
 def _fits(retired: DataFrame, declared: DataFrame, past: Precedents) -> DataFrame:
@@ -121,14 +142,13 @@ def _fits(retired: DataFrame, declared: DataFrame, past: Precedents) -> DataFram
         .join(usual.groupBy("old_type").agg(F.expr("count(*) AS n_usual")), "old_type")
         .join(F.broadcast(declared.groupBy("new_type").count()), "new_type")
         .selectExpr(*_TYPES, f"0.7 * 2 * n_shared / (n_usual + count) + 0.3 * {likeness} AS score")
-        .where(f"score >= {MIN_SUCCESSOR_SCORE}")
     )
 
 
-def _renames(
+def _scored_pairs(
     surplus: DataFrame, lacking: DataFrame, values: DataFrame, fields: DataFrame, past: Precedents
 ) -> DataFrame:
-    """Pair undeclared fields with lacking ones, one to one.
+    """Each undeclared field with each lacking one that it could become, and how likely that is.
 
     A rename that an earlier mapping made is taken as it is. Any other is scored by the overlap
     of the two fields' values, the likeness of their names, a fitting kind, and by elimination:
@@ -153,14 +173,46 @@ def _renames(
     return (
         candidates.join(overlaps, [*_TYPES, *_FIELDS], "left")
         .selectExpr("*", f"if(renamed_before, 1D, round({score}, 6)) AS confidence", evidence)
-        .where(f"confidence >= {MIN_RENAME_SCORE}")
-        .withColumn("place", _place_among("field"))
-        .where("place = 1")
-        .withColumn("place", _place_among("new_field"))
-        .where("place = 1")
     )
 
 
+def _one_to_one(pairs: DataFrame) -> DataFrame:
+    for side in _FIELDS:
+        pairs = pairs.withColumn("place", _place_among(side)).where("place = 1")
+    return pairs
+
+
+def _leftovers(
+    surplus: DataFrame, pairs: DataFrame, renames: DataFrame, past: Precedents
+) -> DataFrame:
+    """Delete the undeclared fields that are not renamed, unless a gap is left that they could fill.
+
+    An earlier mapping's delete of such a field outweighs a gap, but not one in a required field.
+    """
+    gaps = pairs.join(renames, [*_TYPES, "new_field"], "left_anti").groupBy(*_TYPES, "field").agg(
+        F.expr("max(struct(confidence, new_field, kind)) AS gap"),
+        F.expr("bool_or(required) AS gap_required"),
+    )
+    rest = surplus.join(renames, [*_TYPES, "field"], "left_anti")
+    rest = rest.join(past.deletes, "field", "left")
+    safe = "gap IS NULL OR (deleted_before IS TRUE AND gap_required IS NOT TRUE)"
+    return rest.join(gaps, [*_TYPES, "field"], "left").selectExpr(
+        *_TYPES,
+        "field",
+        "n_scripts",
+        f"{safe} AS safe",
+        "if(safe, 'delete', 'review') AS verb",
+        "if(safe, NULL, gap.new_field) AS new_field",
+        "if(safe, NULL, gap.kind) AS kind",
+        "if(safe, fit * if(deleted_before, 1, 0.5), gap.confidence) AS confidence",
+        "if(safe, if(deleted_before, 'earlier_mapping', 'declaration'), 'weak_rename') AS evidence",
+    )
+
+
+def _for_review(missing: str) -> tuple[str, str]:
+    return "'review' AS verb", f"'{missing}' AS evidence"
+
+
 def _place_among(side: str) -> Column:
     rivals = Window.partitionBy("old_type", side)
     return F.row_number().over(rivals.orderBy(F.desc("confidence"), F.desc("n_scripts"), *_FIELDS))
@@ -173,6 +225,8 @@ def _conversions(moved: DataFrame) -> DataFrame:
     its own afterwards. Objects and arrays convert to nothing else, so those are left to a person.
     """
     scalar = "json_kind NOT IN ('object', 'array') AND fitting_kind <> 'object'"
+    stuck = moved.where(f"json_kind <> fitting_kind AND NOT ({scalar})").drop("evidence")
+    stuck = stuck.selectExpr("*", *_for_review("no_conversion"))
     moved = moved.where(f"json_kind = fitting_kind OR ({scalar})")
     wraps = "fitting_kind = 'array' AND json_kind <> 'array'"
     renames = moved.where(f"field <> new_field OR NOT ({wraps})").withColumns(
@@ -181,27 +235,33 @@ def _conversions(moved: DataFrame) -> DataFrame:
     lists = moved.where(wraps).withColumns(
         {"verb": F.lit("updateKind"), "field": F.col("new_field")}
     )
-    return union_all([renames, lists.drop("new_field")])
+    return union_all([renames, lists.drop("new_field"), stuck])
 
 
 def _defaults(lacking: DataFrame, fields: DataFrame, past: Precedents) -> DataFrame:
-    """Create lacking fields with an earlier mapping's default, or else with their usual value."""
+    """Create lacking fields with an earlier mapping's default, or else with a dominant value."""
     migrated = fields.withColumnsRenamed({"type": "new_type", "field": "new_field"})
-    learnable = f"json_kind = fitting_kind AND (required OR share >= {USUAL_SHARE})"
+    learnable = f"""json_kind = fitting_kind AND (required OR share >= {USUAL_SHARE})
+                    AND top.count >= {MIN_DEFAULT_SHARE} * n_scripts"""
     unquoted = "from_json(concat('[', top.value, ']'), 'array<string>')[0]"
+    usual_value = f"if({learnable}, if(json_kind = 'string', {unquoted}, top.value), NULL)"
+    evidence = """CASE WHEN value IS NULL THEN 'no_default' WHEN earlier_value IS NULL
+                       THEN 'migrated_tasks' ELSE 'earlier_mapping' END AS evidence"""
     return (
         lacking.join(migrated, ["new_type", "new_field"], "left")
         .join(past.defaults, ["new_field", "kind"], "left")
-        .where(f"earlier_value IS NOT NULL OR ({learnable})")
+        .withColumn("value", F.expr(f"coalesce(earlier_value, {usual_value})"))
+        .where("value IS NOT NULL OR required")
         .selectExpr(
             *_TYPES,
-            "'create' AS verb",
-            "new_field AS field",
+            "if(value IS NULL, 'review', 'create') AS verb",
+            "if(value IS NULL, NULL, new_field) AS field",
+            "if(value IS NULL, new_field, NULL) AS new_field",
             "kind",
-            f"coalesce(earlier_value, if(json_kind = 'string', {unquoted}, top.value)) AS value",
+            "value",
             "n_lacking AS n_scripts",
-            "if(earlier_value IS NULL, top.count / n_scripts, 1D) AS confidence",
-            "if(earlier_value IS NULL, 'migrated_tasks', 'earlier_mapping') AS evidence",
+            "if(earlier_value IS NULL, coalesce(top.count / n_scripts, 0), 1D) AS confidence",
+            evidence,
         )
     )
 

@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from typeshift.operators.joins import lookup
 from typeshift.runtime import materialize, union_all
 
-# A name points to a type if at least this share of the entities with the name have that type.
-# Names that all types use, such as an owner or a note, say little and drop out.
-MIN_NAME_SHARE = 0.05
 
-
-def predict_types(entities: DataFrame, properties: DataFrame, held_out: Column) -> DataFrame:
+def predict_types(
+    entities: DataFrame, properties: DataFrame, held_out: Column, min_name_share: float = 0.05
+) -> DataFrame:
     """Every entity's ``id``, ``type``, ``role``, ``predicted_type`` and ``confidence``.
 
     The role is ``untyped``, ``test`` if the entity is ``held_out``, else ``train``. Entities with
     equal sets of names get equal predictions.
+
+    A name points to a type if at least ``min_name_share`` of the entities with the name have that
+    type. Names that all types use, such as an owner or a note, thus have no vote. The setting
+    affects only those votes: every entity gets a prediction.
     """
     names = materialize(properties.select("entity_id", "name").dropna().distinct(), "names")
     # A set is known by an order-free hash, so that no entity's names are gathered in one place.
@@ -32,7 +34,8 @@ def predict_types(entities: DataFrame, properties: DataFrame, held_out: Column)
     train = described.where("role = 'train'")
 
     seen = train.selectExpr("name_set", "type", "1 AS seen")
-    totals = union_all([seen, _name_votes(described, names)]).groupBy("name_set", "type").agg(
+    votes = _name_votes(described, names, min_name_share)
+    totals = union_all([seen, votes]).groupBy("name_set", "type").agg(
         F.expr("count(seen) AS n_seen"), F.expr("coalesce(sum(vote), 0) AS votes")
     )
     model = (
@@ -59,16 +62,16 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _name_votes(described: DataFrame, names: DataFrame) -> DataFrame:
+def _name_votes(described: DataFrame, names: DataFrame, min_share: float) -> DataFrame:
     """The votes of each set's names. They are whole numbers, so their sum has one right value."""
     labels = described.where("role = 'train'").selectExpr("id AS entity_id", "type")
     labelled = lookup(names, labels, "entity_id", row_id="name", how="inner")
     pairs = labelled.groupBy("name", "type").count()
-    # The threshold leaves a name at most 1 / MIN_NAME_SHARE types to collect.
+    # The threshold leaves a name at most 1 / min_share types to collect.
     pointers = materialize(
         pairs.join(pairs.groupBy("name").agg(F.expr("sum(count) AS n_named")), "name")
         .withColumn("share", F.expr("count / (n_named + 1)"))
-        .where(f"share >= {MIN_NAME_SHARE}")
+        .where(f"share >= {min_share}")
         .groupBy("name")
         .agg(F.expr("collect_list(struct(type, bigint(1e6 * share * share) AS vote)) AS votes")),
         "name-votes",
