@@ -100,7 +100,8 @@ class HashArray:
     @classmethod
     def of(cls, hashes: np.ndarray, values: np.ndarray, missing: float | tuple) -> Self:
         order = np.argsort(hashes)
-        return cls(hashes[order], np.concatenate([values[order], np.array([missing], values.dtype)]))
+        default = np.array([missing], values.dtype)
+        return cls(hashes[order], np.concatenate([values[order], default]))
 
     def __getitem__(self, hashes: np.ndarray) -> np.ndarray:
         """The value of each hash, by binary search; the ``missing`` value if it has none."""

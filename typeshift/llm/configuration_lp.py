@@ -138,7 +138,7 @@ def _fill(slots: list[int], stock: np.ndarray) -> tuple[int, ...]:
     return tuple(sorted(contents, reverse=True))
 
 
-def _open_bins(plan: Plan, stock: np.ndarray, contents: tuple[int, ...], most: float = np.inf) -> int:
+def _open_bins(plan: Plan, stock: np.ndarray, contents: tuple, most: float = np.inf) -> int:
     """Add as many bins with these ``contents`` as the stock allows, up to ``most``."""
     needs = Counter(contents)
     if n_bins := min(most, *(int(stock[length]) // each for length, each in needs.items())):

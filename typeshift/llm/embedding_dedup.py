@@ -57,7 +57,8 @@ class Vectors:
         values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
         norms = np.linalg.norm(values, axis=1)
         blocks = (values / norms[:, None]) @ rotation
-        return cls(rows["node"].to_numpy(), rows["copies"].to_numpy(), lengths, values, norms, blocks)
+        nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+        return cls(nodes, copies, lengths, values, norms, blocks)
 
     def routing_points(self, block: int) -> np.ndarray:
         return self.blocks[block] + (mix(self.nodes) * (JITTER / 2**64))[:, None]
@@ -199,7 +200,7 @@ def _fit_subspaces(
 
 
 def _join_cells(vectors: DataFrame, subspaces: Subspaces) -> DataFrame:
-    """For each vector and cell in which it has links: their number, and a vector that it reaches."""
+    """For each vector and cell in which it has links: their number, and a vector it reaches."""
     shared = share(vectors.sparkSession, subspaces)
 
     def route(batches: Batches) -> Iterator[Columns]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from typeshift.runtime import estimated_bytes, materialize, spread
+from typeshift.runtime import estimated_bytes, materialize, setting, spread
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -85,7 +85,7 @@ def text_slices(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Batches:
 
 
 def sorted_groups(batches: Batches, *keys: str) -> Iterator[tuple[tuple, Batches]]:
-    """Each value of the integer ``keys``, by which the rows are sorted, and a stream of its rows."""
+    """Each value of the integer ``keys``, by which rows are sorted, and a stream of its rows."""
 
     def parts() -> Iterator[tuple[tuple, pa.RecordBatch]]:
         for batch in batches:
@@ -119,10 +119,5 @@ def store(frame: DataFrame, label: str) -> DataFrame:
 
     Later steps start from that table, also after an executor is lost.
     """
-    settings = frame.sparkSession.conf
-    previous = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with setting(frame.sparkSession, _DROP_SHUFFLE_FILES, "true"):
         return materialize(frame, label)
-    finally:
-        settings.set(_DROP_SHUFFLE_FILES, previous)

@@ -134,7 +134,7 @@ class Gru:
         return np.zeros((n_lanes, self.recurrent.shape[1]), self.recurrent.dtype)
 
     def _advance(self, gates: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The next state, and what the reset gate acted on. Turns inputs into ``gates`` in place."""
+        """The next state, and what the reset gate acted on. The inputs become the ``gates``."""
         recalled, switches, candidate = state @ self.recurrent, gates[:2], gates[2]
         # The logistic function is computed from tanh, which is fast and cannot overflow.
         switches += recalled[:2]

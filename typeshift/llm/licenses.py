@@ -43,7 +43,8 @@ def scan_licenses(
     overlap = F.size(F.array_intersect("bigrams", "wording"))
     dice = 2 * overlap / (F.size("bigrams") + F.size("wording"))
     passage = F.array_join("words", " ").alias("passage")
-    matches = candidates.where(dice >= min_dice).select("doc_id", passage, "license", dice.alias("dice"))
+    matches = candidates.where(dice >= min_dice)
+    matches = matches.select("doc_id", passage, "license", dice.alias("dice"))
 
     best = F.min(F.struct(-F.col("dice"), "license", "passage", "dice")).alias("best")
     stated = matches.groupBy("doc_id", "passage").agg(best).select("doc_id", "best.*")

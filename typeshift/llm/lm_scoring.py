@@ -76,11 +76,13 @@ def train_language_model(
 
     def find_words(batch: pa.RecordBatch) -> Columns:
         words = split_words(batch["text"], lower=True)
-        return words.with_ends(words.hashes.view(np.int64), 0), words.with_ends(_families(words), END)
+        hashes = words.hashes.view(np.int64)
+        return words.with_ends(hashes, 0), words.with_ends(_families(words), END)
 
     counts = store(count_items(texts, find_words, word="long", family="short"), "words")
     masses, n_texts, total, n_distinct = np.ones(FIRST_WORD), 0, 0, 0
-    for family, count, n_words in counts.groupBy("family").agg(F.sum("count"), F.count("*")).collect():
+    by_family = counts.groupBy("family").agg(F.sum("count"), F.count("*"))
+    for family, count, n_words in by_family.collect():
         # One count is held back in each family, for the words that were never seen.
         masses[family] += count if family == END else count + n_words
         n_texts += count * (family == END)
@@ -197,7 +199,7 @@ def _train_round(texts: DataFrame, network: Gru, token_of_word: HashArray, rate:
         optimizer, n_tokens = Adam(own.parameters), 0
         for batch in text_slices(batches, STREAM_BYTES):
             parts = (split_words(part["text"], lower=True) for part in text_slices([batch]))
-            stream = np.concatenate([part.with_ends(_tokens(part, vocabulary), END) for part in parts])
+            stream = np.concatenate([p.with_ends(_tokens(p, vocabulary), END) for p in parts])
             own.learn(stream, optimizer, rate)
             n_tokens += len(stream)
         if n_tokens:

@@ -127,7 +127,8 @@ def _repeated_ranges(
     found = store(found, "repeats")
     if not crowded.isEmpty():
         rest = store(_fetch(pieces, kinds.where("crowded")), "crowded-text")
-        found = found.union(store(_repeated_ranges(rest, window, seeds[1:], anchor_bytes), "repeats"))
+        rest = _repeated_ranges(rest, window, seeds[1:], anchor_bytes)
+        found = found.union(store(rest, "repeats"))
     found = found.selectExpr("piece AS kind", "start AS first", "stop AS last")
     found = lookup(fragments, found, "kind", row_id="piece, start", how="inner")
     return found.selectExpr("piece", "start + first AS start", "start + last AS stop")

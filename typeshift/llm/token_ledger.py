@@ -81,7 +81,7 @@ class TokenLedger:
 def signed_deltas(changes: DataFrame) -> DataFrame:
     """What ``changes`` add to each group, and how many of them have an unknown ``op``."""
     op = F.coalesce("op", F.lit(""))
-    adds, removes = op.isin("insert", "revise").cast("long"), op.isin("delete", "revise").cast("long")
+    adds, removes = (op.isin(name, "revise").cast("long") for name in ("insert", "delete"))
     new, old = (F.coalesce(name, F.lit(0)) for name in ("n_tokens", "previous_tokens"))
     return changes.groupBy(*(F.col(name).cast("string").alias(name) for name in GROUP)).agg(
         F.sum(adds - removes).alias("n_docs"),

@@ -35,7 +35,7 @@ MIN_EVIDENCE = 8.0
 # What a unit of weight costs, in log likelihood. It silences cues that only accompany real ones.
 SPARSITY = 0.2
 # A cue in a toxic example also counts, this much, as a toxic sentence with no other cue. Without
-# that, a real cue would learn nothing if it always came with others. Copies of a passage count once.
+# that, a real cue would learn nothing if it always came with others. Copied passages count once.
 SOLO_CREDIT = 0.015
 STEPS = 400
 LEARNING_RATE = 0.4
@@ -70,7 +70,8 @@ class Sentences:
         data = words.data
         marks = np.flatnonzero(np.logical_or.reduce([data == mark for mark in b".!?\n"]))
         is_line_end = data[marks] == ord("\n")
-        ends = (marks + ~is_line_end)[is_line_end | ~is_not_space(data.take(marks + 1, mode="clip"))]
+        before_space = ~is_not_space(data.take(marks + 1, mode="clip"))
+        ends = (marks + ~is_line_end)[is_line_end | before_space]
         n_words = np.diff(np.searchsorted(words.starts, ends), prepend=0)
         ends, n_words = ends[n_words > 0], n_words[n_words > 0]
         starts, sentences = words.starts[bounds_of(n_words)[:-1]], owners(n_words)
@@ -141,7 +142,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batch: pa.RecordBatch) -> Columns:
         sentences = Sentences.of(batch["text"])
         hazards, texts = shared.value.hazards(sentences), owners(np.diff(sentences.bounds))
-        scores, own_scores = -np.expm1(-np.bincount(texts, hazards, len(batch))), -np.expm1(-hazards)
+        own_scores = -np.expm1(-hazards)
+        scores = -np.expm1(-np.bincount(texts, hazards, len(batch)))
         worst = np.zeros(len(batch))
         np.maximum.at(worst, texts, own_scores)
         found = np.flatnonzero((scores[texts] >= 0.5) & (own_scores >= worst.clip(max=0.5)[texts]))
@@ -151,7 +153,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         return batch["doc_id"], np.abs(scores), (scores >= 0.5).astype(int), offending
 
     offending = "offending array<struct<start: int, stop: int, score: double>>"
-    return map_texts(texts_of(documents), score, f"doc_id long, score double, predicted int, {offending}")
+    schema = f"doc_id long, score double, predicted int, {offending}"
+    return map_texts(texts_of(documents), score, schema)
 
 
 def _telling_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
@@ -191,7 +194,8 @@ def _bags(examples: DataFrame, cues: np.ndarray, max_occurrences: int) -> pa.Tab
         homes = sentences.sentence_of_word[words[order]]
         bounds = np.searchsorted(homes, sentences.bounds)
         homes -= np.repeat(sentences.bounds[:-1], np.diff(bounds))
-        details = (lists(x, bounds) for x in (homes, found[order], sentences.settings[words[order]] >> 33))
+        settings = sentences.settings[words[order]] >> 33
+        details = (lists(values, bounds) for values in (homes, found[order], settings))
         return batch["draw"], batch["toxic"], np.diff(sentences.bounds), *details
 
     schema = "draw long, toxic boolean, n_sentences int, "
@@ -205,7 +209,7 @@ def _bags(examples: DataFrame, cues: np.ndarray, max_occurrences: int) -> pa.Tab
 
 
 def _fit(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
-    """Non-negative cue weights, and a bias, that maximise the penalised likelihood of the labels."""
+    """The non-negative cue weights and the bias that make the labels likeliest, with penalties."""
     toxic, n_sentences = bags["toxic"].to_numpy(), bags["n_sentences"].to_numpy()
     cues, bounds = values_of(bags["cues"].combine_chunks())
     homes = owners(np.diff(bounds)) << 32 | values_of(bags["sentences"].combine_chunks())[0]
