@@ -28,7 +28,9 @@ from typeshift.runtime import spread
 
 # Vectors are routed, and compared with a cell, this many at a time.
 ROUTED_ROWS = 2_048
-COMPARED_ROWS = 128
+COMPARED_ROWS = 256
+# Distances are computed for this many at a time, to stay in the processor's cache.
+STRIP_ROWS = 16
 SAMPLES_PER_LEAF = 64
 # Budgets are widened by this much, so that rounding never loses a pair.
 SLACK = 1e-5
@@ -254,7 +256,11 @@ def _range_join(left: np.ndarray, right: np.ndarray, budget: float) -> tuple[np.
     """The pairs of points whose squared distance is within ``budget``, in single precision."""
     left = np.column_stack([left, np.ones(len(left)), _squares(left) - budget]).astype(np.float32)
     right = np.vstack([-2 * right.T, _squares(right), np.ones(len(right))], dtype=np.float32)
-    return np.divmod(np.flatnonzero(left @ right <= 0), right.shape[1])
+    pairs = [
+        first * right.shape[1] + np.flatnonzero(left[first : first + STRIP_ROWS] @ right <= 0)
+        for first in range(0, len(left), STRIP_ROWS)
+    ]
+    return np.divmod(np.concatenate(pairs), right.shape[1])
 
 
 def _dots(left: np.ndarray, right: np.ndarray, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
