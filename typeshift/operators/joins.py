@@ -25,6 +25,8 @@ SAMPLE_FRACTION = 0.01
 SLICE_ROWS = 2_000
 MAX_SLICES = 10_000
 MAX_HOT_KEYS = 1_000
+# The most stored bytes that one task puts in a hash table.
+MAX_HASHED_BYTES = 16 * 1024 * 1024
 
 # A key filter has at most this many 64-bit words. Up to eight million keys, it lets through fewer
 # than one in twenty of the rows that have none of them.
@@ -121,12 +123,19 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that cuts each hot key into slices, and copies its ``keyed`` row to each.
 
-    Each task hashes its share of ``keyed``, so ``rows`` are never sorted.
+    If a task's share of ``keyed`` is known to fit in memory, it is hashed and ``rows`` are never
+    sorted. Otherwise Spark sorts both sides, which can spill.
     """
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed = estimated_bytes(keyed) <= n_tasks * MAX_HASHED_BYTES
+
+    def hinted(side: DataFrame) -> DataFrame:
+        return side.hint("shuffle_hash") if hashed else side
+
     keyed = keyed.withColumnRenamed(key, "_key")
     slices = {} if key == row_id else hot_keys(rows, key)
     if not slices:
-        return rows.join(keyed.hint("shuffle_hash"), F.expr(f"{key} = _key"), how).drop("_key")
+        return rows.join(hinted(keyed), F.expr(f"{key} = _key"), how).drop("_key")
     schema = f"_hot {dict(rows.dtypes)[key]}, _slices int"
     hot = F.broadcast(local_table(rows.sparkSession, list(slices.items()), schema))
     # The salt depends on the row alone, so a retried task sends each row to the same place.
@@ -136,7 +145,7 @@ def salted_join(
     copies = keyed.join(hot, F.expr("_key = _hot"), "left").withColumn(
         "_copy", F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
     )
-    copies = copies.drop("_hot", "_slices").hint("shuffle_hash")
+    copies = hinted(copies.drop("_hot", "_slices"))
     return (
         salted.drop("_hot", "_slices")
         .join(copies, F.expr(f"{key} = _key AND _salt = _copy"), how)
