@@ -8,6 +8,7 @@ Training is data parallel. In each round, every task improves its own copy of th
 share of the texts, and the copies are averaged.
 """
 
+import math
 from collections.abc import Iterator
 from copy import deepcopy
 from dataclasses import dataclass
@@ -38,6 +39,8 @@ from typeshift.operators.joins import lookup
 ROUNDS = ((range(0, 10), 0.02), (range(10, 40), 0.01), (range(40, 100), 0.004))
 # The network works on this much text at a time, so that many texts advance together.
 STREAM_BYTES = 8 << 20
+# Networks are added up in a tree, at most this many in one place.
+MERGED_NETWORKS = 32
 
 # A family is a hash of a word's first bytes, and whether it ends a sentence, a clause or neither.
 _BEGINNINGS = 256
@@ -209,7 +212,8 @@ def _train_round(texts: DataFrame, network: Gru, token_of_word: HashArray, rate:
     sizes = [parameter.size for parameter in network.parameters]
     trained = map_batches(texts, train, "weights binary").rdd
     total = trained.map(lambda row: np.frombuffer(row.weights, np.float32).astype(float))
-    total = total.treeAggregate(0, add, add, depth=2)
+    depth = math.ceil(math.log(total.getNumPartitions() + 1, MERGED_NETWORKS))
+    total = total.treeAggregate(0, add, add, depth=max(2, depth))
     if np.isscalar(total):
         return network
     means = np.split((total[:-1] / total[-1]).astype(np.float32), np.cumsum(sizes)[:-1])
