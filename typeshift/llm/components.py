@@ -14,6 +14,8 @@ from typeshift.operators.joins import lookup
 # The most links that a task holds in memory at once.
 TASK_LINKS = 500_000
 
+_ROOTS = "node long, root long"
+
 
 def with_component_ids(members: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
     """Give each member the smallest id among the members that it reaches: ``component_id``.
@@ -23,7 +25,7 @@ def with_component_ids(members: DataFrame, links: DataFrame, id_column: str) ->
     """
     rooted = lookup(members, find_roots(links), "node", row_id=id_column)
     rooted = store(rooted.withColumn("root", F.coalesce("root", "node")), "rooted")
-    smallest = rooted.groupBy("root").agg(F.min(id_column).alias("smallest"), F.count("*").alias("n"))
+    smallest = rooted.groupBy("root").agg(F.min(id_column).alias("smallest"), F.expr("count(*) n"))
     smallest = store(smallest.where("n > 1").drop("n"), "smallest")
     labelled = lookup(rooted, smallest, "root", row_id=id_column)
     component_id = F.coalesce("smallest", id_column).alias("component_id")
@@ -34,12 +36,11 @@ def find_roots(links: DataFrame, task_links: int = TASK_LINKS, level: int = 0) -
     """Each linked ``node``, with a ``root`` that is the same throughout its component.
 
     Every task merges the nodes that its own links connect. Where tasks disagree about a node,
-    their roots are linked in a smaller graph, which is solved in the same way. Links are dealt out
-    by ranges, so those of a hub are split evenly too.
+    their roots are linked in a smaller graph, which is solved in the same way, until one task's
+    share is left. Links are dealt out by ranges, so those of a hub are split evenly too.
     """
     links = store(links.select("node", "other").where("node != other"), "links")
-    both_ways = links.union(links.select("other", "node"))
-    n_tasks = max(1, -(-2 * links.count() // task_links))
+    n_links = links.count()
 
     def contract(batches: Batches) -> Iterator[Columns]:
         if parts := list(batches):
@@ -49,8 +50,11 @@ def find_roots(links: DataFrame, task_links: int = TASK_LINKS, level: int = 0) -
             nodes = ends.ravel()[firsts]
             yield nodes, nodes[merge_labels(np.arange(len(nodes)), *ranks.reshape(ends.shape))]
 
-    dealt = both_ways.distinct().repartitionByRange(n_tasks, "node", "other")
-    proposals = store(map_batches(dealt, contract, "node long, root long"), "proposals")
+    if n_links <= task_links:
+        return store(map_batches(links.coalesce(1), contract, _ROOTS), "roots")
+    both_ways = links.union(links.select("other", "node"))
+    dealt = both_ways.repartitionByRange(-(-2 * n_links // task_links), "node", "other")
+    proposals = store(map_batches(dealt, contract, _ROOTS), "proposals")
     chosen = proposals.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
     chosen = store(chosen, "roots")
     roots = chosen.selectExpr("node", "roots[0] AS root")

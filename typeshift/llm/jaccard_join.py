@@ -39,8 +39,8 @@ from typeshift.llm.words import split_words
 from typeshift.operators.joins import lookup
 
 # The first filter looks this much further than it must, as a share of the required overlap, so
-# that one stock phrase is not enough to pass it.
-EXTRA_PROBES = 1 / 32
+# that a stock phrase or a footer is not enough to pass it.
+EXTRA_PROBES = 1 / 8
 BITS_PER_SHINGLE = 4
 # A set counts as this many shingles more than it has, which bounds the sets in a tile.
 SET_OVERHEAD = 256
@@ -66,7 +66,7 @@ def join_similar_documents(
     texts = texts_of(documents, row_key().alias("key")).drop("doc_id")
     profiles = store(_shingle_sets(texts, width, min_percent, probes_only=True), "profiles")
     suspects = store(_suspects(profiles), "suspects")
-    texts = lookup(texts, suspects, "key", row_id="key", how="inner", screen=True).distinct()
+    texts = lookup(texts, suspects, "key", row_id="key", how="inner", screen=True)
     sets = store(_shingle_sets(texts, width, min_percent).drop("key"), "sets")
     links = _link_blocks(sets, _blocks(sets), min_percent, tile_shingles)
     members = profiles.selectExpr("key.id AS doc_id", "size AS n_shingles", "node")
@@ -118,11 +118,15 @@ def _shingle_sets(
         hashes, sizes = hashes[distinct], np.bincount(rows[distinct], minlength=len(batch))
         sums = np.concatenate([[0], np.cumsum(mix(hashes).view(np.int64))])
         nodes = pa.array(np.diff(sums[bounds_of(sizes)]), mask=sizes == 0)
-        required, n_kept = -(-sizes * min_percent // 100), sizes
+        required = -(-sizes * min_percent // 100)
+        described = batch["key"], nodes, pa.array(sizes), pa.array(required)
         if probes_only:
-            n_kept = sizes - required + np.ceil(required * EXTRA_PROBES).astype(int)
-            hashes = hashes[np.repeat(bounds_of(sizes)[:-1], n_kept) + places(n_kept)]
-        return batch["key"], nodes, sizes, required, lists(hashes, bounds_of(n_kept))
+            n_probes = sizes - required + np.ceil(required * EXTRA_PROBES).astype(int)
+            probes = hashes[np.repeat(bounds_of(sizes)[:-1], n_probes) + places(n_probes)]
+            return *described, lists(probes, bounds_of(n_probes))
+        # Rows that are repeated together with their id all arrive here. One of them is enough.
+        firsts = np.unique(nodes.to_numpy(), return_index=True)[1]
+        return [column.take(firsts) for column in (*described, lists(hashes, bounds_of(sizes)))]
 
     columns = "node long, size long, required long, shingles array<long>"
     return map_texts(texts, shingle, f"{texts.select('key').schema.toDDL()}, {columns}")
@@ -131,7 +135,7 @@ def _shingle_sets(
 def _suspects(profiles: DataFrame) -> DataFrame:
     """One document for each set that has no more probes to itself than a link could spare."""
     probes = profiles.select("node", F.explode("shingles").alias("shingle"))
-    holders = probes.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    holders = probes.groupBy("shingle").agg(F.min("node").alias("node"), F.expr("max(node) last"))
     alone = holders.where("node = last").groupBy("node").count()
     sets = profiles.where("size > 0").groupBy("node", "size", "required")
     sets = sets.agg(F.min("key").alias("key")).join(alone, "node", "left")
@@ -176,7 +180,8 @@ def _link_blocks(
         return links
 
     own = lookup(own.drop("group", "settled"), large, "band", row_id="node", how="inner")
-    own = own.join(find_roots(links), "node", "left").withColumn("group", F.coalesce("root", "node"))
+    own = own.join(find_roots(links), "node", "left")
+    own = own.withColumn("group", F.coalesce("root", "node"))
     loads = own.groupBy("band", "group").agg(F.sum("load").alias("load"))
     largest = loads.groupBy("band").agg(F.max(F.struct("load", "group"))["group"].alias("largest"))
     own = lookup(own, store(largest, "largest"), "band", row_id="node")
@@ -187,7 +192,7 @@ def _link_blocks(
 
 
 def _count_tiles(banded: DataFrame, tile_shingles: int) -> DataFrame:
-    """How many tiles each band needs, and how many of them are for sets that are not ``settled``."""
+    """How many tiles each band needs, and how many of them are for sets that are not settled."""
     n_loose, n_settled = (
         f"ceil(sum(if({which}, load, 0)) / {tile_shingles})" for which in ("NOT settled", "settled")
     )
@@ -204,7 +209,8 @@ def _meet(
 ) -> DataFrame:
     """The links found when each tile meets those that the expression ``partners`` lists."""
     tile = "if(settled, n_loose + pmod(node, n_tiles - n_loose), pmod(node, n_loose))"
-    tiled = lookup(banded, bands, "band", row_id="node", how="inner").withColumn("tile", F.expr(tile))
+    tiled = lookup(banded, bands, "band", row_id="node", how="inner")
+    tiled = tiled.withColumn("tile", F.expr(tile))
     meeting = "xxhash64(band, least(tile, other), greatest(tile, other))"
     meetings = tiled.selectExpr(
         "node", "group", f"explode(transform({partners}, other -> {meeting})) AS meeting"
