@@ -35,7 +35,7 @@ def edited(text, seed, n_edits):
 def test_signatures_that_collide_lose_no_link(sets, percent):
     ids = list(range(len(sets)))
     values = np.concatenate([16 * np.array(sorted(own)) for own in sets])
-    links = link_sets(values, bounds_of(list(map(len, sets))), np.array(ids), percent)
+    links = list(link_sets(values, bounds_of(list(map(len, sets))), np.array(ids), percent))
     assert all(similar(sets[a], sets[b], percent) for a, b in links)
     wanted, _ = components(ids, lambda a, b: similar(sets[a], sets[b], percent))
     assert components(ids, lambda a, b: (b, a) in links)[0] == wanted
@@ -45,11 +45,11 @@ def test_a_group_of_near_copies_takes_one_intersection_for_each_member(monkeypat
     overlap, calls = jaccard_join._overlap, []
     monkeypatch.setattr(jaccard_join, "_overlap", lambda *sets: calls.append(1) or overlap(*sets))
     values = np.concatenate([[*range(50), 100 + n] for n in range(500)])
-    assert len(link_sets(values, 51 * np.arange(501), np.arange(500), 75)) == len(calls) == 499
+    links = list(link_sets(values, 51 * np.arange(501), np.arange(500), 75))
+    assert len(links) == len(calls) == 499
 
 
-@pytest.mark.parametrize("tile_shingles", [2_000, 1 << 20])
-def test_groups_are_those_of_all_pairs(spark, no_broadcast, tile_shingles):
+def test_groups_and_links_are_those_of_all_pairs(spark, no_broadcast):
     numbers = [str(n) for n in range(400)]
     texts = [edited(prose(n % 6, 100), n, n % 5) for n in range(90)]
     texts += [edited(prose(7, 150), n, n % 7) for n in range(80)]
@@ -60,9 +60,9 @@ def test_groups_are_those_of_all_pairs(spark, no_broadcast, tile_shingles):
     texts += [prose(9, 20_000), edited(prose(9, 20_000), 0, 200)]
     rows = with_odd_rows(texts) + [(None, texts[3])]
     ids, sets = [doc_id for doc_id, _ in rows], [shingles(text) for _, text in rows]
-    groups, _ = components(ids, lambda a, b: similar(sets[a], sets[b]))
-    found = join_similar_documents(documents(spark, rows), tile_shingles=tile_shingles)
-    assert_rows(found, zip(ids, map(len, sets), groups))
+    groups, degrees = components(ids, lambda a, b: similar(sets[a], sets[b]))
+    found = join_similar_documents(documents(spark, rows), tile_shingles=2_000, count_links=True)
+    assert_rows(found, zip(ids, map(len, sets), degrees, groups))
 
 
 def test_an_empty_table_gives_an_empty_result(spark):

@@ -15,7 +15,8 @@ many intersections as it has members.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,12 @@ MEETINGS_PER_BATCH = 256
 
 
 def join_similar_documents(
-    documents: DataFrame, *, width: int = 5, min_percent: int = 75, tile_shingles: int = 1 << 20
+    documents: DataFrame,
+    *,
+    width: int = 5,
+    min_percent: int = 75,
+    tile_shingles: int = 1 << 20,
+    count_links: bool = False,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``documents``.
 
@@ -57,6 +63,9 @@ def join_similar_documents(
     their union. ``component_id`` is the smallest id that a document reaches by links. Shingles and
     sets are identified by 64-bit hashes; no link is lost to sampling or limits.
 
+    ``count_links`` adds ``n_links``, the number of other rows that a row is linked with. That takes
+    an intersection for every link between different sets, which is quadratic in a large group.
+
     A text that is null or has no words has an empty set and no links. Repeated rows are copies of
     each other, and rows with one id but different texts are separate documents. A row without an id
     links like any other. An empty table gives an empty result.
@@ -68,21 +77,28 @@ def join_similar_documents(
     suspects = store(_suspects(profiles), "suspects")
     texts = lookup(texts, suspects, "key", row_id="key", how="inner", screen=True)
     sets = store(_shingle_sets(texts, width, min_percent).drop("key"), "sets")
-    links = _link_blocks(sets, _blocks(sets), min_percent, tile_shingles)
+    banded = store(_bands(sets, _blocks(sets), min_percent), "banded")
     members = profiles.selectExpr("key.id AS doc_id", "size AS n_shingles", "node")
-    return with_component_ids(members, links, "doc_id")
+    if count_links:
+        degrees = store(_count_links(members, sets, banded, min_percent, tile_shingles), "degrees")
+        members = lookup(members, degrees, "node", row_id="doc_id").fillna(0, "n_links")
+    return with_component_ids(members, _connect(sets, banded, min_percent, tile_shingles), "doc_id")
 
 
 def link_sets(
-    shingles: np.ndarray, bounds: np.ndarray, groups: np.ndarray, min_percent: int
-) -> list[tuple[int, int]]:
-    """Just enough links between sorted sets to connect all ``groups`` that any link connects."""
+    shingles: np.ndarray,
+    bounds: np.ndarray,
+    groups: np.ndarray,
+    min_percent: int,
+    every: bool = False,
+) -> Iterator[tuple[int, int]]:
+    """Links between sorted sets of different ``groups``: ``every`` one, or enough to join them."""
     sizes, groups = np.diff(bounds), groups.copy()
     n_bits = 64 * math.ceil(BITS_PER_SHINGLE * sizes.max() / 64)
     bitmaps = np.zeros((len(sizes), n_bits), bool)
     bitmaps[owners(sizes), shingles % n_bits] = True
     signatures = np.packbits(bitmaps, axis=1).view(np.uint64)
-    sets, links = np.split(shingles, bounds[1:-1]), []
+    sets = np.split(shingles, bounds[1:-1])
     for one in range(1, len(sets)):
         others = np.flatnonzero(groups[:one] != groups[one])
         both = sizes[one] + sizes[others]
@@ -92,9 +108,9 @@ def link_sets(
         at_most = np.minimum((both - differing) // 2, np.minimum(sizes[one], sizes[others]))
         for other, least in zip(others[at_most >= required], required[at_most >= required]):
             if groups[other] != groups[one] and _overlap(sets[one], sets[other]) >= least:
-                groups[groups == groups[one]] = groups[other]
-                links.append((one, other))
-    return links
+                yield one, other
+                if not every:
+                    groups[groups == groups[one]] = groups[other]
 
 
 def _overlap(left: np.ndarray, right: np.ndarray) -> int:
@@ -155,40 +171,72 @@ def _blocks(sets: DataFrame) -> DataFrame:
     return find_roots(ties).toDF("node", "block")
 
 
-def _link_blocks(
-    sets: DataFrame, blocks: DataFrame, min_percent: int, tile_shingles: int
-) -> DataFrame:
-    """Verified links that connect everything which is connected within each block.
+def _bands(sets: DataFrame, blocks: DataFrame, min_percent: int) -> DataFrame:
+    """Each set in the ``band`` of its block and size, and as a ``guest`` in the one below.
 
-    Linked sets lie in the same or in adjacent bands of size, so a band is taken together with the
-    next. Each tile first meets only its neighbours, which connects any large group of near copies.
-    If a band has more than two tiles, the sets outside its largest group then meet all others.
+    Bands are so wide that linked sets lie in the same or in adjacent ones.
     """
     band_width = math.log(100 / min_percent) + 0.01
-    own = sets.select("node", "size", F.floor(F.ln("size") / band_width).alias("step"))
-    own = own.join(blocks, "node").selectExpr(
+    sized = sets.select("node", "size", F.floor(F.ln("size") / band_width).alias("step"))
+    return sized.join(blocks, "node").selectExpr(
         "node",
         f"size + {SET_OVERHEAD} AS load",
+        "false AS settled",
         "posexplode(array(struct(block, step), struct(block, step - 1 AS step))) AS (guest, band)",
     )
-    own = store(own.withColumns({"group": F.col("node"), "settled": F.lit(False)}), "banded")
-    bands = store(_count_tiles(own, tile_shingles), "bands")
+
+
+def _connect(sets: DataFrame, banded: DataFrame, min_percent: int, tile_shingles: int) -> DataFrame:
+    """Verified links that connect everything which is connected.
+
+    Each tile first meets only its neighbours, which connects any large group of near copies. If a
+    band has more than two tiles, its largest group is then ``settled``, and the rest meet all.
+    """
+
+    def link(rows: pa.RecordBatch) -> np.ndarray:
+        links = link_sets(*values_of(rows["shingles"]), rows["group"].to_numpy(), min_percent)
+        return rows["node"].to_numpy()[np.fromiter(links, (int, 2))]
+
+    bands = store(_count_tiles(banded, tile_shingles), "bands")
     neighbours = "filter(array(tile - 1, tile + 1), other -> other BETWEEN 0 AND n_tiles - 1)"
-    links = store(_meet(sets, own, bands, neighbours, min_percent), "links")
+    meetings = _meetings(banded.withColumn("group", F.col("node")), bands, neighbours)
+    links = store(_hold(meetings, sets, link, "other"), "links")
     large = bands.where("n_tiles > 2").select("band")
     if large.isEmpty():
         return links
 
-    own = lookup(own.drop("group", "settled"), large, "band", row_id="node", how="inner")
-    own = own.join(find_roots(links), "node", "left")
-    own = own.withColumn("group", F.coalesce("root", "node"))
-    loads = own.groupBy("band", "group").agg(F.sum("load").alias("load"))
+    banded = lookup(banded, large, "band", row_id="node", how="inner")
+    banded = banded.join(find_roots(links), "node", "left")
+    banded = banded.withColumn("group", F.coalesce("root", "node"))
+    loads = banded.groupBy("band", "group").agg(F.sum("load").alias("load"))
     largest = loads.groupBy("band").agg(F.max(F.struct("load", "group"))["group"].alias("largest"))
-    own = lookup(own, store(largest, "largest"), "band", row_id="node")
-    own = store(own.withColumn("settled", F.expr("group = largest")), "banded")
-    bands = store(_count_tiles(own, tile_shingles).where("n_loose > 0"), "bands")
+    banded = lookup(banded, store(largest, "largest"), "band", row_id="node")
+    banded = store(banded.withColumn("settled", F.expr("group = largest")), "banded")
+    bands = store(_count_tiles(banded, tile_shingles).where("n_loose > 0"), "bands")
     all_others = "array_remove(sequence(0, if(settled, n_loose, n_tiles) - 1), tile)"
-    return links.union(_meet(sets, own, bands, all_others, min_percent))
+    return links.union(_hold(_meetings(banded, bands, all_others), sets, link, "other"))
+
+
+def _count_links(
+    members: DataFrame, sets: DataFrame, banded: DataFrame, min_percent: int, tile_shingles: int
+) -> DataFrame:
+    """For each set, the ``n_links`` of any one row that has it. All tiles of a band meet."""
+
+    def count(rows: pa.RecordBatch) -> np.ndarray:
+        copies, guests = rows["copies"].to_pylist(), rows["guest"].to_pylist()
+        groups, degrees = rows["group"].to_numpy(), [0] * len(rows)
+        for one, other in link_sets(*values_of(rows["shingles"]), groups, min_percent, every=True):
+            if not (guests[one] and guests[other]):
+                degrees[one] += copies[other]
+                degrees[other] += copies[one]
+        return np.column_stack([rows["node"], degrees])
+
+    rows_of_set = members.groupBy("node").agg(F.count("*").alias("copies"))
+    bands = store(_count_tiles(banded, tile_shingles), "bands")
+    meetings = _meetings(banded.join(rows_of_set, "node"), bands, "sequence(0, n_loose - 1)")
+    meetings = meetings.withColumn("group", F.expr("if(tile = partner, node, tile)"))
+    counts = _hold(meetings, sets, count, "n").union(rows_of_set.selectExpr("node", "copies - 1"))
+    return counts.groupBy("node").agg(F.sum("n").alias("n_links")).where("n_links > 0")
 
 
 def _count_tiles(banded: DataFrame, tile_shingles: int) -> DataFrame:
@@ -204,29 +252,29 @@ def _count_tiles(banded: DataFrame, tile_shingles: int) -> DataFrame:
     return bands.where("needed").drop("needed")
 
 
-def _meet(
-    sets: DataFrame, banded: DataFrame, bands: DataFrame, partners: str, min_percent: int
-) -> DataFrame:
-    """The links found when each tile meets those that the expression ``partners`` lists."""
+def _meetings(banded: DataFrame, bands: DataFrame, partners: str) -> DataFrame:
+    """Each set once for each ``meeting`` of its ``tile`` with one of the list ``partners``."""
     tile = "if(settled, n_loose + pmod(node, n_tiles - n_loose), pmod(node, n_loose))"
-    tiled = lookup(banded, bands, "band", row_id="node", how="inner")
-    tiled = tiled.withColumn("tile", F.expr(tile))
-    meeting = "xxhash64(band, least(tile, other), greatest(tile, other))"
-    meetings = tiled.selectExpr(
-        "node", "group", f"explode(transform({partners}, other -> {meeting})) AS meeting"
+    return (
+        lookup(banded, bands, "band", row_id="node", how="inner")
+        .withColumn("tile", F.expr(tile))
+        .withColumn("partner", F.expr(f"explode({partners})"))
+        .selectExpr("*", "xxhash64(band, least(tile, partner), greatest(tile, partner)) AS meeting")
+        .drop("band", "load", "n_loose", "n_tiles")
     )
 
-    def link(batches: Batches) -> Iterator[Columns]:
-        found = [np.zeros((0, 2), np.int64)]
-        for _, parts in sorted_groups(batches, "meeting"):
-            rows = pa.concat_batches(list(parts))
-            links = link_sets(*values_of(rows["shingles"]), rows["group"].to_numpy(), min_percent)
-            found.append(rows["node"].to_numpy()[np.array(links, int).reshape(-1, 2)])
-            if len(found) >= MEETINGS_PER_BATCH:
-                yield np.concatenate(found).T
-                del found[1:]
-        yield np.concatenate(found).T
+
+def _hold(
+    meetings: DataFrame, sets: DataFrame, compare: Callable[[pa.RecordBatch], np.ndarray], name: str
+) -> DataFrame:
+    """Bring the sets of each meeting together. ``compare`` gives rows of (node, ``name``)."""
+
+    def meet(batches: Batches) -> Iterator[Columns]:
+        groups = sorted_groups(batches, "meeting")
+        results = (compare(pa.concat_batches(list(parts))) for _, parts in groups)
+        while some := list(islice(results, MEETINGS_PER_BATCH)):
+            yield np.concatenate(some).T
 
     dealt = sets.select("node", "shingles").join(meetings.hint("shuffle_hash"), "node")
     dealt = dealt.repartition("meeting").sortWithinPartitions("meeting", "node")
-    return map_batches(dealt, link, "node long, other long")
+    return map_batches(dealt, meet, f"node long, {name} long")
