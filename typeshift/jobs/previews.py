@@ -56,7 +56,7 @@ def migration_preflight(
 def rehearsal_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish a small copy with an example of every stored shape; list its rows and why each is."""
+    """Publish a small copy with an example of every stored shape; list its rows, with reasons."""
     extract = extract_examples(read_repository(spark, data_dir, ENTITY_TABLES + DOCUMENT_TABLES))
     tables = {name: rows.drop("_reason") for name, rows in extract.items()}
     write_repository(tables, output_dir or new_folder(spark, "extract"))
