@@ -90,6 +90,11 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.nd
     return hashes
 
 
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    data, bounds = bytes_of(strings)
+    return hash_spans(data, bounds[:-1], bounds[1:])
+
+
 @dataclass(frozen=True)
 class HashArray:
     """A read-only table: sorted 64-bit hashes, and a value or a row of values for each."""
@@ -103,6 +108,13 @@ class HashArray:
         default = np.array([missing], values.dtype)
         return cls(hashes[order], np.concatenate([values[order], default]))
 
+    def with_entries(self, hashes: np.ndarray, values: np.ndarray) -> Self:
+        """A larger table, made without sorting this one again."""
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self.hashes, hashes[order])
+        hashes = np.insert(self.hashes, slots, hashes[order])
+        return HashArray(hashes, np.insert(self.values, slots, values[order], axis=0))
+
     def __getitem__(self, hashes: np.ndarray) -> np.ndarray:
         """The value of each hash, by binary search; the ``missing`` value if it has none."""
         encoded = pa.array(hashes).dictionary_encode()

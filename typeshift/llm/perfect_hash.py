@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from typeshift.llm.arrays import ODD_CONSTANT, bytes_of, hash_spans, mix
+from typeshift.llm.arrays import ODD_CONSTANT, hash_strings, mix
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class PerfectHash:
 
     @classmethod
     def of(cls, keys: pa.Array) -> Self:
-        hashes, n = _hashes(keys), len(keys)
+        hashes, n = hash_strings(keys), len(keys)
         if len(np.unique(hashes)) < n:
             raise ValueError("the keys of a perfect hash must differ")
         buckets = (hashes % n).astype(np.int64)
@@ -47,7 +47,7 @@ class PerfectHash:
 
     def find(self, strings: pa.Array) -> np.ndarray:
         """The index of each string among the keys, or -1."""
-        hashes, n = _hashes(strings), len(self.keys)
+        hashes, n = hash_strings(strings), len(self.keys)
         displacements = self.displacements[hashes % n]
         slots = np.where(displacements < 0, ~displacements, _displaced(hashes, displacements, n))
         indexes = self.index_of_slot[slots]
@@ -55,10 +55,5 @@ class PerfectHash:
         return np.where(found.to_numpy(zero_copy_only=False), indexes, -1)
 
 
-def _hashes(strings: pa.Array) -> np.ndarray:
-    data, bounds = bytes_of(strings)
-    return hash_spans(data, bounds[:-1], bounds[1:])
-
-
 def _displaced(hashes: np.ndarray, seeds: np.ndarray, n: int) -> np.ndarray:
     return (mix(hashes + seeds.astype(np.uint64) * ODD_CONSTANT) % n).astype(np.int64)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from typeshift.llm.arrays import bounds_of, lists, values_of
+from typeshift.llm.arrays import HashArray, bounds_of, hash_strings, lists, values_of
 from typeshift.llm.execution import Columns, map_texts, share, text_slices, texts_of
 from typeshift.llm.words import split_words
 
@@ -23,9 +23,11 @@ ID_LISTS = pa.list_(pa.uint32())
 
 # A worker remembers words and their ids up to this many bytes.
 CACHE_BYTES = 48 << 20
-# Each lookup hashes the remembered words again, so it should bring a good deal of text.
-ENCODED_BYTES = 8 << 20
+# Adding to the remembered words copies them, so it is done for a good deal of text at a time.
+ENCODED_BYTES = 4 << 20
+# New words are encoded this many in one text, with a mark between them to tell their ids apart.
 WORDS_PER_CALL = 64
+MARK = "~"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -43,24 +45,31 @@ class WordCache:
 
     def __init__(self, max_bytes: int = CACHE_BYTES):
         self.max_bytes = max_bytes
-        self.words, self.ids = pa.array([], pa.large_binary()), pa.array([], ID_LISTS)
+        self._remember(pa.array([b""], pa.large_binary()), pa.array([[]], ID_LISTS))
 
     def encode(
         self, texts: pa.ListArray, encode_words: Callable[[pa.Array], pa.ListArray]
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts, given as lists of words, and the bounds between the texts' ids."""
-        words = texts.flatten().cast(pa.large_binary())
-        coded = pa.concat_arrays([self.words, words]).dictionary_encode()
-        n_known = len(self.words)
-        known = pa.concat_arrays([self.ids, encode_words(coded.dictionary[n_known:])])
-        ids, word_bounds = values_of(known.take(coded.indices[n_known:]))
-        self.words, self.ids = coded.dictionary, known
+        coded = texts.flatten().cast(pa.large_binary()).dictionary_encode()
+        hashes = hash_strings(coded.dictionary)
+        slots = self.slots[hashes]
+        new = np.flatnonzero(pc.not_equal(self.words.take(slots), coded.dictionary))
+        slots[new], new_words = len(self.words) + np.arange(len(new)), coded.dictionary.take(new)
+        self.ids = pa.concat_arrays([self.ids, encode_words(new_words)])
+        self.words = pa.concat_arrays([self.words, new_words])
+        self.slots = self.slots.with_entries(hashes[new], slots[new])
+        ids, word_bounds = values_of(self.ids.take(slots).take(coded.indices))
         # Common words are met early, so the later ones are forgotten.
-        while len(self.words) and self.words.nbytes + self.ids.nbytes > self.max_bytes:
+        while len(self.words) > 1 and self.words.nbytes + self.ids.nbytes > self.max_bytes:
             earlier = np.arange(len(self.words) * 3 // 4)
-            self.words, self.ids = self.words.take(earlier), self.ids.take(earlier)
+            self._remember(self.words.take(earlier), self.ids.take(earlier))
         return ids, word_bounds[bounds_of(texts.value_lengths().to_numpy())]
 
+    def _remember(self, words: pa.Array, ids: pa.ListArray) -> None:
+        self.words, self.ids = words, ids
+        self.slots = HashArray.of(hash_strings(words), np.arange(len(words), dtype=np.int32), 0)
+
 
 class FileTokenizer:
     """A tokenizer from a file of the ``tokenizers`` library, which adds no special tokens.
@@ -79,6 +88,8 @@ class FileTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts, end to end, and the bounds between the texts' ids."""
+        # A task has one core, so the library must not start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         if not self.drops_white_space:
             ids = [np.array(self._ids(text), ID_TYPE) for text in as_strings(texts)]
             return values_of(pa.array(ids, ID_LISTS))
@@ -86,15 +97,18 @@ class FileTokenizer:
         return self.cache.encode(pc.ascii_split_whitespace(strings), self._encode_words)
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], ID_LISTS)]
+        parts, mark_ids = [pa.array([], ID_LISTS)], self._ids(MARK)
         for start in range(0, len(words), WORDS_PER_CALL):
             some = as_strings(words.slice(start, WORDS_PER_CALL))
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
-            parts.append(lists(np.array(encoding.ids, ID_TYPE), bounds_of(counts)))
+            ids = np.array(self._ids(f" {MARK} ".join(["", *some, ""])), ID_TYPE)
+            marks = np.flatnonzero(ids == mark_ids[0]) if len(mark_ids) == 1 else []
+            if len(marks) == len(some) + 1:
+                parts.append(lists(ids[ids != mark_ids[0]], marks - np.arange(len(marks))))
+            else:
+                parts.append(pa.array(list(map(self._ids, some)), ID_LISTS))
         return pa.concat_arrays(parts)
 
 
