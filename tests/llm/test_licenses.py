@@ -4,6 +4,7 @@ import random
 import re
 import textwrap
 from collections import defaultdict
+from itertools import chain
 
 import pytest
 
@@ -27,7 +28,8 @@ def brute_force(rows, min_dice):
     matches = defaultdict(list)
     for doc_id, text in rows:
         own, text = matches[doc_id], text or ""
-        for words in map(words_in, [text, *text.split("\n"), *re.split(r"\n[\W_]*?\n", text)]):
+        splits = (re.split(mark, text) for mark in (r"\n[\W_]*?\n", "\n", "\n|[.!?;] "))
+        for words in map(words_in, chain([text], *splits)):
             ours = bigrams(words)
             scores = ((-2 * len(ours & w) / (len(ours) + len(w)), name) for name, w in wordings)
             dice, name = min(scores)
@@ -60,7 +62,7 @@ def test_wrapped_comments_are_found_and_mentions_are_not(spark):
     comment = textwrap.indent(textwrap.fill(header.upper(), 40), " * ")
     texts = [
         f"/* Some Program\n *\n{comment}\n *\n */\n{prose(0, 200)}",
-        "Released under the MIT licence!\nAll rights reserved.",
+        "Released under the MIT licence!\n(c) 2020 by some made-up author. All rights reserved.",
         "They asked whether the thing was released under the MIT License or under none at all.",
     ]
     found = {doc_id: licenses for doc_id, *_, licenses in scanned(spark, list(enumerate(texts)))}

@@ -11,6 +11,8 @@ from typeshift.runtime import local_table
 
 # Rounding must never prune a template that is exactly at the threshold.
 SLACK = 1e-9
+# What ends a paragraph, a line and a sentence.
+SEPARATORS = (r"\n[^\p{L}\p{N}\n]*+\n", "\n", r"[.!?;] ")
 
 
 def scan_licenses(
@@ -18,11 +20,11 @@ def scan_licenses(
 ) -> DataFrame:
     """One row for each ``doc_id`` of ``documents``, with the licences that its ``text`` states.
 
-    Every line, every paragraph and the whole text are compared with the templates, regardless of
-    case, punctuation, comment marks and the spelling of "licence". A passage states the licence of
-    its most similar template, if the Dice coefficient of their sets of word bigrams is ``min_dice``
-    or more. ``licenses`` lists all that a document states, sorted. ``license``, ``dice`` and the
-    normalised ``passage`` describe its best match, and are null if it has none.
+    Every sentence, line and paragraph, and the whole text, is compared with the templates. Case,
+    punctuation, comment marks and the spelling of "licence" do not count. A passage states the
+    licence of its most similar template, if the Dice coefficient of their sets of word bigrams is
+    ``min_dice`` or more. ``licenses`` lists all that a document states, sorted. ``license``,
+    ``dice`` and the normalised ``passage`` describe its best match, and are null if it has none.
 
     Ties go to the licence, and then the passage, that sorts first. Null and empty texts state
     nothing, and long ones are read whole. Rows that share an id, or have none, are scanned as parts
@@ -82,22 +84,32 @@ def _wordings(spark: SparkSession, templates: Sequence[Template], min_dice: floa
 
 
 def _passages(texts: DataFrame) -> DataFrame:
-    """The ``words`` and distinct ``bigrams`` of each line, paragraph and whole text."""
-
-    def parts_and_whole(parts: Column) -> Column:
-        """Lists of words, followed by all their words as one list if there are several."""
-        return F.when(F.size(parts) > 1, F.array_append(parts, F.flatten(parts))).otherwise(parts)
-
-    paragraphs = F.split(_normalised(F.col("text").cast("string")), r"\n[^\p{L}\p{N}\n]*+\n")
-    lines = F.transform(paragraphs, lambda paragraph: F.transform(F.split(paragraph, "\n"), _words))
-    texts = texts.select("doc_id", F.explode(F.array(lines)).alias("lines"))
-    passages = F.flatten(F.transform("lines", parts_and_whole))
-    whole = F.flatten(F.flatten("lines"))
-    passages = F.when(F.size("lines") > 1, F.array_append(passages, whole)).otherwise(passages)
-    passages = texts.select("doc_id", F.explode(passages).alias("words"))
+    """The ``words`` and distinct ``bigrams`` of each sentence, line, paragraph and whole text."""
+
+    def nested(text: Column, level: int = 0) -> Column:
+        if level == len(SEPARATORS):
+            return _words(text)
+        return F.transform(F.split(text, SEPARATORS[level]), lambda part: nested(part, level + 1))
+
+    def listed(parts: Column, depth: int = len(SEPARATORS)) -> Column:
+        """The words of everything within ``parts``, and of all parts together if they are many."""
+        within, together = parts, parts
+        if depth > 1:
+            within = F.flatten(F.transform(parts, lambda part: listed(part, depth - 1)))
+        for _ in range(depth):
+            together = F.flatten(together)
+        return F.when(F.size(parts) > 1, F.array_append(within, together)).otherwise(within)
+
+    text = _normalised(F.col("text").cast("string"))
+    paragraphs = texts.select("doc_id", _once(nested(text)).alias("paragraphs"))
+    passages = paragraphs.select("doc_id", F.explode(listed(F.col("paragraphs"))).alias("words"))
     bigrams = F.array_distinct(_pairs(F.col("words"), lambda a, b: F.xxhash64(a, b)))
-    # A generator of one row keeps the optimizer from repeating its work in later filters.
-    return passages.select("*", F.explode(F.array(bigrams)).alias("bigrams"))
+    return passages.select("*", _once(bigrams).alias("bigrams"))
+
+
+def _once(value: Column) -> Column:
+    """The same value from a generator, which the optimizer does not copy into later filters."""
+    return F.explode(F.array(value))
 
 
 def _normalised(text: Column) -> Column:
