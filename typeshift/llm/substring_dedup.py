@@ -71,7 +71,7 @@ def without_repeats(
     A character that has lost some of its bytes goes too, so texts stay valid. A document is left
     out if nothing remains of it; one that was null or empty before stays as it is.
     """
-    inside = "substring(data, at + 1, 1) BETWEEN X'80' AND X'BF'"
+    inside = "substring(bytes, at + 1, 1) BETWEEN X'80' AND X'BF'"
     start, stop = (
         f"aggregate(sequence(1, 3), {edge}, (at, n) -> if({inside}, at + {step}, at))"
         for edge, step in (("gap.start", 1), ("gap.stop", -1))
@@ -98,8 +98,13 @@ def _between_spans(start: str, stop: str) -> str:
     """SQL that joins the bytes from ``start`` to ``stop`` of each ``gap`` between the spans."""
     edges = "array_prepend(spans.stop, 0), array_append(spans.start, length(data))"
     gaps = f"zip_with({edges}, (start, stop) -> named_struct('start', start, 'stop', stop))"
-    part = f"string(substring(data, {start} + 1, {stop} - {start}))"
-    return f"array_join(transform({gaps}, gap -> {part}), '')"
+    part = f"string(substring(bytes, {start} + 1, {stop} - {start}))"
+    return _with_bytes("data", f"array_join(transform({gaps}, gap -> {part}), '')")
+
+
+def _with_bytes(column: str, expression: str) -> str:
+    """SQL in which ``bytes`` is a binary column. Naming the column itself copies it every time."""
+    return f"transform(array({column}), bytes -> {expression})[0]"
 
 
 def _repeated_ranges(
@@ -210,9 +215,9 @@ def _fetch(pieces: DataFrame, kinds: DataFrame) -> DataFrame:
     places_wanted = F.collect_list(F.struct("kind", "weight", "start", "size")).alias("wanted")
     wanted = store(kinds.groupBy("piece").agg(places_wanted), "wanted")
     texts = lookup(pieces.drop("weight"), wanted, "piece", row_id="piece", how="inner", screen=True)
-    return texts.select("text", F.inline("wanted")).selectExpr(
-        "substring(text, start + 1, size) AS text", "kind AS piece", "weight"
-    )
+    fragment = "struct(substring(bytes, one.start + 1, one.size), one.kind, one.weight)"
+    fragments = _with_bytes("text", f"transform(wanted, one -> {fragment})")
+    return texts.selectExpr(f"inline({fragments}) AS (text, piece, weight)")
 
 
 def _sort_shards(fragments: DataFrame, window: int) -> DataFrame:
