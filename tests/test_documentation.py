@@ -24,7 +24,7 @@ def test_the_example_mappings_match_the_sample(spark, sample_dir, name):
     assert counts.where("step = 1").first().rows_matched > 0
 
 
-def test_the_example_installation_describes_both_databases():
+def test_the_example_installation_describes_both_databases(spark):
     installation = Installation.from_json((ROOT / "examples" / "installation.json").read_text())
     archive, live = installation.databases("document", ask_password=lambda prompt: "")
-    assert (archive.table_name("archive_tasks"), live.connections) == ("tasks", 32)
+    assert (archive.table_name(spark, "archive_tasks"), live.connections) == ("tasks", 32)

@@ -63,6 +63,12 @@ def test_salting_and_screening_do_not_change_the_result(no_broadcast, skewed, ho
     assert_rows(*(side.selectExpr("count(*)", "sum(hash(*))") for side in (salted, plain)))
 
 
+def test_hot_keys_may_be_structs_with_nulls(no_broadcast, skewed):
+    rows, keyed = (side.withColumn("key", F.expr("struct(nullif(key, 0) AS n)")) for side in skewed)
+    joined = joins.lookup(rows, keyed, "key", how="inner", screen=True)
+    assert joined.count() == rows.join(keyed, "key").count() > 400_000
+
+
 @pytest.mark.parametrize(("n_words", "most"), [(joins.FILTER_WORDS, 1_010), (1, 100_000)])
 def test_a_key_filter_passes_every_match_even_when_it_is_full(spark, monkeypatch, n_words, most):
     monkeypatch.setattr(joins, "FILTER_WORDS", n_words)
