@@ -21,10 +21,13 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 
 # Array code needs some tens of bytes for each byte of text, so texts are worked off in slices.
 SLICE_BYTES = 1 << 20
+# Spark buffers a batch several times outside its heap, so batches for Python are kept small too.
+BATCH_BYTES = 7 << 19
 # Up to this size, a table in a single file is worth a shuffle to keep all cores busy.
 SMALL_TABLE_BYTES = 32 << 20
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def texts_of(documents: DataFrame, *others: Column | str) -> DataFrame:
@@ -114,10 +117,11 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(Parcel())
 
 
-def store(frame: DataFrame, label: str) -> DataFrame:
+def store(frame: DataFrame, label: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Write a step's result to the shared folder, and free the shuffle files that led to it.
 
     Later steps start from that table, also after an executor is lost.
     """
-    with setting(frame.sparkSession, _DROP_SHUFFLE_FILES, "true"):
+    spark = frame.sparkSession
+    with setting(spark, _FREE_SHUFFLES, "true"), setting(spark, _BATCH_LIMIT, str(batch_bytes)):
         return materialize(frame, label)

@@ -39,6 +39,7 @@ from typeshift.operators.joins import lookup
 ROUNDS = ((range(0, 10), 0.02), (range(10, 40), 0.01), (range(40, 100), 0.004))
 # The network works on this much text at a time, so that many texts advance together.
 STREAM_BYTES = 8 << 20
+SCORED_BYTES = 32 << 20
 # Networks are added up in a tree, at most this many in one place.
 MERGED_NETWORKS = 32
 
@@ -131,9 +132,10 @@ def score_documents(
         return batch["doc_id"], lengths, log_counts, predicted - log_masses, pa.concat_arrays(rare)
 
     schema = "doc_id long, n_tokens long, log_counts double, predicted double, rare array<long>"
-    scored = map_texts(texts_of(documents), score, schema, 4 * STREAM_BYTES)
+    scored = map_texts(texts_of(documents), score, schema, SCORED_BYTES)
     # The row numbers are fixed by storing them.
-    scored = store(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+    scored = scored.withColumn("row", F.monotonically_increasing_id())
+    scored = store(scored, "scores", batch_bytes=SCORED_BYTES * 7 // 8)
     rare = scored.select("row", F.explode("rare").alias("word"))
     rare = lookup(rare, model.counts.drop("family"), "word", row_id="row", how="inner")
     rare = rare.groupBy("row").agg(F.count("*").alias("n"), F.expr("sum(log10(count + 1)) AS logs"))
