@@ -14,6 +14,9 @@ from typeshift.llm.jobs import BYTE_RANKS
 from typeshift.llm.perfect_hash import PerfectHash
 from typeshift.llm.tokenizing import ID_TYPE, WordCache, tokenizer_path
 
+# Libraries of different ages disagree about code points that Unicode has not long had a use for.
+ASSIGNED = st.characters(exclude_categories=("Cn", "Cs"))
+
 
 @pytest.fixture(scope="module")
 def codec():
@@ -41,7 +44,7 @@ def test_a_perfect_hash_is_minimal_and_finds_only_its_keys(keys, others):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.text("aab 's\n\xa0\x1c1é."), min_size=1, max_size=5))
+@given(st.lists(st.text(ASSIGNED) | st.text("aab 's\n\xa0\x1c1é."), min_size=1, max_size=5))
 def test_any_text_gets_the_ids_of_the_library(codec, library_ids, texts):
     stored = pa.array(texts).cast(pa.binary())
     ids = codec.encode(stored)

@@ -4,7 +4,7 @@ The commonest words are the network's tokens. Every other word belongs to a fami
 begins and ends. The network predicts the family, and the corpus counts say which member it is. So
 the vocabulary is open, and the result is comparable with the unigram baseline.
 
-Training is data parallel. In each round, every task improves its own copy of the network on its
+Training is data parallel. In each phase, every task improves its own copy of the network on its
 share of the texts, and the copies are averaged.
 """
 
@@ -35,8 +35,8 @@ from typeshift.llm.optimizer import Adam
 from typeshift.llm.words import Words, count_items, split_words
 from typeshift.operators.joins import lookup
 
-# Each text is learnt from once, in one of these rounds: its percentiles and its learning rate.
-ROUNDS = ((range(0, 10), 0.02), (range(10, 40), 0.01), (range(40, 100), 0.004))
+# Each text is learnt from once, in one of these phases: its percentiles and its learning rate.
+PHASES = ((range(0, 10), 0.02), (range(10, 40), 0.01), (range(40, 100), 0.004))
 # The network works on this much text at a time, so that many texts advance together.
 STREAM_BYTES = 8 << 20
 SCORED_BYTES = 32 << 20
@@ -100,9 +100,9 @@ def train_language_model(
 
     network = Gru.initial(masses, class_size, n_hidden)
     percentile = F.pmod(F.xxhash64("doc_id"), 100)
-    for percentiles, rate in ROUNDS:
+    for percentiles, rate in PHASES:
         own_texts = texts.where(percentile.between(percentiles[0], percentiles[-1]))
-        network = _train_round(own_texts.select("text"), network, token_of_word, rate)
+        network = _train_phase(own_texts.select("text"), network, token_of_word, rate)
     return LanguageModel(network, token_of_word, masses, counts, n_texts, total, n_distinct)
 
 
@@ -195,7 +195,7 @@ def _commonest(counts: DataFrame, n_words: int) -> tuple[np.ndarray, ...]:
     return hashes[order], table["family"].to_numpy()[order], table["count"].to_numpy()[order]
 
 
-def _train_round(texts: DataFrame, network: Gru, token_of_word: HashArray, rate: float) -> Gru:
+def _train_phase(texts: DataFrame, network: Gru, token_of_word: HashArray, rate: float) -> Gru:
     """The mean of the networks that the tasks train, weighted by their numbers of tokens."""
     shared = share(texts.sparkSession, (network, token_of_word))
 
