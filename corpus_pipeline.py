@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the raw ``documents`` and
-their ``labels``. All but the last return the surviving documents with their columns unchanged, and
+their ``labels``. All but the last return the surviving documents with the same columns, and
 an empty table passes through as an empty table. Verdicts go by ``doc_id``: rows that share an id,
 or have none, go together if any of them is toxic or poor, and stay together if any leads its group.
 """
