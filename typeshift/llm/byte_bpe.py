@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from typeshift.llm.arrays import binaries, bytes_of, lists
 from typeshift.llm.execution import Columns, map_texts, share, texts_of
 from typeshift.llm.perfect_hash import PerfectHash
-from typeshift.llm.tokenizing import ENCODED_BYTES, ID_TYPE, WordCache, as_strings
+from typeshift.llm.tokenizing import ENCODED_BYTES, ID_BYTES, ID_TYPE, WordCache, as_strings
 
 # The pattern that GPT-2 style vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -53,7 +53,7 @@ class BytePairCodec:
         """The bytes that each row of packed ids stands for. An unknown id is an error."""
         data, bounds = bytes_of(packed_ids)
         decoded, token_bounds = bytes_of(self.tokens.take(data.view(ID_TYPE)))
-        return binaries(decoded, token_bounds[bounds // np.dtype(ID_TYPE).itemsize])
+        return binaries(decoded, token_bounds[bounds // ID_BYTES])
 
     def merge(self, piece: bytes) -> list[int]:
         """Join the adjacent parts whose union has the lowest rank, leftmost first, while any has.
@@ -105,7 +105,7 @@ def encode_texts(documents: DataFrame, codec: BytePairCodec, *, decode: bool = F
 
     schema = "doc_id long, ids binary" + (", decoded binary" if decode else "")
     encoded = map_texts(texts_of(documents), encode, schema, ENCODED_BYTES)
-    return encoded.withColumn("n_tokens", F.expr("octet_length(ids) DIV 4"))
+    return encoded.withColumn("n_tokens", F.expr(f"octet_length(ids) DIV {ID_BYTES}"))
 
 
 def decode_ids(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:

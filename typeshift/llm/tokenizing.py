@@ -5,6 +5,7 @@ is what training programs read, and Spark moves it without touching each id.
 """
 
 import os
+from array import array
 from collections.abc import Callable
 from itertools import chain
 
@@ -14,17 +15,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from typeshift.llm.arrays import HashArray, bounds_of, hash_strings, lists, values_of
+from typeshift.llm.arrays import (
+    HashArray,
+    binaries,
+    bounds_of,
+    bytes_of,
+    hash_strings,
+    lists,
+    values_of,
+)
 from typeshift.llm.execution import Columns, map_texts, share, text_slices, texts_of
 from typeshift.llm.words import split_words
 
-ID_TYPE = "<u4"
+ID_TYPE, ID_BYTES = "<u4", 4
 ID_LISTS = pa.list_(pa.uint32())
 
 # A worker remembers words and their ids up to this many bytes.
 CACHE_BYTES = 48 << 20
-# Adding to the remembered words copies them, so it is done for a good deal of text at a time.
-ENCODED_BYTES = 4 << 20
+# Each distinct word in this much text is looked up once.
+ENCODED_BYTES = 2 << 20
 # New words are encoded this many in one text, with a mark between them to tell their ids apart.
 WORDS_PER_CALL = 64
 MARK = "~"
@@ -40,35 +49,65 @@ def as_strings(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.to_pylist()]
 
 
+class _Shelf:
+    """Byte strings that grow in place. Slot 0 holds the empty one."""
+
+    def __init__(self) -> None:
+        self.data, self.bounds = bytearray(), array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self.bounds) - 1
+
+    @property
+    def n_bytes(self) -> int:
+        return len(self.data) + self.bounds.itemsize * len(self)
+
+    def extend(self, strings: pa.Array) -> None:
+        data, bounds = bytes_of(strings)
+        self.bounds.frombytes((len(self.data) + bounds[1:]).astype(np.int32).tobytes())
+        self.data += data.data
+
+    def take(self, slots: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(slots)
+
+    def keep(self, n_first: int) -> None:
+        del self.data[self.bounds[n_first] :], self.bounds[n_first + 1 :]
+
+
 class WordCache:
     """The ids of the words that a worker has seen, in bounded memory."""
 
     def __init__(self, max_bytes: int = CACHE_BYTES):
-        self.max_bytes = max_bytes
-        self._remember(pa.array([b""], pa.large_binary()), pa.array([[]], ID_LISTS))
+        self.max_bytes, self.words, self.ids = max_bytes, _Shelf(), _Shelf()
+        self.slots = HashArray.of(np.zeros(0, np.uint32), np.zeros(0, np.int32), missing=0)
 
     def encode(
         self, texts: pa.ListArray, encode_words: Callable[[pa.Array], pa.ListArray]
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts, given as lists of words, and the bounds between the texts' ids."""
-        coded = texts.flatten().cast(pa.large_binary()).dictionary_encode()
-        hashes = hash_strings(coded.dictionary)
+        coded = texts.flatten().cast(pa.binary()).dictionary_encode()
+        # Short hashes will do, since the word in a slot is compared before its ids are used.
+        hashes = hash_strings(coded.dictionary).astype(np.uint32)
         slots = self.slots[hashes]
         new = np.flatnonzero(pc.not_equal(self.words.take(slots), coded.dictionary))
         slots[new], new_words = len(self.words) + np.arange(len(new)), coded.dictionary.take(new)
-        self.ids = pa.concat_arrays([self.ids, encode_words(new_words)])
-        self.words = pa.concat_arrays([self.words, new_words])
+        self.ids.extend(binaries(*values_of(encode_words(new_words))))
+        self.words.extend(new_words)
         self.slots = self.slots.with_entries(hashes[new], slots[new])
-        ids, word_bounds = values_of(self.ids.take(slots).take(coded.indices))
-        # Common words are met early, so the later ones are forgotten.
-        while len(self.words) > 1 and self.words.nbytes + self.ids.nbytes > self.max_bytes:
-            earlier = np.arange(len(self.words) * 3 // 4)
-            self._remember(self.words.take(earlier), self.ids.take(earlier))
-        return ids, word_bounds[bounds_of(texts.value_lengths().to_numpy())]
-
-    def _remember(self, words: pa.Array, ids: pa.ListArray) -> None:
-        self.words, self.ids = words, ids
-        self.slots = HashArray.of(hash_strings(words), np.arange(len(words), dtype=np.int32), 0)
+        packed, word_bounds = bytes_of(self.ids.take(slots).take(coded.indices))
+        self._trim()
+        text_bounds = word_bounds[bounds_of(texts.value_lengths().to_numpy())]
+        return packed.view(ID_TYPE), text_bounds // ID_BYTES
+
+    def _trim(self) -> None:
+        """Common words are met early, so the later ones are forgotten."""
+        while len(self.words) > 1 and self.words.n_bytes + self.ids.n_bytes > self.max_bytes:
+            n_kept = len(self.words) * 3 // 4
+            self.words.keep(n_kept)
+            self.ids.keep(n_kept)
+            kept = self.slots.values < n_kept
+            self.slots = HashArray(self.slots.hashes[kept[:-1]], self.slots.values[kept])
 
 
 class FileTokenizer:
