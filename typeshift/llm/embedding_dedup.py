@@ -30,7 +30,7 @@ from typeshift.runtime import spread
 ROUTED_ROWS = 2_048
 COMPARED_ROWS = 256
 # Distances are computed for this many at a time, to stay in the processor's cache.
-STRIP_ROWS = 16
+STRIP_ROWS = 8
 SAMPLES_PER_LEAF = 64
 # Budgets are widened by this much, so that rounding never loses a pair.
 SLACK = 1e-5
@@ -255,12 +255,16 @@ def _join_cell(
 def _range_join(left: np.ndarray, right: np.ndarray, budget: float) -> tuple[np.ndarray, ...]:
     """The pairs of points whose squared distance is within ``budget``, in single precision."""
     left = np.column_stack([left, np.ones(len(left)), _squares(left) - budget]).astype(np.float32)
-    right = np.vstack([-2 * right.T, _squares(right), np.ones(len(right))], dtype=np.float32)
-    pairs = [
-        first * right.shape[1] + np.flatnonzero(left[first : first + STRIP_ROWS] @ right <= 0)
-        for first in range(0, len(left), STRIP_ROWS)
-    ]
-    return np.divmod(np.concatenate(pairs), right.shape[1])
+    right = np.array([*-2 * right.T, _squares(right), np.ones(len(right))], np.float32)
+    close = np.empty((len(left), right.shape[1]), bool)
+    for first in range(0, len(left), STRIP_ROWS):
+        strip = slice(first, first + STRIP_ROWS)
+        np.less_equal(left[strip] @ right, 0, out=close[strip])
+    # Few pairs are close, so they are looked for eight at a time.
+    packed = np.packbits(close)
+    hits = np.flatnonzero(packed != 0)
+    which, bits = np.divmod(np.flatnonzero(np.unpackbits(packed[hits]) != 0), 8)
+    return np.divmod(8 * hits[which] + bits, right.shape[1])
 
 
 def _dots(left: np.ndarray, right: np.ndarray, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
