@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from typeshift.llm.arrays import count_between, hash_spans, mix, owners, places
+from typeshift.llm.copies import distinct_texts, leading_texts, signatures
 from typeshift.llm.execution import Columns, map_texts, share, store, texts_of
 from typeshift.llm.kneser_ney import train_kneser_ney
 from typeshift.llm.words import Words, is_not_space, split_words
@@ -17,7 +18,7 @@ REPEAT_WINDOW = 3
 SYMBOLS = b"#*$%&|<>"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# Quartiles are exact over all documents, once log perplexities are rounded to this many decimals.
+# Quartiles are exact, once log perplexities are rounded to this many decimals.
 DECIMALS = 3
 # A language with few or very uniform documents still accepts this factor around its quartiles.
 MIN_BAND_FACTOR = 1.5
@@ -39,8 +40,10 @@ def judge_quality(
     corpus, lies between ``min_perplexity`` and ``max_perplexity`` of their language. Below that
     band lie menus, markup and other mechanical text; above it lies noise. It reaches
     ``lower_reach`` and ``upper_reach`` interquartile ranges beyond the quartiles of the language's
-    log perplexities, so a clean corpus does not lose a fixed share. Copies each count, so a text
-    that makes up several percent of the corpus can fall below the band, like other boilerplate.
+    log perplexities, so a clean corpus does not lose a fixed share.
+
+    Exact and near copies in a language count as one of their texts, both in the model and in the
+    quartiles, so repeating a text moves no band. Every row is still judged by its own text.
 
     A null text is empty, and fails for lack of words. Null is a language like any other. A language
     whose documents all fail has no band. Texts are read whole, and rows with null or repeated ids
@@ -48,19 +51,30 @@ def judge_quality(
     gives an empty result.
     """
     texts = texts_of(documents, F.col("lang").cast("string"))
-    model = train_kneser_ney(texts.select("text"), order, n_words, min_count)
-    model = share(documents.sparkSession, model)
+    texts = texts.withColumn("digest", F.xxhash64("text"))
 
     def measure(batch: pa.RecordBatch) -> Columns:
         words = split_words(batch["text"])
-        log_perplexities = model.value.log_perplexities(words)
-        return batch["doc_id"], batch["lang"], log_perplexities, *_statistics(words)
+        keys = batch["doc_id"], batch["lang"], batch["digest"]
+        return *keys, signatures(words), *_statistics(words)
 
-    schema = "doc_id long, lang string, log_perplexity double, "
+    schema = "doc_id long, lang string, digest long, signature array<long>, "
     measured = map_texts(texts, measure, schema + ", ".join(f"{name} long" for name in STATISTICS))
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     measured = store(measured.withColumn("base_failed", F.expr(failed)), "quality")
-    bands = store(_bands(measured.where("NOT base_failed"), lower_reach, upper_reach), "bands")
+    leaders = store(leading_texts(measured, "lang", "base_failed"), "leaders")
+    distinct = distinct_texts(texts, measured, leaders)
+
+    model = train_kneser_ney(distinct.where("leads").select("text"), order, n_words, min_count)
+    model = share(documents.sparkSession, model)
+
+    def score(batch: pa.RecordBatch) -> Columns:
+        return batch["digest"], model.value.log_perplexities(split_words(batch["text"]))
+
+    scores = store(map_texts(distinct, score, "digest long, log_perplexity double"), "scores")
+    counted = leaders.where("NOT base_failed").join(scores, "digest")
+    bands = store(_bands(counted, lower_reach, upper_reach), "bands")
+    measured = lookup(measured, scores, "digest", row_id="doc_id")
     measured = measured.withColumn("language", F.struct("lang"))
     return lookup(measured, bands, "language", row_id="doc_id").selectExpr(
         "doc_id",
@@ -74,7 +88,7 @@ def judge_quality(
 
 
 def _bands(measured: DataFrame, lower_reach: float, upper_reach: float) -> DataFrame:
-    """The accepted log perplexities of each language, from a histogram of all its documents."""
+    """The accepted log perplexities of each language, from a histogram of its texts."""
     histogram = measured.groupBy("lang", F.round("log_perplexity", DECIMALS).alias("value")).count()
     quartiles = histogram.groupBy("lang").agg(
         F.percentile("value", 0.25, F.col("count")).alias("first"),
