@@ -1,24 +1,32 @@
 """A word n-gram model with interpolated, modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
 Spark counts every n-gram of the corpus and derives all statistics; nothing is sampled or pruned.
-The model is small because its vocabulary is closed: the commonest words stand for themselves, and
-any other word for its shape. So the parameters alone bound its size, whatever the corpus.
+Every word that is frequent enough stands for itself, and any other word for its shape. The model
+stays in Spark tables: tasks hold a bounded head of each, and whatever else they need is joined.
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typeshift.llm.arrays import HashArray, bounds_of, mix, places
-from typeshift.llm.execution import Columns, store
+from typeshift.llm.arrays import HashArray, bounds_of, lists, places, values_of
+from typeshift.llm.execution import Batches, Columns, map_batches, map_texts, share, store
 from typeshift.llm.words import Words, count_items, split_words
-
-# The most n-grams that a model may come to hold, at twelve bytes each.
-MAX_NGRAMS = 1 << 24
+from typeshift.operators.ids import number_rows
+from typeshift.operators.joins import lookup, salted_join
+from typeshift.runtime import union_all
+
+# How many entries of a table are sent to the tasks. These bound memory, and change no result.
+BROADCAST_WORDS = 1 << 20
+BROADCAST_NGRAMS = 1 << 22
+# The other n-grams are joined in this many shards, one after the other, to need less disk.
+JOINED_SHARDS = 3
 # For counts of one, two and more, where a corpus is too small or too regular to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -63,59 +71,152 @@ class Vocabulary:
 
 
 @dataclass(frozen=True)
-class Level:
-    """One order of a model.
+class Lexicon:
+    """All words with their own token: the ``Vocabulary`` of the commonest, and any ``rest``."""
+
+    head: Broadcast
+    rest: DataFrame | None
+    size: int
+
+    def annotated(self, texts: DataFrame) -> DataFrame:
+        """``texts``, each with those of its words that are in the rest, and their tokens."""
+        if self.rest is None:
+            return texts
+        head = self.head
+
+        def find_rare(batch: pa.RecordBatch) -> Columns:
+            words = split_words(batch["text"])
+            rare = head.value.known[words.hashes] < 0
+            keys = np.repeat(batch["key"].to_numpy(), words.counts)
+            return keys[rare], words.hashes[rare].view(np.int64)
+
+        keyed = texts.withColumn("key", F.xxhash64("text"))
+        rare = store(map_texts(keyed, find_rare, "key long, word long"), "rare")
+        rare = lookup(rare, self.rest, "word", row_id="key", how="inner").groupBy("key")
+        rare = rare.agg(F.collect_set(F.struct("word", "token")).alias("rare"))
+        return keyed.join(rare.select("key", "rare.word", "rare.token"), "key", "left").drop("key")
+
 
-    ``ngrams`` gives discounted counts. ``contexts`` gives the total count after a context, and the
-    part of it that the discounts set aside for the next lower order.
+@dataclass(frozen=True)
+class Table:
+    """Figures of one order of a model, for each ``key``: an n-gram % ``modulus`` // ``divisor``.
+
+    ``missing`` names the figures, the first of them a count, and gives those of an unseen key.
     """
 
-    ngrams: HashArray
-    contexts: HashArray
+    rows: DataFrame
+    modulus: int
+    divisor: int
+    missing: dict[str, float]
+
+
+@dataclass(frozen=True)
+class Head:
+    """The part of a ``Table`` that tasks hold. It gives NaN for keys that may be in the rest."""
+
+    figures: HashArray
+    modulus: int
+    divisor: int
+
+    def __getitem__(self, ngrams: np.ndarray) -> np.ndarray:
+        return self.figures[ngrams % self.modulus // self.divisor].T
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    vocabulary: Vocabulary
-    levels: list[Level]
-
-    def probabilities(self, ngrams: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last token after its other tokens."""
-        size = self.vocabulary.size
-        probabilities = np.full(len(ngrams), 1 / size)
-        for order, level in enumerate(self.levels, 1):
-            suffixes = ngrams % size**order
-            total, set_aside = level.contexts[mix(suffixes // size)].T
-            probabilities = (level.ngrams[mix(suffixes)] + set_aside * probabilities) / total
-        return probabilities
-
-    def log_perplexities(self, words: Words) -> np.ndarray:
-        """For each text, the mean negative natural log probability of its words and its end."""
-        ngrams = pa.array(self.vocabulary.ngrams(words, len(self.levels))).dictionary_encode()
-        costs = -np.log(self.probabilities(ngrams.dictionary.to_numpy()))[ngrams.indices.to_numpy()]
-        return np.add.reduceat(costs, bounds_of(words.counts + 1)[:-1]) / (words.counts + 1)
-
-
-def train_kneser_ney(texts: DataFrame, order: int, n_words: int, min_count: int) -> KneserNeyModel:
+    """For each order from 1 up, its ``discounts`` and two ``tables``.
+
+    The first has the count of each n-gram. The second has the total count after each context, and
+    the part of it that the discounts set aside for the next lower order.
+    """
+
+    lexicon: Lexicon
+    tables: list[Table]
+    discounts: list[tuple[float, ...]]
+
+
+def train_kneser_ney(
+    texts: DataFrame, order: int, min_count: int, *, broadcast_words: int = BROADCAST_WORDS
+) -> KneserNeyModel:
     """Count a model over all ``texts``.
 
-    Its own tokens are the ``n_words`` commonest words, as far as they occur ``min_count`` times.
-    Rarer words would let it learn single texts by heart.
+    Its own tokens are all words that occur ``min_count`` times. Rarer words would let it learn
+    single texts by heart. A model whose n-grams cannot be numbered in 63 bits is refused.
     """
-    if order < 1 or (FIRST_WORD + n_words) ** order > MAX_NGRAMS:
-        raise ValueError(f"{n_words} words allow too many n-grams of order {order}")
-    vocabulary = _commonest_words(texts, n_words, min_count)
+    if order < 1:
+        raise ValueError("order must be at least 1")
+    lexicon = _frequent_words(texts, min_count, broadcast_words)
+    head, size = lexicon.head, lexicon.size
+    if size**order >= 1 << 63:
+        raise ValueError(f"{size} tokens allow too many n-grams of order {order}")
 
     def find_ngrams(batch: pa.RecordBatch) -> Columns:
-        return [vocabulary.ngrams(split_words(batch["text"]), order)]
+        return [_vocabulary_for(batch, head.value).ngrams(split_words(batch["text"]), order)]
 
-    counts, levels = count_items(texts, find_ngrams, ngram="long"), []
+    counts = count_items(lexicon.annotated(texts), find_ngrams, ngram="long")
+    tables, taken_off = [], []
     for n in range(order, 0, -1):
-        counts = store(counts, "ngrams")
-        levels.insert(0, _estimate(counts, vocabulary.size))
+        counts = store(counts.sortWithinPartitions("ngram"), "ngrams")
+        own_discounts, contexts = _estimate(counts, size)
+        taken_off.insert(0, own_discounts)
+        tables[:0] = [
+            Table(counts.withColumnRenamed("ngram", "key"), size**n, 1, {"count": 0}),
+            Table(contexts, size**n, size, {"total": 1, "set_aside": 1}),
+        ]
         if n > 1:
-            counts = _continuation_counts(counts, vocabulary.size, n - 1)
-    return KneserNeyModel(vocabulary, levels)
+            counts = _continuation_counts(counts, size, n - 1)
+    return KneserNeyModel(lexicon, tables, taken_off)
+
+
+def log_perplexities(
+    texts: DataFrame, model: KneserNeyModel, *, broadcast_ngrams: int = BROADCAST_NGRAMS
+) -> DataFrame:
+    """The ``log_perplexity`` of each ``text``, by its ``digest``, which must be unique.
+
+    That is the mean negative natural log probability of its words and its end. The figures of at
+    most ``broadcast_ngrams`` keys of each table are sent to the tasks, and all others are joined.
+    """
+    heads, rests = zip(*(_split(table, broadcast_ngrams) for table in model.tables))
+    heads, vocabulary = share(texts.sparkSession, heads), model.lexicon.head
+    taken_off, size = model.discounts, model.lexicon.size
+
+    def score_common(batch: pa.RecordBatch) -> Columns:
+        words = split_words(batch["text"])
+        ngrams = _vocabulary_for(batch, vocabulary.value).ngrams(words, len(taken_off))
+        distinct, which = np.unique(ngrams, return_inverse=True)
+        costs = _costs([head[distinct] for head in heads.value], taken_off, size)[which]
+        rare, bounds = np.flatnonzero(np.isnan(costs)), bounds_of(words.counts + 1)
+        costs[rare] = 0
+        rare = lists(ngrams[rare], np.searchsorted(rare, bounds))
+        return batch["digest"], words.counts + 1, np.add.reduceat(costs, bounds[:-1]), rare
+
+    schema = "digest long, n_tokens long, cost double, rare array<long>"
+    scored = store(map_texts(model.lexicon.annotated(texts), score_common, schema), "costs")
+    joined = {
+        number: {f"{name}{number}": unseen for name, unseen in table.missing.items()}
+        for number, table in enumerate(model.tables)
+        if rests[number] is not None
+    }
+
+    def score_rare(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            figures = [head[batch["ngram"].to_numpy()] for head in heads.value]
+            for number, columns in joined.items():
+                for figure, (name, unseen) in zip(figures[number], columns.items()):
+                    found = batch[name].fill_null(unseen).to_numpy()
+                    np.copyto(figure, found, where=np.isnan(figure))
+            costs, digests = _costs(figures, taken_off, size), batch["digest"].dictionary_encode()
+            yield digests.dictionary, np.bincount(digests.indices.to_numpy(), costs)
+
+    parts = [scored.drop("rare")]
+    for shard in range(JOINED_SHARDS if joined else 0):
+        rare = _in_shard(scored.select("digest", F.explode("rare").alias("ngram")), shard)
+        for number, columns in joined.items():
+            rest = rests[number].toDF("key", *columns)
+            rare = _with_figures(rare, model.tables[number], rest, size ** len(taken_off), shard)
+        parts.append(store(map_batches(rare, score_rare, "digest long, cost double"), "costs"))
+    costs = union_all(parts).groupBy("digest")
+    return store(costs.agg(F.expr("sum(cost) / sum(n_tokens) AS log_perplexity")), "perplexities")
 
 
 def discounts(count_of_counts: list[int]) -> tuple[float, ...]:
@@ -128,15 +229,28 @@ def discounts(count_of_counts: list[int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def _commonest_words(texts: DataFrame, n_words: int, min_count: int) -> Vocabulary:
+def _frequent_words(texts: DataFrame, min_count: int, n_broadcast: int) -> Lexicon:
     def find_words(batch: pa.RecordBatch) -> Columns:
         return [split_words(batch["text"]).hashes.view(np.int64)]
 
     counts = count_items(texts, find_words, word="long").where(F.col("count") >= min_count)
-    commonest = store(counts, "words").orderBy(F.desc("count"), "word").limit(n_words).toArrow()
-    hashes = commonest["word"].to_numpy().view(np.uint64)
-    known = HashArray.of(hashes, FIRST_WORD + np.arange(len(hashes)), missing=-1)
-    return Vocabulary(known, FIRST_WORD + len(hashes))
+    counts = store(counts.selectExpr("word", "-count AS rarity"), "words")
+    ranked = number_rows(counts, ["rarity", "word"], "rank")
+    tokens = ranked.select("word", (F.col("rank") + FIRST_WORD).alias("token"))
+    size, stop = FIRST_WORD + counts.count(), FIRST_WORD + n_broadcast
+    words, own = (c.to_numpy() for c in tokens.where(F.col("token") < stop).toArrow().columns)
+    head = Vocabulary(HashArray.of(words.view(np.uint64), own, missing=-1), size)
+    rest = tokens.where(F.col("token") >= stop) if size > stop else None
+    return Lexicon(share(texts.sparkSession, head), rest, size)
+
+
+def _vocabulary_for(batch: pa.RecordBatch, head: Vocabulary) -> Vocabulary:
+    """A vocabulary that knows every frequent word of a batch of annotated texts."""
+    if "token" not in batch.schema.names:
+        return head
+    words, firsts = np.unique(values_of(batch["word"])[0].view(np.uint64), return_index=True)
+    tokens = values_of(batch["token"])[0][firsts]
+    return Vocabulary(head.known.with_entries(words, tokens), head.size)
 
 
 def _continuation_counts(longer: DataFrame, size: int, order: int) -> DataFrame:
@@ -147,16 +261,51 @@ def _continuation_counts(longer: DataFrame, size: int, order: int) -> DataFrame:
     return suffixes.groupBy("ngram").agg(F.sum(weight).alias("count"))
 
 
-def _estimate(counts: DataFrame, size: int) -> Level:
+def _estimate(counts: DataFrame, size: int) -> tuple[tuple[float, ...], DataFrame]:
+    """The discounts of one order, and the figures of its contexts."""
     count = F.col("count")
     count_of_counts = counts.agg(*(F.count_if(count == k) for k in (1, 2, 3, 4))).first()
     one, two, more = discounts(list(count_of_counts))
     discount = F.when(count == 1, one).when(count == 2, two).otherwise(more)
-    by_ngram = counts.select("ngram", (count - discount).cast("float"))
-    by_context = counts.groupBy(F.expr(f"ngram DIV {size}")).agg(F.sum(count), F.sum(discount))
-    ngrams, discounted = (column.to_numpy() for column in by_ngram.toArrow().columns)
-    contexts, *sums = (column.to_numpy() for column in by_context.toArrow().columns)
-    return Level(
-        HashArray.of(mix(ngrams), discounted, missing=0),
-        HashArray.of(mix(contexts), np.column_stack(sums), missing=(1, 1)),
-    )
+    contexts = counts.groupBy(F.expr(f"ngram DIV {size}").alias("key"))
+    contexts = contexts.agg(F.sum(count).alias("total"), F.sum(discount).alias("set_aside"))
+    return (one, two, more), store(contexts, "contexts")
+
+
+def _split(table: Table, n_broadcast: int) -> tuple[Head, DataFrame | None]:
+    """At most ``n_broadcast`` rows of the highest counts, and the others if there are any."""
+    count, n_rows = F.col(next(iter(table.missing))), 0
+    head, rest, missing = table.rows, None, tuple(table.missing.values())
+    for value, n_equal in sorted(table.rows.groupBy(count).count().collect(), reverse=True):
+        if (n_rows := n_rows + n_equal) > n_broadcast:
+            head, rest = table.rows.where(count > value), table.rows.where(count <= value)
+            missing = (np.nan,) * len(missing)
+            break
+    keys, *figures = (column.to_numpy() for column in head.toArrow().columns)
+    figures = HashArray.of(keys, np.column_stack(figures).astype(float), missing)
+    return Head(figures, table.modulus, table.divisor), rest
+
+
+def _in_shard(ngrams: DataFrame, shard: int) -> DataFrame:
+    return ngrams.where(F.pmod(F.xxhash64("ngram"), JOINED_SHARDS) == shard)
+
+
+def _with_figures(
+    ngrams: DataFrame, table: Table, rest: DataFrame, n_possible: int, shard: int
+) -> DataFrame:
+    """The ``ngrams`` of a shard, with the figures that the ``rest`` of a table has, or nulls."""
+    if (table.modulus, table.divisor) == (n_possible, 1):
+        rest = rest.withColumnRenamed("key", "ngram")
+        return salted_join(ngrams, _in_shard(rest, shard), "ngram", "digest")
+    keyed = ngrams.withColumn("key", F.expr(f"ngram % {table.modulus} DIV {table.divisor}"))
+    return salted_join(keyed, rest, "key", "digest").drop("key")
+
+
+def _costs(figures: list[np.ndarray], taken_off: list[tuple[float, ...]], size: int) -> np.ndarray:
+    """Negative log probabilities, from the figures that each table has for some n-grams."""
+    probabilities = 1 / size
+    for (one, two, more), (count,), context in zip(taken_off, figures[::2], figures[1::2]):
+        total, set_aside = context
+        discount = np.select([count == 0, count == 1, count == 2], [0, one, two], more)
+        probabilities = (count - discount + set_aside * probabilities) / total
+    return -np.log(probabilities)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from typeshift.llm.arrays import count_between, hash_spans, mix, owners, places
 from typeshift.llm.copies import distinct_texts, leading_texts, signatures
-from typeshift.llm.execution import Columns, map_texts, share, store, texts_of
-from typeshift.llm.kneser_ney import train_kneser_ney
+from typeshift.llm.execution import Columns, map_texts, store, texts_of
+from typeshift.llm.kneser_ney import log_perplexities, train_kneser_ney
 from typeshift.llm.words import Words, is_not_space, split_words
 from typeshift.operators.joins import lookup
 
@@ -28,7 +28,6 @@ def judge_quality(
     documents: DataFrame,
     *,
     order: int = 2,
-    n_words: int = 1_000,
     min_count: int = 100,
     lower_reach: float = 3.0,
     upper_reach: float = 4.0,
@@ -65,13 +64,8 @@ def judge_quality(
     leaders = store(leading_texts(measured, "lang", "base_failed"), "leaders")
     distinct = distinct_texts(texts, measured, leaders)
 
-    model = train_kneser_ney(distinct.where("leads").select("text"), order, n_words, min_count)
-    model = share(documents.sparkSession, model)
-
-    def score(batch: pa.RecordBatch) -> Columns:
-        return batch["digest"], model.value.log_perplexities(split_words(batch["text"]))
-
-    scores = store(map_texts(distinct, score, "digest long, log_perplexity double"), "scores")
+    model = train_kneser_ney(distinct.where("leads").select("text"), order, min_count)
+    scores = log_perplexities(distinct.drop("leads"), model)
     counted = leaders.where("NOT base_failed").join(scores, "digest")
     bands = store(_bands(counted, lower_reach, upper_reach), "bands")
     measured = lookup(measured, scores, "digest", row_id="doc_id")
