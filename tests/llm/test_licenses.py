@@ -4,7 +4,7 @@ import random
 import re
 import textwrap
 from collections import defaultdict
-from itertools import chain
+from itertools import accumulate, pairwise
 
 import pytest
 
@@ -23,18 +23,37 @@ def bigrams(words):
     return set(zip(words, words[1:]))
 
 
+def matches_in(text, min_dice):
+    """(-dice, licence, start, stop) for the best template of every passage that matches."""
+    wordings = [(t.license, bigrams(w := words_in(t.text)), len(w) - 1) for t in TEMPLATES]
+    blank, words, factor = r"\n(?:[^\w\n]|_)*\n", words_in(text), (2 - min_dice) / min_dice + 1e-9
+    cuts = [
+        sorted({0, *accumulate(len(words_in(part)) for part in re.split(mark, text))})
+        for mark in ("\n|[.!?;] ", rf"{blank}|[.!?;](?=[ \r\n])", "\n", blank)
+    ]
+    units = {(0, len(words)), *(span for own in cuts for span in pairwise(own))}
+    most = factor * max(n_pairs for *_, n_pairs in wordings)
+    runs = {(a, b) for a in cuts[0] for b in cuts[0] if 0 <= b - a - 1 <= most}
+    known = set().union(*(wording for _, wording, _ in wordings))
+    for start, stop in units | runs:
+        if (ours := bigrams(words[start:stop])) & known:
+            dice, name = min(
+                (-2 * len(ours & wording) / (len(ours) + len(wording)), name)
+                for name, wording, n_pairs in wordings
+                if (start, stop) in units or stop - start - 1 <= factor * n_pairs
+            )
+            if -dice >= min_dice:
+                yield dice, name, start, stop
+
+
 def brute_force(rows, min_dice):
-    wordings = [(template.license, bigrams(words_in(template.text))) for template in TEMPLATES]
     matches = defaultdict(list)
     for doc_id, text in rows:
-        own, text = matches[doc_id], text or ""
-        splits = (re.split(mark, text) for mark in (r"\n[\W_]*?\n", "\n", "\n|[.!?;] "))
-        for words in map(words_in, chain([text], *splits)):
-            ours = bigrams(words)
-            scores = ((-2 * len(ours & w) / (len(ours) + len(w)), name) for name, w in wordings)
-            dice, name = min(scores)
-            if -dice >= min_dice:
-                own.append((dice, name, " ".join(words)))
+        own, found = matches[doc_id], list(matches_in(text or "", min_dice))
+        for dice, name, start, stop in found:
+            covered = (min(stop, b) - max(start, a) for other, _, a, b in found if other < dice)
+            if 2 * max(covered, default=0) <= stop - start:
+                own.append((dice, name, " ".join(words_in(text)[start:stop])))
     for doc_id, own in matches.items():
         dice, name, passage = min(own, default=(None, None, None))
         yield doc_id, name, dice and -dice, passage, tuple(sorted({match[1] for match in own}))
@@ -69,6 +88,19 @@ def test_wrapped_comments_are_found_and_mentions_are_not(spark):
     assert found == {0: ("GPL-2.0",), 1: ("LicenseRef-All-Rights-Reserved", "MIT"), 2: ()}
 
 
+def test_notices_that_wrap_inside_long_paragraphs_are_found(spark):
+    """The prose and the code around the notices are made up for the test."""
+    filler, code = prose(0, 99).replace("\n", ""), "\n".join(f"x{n} = f({n})" for n in range(99))
+    notice = "This work is licensed under the GNU General Public License, version 3."
+    cases = [(textwrap.fill(f"{filler}. {notice} {filler}", n), "GPL-3.0") for n in range(20, 60)]
+    for name in ("GPL-2.0", "GPL-3.0", "LGPL-3.0", "AGPL-3.0", "MIT", "Apache-2.0"):
+        header = max((t.text for t in TEMPLATES if t.license == name), key=len)
+        cases.append((f"{code}\n{textwrap.indent(textwrap.fill(header, 40), '# ')}\n{code}", name))
+    found = scanned(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    wanted = [(n, 1.0, (name,)) for n, (_, name) in enumerate(cases)]
+    assert_rows([(doc_id, dice, licenses) for doc_id, _, dice, _, licenses in found], wanted)
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert not scanned(spark, [])
 

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from typeshift.llm.execution import texts_of
 from typeshift.llm.license_templates import TEMPLATES, Template
-from typeshift.runtime import local_table
+from typeshift.runtime import constant, local_table
 
 # Rounding must never prune a template that is exactly at the threshold.
 SLACK = 1e-9
-# What ends a paragraph, a line and a sentence.
-SEPARATORS = (r"\n[^\p{L}\p{N}\n]*+\n", "\n", r"[.!?;] ")
+_BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
+# What ends a sentence or its part in one line, a sentence over many lines, a line and a paragraph.
+SEPARATORS = (r"\n|[.!?;] ", rf"{_BLANK_LINE}|[.!?;](?=[ \r\n])", "\n", _BLANK_LINE)
+# Matches are compared with each other within stretches of this many words. It changes no result.
+STRETCH_WORDS = 64
 
 
 def scan_licenses(
@@ -20,11 +23,14 @@ def scan_licenses(
 ) -> DataFrame:
     """One row for each ``doc_id`` of ``documents``, with the licences that its ``text`` states.
 
-    Every sentence, line and paragraph, and the whole text, is compared with the templates. Case,
-    punctuation, comment marks and the spelling of "licence" do not count. A passage states the
-    licence of its most similar template, if the Dice coefficient of their sets of word bigrams is
-    ``min_dice`` or more. ``licenses`` lists all that a document states, sorted. ``license``,
-    ``dice`` and the normalised ``passage`` describe its best match, and are null if it has none.
+    Every sentence, wrapped or not, every line and paragraph, and the whole text is compared with
+    the templates. So is every run of adjacent sentences or lines, up to the length at which it
+    could match the template without repeating itself. Case, punctuation, comment marks and the
+    spelling of "licence" do not count. A passage states the licence of its most similar template,
+    if the Dice coefficient of their sets of word bigrams is ``min_dice`` or more, and no better
+    match covers most of it: a notice without its last line does not state another version.
+    ``licenses`` lists all that a document states, sorted. ``license``, ``dice`` and the normalised
+    ``passage`` describe its best match, and are null if it has none.
 
     Ties go to the licence, and then the passage, that sorts first. Null and empty texts state
     nothing, and long ones are read whole. Rows that share an id, or have none, are scanned as parts
@@ -33,23 +39,8 @@ def scan_licenses(
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     wordings = _wordings(documents.sparkSession, templates, min_dice)
-    triggers = wordings.select("template", "smallest", "largest", F.explode("keys").alias("bigram"))
     texts = texts_of(documents)
-    candidates = (
-        _passages(texts)
-        .select("*", F.explode("bigrams").alias("bigram"))
-        .join(F.broadcast(triggers), "bigram")
-        .where(F.size("bigrams").between(F.col("smallest"), F.col("largest")))
-        .join(F.broadcast(wordings.select("template", "license", "wording")), "template")
-    )
-    overlap = F.size(F.array_intersect("bigrams", "wording"))
-    dice = 2 * overlap / (F.size("bigrams") + F.size("wording"))
-    passage = F.array_join("words", " ").alias("passage")
-    matches = candidates.where(dice >= min_dice)
-    matches = matches.select("doc_id", passage, "license", dice.alias("dice"))
-
-    best = F.min(F.struct(-F.col("dice"), "license", "passage", "dice")).alias("best")
-    stated = matches.groupBy("doc_id", "passage").agg(best).select("doc_id", "best.*")
+    stated = _unrivalled(_matches(_candidates(texts, wordings), min_dice))
     scanned = stated.unionByName(texts.select("doc_id"), allowMissingColumns=True)
     best = F.min(F.when(F.col("dice").isNotNull(), F.struct(*stated.columns[1:]))).alias("best")
     licenses = F.sort_array(F.collect_set("license")).alias("licenses")
@@ -58,14 +49,13 @@ def scan_licenses(
 
 
 def _wordings(spark: SparkSession, templates: Sequence[Template], min_dice: float) -> DataFrame:
-    """Each template's bigrams, and two tests that a passage must pass to be compared with it.
+    """Each template's bigrams, and what a passage must have to be compared with it.
 
-    A passage can reach ``min_dice`` only if it has from ``smallest`` to ``largest`` bigrams and
-    shares at least ``smallest``. So it must hold one of any ``size - smallest + 1`` of them. The
-    longest are taken as these ``keys``, because ordinary prose seldom has them.
+    A passage can reach ``min_dice`` only if it shares at least ``smallest`` bigrams. So it must
+    hold one of any ``size - smallest + 1`` of them. The longest are taken as these ``keys``,
+    because ordinary prose seldom has them. A run has at most ``max_words`` words.
     """
-    rows = [(number, *template) for number, template in enumerate(templates)]
-    table = local_table(spark, rows, "template int, license string, text string")
+    table = local_table(spark, templates, "license string, text string")
     words = _words(_normalised(F.col("text")))
     longest_first = _pairs(
         words, lambda a, b: F.struct(-F.length(a) - F.length(b), F.xxhash64(a, b).alias("bigram"))
@@ -74,37 +64,87 @@ def _wordings(spark: SparkSession, templates: Sequence[Template], min_dice: floa
     size, ratio = F.size("wording"), min_dice / (2 - min_dice)
     smallest = F.ceil(size * ratio - SLACK).cast("int")
     return table.select(
-        "template",
         "license",
         "wording",
         smallest.alias("smallest"),
-        F.floor(size / ratio + SLACK).alias("largest"),
+        (F.floor((F.size(words) - 1) / ratio + SLACK) + 1).alias("max_words"),
         F.slice("wording", 1, size - smallest + 1).alias("keys"),
     )
 
 
-def _passages(texts: DataFrame) -> DataFrame:
-    """The ``words`` and distinct ``bigrams`` of each sentence, line, paragraph and whole text."""
-
-    def nested(text: Column, level: int = 0) -> Column:
-        if level == len(SEPARATORS):
-            return _words(text)
-        return F.transform(F.split(text, SEPARATORS[level]), lambda part: nested(part, level + 1))
-
-    def listed(parts: Column, depth: int = len(SEPARATORS)) -> Column:
-        """The words of everything within ``parts``, and of all parts together if they are many."""
-        within, together = parts, parts
-        if depth > 1:
-            within = F.flatten(F.transform(parts, lambda part: listed(part, depth - 1)))
-        for _ in range(depth):
-            together = F.flatten(together)
-        return F.when(F.size(parts) > 1, F.array_append(within, together)).otherwise(within)
-
-    text = _normalised(F.col("text").cast("string"))
-    paragraphs = texts.select("doc_id", _once(nested(text)).alias("paragraphs"))
-    passages = paragraphs.select("doc_id", F.explode(listed(F.col("paragraphs"))).alias("words"))
-    bigrams = F.array_distinct(_pairs(F.col("words"), lambda a, b: F.xxhash64(a, b)))
-    return passages.select("*", _once(bigrams).alias("bigrams"))
+def _candidates(texts: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Each text's ``words``, ``bigrams`` and ``cuts``, beside each template that it may hold."""
+    rows = [row.asDict() for row in wordings.where("smallest > 0").collect()]
+    known = constant(sorted({bigram for row in rows for bigram in row["wording"]}), "array<long>")
+
+    def may_match(template: Column) -> Column:
+        overlap = F.size(F.array_intersect(template.wording, "shared"))
+        return (F.size("shared") >= template.smallest) & (overlap >= template.smallest)
+
+    possible = F.filter(constant(rows, f"array<{wordings.schema.simpleString()}>"), may_match)
+    return (
+        texts.select("doc_id", _once(_normalised(F.col("text").cast("string"))).alias("text"))
+        .withColumn("words", _once(_words(F.col("text"))))
+        .withColumn("bigrams", _once(_pairs(F.col("words"), lambda a, b: F.xxhash64(a, b))))
+        .withColumn("shared", _once(F.array_intersect("bigrams", known)))
+        .withColumn("possible", _once(possible))
+        .where("size(possible) > 0")
+        .withColumn("cuts", _once(F.array(*(_cuts(F.col("text"), mark) for mark in SEPARATORS))))
+        .withColumn("digest", F.xxhash64("text"))
+        .select("doc_id", "digest", "words", "bigrams", "cuts", F.inline("possible"))
+    )
+
+
+def _cuts(text: Column, separator: str) -> Column:
+    """How many words precede each part of a text, and at last how many it has."""
+    sizes = F.transform(F.split(text, separator), lambda part: F.size(_words(part)))
+    return F.aggregate(
+        F.array_remove(sizes, 0),
+        F.array(F.lit(0)),
+        lambda cuts, size: F.array_append(cuts, F.element_at(cuts, -1) + size),
+    )
+
+
+def _matches(candidates: DataFrame, min_dice: float) -> DataFrame:
+    """The passages that match, from word ``start`` up to ``stop``. Each is found from a key."""
+    places = "filter(sequence(0, size(bigrams) - 1), n -> array_contains(keys, bigrams[n]))"
+    # A run belongs to its first key, so that it is compared only once.
+    earliest = "greatest(get(places, number - 1) + 1, place + 2 - max_words)"
+    runs = f"""flatten(transform(
+        filter(cuts[0], start -> start <= place AND start >= {earliest}),
+        start -> transform(
+            filter(cuts[0], stop -> stop >= place + 2 AND stop <= start + max_words),
+            stop -> named_struct('start', start, 'stop', stop))))"""
+    enclosing = """transform(array_append(cuts, array(0, size(words))), own -> named_struct(
+        'start', array_max(filter(own, cut -> cut <= place)),
+        'stop', array_min(filter(own, cut -> cut > place))))"""
+    spans = f"flatten(transform(places, (place, number) -> concat({runs}, {enclosing})))"
+    own = "array_distinct(slice(bigrams, span.start + 1, span.stop - span.start - 1))"
+    dice = f"2 * size(array_intersect({own}, wording)) / (size({own}) + size(wording))"
+    scored = f"transform(array_distinct({spans}), span -> struct(span AS span, {dice} AS dice))"
+
+    def described(match: Column) -> Column:
+        start, stop = match.span.start, match.span.stop
+        passage = F.array_join(F.slice("words", start + 1, stop - start), " ").alias("passage")
+        return F.struct(start.alias("start"), stop.alias("stop"), passage, match.dice.alias("dice"))
+
+    matches = F.transform(F.filter(F.expr(scored), lambda match: match.dice >= min_dice), described)
+    candidates = candidates.withColumn("places", _once(F.expr(places)))
+    return candidates.select("doc_id", "digest", "license", F.inline(matches))
+
+
+def _unrivalled(matches: DataFrame) -> DataFrame:
+    """The best match of each passage, unless a better one covers more than half of its words."""
+    best = F.expr("min(struct(-dice AS rank, license, passage, dice)) AS best")
+    passages = matches.groupBy("doc_id", "digest", "start", "stop").agg(best)
+    stretch = F.expr(f"explode(sequence(start DIV {STRETCH_WORDS}, stop DIV {STRETCH_WORDS}))")
+    near = passages.withColumn("stretch", stretch).groupBy("doc_id", "digest", "stretch")
+    near = near.agg(F.collect_list(F.struct("start", "stop", "best")).alias("near"))
+    # Whatever covers most of a passage covers its middle, so it is judged in that stretch.
+    kept = f"""filter(near, own -> (own.start + own.stop) DIV {2 * STRETCH_WORDS} = stretch
+        AND NOT exists(near, rival -> rival.best.dice > own.best.dice AND own.stop - own.start
+            < 2 * (least(own.stop, rival.stop) - greatest(own.start, rival.start))))"""
+    return near.selectExpr("doc_id", f"inline({kept}.best)")
 
 
 def _once(value: Column) -> Column:
