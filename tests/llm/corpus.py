@@ -16,7 +16,7 @@ from typeshift.runtime import local_table
 # Extra columns of the input that are named like the operators' own.
 CLASHING = """
     row key id piece node size weight spans data score kept rejected leads length offset count root
-    component_id n_words ids words license group
+    component_id n_words ids words license group tree hash leaf rank proof item n normaliser query
 """.split()
 
 ODD_TEXTS = [
@@ -76,6 +76,6 @@ def components(ids: list, linked: Callable[[int, int], bool]) -> tuple[list, lis
 
 def run_sql(folder: str, name: str) -> list[tuple]:
     with duckdb.connect() as connection:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "benchmark"):
             connection.read_parquet(str(Path(folder, f"{table}.parquet"))).create_view(table)
         return connection.sql(equivalent_sql(name)).fetchall()
