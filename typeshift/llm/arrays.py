@@ -38,6 +38,12 @@ def places(counts: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], counts)
 
 
+def spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """So many consecutive indexes from each start, end to end."""
+    bounds = bounds_of(counts)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)
+
+
 def count_between(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many flags are set from each bound to the next."""
     return np.diff(np.searchsorted(np.flatnonzero(flags), bounds))

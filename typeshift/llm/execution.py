@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from typeshift.runtime import estimated_bytes, materialize, setting, spread
+from typeshift.runtime import Item, estimated_bytes, materialize, setting, spread
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -87,6 +87,20 @@ def text_slices(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Batches:
             yield batch.slice(start, stop - start)
 
 
+def gathered(
+    items: Iterable[Item], size_of: Callable[[Item], int], size: int
+) -> Iterator[list[Item]]:
+    """Consecutive items in lists, each closed by the item with which it reaches ``size``."""
+    held, total = [], 0
+    for item in items:
+        held.append(item)
+        if (total := total + size_of(item)) >= size:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
+
+
 def sorted_groups(batches: Batches, *keys: str) -> Iterator[tuple[tuple, Batches]]:
     """Each value of the integer ``keys``, by which rows are sorted, and a stream of its rows."""
 
