@@ -15,12 +15,16 @@ from typeshift.llm.licenses import scan_licenses
 from typeshift.llm.lm_scoring import score_documents, train_language_model
 from typeshift.llm.packing import cut_into_pieces, pack_pieces
 from typeshift.llm.quality import judge_quality
+from typeshift.llm.search import search
+from typeshift.llm.search_index import build_index
+from typeshift.llm.sentence_pieces import PieceCodec, encode_pieces
 from typeshift.llm.substring_dedup import remove_repeats
 from typeshift.llm.tokenizing import tokenizer_path
 from typeshift.llm.toxicity import score_toxicity, train_toxicity
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -113,6 +117,25 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, to review for contamination."""
+    index = build_index(read_table(spark, data_dir, "documents"))
+    return search(index, read_table(spark, data_dir, "benchmark"))
+
+
+def sentence_piece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Digests of every document's SentencePiece ids, and of the text that they decode to."""
+    codec = PieceCodec(tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    return encode_pieces(read_table(spark, data_dir, "documents"), codec, decode=True).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(concat_ws(',', cast(ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
 def _fold(n_folds: int) -> Column:
     """A repeatable split of the documents by their ids. Those without an id are in no fold."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds, F.lit(-1))
