@@ -1,5 +1,6 @@
 """Reading exports, publishing snapshots, and backups."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,8 @@ import pytest
 from tests.support.tables import assert_rows, frame, write_rows
 from typeshift import Layout, back_up, open_snapshot, read_repository, restore, write_repository
 from typeshift.errors import JVM_ERRORS, BackupError, CommitError, RepositoryError
-from typeshift.runtime import drop_scratch_tables, materialize, new_folder
+from typeshift.runtime import drop_scratch_tables, materialize, new_folder, release, setting
+from typeshift.sources import files
 from typeshift.sources.backup import fingerprints
 
 ROWS = [("a", 1, "A"), ("a", 1, "A"), ("b", None, None)]
@@ -110,3 +112,23 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RepositoryError, match="spark.checkpoint.dir"):
         new_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given = spark.read.parquet(f"{tmp_path}/given")
+    kept, released = materialize(given, "kept"), materialize(given, "released")
+    release(given, kept.select("id"), released)
+    assert given.count() == kept.count() == 3
+    assert not files.exists(spark, released.inputFiles()[0])
+
+
+def test_overlapping_changes_of_a_setting_leave_the_original(spark):
+    key = "spark.sql.shuffle.partitions"
+    original, first, second = spark.conf.get(key), ExitStack(), ExitStack()
+    first.enter_context(setting(spark, key, "3"))
+    second.enter_context(setting(spark, key, "5"))
+    first.close()
+    assert spark.conf.get(key) == "5"
+    second.close()
+    assert spark.conf.get(key) == original

@@ -5,12 +5,14 @@ import json
 import re
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial, reduce
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -31,6 +33,10 @@ MIN_TASK_BYTES = 384 * 1024
 MAX_TASK_BYTES = 128 * 1024 * 1024
 
 _scratch_tables: list[str] = []
+_scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# For each changed setting, the session's own value and then those of the open blocks.
+_settings: dict[tuple[SparkSession, str], list[str]] = {}
+_settings_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,7 +71,20 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     path = new_folder(frame.sparkSession, f"scratch-{label}")
     _scratch_tables.append(path)
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _scratch_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again.
+
+    Only the very frames that ``materialize`` returned count. Any other is left alone.
+    """
+    for table in tables:
+        if folder := _scratch_paths.pop(table, None):
+            system, path = hadoop_path(table.sparkSession, folder)
+            system.delete(path, True)
 
 
 def drop_scratch_tables(spark: SparkSession) -> None:
@@ -77,14 +96,22 @@ def drop_scratch_tables(spark: SparkSession) -> None:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a setting of the session for the queries that start inside the block."""
-    previous = spark.conf.get(key)
-    spark.conf.set(key, value)
+    """Change a setting of the session for the queries that start inside the block.
+
+    Blocks of several threads may overlap. The session's own value returns when the last one ends.
+    """
+    with _settings_lock:
+        values = _settings.setdefault((spark, key), [spark.conf.get(key)])
+        spark.conf.set(key, value)
+        values.append(value)
     try:
         yield
     finally:
-        if previous != value:
-            spark.conf.set(key, previous)
+        with _settings_lock:
+            del values[values.index(value, 1)]
+            spark.conf.set(key, values[-1])
+            if len(values) == 1:
+                del _settings[spark, key]
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
