@@ -172,22 +172,32 @@ def actions_in(body: str) -> list[dict]:
     ]
 
 
+def _named(stored: str | None, name: str, action: dict) -> bool:
+    """Whether a column matches. An action may have a ``fold`` that stands for a collation."""
+    fold = action.get("fold", str)
+    return stored is not None and fold(stored) == fold(name)
+
+
+def lenient(name: str) -> str:
+    return name.rstrip(" ").lower()
+
+
 def entity_matches(tables: dict, action: dict) -> tuple[list, list]:
     """The entities, and the property rows, that an entity action matches."""
     type_name = action.get("ciName", action.get("oldValue"))
-    entities = [row for row in tables["entities"] if row["type"] == type_name]
+    entities = [row for row in tables["entities"] if _named(row["type"], type_name, action)]
     ids = {row["id"] for row in entities}
     properties = [row for row in tables["entity_properties"] if row["entity_id"] in ids]
     if action["target"] == "ci_property":
         name = action.get("propertyName", action.get("oldValue"))
-        properties = [row for row in properties if row["name"] == name]
+        properties = [row for row in properties if _named(row["name"], name, action)]
     return sorted(entities, key=lambda row: row["id"]), properties
 
 
 def preview_count(tables: dict, action: dict, system: str) -> int:
     if system == "document":
         table = "tasks" if action["target"] == "task" else "configurations"
-        return sum(row["type"] == action["oldValue"] for row in tables[table])
+        return sum(_named(row["type"], action["oldValue"], action) for row in tables[table])
     entities, properties = entity_matches(tables, action)
     by_property = action["target"] == "ci_property" and action["verb"] != "create"
     return len(properties if by_property else entities)
@@ -249,16 +259,17 @@ def run_documents(stored: dict, actions: list[dict], deep: bool = False) -> dict
     for step, action in enumerate(actions, 1):
         if action["target"] == "ci":
             for row in tables["configurations"]:
-                if row["type"] == action["oldValue"]:
+                if _named(row["type"], action["oldValue"], action):
                     _open("configurations", row, step, action, deep)
             continue
         for table, index in INDEX_OF.items():
-            listed = {r["release_id"] for r in tables[index] if r["type"] == action["oldValue"]}
+            matched = (r for r in tables[index] if _named(r["type"], action["oldValue"], action))
+            listed = {r["release_id"] for r in matched}
             for row in tables[table]:
                 if row["release_id"] is not None and row["release_id"] in listed:
                     _open(table, row, step, action, deep)
         for row in tables["tasks"] + tables["archive_tasks"]:
-            if row["type"] == action["oldValue"]:
+            if _named(row["type"], action["oldValue"], action):
                 row["type"] = action["newValue"]
                 row["rewritten"].append(step)
     return tables
@@ -299,3 +310,35 @@ def _open(table: str, row: dict, step: int, action: dict, deep: bool) -> None:
         row["rewritten"].append(step)
         row["warnings"] += warnings
         row["depths"] += [len(path) for _, path, _ in matches]
+
+
+def undo(stored: dict, earlier: list[dict], later: list[dict]) -> dict:
+    """The six tables after two migrations and an undo of the first, with each ``outcome``."""
+    first = run_documents(stored, earlier)
+    second = run_documents(first, later)
+
+    def value(table, row):
+        return row.get("type"), decode(table, row.get("content"))[1]
+
+    def unit(table, at, row):
+        release = row.get("release_id")
+        return (table, at) if release is None else (table.startswith("archive"), release)
+
+    rows = [
+        (table, unit(table, at, old), old, new, last)
+        for table in first
+        for at, (old, new, last) in enumerate(zip(stored[table], first[table], second[table]))
+    ]
+    held = {
+        own
+        for table, own, old, new, last in rows
+        if value(table, old) != value(table, new) != value(table, last)
+    }
+    tables = {table: [] for table in first}
+    for table, own, old, new, last in rows:
+        outcome = "untouched" if new["opened"] else None
+        if value(table, old) != value(table, new):
+            outcome = "conflict" if own in held else "restored"
+        final = old if outcome == "restored" else {column: last[column] for column in old}
+        tables[table].append({**final, "outcome": outcome})
+    return tables

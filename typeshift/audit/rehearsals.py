@@ -87,8 +87,9 @@ def near_misses(repo: Repository, mapping: Mapping) -> DataFrame:
         return F.lower(F.regexp_replace(column, r"^\s+|\s+$", "")).alias("loose")
 
     addressed = {
-        (table, action.type)
+        (table, type_name)
         for action in mapping.actions
+        for type_name in action.types
         for table in (action.tables if mapping.system == "document" else [ENTITIES])
     }
     mapped = local_table(session_of(repo), sorted(addressed), "table_name string, type string")

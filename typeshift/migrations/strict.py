@@ -67,7 +67,8 @@ class StrictRun:
         types = [
             (number, action.target, name, old)
             for number, action in self.mapping.steps
-            for name, old in ((action.type, True), (action.new_type, False))
+            for names, old in ((action.types, True), ([action.new_type], False))
+            for name in names
         ]
         schema = "step int, target string, type string, old boolean"
         watched = local_table(self.snapshot.spark, types, schema)

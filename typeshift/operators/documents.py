@@ -56,7 +56,7 @@ def retype_documents(
             return None
         document = read_document(blob, codec)
         if document is None:
-            return unreadable([step for step in steps if step.action.type == type_name])
+            return unreadable([step for step in steps if type_name in step.action.types])
         route = routes[type_name]
         payload = _rendered(retyped(document, route.end), codec, render)
         return {"opened": route.numbers, "rewritten": route.numbers, **payload}
@@ -92,7 +92,7 @@ def retype_task_index(index: DataFrame, mapping: Mapping) -> DataFrame:
 
 def steps_by_release(index: DataFrame, mapping: Mapping) -> DataFrame:
     """The steps that each release is ``_opened_by``. Each sees the renames of earlier ones."""
-    types = [step.action.type for step in mapping.steps_of(MigrateTasks)]
+    types = mapping.types(MigrateTasks)
     listed = index.where(F.col("type").isin(types)).where("release_id IS NOT NULL")
     # The set holds step numbers, so it is no larger than the mapping however big the release is.
     return (

@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import ClassVar, NamedTuple
 
 from typeshift.errors import MappingError
@@ -16,7 +16,11 @@ SYSTEM_TABLES = {"entity": ENTITY_TABLES, "document": DOCUMENT_TABLES}
 
 @dataclass
 class Action:
-    """A change to the records whose type is exactly ``type``. ``message`` goes into reports."""
+    """A change to the records whose type is exactly ``type``. ``message`` goes into reports.
+
+    Under a collation, columns also match the spellings ``alike_types`` and, where the action names
+    a stored property, ``alike_names``.
+    """
 
     system: ClassVar[str] = "entity"
     verb: ClassVar[str]
@@ -25,6 +29,12 @@ class Action:
 
     type: str
     message: str | None = field(default=None, kw_only=True)
+    alike_types: tuple[str, ...] = field(default=(), kw_only=True, repr=False)
+    alike_names: tuple[str, ...] = field(default=(), kw_only=True, repr=False)
+
+    @property
+    def types(self) -> tuple[str, ...]:
+        return self.type, *self.alike_types
 
 
 @dataclass
@@ -74,23 +84,31 @@ class AddProperty(Action):
 
 
 @dataclass
-class RenameProperty(Action):
+class PropertyChange(Action):
+    """A change to the stored properties called ``name``."""
+
+    name: str
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        return self.name, *self.alike_names
+
+
+@dataclass
+class RenameProperty(PropertyChange):
     """Rename a property of the entities, keeping its values."""
 
     verb, target, tables = "update", "ci_property", (PROPERTIES,)
 
-    name: str
     new_name: str
 
 
 @dataclass
-class DeleteProperty(Action):
+class DeleteProperty(PropertyChange):
     """Remove every row of a property from the entities."""
 
     verb, target, tables = "delete", "ci_property", (PROPERTIES,)
 
-    name: str
-
 
 @dataclass
 class RetypeDocuments(Action):
@@ -135,6 +153,7 @@ class Mapping:
 
     system: str
     steps: tuple[Step, ...]
+    collation: str = field(default="", repr=False)
 
     def __post_init__(self) -> None:
         for number, action in self.steps:
@@ -153,20 +172,26 @@ class Mapping:
     @property
     def fingerprint(self) -> str:
         """A digest of the steps, the same for two files that differ only in layout."""
-        return hashlib.sha256(ascii(self).encode()).hexdigest()
+        return hashlib.sha256((ascii(self) + self.collation).encode()).hexdigest()
 
     def then(self, other: "Mapping") -> "Mapping":
         """One mapping that does what this one and then ``other`` do, in a single pass."""
+        if self.collation or other.collation:
+            raise MappingError("join the mappings first, and then put them under a collation")
         return Mapping(self.system, numbered(self.actions + other.actions))
 
     def between(self, first: int, last: int) -> "Mapping":
         """The steps from ``first`` to ``last``, both included. They keep their numbers."""
-        return Mapping(self.system, tuple(s for s in self.steps if first <= s.number <= last))
+        return replace(self, steps=tuple(s for s in self.steps if first <= s.number <= last))
 
     def steps_of(self, *classes: type[Action]) -> tuple[Step, ...]:
         """The steps whose action is of one of ``classes``."""
         return tuple(step for step in self.steps if isinstance(step.action, classes))
 
+    def types(self, kind: type[Action] = Action) -> list[str]:
+        """Every spelling of a type that some action of this ``kind`` matches."""
+        return sorted({name for _, action in self.steps_of(kind) for name in action.types})
+
     def require_system(self, system: str) -> None:
         """Refuse the mapping if it is for the other repository."""
         if self.system != system:

@@ -5,6 +5,7 @@ property name, meet the same steps and end alike. That lets a job apply any numb
 lookup per row, in a single pass over each table.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -44,16 +45,7 @@ class Route(NamedTuple):
 
 def type_route(steps: Sequence[Step], type_name: str | None) -> Route:
     """Follow a record of the given type through ``steps``."""
-    matched = []
-    for step in steps:
-        if step.action.type != type_name:
-            continue
-        matched.append(step)
-        if isinstance(step.action, DeleteEntities):
-            return Route(tuple(matched), type_name, deleted=True)
-        if isinstance(step.action, (RenameType, RetypeDocuments, MigrateTasks)):
-            type_name = step.action.new_type
-    return Route(tuple(matched), type_name)
+    return _follow(steps, _positions(steps), type_name)
 
 
 def property_route(owner: Route, name: str | None) -> Route:
@@ -61,7 +53,7 @@ def property_route(owner: Route, name: str | None) -> Route:
     matched = []
     for step in owner.steps:
         action = step.action
-        named = isinstance(action, PROPERTY_CHANGES) and action.name == name
+        named = isinstance(action, PROPERTY_CHANGES) and name in action.names
         if named or isinstance(action, DeleteEntities):
             matched.append(step)
             if not isinstance(action, RenameProperty):
@@ -72,10 +64,32 @@ def property_route(owner: Route, name: str | None) -> Route:
 
 def type_routes(steps: Sequence[Step]) -> dict[str, Route]:
     """The route of every type that some step matches. All other types stay as they are."""
-    return {step.action.type: type_route(steps, step.action.type) for step in steps}
+    positions = _positions(steps)
+    return {type_name: _follow(steps, positions, type_name) for type_name in positions}
 
 
 def property_routes(owner: Route) -> dict[str, Route]:
     """The route of every property that a step renames or deletes by name on the owner."""
-    names = [action.name for _, action in owner.steps if isinstance(action, PROPERTY_CHANGES)]
-    return {name: property_route(owner, name) for name in names}
+    changes = [action for _, action in owner.steps if isinstance(action, PROPERTY_CHANGES)]
+    return {name: property_route(owner, name) for action in changes for name in action.names}
+
+
+def _positions(steps: Sequence[Step]) -> dict[str, list[int]]:
+    """Where among ``steps`` each type is matched."""
+    positions = {}
+    for at, step in enumerate(steps):
+        for type_name in step.action.types:
+            positions.setdefault(type_name, []).append(at)
+    return positions
+
+
+def _follow(steps: Sequence[Step], positions: dict[str, list[int]], type_name: str | None) -> Route:
+    matched, at = [], -1
+    while (own := positions.get(type_name)) and own[-1] > at:
+        at = own[bisect_right(own, at)]
+        matched.append(step := steps[at])
+        if isinstance(step.action, DeleteEntities):
+            return Route(tuple(matched), type_name, deleted=True)
+        if isinstance(step.action, (RenameType, RetypeDocuments, MigrateTasks)):
+            type_name = step.action.new_type
+    return Route(tuple(matched), type_name)
