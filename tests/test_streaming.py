@@ -21,7 +21,6 @@ from typeshift import (
     open_snapshot,
 )
 from typeshift.errors import ResumeError
-from typeshift.sources import snapshots
 from typeshift.sources.snapshots import Snapshot
 from typeshift.streaming import exports, write_log
 from typeshift.streaming.sink import read_arrivals
@@ -100,14 +99,14 @@ def test_a_write_counts_once_however_late_or_often_it_arrives(spark, deliver):
     second = [first[0], (2, "update", early, 1, "Old"), (3, "update", early, 1, "Known")]
     declared = frame(spark, "plugin_types", [("Known", "entity", []), ("Old", "task", [])])
     result = deliver("entity_changes", first, second, write_log.start_retired_type_watch, declared)
-    assert_rows(result["retired_type_writes"], [(early, "Old", 1, 1, 2), (late, "Old", 0, 1, 9)])
-    # The second batch left the other day's slice where it was.
-    assert len({Path(folder).parent for folder in result.folders("retired_type_writes")}) == 2
+    wanted = [(early, "Old", 1, 1, 2), (late, "Old", 0, 1, 9)]
+    assert_rows(write_log.current_counts(result), wanted)
+    # The second batch did not write the other day's count again.
+    assert_rows(result["updated_counts"].select("hour_start"), [(early,), (late,), (early,)])
     assert "RocksDB" in Path(result.root, "_stream", "offsets", "1").read_text()
 
 
-def test_the_rows_written_for_a_batch_do_not_grow_with_the_log(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(snapshots, "MERGED_FOLDERS", 3)
+def test_the_rows_written_for_a_batch_do_not_grow_with_the_log(spark, tmp_path):
     for n in range(10):
         changes = [(2 * n, "insert", None, 100 + n, "A"), (2 * n + 1, "update", None, 1, f"T{n}")]
         write_rows(tmp_path / "in" / f"{n}.parquet", "entity_changes", changes)
@@ -116,9 +115,9 @@ def test_the_rows_written_for_a_batch_do_not_grow_with_the_log(spark, tmp_path,
     write_log.start_catch_up(log, entities, mapping, f"{tmp_path}/out").awaitTermination()
 
     result = open_snapshot(spark, f"{tmp_path}/out")
-    written = [len(pq.read_table(part)) for part in tmp_path.glob("out/*/changed_entities.parquet")]
+    written = [len(pq.read_table(part)) for part in tmp_path.glob("out/changed_entities/*/*")]
     assert written == [2] * 10
-    assert [len(pq.read_table(part)) for part in result.folders("changed_entities")] == [10, 2]
+    assert len(result.folders("changed_entities")) == len(result.state["runs"]) == 1
     wanted = [(1, "T9"), *((100 + n, "B") for n in range(10))]
     assert_rows(write_log.current_entities(result).select("id", "type"), wanted)
 

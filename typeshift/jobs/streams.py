@@ -64,7 +64,7 @@ def stream_retired_type_writes(
     log = _arrivals(spark, data_dir, "entity_changes")
     plugin_types = read_table(spark, data_dir, "plugin_types")
     write_log.start_retired_type_watch(log, plugin_types, target).awaitTermination()
-    return open_snapshot(spark, target)["retired_type_writes"]
+    return write_log.publish_counts(spark, target)[write_log.RETIRED_WRITES]
 
 
 def _arrivals(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -51,8 +51,9 @@ DOCUMENT_TABLES = LIVE_TABLES + ARCHIVE_TABLES
 INDEX_TABLES = ("tasks", "archive_tasks")
 TASK_PAYLOAD_TABLES = ("releases", "task_backups", "archive_releases")
 
-# What a document migration did to a row of a payload table, and to a row of an index.
-MARK_COLUMNS = ("_outcome", "_steps")
+# What a document migration did to a row of a payload table, and to a row of an index; and what a
+# repair did to a row.
+MARK_COLUMNS = ("_outcome", "_steps", "_repair")
 
 
 def session_of(repo: Repository) -> SparkSession:

@@ -13,20 +13,15 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from typeshift.errors import RepositoryError
-from typeshift.runtime import concurrently, local_table
+from typeshift.runtime import concurrently, local_table, quoted
 from typeshift.schema import MARK_COLUMNS, Repository, key_of
 from typeshift.sources import files
 from typeshift.sources.buckets import read_bucketed, write_bucketed
 
-Merge = Callable[[DataFrame], DataFrame]
-
-# This many appended folders are merged into one, and this many of those in turn.
-MERGED_FOLDERS = 16
-
 _MANIFESTS = "_versions"
 _MANIFEST_NAME = re.compile(r"([0-9]+)\.json")
 
@@ -54,12 +49,20 @@ class Snapshot:
     def __getitem__(self, name: str) -> DataFrame:
         return self.with_marks(name).drop(*MARK_COLUMNS)
 
-    def with_marks(self, name: str, last_part: bool = False) -> DataFrame:
-        """A table, or only the rows appended last, with any marks of a document migration."""
+    def with_marks(self, name: str) -> DataFrame:
+        """A table, with any marks that a document migration or a repair left on its rows."""
         if name not in self:
             raise RepositoryError(f"version {self.version} of {self.root} has no table {name}")
-        parts = self.tables[name]["parts"]
-        return self._read(name, parts[-1:] if last_part else parts)
+        entry, folders = self.tables[name], self.folders(name)
+        schema = StructType.fromJson(entry["schema"])
+        if not folders:
+            return local_table(self.spark, [], schema)
+        if n_buckets := entry.get("buckets"):
+            return read_bucketed(self.spark, folders[0], schema, key_of(name), n_buckets)
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        if "partitions" in entry:
+            return rows.where(entry["partitions"]).select(*map(quoted, schema.names))
+        return rows
 
     def read(self, *names: str) -> Repository:
         """The named tables, or all of them."""
@@ -69,10 +72,16 @@ class Snapshot:
         """The plain Parquet folders that make up a table, for other tools to read."""
         return [f"{self.root}/{part}" for part in self.tables[name]["parts"]]
 
-    def stage(self, replace: Repository | None = None, append: Repository | None = None) -> Self:
+    def stage(
+        self,
+        replace: Repository | None = None,
+        append: Repository | None = None,
+        watch: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows,
+    ) -> Self:
         """Write tables for the next version, which stays invisible until it is committed.
 
-        Tables that are neither replaced nor appended to carry over without being copied.
+        Tables that are neither replaced nor appended to carry over without being copied. ``watch``
+        may observe the rows of each table, after any shuffle, as they go into its files.
         """
         append = append or {}
         frames = (replace or {}) | append
@@ -86,12 +95,11 @@ class Snapshot:
                 # A later version is made from the one before, so its rows are in place already.
                 if "buckets" not in self.tables.get(name, {}):
                     rows = rows.repartition(n_buckets, key)
-                write_bucketed(rows, f"{self.root}/{part}", key, n_buckets)
+                write_bucketed(watch(name, rows), f"{self.root}/{part}", key, n_buckets)
                 return entry | {"buckets": n_buckets}
-            frames[name].write.parquet(f"{self.root}/{part}")
+            watch(name, frames[name]).write.parquet(f"{self.root}/{part}")
             if name in append and name in self:
                 entry["parts"] = [*self.tables[name]["parts"], part]
-                entry["appends"] = self.tables[name].get("appends", 0) + 1
             return entry
 
         return staged._with_tables(concurrently(self.spark, write, frames))
@@ -103,37 +111,17 @@ class Snapshot:
         """
         return dataclasses.replace(self, buckets=buckets | self.buckets)
 
-    def compact(self, name: str, merge: Merge | None = None) -> Self:
-        """Stage the merging of a table's newest folders, if that is due after its latest append.
+    def including(self, name: str, schema: StructType, folder: str, partitions: str) -> Self:
+        """Stage a partitioned ``folder`` under the root, which the caller writes, as a table.
 
-        Folders are merged like the digits of a counter carry. Their number, and how often a row is
-        written, thus grow only with the logarithm of the appends. ``merge`` may reduce the rows.
+        Readers see only the partitions that meet the condition ``partitions``.
         """
-        entry, n_merged = self.tables[name], 1
-        n_appends = entry.get("appends", 1)
-        while n_appends % MERGED_FOLDERS == 0:
-            n_appends, n_merged = n_appends // MERGED_FOLDERS, n_merged + MERGED_FOLDERS - 1
-        if n_merged == 1:
-            return self
-        staged, rows = self._next_version(), self._read(name, entry["parts"][-n_merged:])
-        part = f"{staged.staged_in}/{name}-merged.parquet"
-        (merge(rows) if merge else rows).write.parquet(f"{self.root}/{part}")
-        return staged._with_tables({name: entry | {"parts": [*entry["parts"][:-n_merged], part]}})
+        entry = {"schema": schema.jsonValue(), "parts": [folder], "partitions": partitions}
+        return self._next_version()._with_tables({name: entry})
 
-    def upsert(self, name: str, rows: DataFrame, slice_no: Column, merge: Merge) -> Self:
-        """Stage a table with ``rows`` merged into it, rewriting only the slices that they are in.
-
-        ``slice_no`` gives each row one of a small, fixed set of whole numbers.
-        """
-        touched = [f"slice={number}" for (number,) in rows.select(slice_no).distinct().collect()]
-        entry, staged = self.tables[name], self._next_version()
-        stale = [part for part in entry["parts"] if part.rpartition("/")[2] in touched]
-        merged = merge(self._read(name, stale).unionByName(rows)).withColumn("slice", slice_no)
-        folder = f"{staged.staged_in}/{name}.parquet"
-        merged.write.partitionBy("slice").parquet(f"{self.root}/{folder}")
-        parts = [part for part in entry["parts"] if part not in stale]
-        parts += [f"{folder}/{piece}" for piece in touched]
-        return staged._with_tables({name: entry | {"parts": parts}})
+    def emptied(self) -> Self:
+        """Stage a version into which no table carries over."""
+        return dataclasses.replace(self._next_version(), tables={})
 
     def declare(self, schemas: dict[str, StructType]) -> Self:
         """Stage an empty table, to be appended to later, for each of ``schemas`` that is new."""
@@ -155,15 +143,6 @@ class Snapshot:
     def _with_tables(self, entries: dict[str, dict]) -> Self:
         return dataclasses.replace(self, tables=self.tables | entries)
 
-    def _read(self, name: str, parts: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        folders = [f"{self.root}/{part}" for part in parts]
-        if not folders:
-            return local_table(self.spark, [], schema)
-        if n_buckets := self.tables[name].get("buckets"):
-            return read_bucketed(self.spark, folders[0], schema, key_of(name), n_buckets)
-        return self.spark.read.schema(schema).parquet(*folders)
-
 
 def open_snapshot(spark: SparkSession, root: str, version: int | None = None) -> Snapshot:
     """The newest, or the given, committed version under ``root``."""

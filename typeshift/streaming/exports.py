@@ -12,8 +12,7 @@ from typeshift.plans.actions import DeleteEntities, Mapping, RenameType
 from typeshift.plans.routes import PROPERTY_CHANGES
 from typeshift.runtime import local_table, spread
 from typeshift.schema import PROPERTIES, RELEASES
-from typeshift.sources.snapshots import Snapshot
-from typeshift.streaming.sink import commit_batches, prepare_target
+from typeshift.streaming.sink import Append, commit_batches, prepare_target
 
 
 def start_release_migration(
@@ -39,17 +38,15 @@ def start_release_migration(
     def failures(migrated: DataFrame) -> DataFrame:
         return DocumentMigration(mapping, {RELEASES.name: migrated}).failures
 
-    def append(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
-        steps = narrowed(snapshot["release_steps"], batch.select("release_id"))
-        staged = snapshot.stage(append={RELEASES.name: migrate(batch, steps)})
-        written = staged.with_marks(RELEASES.name, last_part=True)
-        return staged.stage(append={"quarantine": failures(written)})
+    def write(batch: DataFrame, append: Append) -> None:
+        steps = narrowed(start["release_steps"], batch.select("release_id"))
+        append("quarantine", failures(append(RELEASES.name, migrate(batch, steps))))
 
     nothing = migrate(local_table(spark, [], releases.schema), opened_by.limit(0))
     schemas = {RELEASES.name: nothing.schema, "quarantine": failures(nothing).schema}
     initial = {"release_steps": opened_by}
     start = prepare_target(releases, target, mapping.fingerprint, schemas, initial)
-    return commit_batches(releases, start, append, interval, dict.fromkeys(schemas))
+    return commit_batches(releases, start, write, interval)
 
 
 def start_property_migration(
@@ -65,14 +62,12 @@ def start_property_migration(
     rows that have not arrived yet.
     """
     mapping.require_only(RenameType, DeleteEntities, *PROPERTY_CHANGES)
-    types = [action.type for action in mapping.actions]
-    owners = entities.where(F.col("type").isin(types)).select("id", "type")
+    owners = entities.where(F.col("type").isin(mapping.types())).select("id", "type")
     schemas = {PROPERTIES: properties.schema}
     start = prepare_target(properties, target, mapping.fingerprint, schemas, {"owners": owners})
 
-    def migrate(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
-        concerned = narrowed(snapshot["owners"], batch.selectExpr("entity_id AS id"))
-        survivors = change_properties(concerned, batch, mapping.steps)
-        return snapshot.stage(append={PROPERTIES: survivors})
+    def write(batch: DataFrame, append: Append) -> None:
+        concerned = narrowed(start["owners"], batch.selectExpr("entity_id AS id"))
+        append(PROPERTIES, change_properties(concerned, batch, mapping.steps))
 
-    return commit_batches(properties, start, migrate, interval, dict.fromkeys(schemas))
+    return commit_batches(properties, start, write, interval)

@@ -1,5 +1,6 @@
 """Reading arriving files, and committing each micro-batch to several tables exactly once."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import replace
 
@@ -11,7 +12,9 @@ from pyspark.sql.types import StructType
 from typeshift.errors import ResumeError
 from typeshift.schema import Repository
 from typeshift.sources.layout import STANDARD_LAYOUT, Layout
-from typeshift.sources.snapshots import Merge, Snapshot, open_snapshot
+from typeshift.sources.snapshots import Snapshot, open_snapshot
+
+Append = Callable[[str, DataFrame], DataFrame]
 
 _NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -50,8 +53,9 @@ def prepare_target(
     """
     snapshot, columns = open_snapshot(stream.sparkSession, target), dict(stream.dtypes)
     if not snapshot.version:
-        return snapshot.declare(empty).stage(initial).commit(purpose=purpose, columns=columns)
-    if snapshot.state.get("purpose") != purpose:
+        staged = snapshot.declare(empty).stage(initial)
+        return staged.commit(purpose=purpose, columns=columns, runs={})
+    if snapshot.state.get("purpose") != purpose or "runs" not in snapshot.state:
         raise ResumeError(f"{target} was written by another job or under another mapping")
     recorded = snapshot.state.get("columns", {})
     if lost := [name for name, dtype in recorded.items() if columns.get(name) != dtype]:
@@ -62,29 +66,40 @@ def prepare_target(
 def commit_batches(
     stream: DataFrame,
     snapshot: Snapshot,
-    stage: Callable[[DataFrame, Snapshot], Snapshot],
+    write: Callable[[DataFrame, Append], object],
     interval: str | None,
-    appended: dict[str, Merge | None],
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream that commits ``stage(batch, newest snapshot)`` for each micro-batch.
+    """Start a stream that calls ``write(batch, append)`` for each micro-batch, and then commits.
 
-    The batch number is committed with the tables, so a batch that is replayed after a restart is
-    recognised. The stream's checkpoint lives beside the tables, so the two cannot drift apart.
-    The tables that every batch is ``appended`` to are compacted, each by its own function, if any.
+    ``append(table, rows)`` adds one partition to a plain Parquet table, and returns it as written.
+    Tables are partitioned by the run of the stream and by batch, and a commit only publishes the
+    last batch of each run. A stopped batch thus stays invisible in all tables, a replayed one is
+    recognised, and nothing is ever rewritten. The checkpoint lives beside the tables.
     Without an ``interval`` such as "1 minute", the stream ends when it has caught up.
     """
+    run = f"r{uuid.uuid4().hex[:12]}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         nonlocal snapshot
-        if batch_id <= snapshot.state.get("batch", -1):
+        runs, staged = snapshot.state["runs"], snapshot
+        if batch_id <= max(runs.values(), default=-1):
             # Stateful operators still have to see the rows.
             batch.write.format("noop").mode("append").save()
             return
-        staged = stage(batch, snapshot)
-        for name, merge in appended.items():
-            staged = staged.compact(name, merge)
-        snapshot = staged.commit(**snapshot.state | {"batch": batch_id})
+        runs = runs | {run: batch_id}
+        last_batches = " ".join(f"WHEN '{name}' THEN {last}" for name, last in runs.items())
+
+        def append(table: str, rows: DataFrame) -> DataFrame:
+            nonlocal staged
+            partition = f"{snapshot.root}/{table}/_run={run}/_batch={batch_id}"
+            rows.write.parquet(partition)
+            published = f"_batch <= CASE _run {last_batches} END"
+            staged = staged.including(table, rows.schema, table, published)
+            return rows.sparkSession.read.schema(rows.schema).parquet(partition)
+
+        write(batch, append)
+        snapshot = staged.commit(**snapshot.state | {"runs": runs})
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

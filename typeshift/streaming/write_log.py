@@ -17,11 +17,11 @@ from typeshift.plans.routes import type_routes
 from typeshift.runtime import setting
 from typeshift.schema import ENTITIES
 from typeshift.sources.snapshots import Snapshot, open_snapshot
-from typeshift.streaming.sink import commit_batches, prepare_target
+from typeshift.streaming.sink import Append, commit_batches, prepare_target
 
-# The hourly counts are stored in this many slices, which the days take turns to use.
-COUNT_SLICES = 64
+RETIRED_WRITES = "retired_type_writes"
 
+_UPDATES = "updated_counts"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -32,9 +32,9 @@ def start_catch_up(
     """Keep a copy of the exported ``entities``, migrated by a mapping of renames, up to date.
 
     The copy is stored as the migrated export plus changes by key. Each batch appends its latest
-    change of each entity, so it costs no more than its own size, and superseded changes go when
-    folders are merged. Deletes stay as markers, so that an older change that arrives late cannot
-    bring an entity back. Writes that cannot be applied go to ``quarantine``.
+    change of each entity, so it costs no more than its own size, and one aggregation drops the
+    superseded ones at cutover. Deletes stay as markers, so that an older change that arrives late
+    cannot bring an entity back. Writes that cannot be applied go to ``quarantine``.
     """
     mapping.require_only(RenameType)
     new_type = final_type(type_routes(mapping.steps))
@@ -45,13 +45,12 @@ def start_catch_up(
     initial = {"exported_entities": entities.withColumn("type", new_type)}
     start = prepare_target(log, target, mapping.fingerprint, schemas, initial)
 
-    def append(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
+    def write(batch: DataFrame, append: Append) -> None:
         changed = latest_changes(usable_writes(batch).withColumn("type", new_type))
-        tables = {"changed_entities": changed, "quarantine": unusable_writes(batch)}
-        return snapshot.stage(append=tables)
+        append("changed_entities", changed)
+        append("quarantine", unusable_writes(batch))
 
-    appended = {"changed_entities": latest_changes, "quarantine": None}
-    return commit_batches(log, start, append, interval, appended)
+    return commit_batches(log, start, write, interval)
 
 
 def current_entities(snapshot: Snapshot) -> DataFrame:
@@ -69,11 +68,11 @@ def cut_over(spark: SparkSession, target: str) -> Snapshot:
 def start_retired_type_watch(
     log: DataFrame, plugin_types: DataFrame, target: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep hourly counts of the writes with undeclared types in ``retired_type_writes``.
+    """Keep hourly counts of the writes with undeclared types, for ``current_counts`` to read.
 
     A write counts once, however often and however late it is delivered, so there is no watermark.
     The ids that have been seen are kept in RocksDB, on disk and not in the executors' heaps. A
-    batch rewrites only the slices of the table that hold its days.
+    batch appends only the counts that it changed.
     """
     hour = F.window("changed_at", "1 hour").start
     counts = (
@@ -88,20 +87,25 @@ def start_retired_type_watch(
             F.expr("max(change_id) AS last_change_id"),
         )
     )
-    table = "retired_type_writes"
-    start = prepare_target(counts, target, table, {table: counts.schema}, initial={})
+    start = prepare_target(counts, target, RETIRED_WRITES, {_UPDATES: counts.schema}, initial={})
 
-    def newest(rows: DataFrame) -> DataFrame:
-        """All three figures only grow, so the largest of each is the current one."""
-        figures = (F.max(column).alias(column) for column in counts.columns[2:])
-        return rows.groupBy("hour_start", "type").agg(*figures)
-
-    def upsert(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
-        slice_no = F.expr(f"pmod(unix_date(date(hour_start)), {COUNT_SLICES})")
-        try:
-            return snapshot.upsert(table, batch.persist(), slice_no, newest)
-        finally:
-            batch.unpersist()
+    def write(batch: DataFrame, append: Append) -> None:
+        append(_UPDATES, batch)
 
     with setting(log.sparkSession, _STATE_STORE, _ROCKS_DB):
-        return commit_batches(counts, start, upsert, interval, appended={}, output_mode="update")
+        return commit_batches(counts, start, write, interval, output_mode="update")
+
+
+def current_counts(snapshot: Snapshot) -> DataFrame:
+    """The counts that ``start_retired_type_watch`` keeps, as of one snapshot.
+
+    All three figures only grow, so the largest of each is the current one.
+    """
+    figures = (F.max(name).alias(name) for name in ("n_inserts", "n_updates", "last_change_id"))
+    return snapshot[_UPDATES].groupBy("hour_start", "type").agg(*figures)
+
+
+def publish_counts(spark: SparkSession, target: str) -> Snapshot:
+    """Once the stream has stopped, publish its counts as the plain ``retired_type_writes``."""
+    snapshot = open_snapshot(spark, target)
+    return snapshot.stage({RETIRED_WRITES: current_counts(snapshot)}).commit(**snapshot.state)
