@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from typeshift.operators.ids import assign_ids
 from typeshift.operators.joins import lookup, reusable
-from typeshift.plans.actions import RenameType, numbered
-from typeshift.plans.routes import Route, type_routes
-from typeshift.runtime import constant_map
+from typeshift.operators.renames import apply_renames
+from typeshift.plans.routes import Route
+from typeshift.runtime import constant_map, local_table
+
+# Spark searches a map literal entry by entry, so a longer list is joined instead.
+MAX_INLINE_RENAMES = 200
 
 
 def rename_type(entities: DataFrame, old: str, new: str) -> DataFrame:
@@ -17,19 +20,27 @@ def rename_type(entities: DataFrame, old: str, new: str) -> DataFrame:
     return entities.replace(old, new, subset="type")
 
 
-def remap_types(entities: DataFrame, renames: Iterable[tuple[str, str]]) -> DataFrame:
-    """Apply ``(old, new)`` renames in sequence, as one projection.
+def remap_types(entities: DataFrame, renames: Iterable[tuple[str, str]] | DataFrame) -> DataFrame:
+    """Apply ``(old, new)`` renames in sequence, by one lookup for each row.
 
-    Each rename sees the earlier ones: A to B and then B to C sends both A and B to C.
+    Each rename sees the earlier ones: A to B and then B to C sends both A and B to C. They may
+    also come as a table (step, old_type, new_type), which is then resolved by joins.
     """
-    steps = numbered(RenameType(old, new) for old, new in renames)
-    return entities.withColumn("type", final_type(type_routes(steps)))
+    if isinstance(renames, DataFrame):
+        return apply_renames(entities, renames, counted_in="_n_renames").drop("_n_renames")
+    ends = {}
+    for old, new in reversed(list(renames)):
+        ends[old] = ends.get(new, new)
+    if len(ends) <= MAX_INLINE_RENAMES:
+        return entities.withColumn("type", _replaced("type", ends))
+    table = local_table(entities.sparkSession, list(ends.items()), "type string, _final string")
+    found = lookup(entities, table, "type", screen=True)
+    return found.withColumn("type", F.coalesce("_final", "type")).drop("_final")
 
 
 def final_type(routes: dict[str, Route], column: str = "type") -> Column:
     """Where its route takes the type in ``column``; a type without a route stays."""
-    ends = {start: route.end for start, route in routes.items() if route.end != start}
-    return F.coalesce(F.try_element_at(constant_map(ends, "string"), column), column)
+    return _replaced(column, {start: r.end for start, r in routes.items() if r.end != start})
 
 
 def copy_entities(entities: DataFrame, old: str, new: str, suffix: str) -> DataFrame:
@@ -81,3 +92,7 @@ def delete_entities(
 def ids_of_type(entities: DataFrame, type_name: str) -> DataFrame:
     """The ids of the entities of a type, as the column ``entity_id``."""
     return entities.where(F.col("type") == type_name).selectExpr("id AS entity_id")
+
+
+def _replaced(column: str, replacements: dict[str, str]) -> Column:
+    return F.coalesce(F.try_element_at(constant_map(replacements, "string"), column), column)
