@@ -71,13 +71,13 @@ class AddField(Edit):
 
     def __post_init__(self) -> None:
         self.kind = as_kind(self.kind, FIELD_KINDS)
-        self._value = _json_constant(self.text, self.kind)
+        self.value = _json_constant(self.text, self.kind)
 
     def _applies_to(self, fields: dict) -> bool:
         return self.name not in fields
 
     def _change(self, fields: dict) -> None:
-        fields[self.name] = self._value
+        fields[self.name] = self.value
 
 
 @dataclass
@@ -119,11 +119,11 @@ class SetValue(Edit):
         self.kind = as_kind(self.kind, FIELD_KINDS)
         if is_blank(self.text):
             self.text = {Kind.OBJECT: "{}", Kind.LIST: "[]"}.get(self.kind, self.text)
-        self._value = _json_constant(self.text, self.kind)
+        self.value = _json_constant(self.text, self.kind)
 
     def _change(self, fields: dict) -> None:
         del fields[self.name]
-        fields[self.name] = self._value
+        fields[self.name] = self.value
 
 
 @dataclass

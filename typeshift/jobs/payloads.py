@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 from typeshift.functions.codecs import Codec
 from typeshift.functions.edits import AddField, DropField, RenameField, SetValue, StringToList
 from typeshift.functions.values import Kind
+from typeshift.functions.variants import string_at
 from typeshift.operators import payloads
 from typeshift.operators.json_fields import edit_fields
 from typeshift.operators.tasks import flatten_tasks
+from typeshift.operators.variant_fields import (
+    edit_variant_fields,
+    parse_payloads,
+    top_level_scripts,
+)
 from typeshift.runtime import spread
 from typeshift.schema import PAYLOAD_TABLES, RELEASES, stacked
 from typeshift.sources.repository import read_repository, read_table, read_tables
@@ -103,5 +109,24 @@ def json_convert_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def variant_script_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reshape the archived shipping scripts by all five kinds of edit, without any Python."""
+    edits = [
+        RenameField("ferryServer", "server", Kind.STRING),
+        RenameField("pollSeconds", "pollEvery", Kind.INTEGER),
+        RenameField("undoOnError", "undoOnFailure", Kind.BOOLEAN),
+        RenameField("budget", "budgetText", Kind.STRING),
+        AddField("failureCount", "0", Kind.INTEGER),
+        SetValue("overrides", "", Kind.OBJECT),
+        StringToList("watchers"),
+        DropField("extraProps"),
+    ]
+    archived = read_table(spark, data_dir, "archive_releases").select("release_id", "content")
+    scripts = top_level_scripts(parse_payloads(spread(archived, "release_id")))
+    shipping = scripts.where(string_at(F.col("fields"), "type") == "ferry.ShipTask")
+    edited = edit_variant_fields(shipping, edits)
+    return edited.selectExpr("* EXCEPT (fields, spellings)", "to_json(fields) AS json")
+
+
 def _configurations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "configurations").select("id", "content"), "id")
