@@ -36,6 +36,10 @@ class BackupError(TypeshiftError):
     """A backup or a restored copy disagrees with its manifest."""
 
 
+class ToleranceError(TypeshiftError):
+    """A migration failed on more payloads than was allowed, and was not published."""
+
+
 class StrictRunError(TypeshiftError):
     """A strict migration stopped at an action that failed on a row."""
 

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typeshift.errors import MappingError
-from typeshift.migrations.document import DocumentMigration
+from typeshift.migrations.collation import under_collation
+from typeshift.migrations.document import TOTALS, DocumentMigration
 from typeshift.migrations.run import apply_migration, run_mapping_file, run_migration
 from typeshift.migrations.runbook import run_upgrade
 from typeshift.migrations.strict import run_strict
+from typeshift.migrations.tolerance import run_within_tolerance
 from typeshift.operators.changes import merge_changes
 from typeshift.operators.documents import Render
 from typeshift.plans.actions import Mapping
@@ -25,6 +27,8 @@ from typeshift.sources.mappings import export_mappings, load_mapping, stored_map
 from typeshift.sources.repository import read_repository, write_repository, write_table
 from typeshift.sources.snapshots import Snapshot
 
+LENIENT = "UTF8_LCASE_RTRIM"
+
 
 def entity_migration_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -55,10 +59,7 @@ def document_migration_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace a plugin in all six document tables; return what became of every row."""
-    mapping, published = _run(spark, data_dir, "plugin_replace", DOCUMENT_TABLES, output_dir)
-    migration = DocumentMigration.stored_in(published, mapping)
-    outcomes = concurrently(spark, migration.outcomes, DOCUMENT_TABLES)
-    return stacked(outcomes, "row_key", "type", "rewrites", "failures", "json")
+    return _outcomes(*_run(spark, data_dir, "plugin_replace", DOCUMENT_TABLES, output_dir))
 
 
 def document_migration_report(
@@ -69,6 +70,37 @@ def document_migration_report(
     return published["migration_report"]
 
 
+def document_migration_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_failed_share: float = 1.0
+) -> DataFrame:
+    """Replace a plugin unless too many payloads fail; return the totals of each table."""
+    mapping = stored_mapping(spark, data_dir, "plugin_replace")
+    repo = read_repository(spark, data_dir, DOCUMENT_TABLES)
+    target = output_dir or new_folder(spark, "counted")
+    return run_within_tolerance(repo, mapping, target, max_failed_share)[TOTALS]
+
+
+def collated_entity_migration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, collation: str = LENIENT
+) -> DataFrame:
+    """Move the namespace as a database would that ignores case and trailing spaces."""
+    mapping = stored_mapping(spark, data_dir, "namespace_move")
+    repo = read_repository(spark, data_dir, [ENTITIES])
+    lenient = under_collation(mapping, repo, collation)
+    return run_migration(repo, lenient, output_dir or new_folder(spark, "collated"))[ENTITIES]
+
+
+def collated_document_migration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, collation: str = LENIENT
+) -> DataFrame:
+    """Replace a plugin as such a database would; return what became of every row."""
+    mapping = stored_mapping(spark, data_dir, "plugin_replace")
+    repo = read_repository(spark, data_dir, DOCUMENT_TABLES)
+    lenient = under_collation(mapping, repo, collation)
+    published = run_migration(repo, lenient, output_dir or new_folder(spark, "collated"))
+    return _outcomes(lenient, published)
+
+
 def field_reshape_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -141,6 +173,12 @@ def migration_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
     return F.broadcast(verdicts).join(totals, "name").selectExpr("* EXCEPT (error)", "error")
 
 
+def _outcomes(mapping: Mapping, published: Snapshot) -> DataFrame:
+    migration = DocumentMigration.stored_in(published, mapping)
+    outcomes = concurrently(published.spark, migration.outcomes, DOCUMENT_TABLES)
+    return stacked(outcomes, "row_key", "type", "rewrites", "failures", "json")
+
+
 def _run(
     spark: SparkSession, data_dir: str, name: str, tables: tuple[str, ...], output_dir: str | None
 ) -> tuple[Mapping, Snapshot]:

@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from typeshift.migrations.tally import Tally
 from typeshift.operators.documents import (
     Render,
     retype_documents,
@@ -31,6 +32,23 @@ from typeshift.schema import (
 )
 from typeshift.sources.snapshots import Snapshot
 
+TOTALS = "migration_totals"
+
+# For each count of the report, the mark that lists the steps for which a row counts.
+_COUNTS = {
+    "rows_opened": "_outcome.opened",
+    "rows_affected": "_outcome.rewritten",
+    "rows_failed": "_outcome.failures.step",
+}
+_INDEX_COUNTS = {"rows_affected": "_steps"}
+_REPORT = f"step int, table_name string, {' bigint, '.join(_COUNTS)} bigint, message string"
+_TOTALS = {
+    "rows_written": "count(*)",
+    **{name: f"count_if(array_size({steps}) > 0)" for name, steps in _COUNTS.items()},
+    "edits_skipped": "zeroifnull(sum(array_size(_outcome.warnings)))",
+}
+_INDEX_TOTALS = {"rows_written": "count(*)", "rows_affected": "count(_steps)"}
+
 
 @dataclass(frozen=True)
 class DocumentMigration:
@@ -77,20 +95,34 @@ class DocumentMigration:
         done = concurrently(self.spark, lambda name: materialize(self.marked[name], name), names)
         return replace(self, marked=self.marked | done)
 
-    def stage(self, snapshot: Snapshot, continuing: bool = False) -> Snapshot:
+    def stage(
+        self, snapshot: Snapshot, continuing: bool = False, with_totals: bool = False
+    ) -> Snapshot:
         """Write the migrated tables and the audit tables as the next version of ``snapshot``.
 
-        Rows are written with their marks, which ordinary reads leave out, and the audit tables
-        are drawn from that one column. Each payload is thus parsed once and written once.
+        Each payload is parsed once and written once. The report is counted during that write.
+        Rows are written with their marks, which ordinary reads leave out, and warnings and
+        failures are listed from that one column. ``with_totals`` adds ``migration_totals``.
 
         When ``continuing``, the snapshot holds the input and the audit of earlier steps. Tables
         that no step addresses then stay where they are, and the audit tables are appended to.
         """
         addressed = {table for action in self.mapping.actions for table in action.tables}
-        names = [name for name in self.marked if name in addressed or not continuing]
-        staged = snapshot.stage({name: self.marked[name] for name in names})
-        written = replace(self, marked=self.marked | {n: staged.with_marks(n) for n in names})
-        audit = written.audit_tables
+        rows = {n: rows for n, rows in self.marked.items() if n in addressed or not continuing}
+        tallies = {name: Tally(self._counters(name)) for name in rows}
+        staged = snapshot.stage(rows, watch=lambda name, own: tallies[name].watch(own))
+        written = replace(self, marked=self.marked | {n: staged.with_marks(n) for n in rows})
+        counts = {name: tally.figures(written.marked[name]) for name, tally in tallies.items()}
+
+        lines = [
+            (number, table, *(counts[table].get((number, name), 0) for name in _COUNTS), message)
+            for number, table, message in self._report_lines
+        ]
+        audit = written._audit(local_table(self.spark, lines, _REPORT).coalesce(1))
+        if with_totals:
+            totals = [(n, *(own.get(name, 0) for name in _TOTALS)) for n, own in counts.items()]
+            schema = ", ".join(["table_name string", *(f"{name} bigint" for name in _TOTALS)])
+            audit[TOTALS] = local_table(self.spark, totals, schema).coalesce(1)
         return staged.stage(append=audit) if continuing else staged.stage(audit)
 
     @property
@@ -101,13 +133,8 @@ class DocumentMigration:
     @property
     def report(self) -> DataFrame:
         """The rows that each step opened, changed and failed on in each of its tables."""
-        addressed = [
-            (number, table, action.message)
-            for number, action in self.mapping.steps
-            for table in action.tables
-            if table in self.marked
-        ]
-        lines = local_table(self.spark, addressed, "step int, table_name string, message string")
+        schema = "step int, table_name string, message string"
+        lines = local_table(self.spark, self._report_lines, schema)
         return (
             union_all([lines, *concurrently(self.spark, self._visits, self.marked).values()])
             .groupBy("step", "table_name")
@@ -136,11 +163,7 @@ class DocumentMigration:
     @property
     def audit_tables(self) -> Repository:
         """The tables that are published beside the migrated ones."""
-        return {
-            "migration_report": self.report,
-            "edit_warnings": self.warnings,
-            "quarantine": self.failures,
-        }
+        return self._audit(self.report)
 
     def outcomes(self, name: str) -> DataFrame:
         """A migrated table with each row's ``status``, ``rewrites``, ``failures`` and new ``json``.
@@ -165,6 +188,30 @@ class DocumentMigration:
     def spark(self) -> SparkSession:
         return session_of(self.marked)
 
+    @property
+    def _report_lines(self) -> list[tuple]:
+        return [
+            (number, table, action.message)
+            for number, action in self.mapping.steps
+            for table in action.tables
+            if table in self.marked
+        ]
+
+    def _audit(self, report: DataFrame) -> Repository:
+        listed = {"edit_warnings": self.warnings, "quarantine": self.failures}
+        return {"migration_report": report} | listed
+
+    def _counters(self, name: str) -> dict:
+        """The totals of a table by name, and its part of the report by step and name."""
+        is_index = name in INDEX_TABLES
+        totals, visits = (_INDEX_TOTALS, _INDEX_COUNTS) if is_index else (_TOTALS, _COUNTS)
+        return totals | {
+            (number, count): f"count_if(array_contains({steps}, {number}))"
+            for number, table, _ in self._report_lines
+            for count, steps in visits.items()
+            if table == name
+        }
+
     def _visits(self, name: str) -> DataFrame:
         """One row for each row of a table and each step that opened or matched it."""
         if name in INDEX_TABLES:

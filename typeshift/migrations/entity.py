@@ -11,10 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from typeshift.migrations.inserts import new_rows
+from typeshift.migrations.tally import Tally
 from typeshift.operators.changes import diff_tables
 from typeshift.operators.entities import final_type
 from typeshift.operators.joins import fits_broadcast, reusable, split_by_keys
-from typeshift.operators.properties import Owners, property_owners, surviving, trace_properties
+from typeshift.operators.properties import (
+    Owners,
+    follow_routes,
+    property_owners,
+    surviving,
+    trace_properties,
+    with_owner_routes,
+)
 from typeshift.plans.actions import AddProperty, CopyEntities, Mapping
 from typeshift.plans.cohorts import Cohort, rows_matched, with_inserts
 from typeshift.plans.routes import Route, property_route, type_route, type_routes
@@ -22,6 +30,9 @@ from typeshift.runtime import local_table, together, union_all
 from typeshift.schema import ENTITIES, PROPERTIES, Repository
 from typeshift.sources.snapshots import Snapshot
 
+# Up to this many mentioned types, rows are counted during their write.
+MAX_COUNTERS = 100
+
 # The one column that actions change in the stored rows of each table.
 _CHANGED_COLUMN = {ENTITIES: "type", PROPERTIES: "name"}
 _REPORT = (
@@ -50,14 +61,7 @@ class EntityMigration:
     @cached_property
     def report(self) -> DataFrame:
         """The rows that each step inserted, deleted or matched for update in each of its tables."""
-        matched = rows_matched(self._cohorts)
-        rows = []
-        for number, action in self.mapping.steps:
-            for table in action.tables:
-                n_rows = matched[number, ENTITIES if isinstance(action, AddProperty) else table]
-                if table in self._input:
-                    rows.append((number, table, action.verb, action.target, n_rows, action.message))
-        return local_table(self.spark, rows, _REPORT).coalesce(1)
+        return self._report_of(self._cohorts)
 
     @property
     def audit_tables(self) -> Repository:
@@ -71,7 +75,7 @@ class EntityMigration:
         whose stored rows no step changes then only has its new rows appended.
         """
         if not continuing:
-            return snapshot.stage(self.tables | self.audit_tables)
+            return self._stage_counting(snapshot) or snapshot.stage(self.tables | self.audit_tables)
         rewritten = {
             ENTITIES: any(r.deleted or r.end != start for start, r in self._routes.items()),
             PROPERTIES: bool(self._owners.routes),
@@ -94,13 +98,52 @@ class EntityMigration:
         stored = self._traced[PROPERTIES].selectExpr("*", "name AS _stored_name", "0 AS _step")
         return self._assembled(PROPERTIES, stored)
 
+    def _stage_counting(self, snapshot: Snapshot) -> Snapshot | None:
+        """Count the cohorts while the tables are written, unless a census is needed or cheaper.
+
+        Inserts need one for their ids. Counters cost time on every row, and a census does not.
+        """
+        if self.mapping.steps_of(CopyEntities, AddProperty) or len(self._routes) > MAX_COUNTERS:
+            return None
+        tests = {ENTITIES: [(F.col("type") == name, route) for name, route in self._routes.items()]}
+        if PROPERTIES in self._input:
+            tests[PROPERTIES] = self._owners.cohort_tests()
+        tallies = {
+            table: Tally({place: F.count_if(test) for place, (test, _) in enumerate(own)})
+            for table, own in tests.items()
+        }
+        stored = {ENTITIES: self._input[ENTITIES]}
+        traced = {ENTITIES: self._trace_entities(tallies[ENTITIES].watch(stored[ENTITIES]))}
+        if PROPERTIES in self._input:
+            stored[PROPERTIES] = with_owner_routes(self._input[PROPERTIES], self._owners)
+            watched = tallies[PROPERTIES].watch(stored[PROPERTIES])
+            traced[PROPERTIES] = follow_routes(watched, self._owners)
+        staged = snapshot.stage({t: self._with_new_rows(t, rows) for t, rows in traced.items()})
+        cohorts = [
+            Cohort(table, tests[table][place][1], n_rows, max_id=-1)
+            for table, tally in tallies.items()
+            for place, n_rows in tally.figures(stored[table]).items()
+        ]
+        return staged.stage({"migration_report": self._report_of(cohorts)})
+
+    def _report_of(self, cohorts: list[Cohort]) -> DataFrame:
+        matched, rows = rows_matched(cohorts), []
+        for number, action in self.mapping.steps:
+            for table in action.tables:
+                n_rows = matched[number, ENTITIES if isinstance(action, AddProperty) else table]
+                if table in self._input:
+                    rows.append((number, table, action.verb, action.target, n_rows, action.message))
+        return local_table(self.spark, rows, _REPORT).coalesce(1)
+
+    def _trace_entities(self, entities: DataFrame) -> DataFrame:
+        doomed = [start for start, route in self._routes.items() if route.deleted]
+        deleted = F.col("type").isin(doomed).eqNullSafe(True)
+        return entities.withColumns({"_final": final_type(self._routes), "_deleted": deleted})
+
     @cached_property
     def _traced(self) -> Repository:
         """The stored rows, marked with their ``_final`` type or name and as ``_deleted`` or not."""
-        doomed = [start for start, route in self._routes.items() if route.deleted]
-        deleted = F.col("type").isin(doomed).eqNullSafe(True)
-        marks = {"_final": final_type(self._routes), "_deleted": deleted}
-        traced = {ENTITIES: self._input[ENTITIES].withColumns(marks)}
+        traced = {ENTITIES: self._trace_entities(self._input[ENTITIES])}
         if PROPERTIES in self._input:
             traced[PROPERTIES] = trace_properties(self._input[PROPERTIES], self._owners)
         return traced

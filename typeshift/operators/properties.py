@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typeshift.functions.values import Kind
@@ -11,7 +11,7 @@ from typeshift.operators.entities import ids_of_type
 from typeshift.operators.ids import assign_ids
 from typeshift.operators.joins import lookup, reusable
 from typeshift.plans.actions import AddProperty, DeleteProperty, RenameProperty, Step, numbered
-from typeshift.plans.routes import Route, property_routes, type_routes
+from typeshift.plans.routes import Route, property_route, property_routes, type_routes
 from typeshift.runtime import constant, constant_map, quoted, union_all
 from typeshift.schema import VALUE_COLUMNS
 
@@ -30,6 +30,17 @@ class Owners(NamedTuple):
         """The stored names that some step renames or deletes."""
         return sorted({name for route in self.routes for name in property_routes(route)})
 
+    def cohort_tests(self) -> list[tuple[Column, Route]]:
+        """Each route that a property can take, after a test of ``_route`` and ``name`` for it."""
+        tests = []
+        for place, owner in enumerate(self.routes):
+            owned, named = F.col("_route") == place, property_routes(owner)
+            tests += [(owned & (F.col("name") == name), route) for name, route in named.items()]
+            if owner.deleted:
+                unnamed = ~F.col("name").isin(list(named)).eqNullSafe(True)
+                tests.append((owned & unnamed, property_route(owner, None)))
+        return tests
+
 
 def add_properties(
     entities: DataFrame,
@@ -102,6 +113,20 @@ def property_owners(entities: DataFrame, steps: Sequence[Step]) -> Owners:
 
 def trace_properties(properties: DataFrame, owners: Owners) -> DataFrame:
     """Mark each property row with its ``_final`` name, and as ``_deleted`` or not."""
+    return follow_routes(with_owner_routes(properties, owners), owners)
+
+
+def with_owner_routes(properties: DataFrame, owners: Owners) -> DataFrame:
+    """Add the ``_route`` of its owner to each row that a step may change, if there are any."""
+    if not owners.routes:
+        return properties
+    deletes_owners = any(route.deleted for route in owners.routes)
+    only = None if deletes_owners else F.col("name").isin(owners.property_names)
+    return lookup(properties, owners.ids, "entity_id", only=only, screen=deletes_owners)
+
+
+def follow_routes(properties: DataFrame, owners: Owners) -> DataFrame:
+    """Turn the ``_route`` of each row into the marks of ``trace_properties``."""
     if not owners.routes:
         return properties.withColumns({"_final": F.col("name"), "_deleted": F.lit(False)})
     fates = []
@@ -109,11 +134,8 @@ def trace_properties(properties: DataFrame, owners: Owners) -> DataFrame:
         by_name = property_routes(owner).items()
         named = {name: {"name": route.end, "deleted": route.deleted} for name, route in by_name}
         fates.append({"deleted": owner.deleted, "named": named})
-    deletes_owners = any(route.deleted for route in owners.routes)
-    only = None if deletes_owners else F.col("name").isin(owners.property_names)
     return (
-        lookup(properties, owners.ids, "entity_id", only=only, screen=deletes_owners)
-        .withColumn("_owner", F.get(constant(fates, f"array<{_OWNER_FATE}>"), "_route"))
+        properties.withColumn("_owner", F.get(constant(fates, f"array<{_OWNER_FATE}>"), "_route"))
         .selectExpr("*", "try_element_at(_owner.named, name) AS _own")
         .selectExpr(
             "* EXCEPT (_route, _owner, _own)",
