@@ -58,6 +58,20 @@ def payload_size(content: Column, codec: Codec) -> Column:
     return map_rows(measure, "bigint", content)
 
 
+def same_payload(one: Column, other: Column, codec: Codec) -> Column:
+    """Whether two blobs hold the same text, however it was compressed. Never null."""
+
+    def compare(first: bytes | None, second: bytes | None) -> bool:
+        return (data := unpack(first, codec)) is not None and data == unpack(second, codec)
+
+    if codec is Codec.PLAIN:
+        return one.eqNullSafe(other)
+    # A zlib stream ends with a checksum of its text, which settles nearly every case.
+    unsure = (one != other) & (F.substring(one, -4, 4) == F.substring(other, -4, 4))
+    masked = (F.when(unsure, blob) for blob in (one, other))
+    return one.eqNullSafe(other) | map_rows(compare, "boolean", *masked)
+
+
 def root_strings(content: Column, codec: Codec, *keys: str) -> Column:
     """A struct of the strings under a document's root ``keys``; null if it is unreadable."""
 
