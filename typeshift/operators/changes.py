@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from typeshift.runtime import quoted
 
-_USABLE_WRITE = "coalesce(entity_id IS NOT NULL AND op IN ('insert', 'update', 'delete'), false)"
+USABLE_WRITE = "coalesce(entity_id IS NOT NULL AND op IN ('insert', 'update', 'delete'), false)"
 
 
 def diff_tables(before: DataFrame, after: DataFrame, key: str = "id") -> DataFrame:
@@ -46,14 +46,14 @@ def merge_changes(table: DataFrame, changes: DataFrame, key: str = "id") -> Data
 
 def usable_writes(log: DataFrame) -> DataFrame:
     """The writes that name an entity and a known operation, as changes keyed by ``id``."""
-    writes = log.where(_USABLE_WRITE).drop("changed_at")
+    writes = log.where(USABLE_WRITE).drop("changed_at")
     return writes.withColumnsRenamed({"entity_id": "id", "change_id": "last_change_id"})
 
 
 def unusable_writes(log: DataFrame) -> DataFrame:
     """The other rows of a write log, with the ``reason`` why they cannot be applied."""
     reason = F.expr("if(entity_id IS NULL, 'no_entity', 'unknown_op')")
-    return log.where(f"NOT {_USABLE_WRITE}").withColumn("reason", reason)
+    return log.where(f"NOT {USABLE_WRITE}").withColumn("reason", reason)
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
