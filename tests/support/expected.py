@@ -5,7 +5,9 @@ Each function takes the export as lists of plain rows and yields the rows of the
 
 import zlib
 from collections import Counter, defaultdict
+from contextlib import suppress
 from functools import reduce
+from itertools import compress
 from operator import xor
 
 from tests.support import brute_force as model
@@ -664,3 +666,82 @@ def extracted_rows(t):
 
 def rehearsal_extract(t):
     return ((name, key_text(row), reason) for name, row, reason in extracted_rows(t))
+
+
+def document_migration_totals(t):
+    for name, rows in _migrated(t, "plugin_replace").items():
+        marks = ("opened", "rewritten", "failures")
+        counts = (sum(bool(row[mark]) for row in rows) for mark in marks)
+        yield name, len(rows), *counts, sum(len(row["warnings"]) for row in rows)
+
+
+def collated_document_migration(t):
+    actions = [{**action, "fold": model.lenient} for action in _actions(t, "plugin_replace")]
+    tables = model.run_documents(t, actions)
+    for name, row in _rows(tables, tables):
+        counts = len(row["rewritten"]), len(row["failures"])
+        yield name, key_text(row), row.get("type"), *counts, row["json"]
+
+
+def _inflated_bytewise(blob):
+    inflater, data = zlib.decompressobj(), b""
+    with suppress(zlib.error):
+        for byte in blob:
+            data += inflater.decompress(bytes([byte]))
+    return data, inflater.eof and not inflater.unused_data
+
+
+def _decoded_piecewise(data):
+    text, used_latin = "", False
+    while True:
+        try:
+            return text + data.decode(), used_latin
+        except UnicodeDecodeError as error:
+            text += data[: error.start].decode()
+            if error.reason == "unexpected end of data":
+                return text, used_latin
+            text, data, used_latin = text + chr(data[error.start]), data[error.start + 1 :], True
+
+
+def salvage_payloads(t):
+    """The exports hold no lenient JSON, which has its own tests."""
+    for name, row in _rows(t, _PAYLOADS):
+        if model.document(name, row) is not None:
+            continue
+        data, root = row["content"] or b"", None
+        compressed = data[:2] in (b"x\x01", b"x^", b"x\x9c", b"x\xda")
+        data, whole = _inflated_bytewise(data) if compressed else (data, True)
+        text, used_latin = _decoded_piecewise(data)
+        with suppress(ValueError):
+            root = model.loads(text)
+        wrapped = isinstance(root, list) and list(map(type, root)) == [dict]
+        root = root[0] if wrapped else root
+        used = [compressed == (name == "archive_releases"), not whole, used_latin, wrapped]
+        methods = ",".join(compress(["codec", "stream", "charset", "unwrap"], used))
+        if isinstance(root, dict):
+            yield name, key_text(row), "repaired", methods, text, model.dumps(root)
+        elif text:
+            yield name, key_text(row), "partial", methods, text, None
+        else:
+            yield name, key_text(row), "lost", None, None, None
+
+
+def repair_type_spellings(t):
+    rows = []
+    for name, row in _rows(t, ("entities", "tasks", "archive_tasks", *_PAYLOADS)):
+        root = model.document(name, row) if "content" in row else None
+        scripts = [script_of(task) for _, _, task in tasks_in(name, root)]
+        holders = [row := dict(row), *([root] if name == "configurations" else scripts)]
+        rows.append((name, row, root, [h for h in holders if text_at(h, "type") is not None]))
+    uses = Counter(holder["type"] for *_, holders in rows for holder in holders)
+    commonest, declared = {}, {row["type"] for row in t["plugin_types"]}
+    for spelling in sorted(uses, key=lambda spelling: (-uses[spelling], spelling)):
+        commonest.setdefault(model.lenient(spelling), spelling)
+    for name, row, root, holders in rows:
+        undeclared = (holder for holder in holders if holder["type"] not in declared)
+        wrong = [h for h in undeclared if h["type"] != commonest[model.lenient(h["type"])]]
+        for holder in wrong:
+            holder["type"] = commonest[model.lenient(holder.pop("type"))]
+        if wrong:
+            json = model.dumps(root) if any(holder is not row for holder in wrong) else None
+            yield name, key_text(row), len(wrong), row.get("type"), json

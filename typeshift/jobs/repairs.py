@@ -1,12 +1,23 @@
 """Putting a repository in order before a migration, and actions on whole subtrees."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from typeshift.operators import changes, hierarchy, tasks
 from typeshift.operators import properties as property_ops
+from typeshift.operators.payloads import payload_text
+from typeshift.repair.payloads import DEFAULT_CHARSET, salvage_repository
+from typeshift.repair.spellings import repair_spellings
 from typeshift.runtime import new_folder
-from typeshift.schema import ENTITIES, ENTITY_TABLES, PROPERTIES
-from typeshift.sources.repository import read_table, read_tables, write_repository
+from typeshift.schema import (
+    DOCUMENT_TABLES,
+    ENTITIES,
+    ENTITY_TABLES,
+    PAYLOAD_TABLES,
+    PROPERTIES,
+    stacked,
+)
+from typeshift.sources.repository import read_repository, read_table, read_tables, write_repository
 
 
 def merge_entity_changes(
@@ -30,6 +41,35 @@ def rebuild_task_index(
     return write_repository(tables, output_dir or new_folder(spark, "task-index"))["tasks"]
 
 
+def salvage_payloads(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    charset: str = DEFAULT_CHARSET,
+) -> DataFrame:
+    """Publish the payload tables with all possible repairs; return the unreadable payloads."""
+    repo = read_repository(spark, data_dir, [table.name for table in PAYLOAD_TABLES])
+    published = salvage_repository(repo, output_dir or new_folder(spark, "salvaged"), charset)
+    return published["salvaged_payloads"].drop("original")
+
+
+def repair_type_spellings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish both repositories with one spelling for each type; return the rows that changed."""
+    repo = read_repository(spark, data_dir, [ENTITIES, *DOCUMENT_TABLES, "plugin_types"])
+    declared = repo.pop("plugin_types")
+    published = repair_spellings(repo, declared, output_dir or new_folder(spark, "respelt"))
+    n_fixed = F.expr("_repair.in_column + _repair.in_payload")
+    counted = {name: published.with_marks(name).withColumn("n_fixed", n_fixed) for name in repo}
+    changed = {name: rows.where("n_fixed > 0") for name, rows in counted.items()}
+    rewritten = F.expr("if(_repair.in_payload > 0, content, NULL)")
+    for table in PAYLOAD_TABLES:
+        json = payload_text(rewritten, table.codec)
+        changed[table.name] = changed[table.name].withColumn("json", json)
+    return stacked(changed, "row_key", "n_fixed", "type", "json")
+
+
 def dedupe_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The properties without the identical rows that running an add twice leaves behind."""
     return property_ops.dedupe_properties(read_table(spark, data_dir, PROPERTIES))
