@@ -4,16 +4,21 @@ The names here cover a whole migration. Single operators are in ``typeshift.oper
 ``typeshift.audit``, and worked examples of everything in ``typeshift.jobs``.
 """
 
+from typeshift.audit.conflicts import find_conflicts
 from typeshift.audit.preflight import run_preflight
 from typeshift.errors import MappingError, TypeshiftError
 from typeshift.functions.edits import AddField, DropField, RenameField, SetValue, StringToList
 from typeshift.functions.values import Kind
+from typeshift.migrations.collation import under_collation
 from typeshift.migrations.in_database import migrate_in_database
+from typeshift.migrations.point_in_time import migrate_as_of
 from typeshift.migrations.preview import preview_migration
 from typeshift.migrations.resume import run_resumable
 from typeshift.migrations.run import apply_migration, run_mapping_file, run_migration
 from typeshift.migrations.runbook import run_upgrade
 from typeshift.migrations.strict import run_strict
+from typeshift.migrations.tolerance import run_within_tolerance
+from typeshift.migrations.undo import undo_in_database
 from typeshift.plans.actions import (
     AddProperty,
     CopyEntities,
@@ -26,6 +31,8 @@ from typeshift.plans.actions import (
     RetypeDocuments,
 )
 from typeshift.plans.mapping_file import parse_mapping
+from typeshift.repair.payloads import salvage_repository
+from typeshift.repair.spellings import repair_spellings
 from typeshift.schema import DOCUMENT_TABLES, ENTITY_TABLES
 from typeshift.sources.backup import back_up, restore
 from typeshift.sources.database import Database, export_databases
@@ -59,12 +66,15 @@ __all__ = [
     "apply_migration",
     "back_up",
     "export_databases",
+    "find_conflicts",
     "load_mapping",
+    "migrate_as_of",
     "migrate_in_database",
     "open_snapshot",
     "parse_mapping",
     "preview_migration",
     "read_repository",
+    "repair_spellings",
     "restore",
     "run_mapping_file",
     "run_migration",
@@ -72,5 +82,9 @@ __all__ = [
     "run_resumable",
     "run_strict",
     "run_upgrade",
+    "run_within_tolerance",
+    "salvage_repository",
+    "under_collation",
+    "undo_in_database",
     "write_repository",
 ]

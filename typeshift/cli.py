@@ -5,19 +5,27 @@ import getpass
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from typeshift.audit.conflicts import publish_conflicts
 from typeshift.audit.preflight import run_preflight
 from typeshift.errors import TypeshiftError
+from typeshift.migrations.collation import under_collation
 from typeshift.migrations.in_database import migrate_in_database, preview_in_database
+from typeshift.migrations.point_in_time import migrate_as_of
 from typeshift.migrations.preview import PREVIEW_TABLES, preview_migration
 from typeshift.migrations.resume import run_resumable
 from typeshift.migrations.run import run_migration
 from typeshift.migrations.strict import run_strict
+from typeshift.migrations.tolerance import run_within_tolerance
+from typeshift.migrations.undo import undo_in_database
 from typeshift.plans.actions import SYSTEM_TABLES, Mapping
-from typeshift.runtime import drop_scratch_tables
-from typeshift.schema import TASK_TABLES, Repository
+from typeshift.repair.payloads import DEFAULT_CHARSET, salvage_repository
+from typeshift.repair.spellings import REPLACEMENTS, repair_spellings
+from typeshift.runtime import drop_scratch_tables, materialize
+from typeshift.schema import DOCUMENT_TABLES, ENTITIES, TASK_TABLES, Repository
 from typeshift.sources import files
 from typeshift.sources.backup import back_up, restore, verify_backup
 from typeshift.sources.database import Database, read_databases
@@ -36,7 +44,7 @@ class Commands:
 
     def validate(self) -> None:
         """Check a mapping file without reading any table."""
-        mapping = self._mapping()
+        mapping = load_mapping(self._spark, self._args.mapping, self._installation.aliases)
         print(f"valid {mapping.system} mapping with {len(mapping.steps)} steps")
 
     def preview(self) -> None:
@@ -70,10 +78,47 @@ class Commands:
             repo, stores = self._repository(mapping.system, tables), {args.target: tables}
             commits = args.resumable or None
             result = run_resumable(repo, mapping, stores, commit_after=commits)[args.target]
+        elif args.max_failed_share is not None:
+            repo = self._repository(mapping.system, tables)
+            result = run_within_tolerance(repo, mapping, args.target, args.max_failed_share)
+        elif args.as_of:
+            repo = self._repository(mapping.system, [*tables, "entity_changes"])
+            log, times = repo.pop("entity_changes"), zip(("exported_at", "cutover_at"), args.as_of)
+            result = migrate_as_of(repo, log, mapping, args.target, **dict(times))
         else:
             result = run_migration(self._repository(mapping.system, tables), mapping, args.target)
         _show_steps(result["migration_report"], mapping)
 
+    def undo(self) -> None:
+        """Take back a document migration in the databases, but keep later writes."""
+        undone = undo_in_database(self._spark, self._databases("document"), self._args.record)
+        print(f"undone, but for the {undone['undo_conflicts'].count()} units in undo_conflicts")
+
+    def conflicts(self) -> None:
+        """Find the entities written since an export, and which writes its migration destroys."""
+        args, layout = self._args, self._installation.layout
+        exported = read_repository(self._spark, args.export, [ENTITIES], layout)[ENTITIES]
+        live = self._repository("entity", [ENTITIES])[ENTITIES]
+        if args.source is None:
+            # The database may still be written to, so all passes must read the same copy.
+            live = materialize(live, ENTITIES)
+        found = publish_conflicts(exported, live, self._mapping({ENTITIES: exported}), args.target)
+        found.groupBy("live_op", "migration_op", "conflict").count().show(30)
+
+    def salvage(self) -> None:
+        """Publish the document tables with their unreadable payloads repaired where possible."""
+        repo = self._repository("document", DOCUMENT_TABLES)
+        published = salvage_repository(repo, self._args.target, self._args.charset)
+        published["salvaged_payloads"].groupBy("table_name", "status").count().show()
+
+    def respell(self) -> None:
+        """Publish a repository with every type in its commonest alike spelling."""
+        args = self._args
+        repo = self._repository(args.system, SYSTEM_TABLES[args.system])
+        declared = self._spark.read.parquet(args.plugin_types)
+        published = repair_spellings(repo, declared, args.target, args.collation)
+        published[REPLACEMENTS].orderBy("n_uses", ascending=False).show(truncate=False)
+
     def backup(self) -> None:
         """Copy a repository, from files or its databases, to a folder, and verify the copy."""
         system = self._args.system
@@ -86,8 +131,12 @@ class Commands:
         restored = restore(self._spark, self._args.backup, self._args.target)
         print(f"restored as version {restored.version} of {restored.root}")
 
-    def _mapping(self) -> Mapping:
-        return load_mapping(self._spark, self._args.mapping, self._installation.aliases)
+    def _mapping(self, repo: Repository | None = None) -> Mapping:
+        mapping = load_mapping(self._spark, self._args.mapping, self._installation.aliases)
+        if self._args.collation is None:
+            return mapping
+        repo = repo or self._repository(mapping.system, SYSTEM_TABLES[mapping.system])
+        return under_collation(mapping, repo, self._args.collation)
 
     def _databases(self, system: str) -> dict[Database, tuple[str, ...]]:
         ask = getpass.getpass if self._args.ask_password else None
@@ -112,15 +161,19 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument("--ask-password", action="store_true", help="prompt for passwords")
         return sub
 
+    def mapping_command(method: Callable) -> argparse.ArgumentParser:
+        sub = command(method)
+        sub.add_argument("mapping")
+        sub.add_argument("--collation", help="match names under it, such as UTF8_LCASE_RTRIM")
+        return sub
+
     command(Commands.validate, reads_repository=False).add_argument("mapping")
-    command(Commands.preview).add_argument("mapping")
+    mapping_command(Commands.preview)
 
-    check = command(Commands.check)
-    check.add_argument("mapping")
+    check = mapping_command(Commands.check)
     check.add_argument("--target", required=True, help="folder for the findings")
 
-    run = command(Commands.run)
-    run.add_argument("mapping")
+    run = mapping_command(Commands.run)
     run.add_argument("--target", required=True, help="folder for the snapshot and audit tables")
     mode = run.add_mutually_exclusive_group()
     mode.add_argument("--strict", action="store_true", help="stop at the first failing action")
@@ -131,6 +184,34 @@ def build_parser() -> argparse.ArgumentParser:
         metavar="STEP",
         help="commit after each step, or after the given ones; repeat the command to continue",
     )
+    mode.add_argument(
+        "--max-failed-share", type=float, help="publish nothing if more of the opened payloads fail"
+    )
+    mode.add_argument(
+        "--as-of",
+        nargs=2,
+        type=datetime.fromisoformat,
+        metavar=("EXPORTED", "CUTOVER"),
+        help="migrate the entities of the second time, from an export of the first and its log",
+    )
+
+    undo = command(Commands.undo, reads_repository=False)
+    undo.add_argument("record", help="the --target of the run to take back")
+    undo.add_argument("--ask-password", action="store_true", help="prompt for passwords")
+
+    conflicts = mapping_command(Commands.conflicts)
+    conflicts.add_argument("--export", required=True, help="the earlier copy that is migrated")
+    conflicts.add_argument("--target", required=True, help="folder for the findings")
+
+    salvage = command(Commands.salvage)
+    salvage.add_argument("--charset", default=DEFAULT_CHARSET, help="for bytes that are not UTF-8")
+    salvage.add_argument("--target", required=True)
+
+    respell = command(Commands.respell)
+    respell.add_argument("system", choices=SYSTEM_TABLES)
+    respell.add_argument("--plugin-types", required=True, help="Parquet table of declared types")
+    respell.add_argument("--collation", help="default: ignore case and trailing spaces")
+    respell.add_argument("--target", required=True)
 
     backup = command(Commands.backup)
     backup.add_argument("system", choices=SYSTEM_TABLES)
@@ -146,8 +227,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if it was refused or stopped."""
     parser = build_parser()
     args = parser.parse_args(argv)
-    if args.command is Commands.run and args.resumable is not None and args.source is None:
-        parser.error("--resumable needs --source: a database is migrated in one transaction")
+    if args.command is Commands.run and args.source is None:
+        for mode in ("--resumable", "--max-failed-share", "--as-of"):
+            if vars(args)[mode[2:].replace("-", "_")] is not None:
+                parser.error(f"{mode} needs --source: a database is migrated in one transaction")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     builder = SparkSession.builder.appName("typeshift").config("spark.ui.enabled", "false")
