@@ -1,14 +1,20 @@
 """Toxicity on held-out documents, and the sentences that are blamed for it."""
 
 import math
+import os
 import random
+import re
+from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, prose, with_odd_rows
 from tests.support.tables import assert_rows
 from typeshift.llm import jobs
-from typeshift.llm.toxicity import score_toxicity, train_toxicity
+from typeshift.llm.arrays import hash_strings, mix
+from typeshift.llm.toxicity import STEM_BYTES, score_toxicity, train_toxicity
 from typeshift.runtime import local_table
 
 # These insults are made up for the test.
@@ -49,6 +55,35 @@ def test_sentences_are_located_although_only_documents_had_labels(spark, model):
     assert by_id[23].score == by_id[24].score == 0
 
 
+def test_scores_equal_a_noisy_or_of_plainly_scored_sentences(spark, model):
+    @cache
+    def weight(word):
+        stems = [int.from_bytes(word[:size], "little") for size in STEM_BYTES if len(word) >= size]
+        cues = [*hash_strings(pa.array([word])), *mix(np.array(stems, np.uint64))]
+        return sum(learnt.get(cue, 0) for cue in cues)
+
+    def score(text):
+        harmless = 1
+        for sentence in re.split(rb"\n|[.!?](?=\s)", (text or "").encode().lower()):
+            if words := re.findall(rb"[a-z0-9\x80-\xff]+", sentence):
+                harmless /= 1 + math.exp(model.bias + sum(map(weight, words)))
+        return round(1 - harmless, 8)
+
+    learnt = dict(zip(model.weights.hashes, model.weights.values))
+    texts = [f"{prose(n, 9 * n)} {insult(n) * (n % 3)}{prose(n, n)}" for n in range(30)]
+    rows = with_odd_rows([*texts, "grawl.ix? Zork!head\tquuxes.\r\nsnürf"])
+    scored = score_toxicity(documents(spark, rows), model).selectExpr("doc_id", "round(score, 8)")
+    assert_rows(scored, [(doc_id, score(text)) for doc_id, text in rows])
+
+
+def test_most_held_out_toxic_texts_are_found_with_few_false_alarms(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    scores = jobs.toxicity_scores(spark, folder).where("held_out")
+    labelled = scores.join(jobs.read_table(spark, folder, "labels"), "doc_id")
+    flagged = dict(labelled.groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] > 0.85 and flagged[0] < 0.01
+
+
 def test_without_examples_nothing_is_toxic(spark):
     nothing = documents(spark, [])
     model = train_toxicity(nothing, labels(spark, []))

@@ -105,14 +105,13 @@ def train_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 40_000,
-    max_cues: int = 20_000,
     max_occurrences: int = 4_000_000,
 ) -> ToxicityModel:
     """Learn from the ``documents`` that have a ``toxic`` of 0 or 1 in ``labels``.
 
     The fit uses a repeatable random sample of at most ``max_examples`` labelled ids. Spark picks
-    the ``max_cues`` most telling cues in it and reduces each text to their occurrences. If these
-    are more than ``max_occurrences``, the sample is made smaller. Its texts are read whole.
+    all telling cues in it and reduces each text to their occurrences. If these are
+    more than ``max_occurrences``, the sample is made smaller. Its texts are read whole.
 
     Null labels and ids teach nothing, an id with both labels counts as toxic, and copies of a text
     count once. Without toxic examples, the model finds nothing toxic.
@@ -122,7 +121,7 @@ def train_toxicity(
     examples = texts_of(documents).join(F.broadcast(chosen), "doc_id")
     examples = examples.groupBy("text").agg((F.max("toxic") == 1).alias("toxic"))
     examples = store(examples.withColumn("draw", F.xxhash64("text")), "examples")
-    cues = _telling_cues(examples, max_cues)
+    cues = _telling_cues(examples)
     weights, bias = _fit(_bags(examples, cues, max_occurrences), len(cues))
     return ToxicityModel(HashArray.of(cues[weights > 0], weights[weights > 0], missing=0), bias)
 
@@ -135,7 +134,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     offsets into the text's UTF-8 bytes.
 
     Only the text counts, and all of it. One that is null or has no words scores 0. Rows with null
-    or repeated ids are scored each by itself, and an empty table gives an empty result.
+    or repeated ids are scored each by itself, and other columns are ignored, whatever their names.
+    An empty table gives an empty result.
     """
     shared = share(documents.sparkSession, model)
 
@@ -157,8 +157,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(texts_of(documents), score, schema)
 
 
-def _telling_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
-    """The cues that most clearly occur in more toxic texts than the lengths of those explain."""
+def _telling_cues(examples: DataFrame) -> np.ndarray:
+    """The cues that clearly occur in more toxic texts than the lengths of those explain."""
 
     def distinct_cues(batch: pa.RecordBatch) -> Columns:
         sentences = Sentences.of(batch["text"])
@@ -178,8 +178,7 @@ def _telling_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
     evidence = 2 * hits * F.ln(hits / (odds * expected))
     evidence += F.when(misses > 0, 2 * misses * F.ln(misses / expected)).otherwise(0)
     telling = counts.where((hits > MIN_ODDS_RATIO * odds * misses) & (evidence >= MIN_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "cue").limit(max_cues).toArrow()
-    return best["cue"].to_numpy().view(np.uint64)
+    return np.sort(telling.select("cue").toArrow()["cue"].to_numpy()).view(np.uint64)
 
 
 def _bags(examples: DataFrame, cues: np.ndarray, max_occurrences: int) -> pa.Table:
