@@ -1,6 +1,8 @@
 """The linear program against known optima, and packed sequences as an exact round trip."""
 
+import zlib
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import accumulate, product
 
 import numpy as np
@@ -12,7 +14,12 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import documents, prose, with_odd_rows, words_of
 from tests.support.tables import assert_rows
 from typeshift.llm import jobs, packing
-from typeshift.llm.configuration_lp import plan_bins, solve_knapsack, solve_program
+from typeshift.llm.configuration_lp import (
+    best_configuration,
+    plan_bins,
+    solve_knapsack,
+    solve_program,
+)
 from typeshift.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from typeshift.llm.tokenizing import ID_TYPE, count_tokens, tokenizer_path
 from typeshift.runtime import local_table
@@ -24,13 +31,14 @@ def library_ids(name, texts):
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(*map(st.integers, (1, 0, 1), (20, 9, 5))), min_size=1, max_size=4))
+@given(st.dictionaries(st.integers(2, 20), st.integers(0, 9), min_size=1, max_size=4))
 def test_the_knapsack_is_the_best_of_all_choices(items):
-    sizes, prices, limits = np.array(items).T
-    limits = np.minimum(limits, 20 // sizes)
-    best = max(n @ prices for n in product(*map(range, limits + 1)) if n @ sizes <= 20)
-    counts = solve_knapsack(sizes, prices, limits, 20)
-    assert counts @ prices == best and counts @ sizes <= 20 and (counts <= limits).all()
+    sizes, values = np.array(list(items.items())).T
+    best = max(n @ values for n in product(*map(range, 20 // sizes + 1)) if n @ sizes <= 20)
+    prices = np.bincount(sizes, values, 21)
+    chosen = list(best_configuration(prices, solve_knapsack(prices), [20] * 21).elements())
+    assert prices[chosen].sum() == best and sum(chosen) <= 20
+    assert set(best_configuration(prices, solve_knapsack(prices), [1] * 21).values()) <= {1}
 
 
 @settings(deadline=None, max_examples=40)
@@ -45,10 +53,38 @@ def test_a_plan_places_every_item_once(counts):
 
 def test_the_program_beats_greedy_packing_on_its_worst_case():
     """Decreasing best fit needs 11 bins for every 9 here (Johnson, 1973)."""
-    sizes, demand = np.array([230, 260, 270, 510]), np.array([12, 6, 6, 6]) * 1_000
-    configurations, amounts = solve_program(sizes, demand, 1_000)
-    assert (amounts @ configurations >= demand - 1e-6).all() and amounts.sum() <= 9_000 * 1.05
-    assert sum(plan_bins(np.bincount(sizes, demand, 1_001).astype(int)).values()) <= 9_000 * 1.02
+    demand = np.bincount([230, 260, 270, 510], [12_000, 6_000, 6_000, 6_000], 1_001).astype(int)
+    solution = solve_program(demand)
+    covered = sum(amount * np.bincount(slots, None, 1_001) for slots, amount in solution.items())
+    assert (covered >= demand - 1e-3).all() and solution.total() <= 9_000 * 1.05
+    assert plan_bins(demand).total() <= 9_000 * 1.02
+
+
+def test_lengths_that_differ_by_one_are_told_apart():
+    """Three of these fit only if chosen well. Best fit alone needs over 22,000 bins."""
+    demand = np.zeros(4_097, int)
+    demand[1_333:1_398] = 1_000
+    assert plan_bins(demand).total() <= 21_700
+
+
+def test_fillers_are_saved_for_lengths_that_need_a_bin_anyway():
+    """The fullest bins are four quarters, but taking those first needs a quarter more bins."""
+    assert plan_bins(np.bincount([25, 51], [1_000, 1_000], 101).astype(int)).total() <= 1_010
+
+
+def test_small_plans_are_as_good_as_an_exhaustive_search():
+    @cache
+    def fewest(items, room=0):
+        choices = ((items[:at] + items[at + 1 :], item) for at, item in enumerate(items))
+        costs = (
+            fewest(rest, room - item) if item <= room else 1 + fewest(rest, 40 - item)
+            for rest, item in choices
+        )
+        return min(costs, default=0)
+
+    cases = np.sort(np.random.default_rng(0).integers(5, 28, (100, 9)))
+    excess = [plan_bins(np.bincount(own, None, 41)).total() - fewest(tuple(own)) for own in cases]
+    assert set(excess) <= {0, 1} and sum(excess) <= 2
 
 
 @pytest.mark.parametrize("name", [jobs.WORD_TOKENIZER, "byte_bpe_50k.json"])
@@ -97,3 +133,12 @@ def test_the_job_wastes_at_most_one_sequence(spark, sample_dir):
     figures = packed.selectExpr("count(DISTINCT sequence_id)", "ceil(sum(length) / 4096)")
     n_sequences, least = figures.first()
     assert n_sequences <= least + 1
+
+
+def test_the_job_gives_the_checksums_of_the_library_ids(spark, sample_dir):
+    rows, wanted = with_odd_rows([prose(0, 5_000)]), []
+    for (doc_id, _), ids in zip(rows, library_ids(jobs.WORD_TOKENIZER, [text for _, text in rows])):
+        tokens, starts = np.array([*ids, 1], "<u4"), range(0, len(ids) + 1, 4_096)
+        wanted += [(doc_id, at, zlib.crc32(tokens[at : at + 4_096])) for at in starts]
+    packed = jobs.packed_sequences(spark, sample_dir, documents(spark, rows))
+    assert_rows(packed.select("doc_id", "start", "ids_crc32"), wanted)

@@ -5,19 +5,32 @@ fractions allowed, whose configurations cover the histogram. It is solved by mul
 and then rounded. Time and memory depend on the capacity, not on the number of items.
 """
 
+import math
 from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 
-# Lengths are grouped into at most this many classes, each with one covering constraint.
-MAX_CLASSES = 64
-# The demand is covered this many times over. Each covering multiplies a class's weight by e^-RATE.
-COVERINGS = 40
-RATE = 0.15
-# A known configuration is used again while it is within this share of the best possible price.
-TOLERANCE = 0.03
+
+class Schedule(NamedTuple):
+    """The demand is covered ``coverings`` times, and each multiplies a weight by ``e**-rate``.
+
+    A table of the knapsack is used again while it leads to within ``tolerance`` of the best worth.
+    """
+
+    coverings: int
+    rate: float
+    tolerance: float
+
+
+# Gentle weights find the fullest bins. Steep ones are needed where some lengths are hard to place.
+SCHEDULES = (Schedule(4, 0.001, 0.001), Schedule(8, 0.03, 0.01), Schedule(24, 0.5, 0.05))
+# No further schedule is tried once a solution is within this share of the volume of the items.
+GOOD_ENOUGH = 0.002
 # The program is solved several times. Each time, this share of its solution becomes real bins.
 ROUNDED_SHARES = (0.8, 0.8, 0.8)
+# A configuration that leaves at most this share of a bin empty is rounded to a full bin.
+SMALL_GAP = 1 / 64
 
 Plan = Counter[tuple[int, ...]]
 
@@ -34,78 +47,81 @@ def plan_bins(histogram: np.ndarray) -> Plan:
     for length in np.flatnonzero(stock[: capacity // 2 + 1]).tolist():
         _open_bins(plan, stock, (capacity - length, length))
     for share in ROUNDED_SHARES:
-        if stock.any():
-            sizes, longest, demand = _classes(stock)
-            configurations, amounts = solve_program(sizes, demand, capacity)
-            slots = [np.repeat(longest, counts)[::-1].tolist() for counts in configurations]
-            _round(plan, stock, sorted(zip(slots, share * amounts), reverse=True))
+        solution = sorted(solve_program(stock).items(), reverse=True)
+        _round(plan, stock, [(slots, share * amount) for slots, amount in solution])
     while stock.any():
-        _open_bins(plan, stock, _fill([capacity], stock))
+        _open_bins(plan, stock, _fill((capacity,), stock))
     return plan
 
 
-def solve_program(
-    sizes: np.ndarray, demand: np.ndarray, capacity: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Configurations, as counts of each size, and amounts of them that cover the ``demand``.
+def solve_program(demand: np.ndarray) -> Plan:
+    """Configurations, longest item first, and amounts of them that cover ``demand``.
 
-    Each step takes the configuration that is worth most at the current weights, as often as it can
-    without covering any open size more than once, and lowers the weights of what it covered.
+    Every length has its own constraint. The result is the smallest that any schedule gives.
     """
-    limits = np.minimum(demand, capacity // sizes)
-    known, amounts = np.zeros((0, len(sizes))), []
-    covered, best_possible = np.zeros(len(sizes)), np.inf
-    while covered.min() < COVERINGS:
-        prices = np.exp(-RATE * covered) * sizes / capacity * (covered < COVERINGS)
-        worth = known @ prices
-        # Prices only fall, so the knapsack's last answer bounds the worth of every configuration.
-        if worth.max(initial=0) < (1 - TOLERANCE) * best_possible:
-            best = solve_knapsack(sizes, prices, limits, capacity)
-            best_possible = best @ prices
-            if not (known == best).all(axis=1).any():
-                known, amounts = np.vstack([known, best]), [*amounts, 0.0]
-                worth = known @ prices
-        choice = worth.argmax()
-        shares = known[choice] / demand
-        amount = 1 / shares[covered < COVERINGS].max()
-        amounts[choice] += amount
-        covered += amount * shares
-    return known.astype(np.int64), np.array(amounts) / covered.min()
-
-
-def solve_knapsack(
-    sizes: np.ndarray, prices: np.ndarray, limits: np.ndarray, capacity: int
-) -> np.ndarray:
-    """How many of each size, within its limit, fill a bin with the most worth."""
-    worth, choices = np.zeros(capacity + 1), []
-    for item in np.flatnonzero(prices > 0).tolist():
-        left, n = int(limits[item]), 1
-        # Bundles of 1, 2, 4 and so on can make up any number within the limit.
-        while n := min(n, left):
-            size = n * int(sizes[item])
-            with_bundle = worth[:-size] + n * prices[item]
-            choices.append((item, n, size, with_bundle > worth[size:]))
-            np.maximum(worth[size:], with_bundle, out=worth[size:])
-            left, n = left - n, 2 * n
-    counts, room = np.zeros(len(sizes), np.int64), capacity
-    for item, n, size, better in reversed(choices):
-        if size <= room and better[room - size]:
-            counts[item] += n
-            room -= size
-    return counts
+    volume, solutions = demand @ np.arange(len(demand)) / (len(demand) - 1), []
+    for schedule in SCHEDULES:
+        solutions.append(cover(demand, schedule))
+        if solutions[-1].total() <= (1 + GOOD_ENOUGH) * volume + 1:
+            break
+    return min(solutions, key=Counter.total)
+
 
+def cover(demand: np.ndarray, schedule: Schedule) -> Plan:
+    """One run of multiplicative weights.
 
-def _classes(stock: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The mean and the longest length of each class of similar lengths, and its number of items."""
-    lengths = np.flatnonzero(stock)
-    classes = lengths if len(lengths) <= MAX_CLASSES else lengths * MAX_CLASSES // len(stock)
-    starts = np.unique(classes, return_index=True)[1]
-    demand = np.add.reduceat(stock[lengths], starts)
-    means = np.add.reduceat(stock[lengths] * lengths, starts) // demand
-    return means, np.maximum.reduceat(lengths, starts), demand
+    Each step takes the configuration that is worth most at the current weights, as often as it can
+    without covering any open length more than once, and lowers the weights of what it covered.
+    """
+    coverings, rate, tolerance = schedule
+    prices = np.where(demand > 0, np.arange(len(demand), dtype=float), 0)
+    wanted, covered, amounts = demand.tolist(), Counter(), Counter()
+    while prices.any():
+        worth, best = solve_knapsack(prices), 0
+        # Prices only fall, so the first worth that a table leads to bounds all the later ones.
+        while counts := best_configuration(prices, worth, wanted):
+            value = sum(prices[length] * n for length, n in counts.items())
+            if value < (1 - tolerance) * (best := max(best, value)):
+                break
+            rests = {length: min(1, coverings - covered[length]) for length in counts}
+            amount = min(rests[length] * wanted[length] / n for length, n in counts.items())
+            amounts[tuple(sorted(counts.elements(), reverse=True))] += amount / coverings
+            for length, n in counts.items():
+                covered[length] += amount * n / wanted[length]
+                is_open = covered[length] < coverings - 1e-9
+                prices[length] = is_open * length * math.exp(-rate * covered[length])
+    return amounts
+
+
+def solve_knapsack(prices: np.ndarray) -> np.ndarray:
+    """The most worth that fits in each room, where an item of length ``n`` has ``prices[n]``."""
+    worth = np.zeros(len(prices))
+    length = 0
+    # A length that shorter ones can replace without loss changes nothing, and most are like that.
+    while len(better := np.flatnonzero(prices[length:] > worth[length:] + 1e-9)):
+        length += int(better[0])
+        size, price = length, prices[length]
+        # Bundles of 1, 2, 4 and so on can make up any number.
+        while size < len(worth):
+            np.maximum(worth[size:], worth[:-size] + price, out=worth[size:])
+            size, price = 2 * size, 2 * price
+    return worth
+
+
+def best_configuration(prices: np.ndarray, worth: np.ndarray, limits: list[int]) -> Counter[int]:
+    """Read a filling of one bin from the knapsack's table, with no length beyond its limit."""
+    # Of equally good lengths, the longest wins.
+    gains = np.where(prices > 0, prices * (1 + 1e-9), -np.inf)
+    counts, room = Counter(), len(prices) - 1
+    while gains[length := int((gains[: room + 1] + worth[room::-1]).argmax())] > 0:
+        counts[length] += 1
+        room -= length
+        if counts[length] == limits[length]:
+            gains[length] = -np.inf
+    return counts
 
 
-def _round(plan: Plan, stock: np.ndarray, solution: list[tuple[list[int], float]]) -> None:
+def _round(plan: Plan, stock: np.ndarray, solution: list[tuple[tuple, float]]) -> None:
     """Open whole bins for each configuration. Its fraction of a bin goes to the next one."""
     owed = 0.0
     for slots, amount in solution:
@@ -114,14 +130,14 @@ def _round(plan: Plan, stock: np.ndarray, solution: list[tuple[list[int], float]
             owed -= _open_bins(plan, stock, contents, most=int(owed))
 
 
-def _fill(slots: list[int], stock: np.ndarray) -> tuple[int, ...]:
+def _fill(slots: tuple[int, ...], stock: np.ndarray) -> tuple[int, ...]:
     """Real items for one bin: the longest that each slot allows, and then the best fit.
 
-    Classes are coarser than lengths. So if the slots about fill the bin, its last two items are
-    chosen to fill it exactly.
+    Rounding can use a length up before its slots are. So if the slots about fill the bin, its last
+    two items are chosen to fill it exactly.
     """
     stock, contents, room = stock.copy(), [], len(stock) - 1
-    meant_full = sum(slots) >= room - room // MAX_CLASSES
+    meant_full = sum(slots) >= room * (1 - SMALL_GAP)
     while len(fitting := np.flatnonzero(stock[: room + 1])):
         slot = slots[len(contents)] if len(contents) < len(slots) else room
         paired = fitting[stock[room - fitting] > (2 * fitting == room)]

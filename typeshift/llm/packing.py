@@ -25,7 +25,7 @@ def cut_into_pieces(
 
     A piece has its ``doc_id``, its number ``piece``, the ``start`` and ``length`` of its tokens in
     the document, and their packed ``ids``. A null or empty text is one piece of just ``end_id``.
-    Rows with null or repeated ids each give their own pieces.
+    Rows with null or repeated ids each give their own pieces. Other columns are ignored.
     """
     tokenizer = share(documents.sparkSession, FileTokenizer(tokenizer_file))
 
