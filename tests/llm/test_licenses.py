@@ -3,6 +3,7 @@
 import random
 import re
 import textwrap
+import time
 from collections import defaultdict
 from itertools import accumulate, pairwise
 
@@ -11,57 +12,69 @@ import pytest
 from tests.llm.corpus import documents, prose, with_odd_rows
 from tests.support.tables import assert_rows
 from typeshift.llm import jobs
-from typeshift.llm.license_templates import TEMPLATES
-from typeshift.llm.licenses import scan_licenses
+from typeshift.llm.license_templates import RESERVED, TEMPLATES
+from typeshift.llm.licenses import NEGATIONS, scan_licenses
 
 
 def words_in(text):
-    return re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
+    words = re.findall(r"[^\W_]+(?:(?<=\d)\.\d+)?", text.lower().replace("licence", "license"))
+    return [word.removesuffix(".0") for word in words]
 
 
 def bigrams(words):
-    return set(zip(words, words[1:]))
+    return set(pairwise(words))
 
 
 def matches_in(text, min_dice):
-    """(-dice, licence, start, stop) for the best template of every passage that matches."""
-    wordings = [(t.license, bigrams(w := words_in(t.text)), len(w) - 1) for t in TEMPLATES]
-    blank, words, factor = r"\n(?:[^\w\n]|_)*\n", words_in(text), (2 - min_dice) / min_dice + 1e-9
-    cuts = [
-        sorted({0, *accumulate(len(words_in(part)) for part in re.split(mark, text))})
-        for mark in ("\n|[.!?;] ", rf"{blank}|[.!?;](?=[ \r\n])", "\n", blank)
-    ]
-    units = {(0, len(words)), *(span for own in cuts for span in pairwise(own))}
-    most = factor * max(n_pairs for *_, n_pairs in wordings)
-    runs = {(a, b) for a in cuts[0] for b in cuts[0] if 0 <= b - a - 1 <= most}
-    known = set().union(*(wording for _, wording, _ in wordings))
-    for start, stop in units | runs:
+    """(-dice, licence, negated, shared bigrams, start, stop) for each passage that matches."""
+    words, factor, wordings = words_in(text), (2 - min_dice) / min_dice + 1e-9, []
+    for name, own in ((name, words_in(text)) for name, text in TEMPLATES):
+        required = {word for word in own if re.search(r"\d", word) or word in words_in(name)}
+        wordings.append((name, bigrams(own), len(own) - 1, required, set(NEGATIONS) - set(own)))
+    cuts = sorted({0, *accumulate(len(words_in(part)) for part in re.split(r"\n|[.!?;]\s", text))})
+    most = factor * max(wording[2] for wording in wordings)
+    known = set().union(*(wording[1] for wording in wordings))
+    for start, stop in ((a, b) for a in cuts for b in cuts if 0 <= b - a - 1 <= most):
         if (ours := bigrams(words[start:stop])) & known:
-            dice, name = min(
-                (-2 * len(ours & wording) / (len(ours) + len(wording)), name)
-                for name, wording, n_pairs in wordings
-                if (start, stop) in units or stop - start - 1 <= factor * n_pairs
-            )
-            if -dice >= min_dice:
-                yield dice, name, start, stop
+            present = set(words[start:stop])
+            options = [
+                (-2 * n / (len(ours) + len(wording)), name, bool(present & negations), n)
+                for name, wording, n_pairs, required, negations in wordings
+                if stop - start - 1 <= factor * n_pairs and required <= present
+                if (n := len(ours & wording))
+            ]
+            if options and -min(options)[0] >= min_dice:
+                yield *min(options), start, stop
+
+
+def unrivalled(matches, beats):
+    def covers(rival, start, stop):
+        return 2 * (min(stop, rival[-1]) - max(start, rival[-2])) > stop - start
+
+    return [m for m in matches if not any(beats(r, m) and covers(r, *m[-2:]) for r in matches)]
 
 
 def brute_force(rows, min_dice):
-    matches = defaultdict(list)
+    stated, denied = defaultdict(list), defaultdict(set)
     for doc_id, text in rows:
-        own, found = matches[doc_id], list(matches_in(text or "", min_dice))
-        for dice, name, start, stop in found:
-            covered = (min(stop, b) - max(start, a) for other, _, a, b in found if other < dice)
-            if 2 * max(covered, default=0) <= stop - start:
-                own.append((dice, name, " ".join(words_in(text)[start:stop])))
-    for doc_id, own in matches.items():
-        dice, name, passage = min(own, default=(None, None, None))
-        yield doc_id, name, dice and -dice, passage, tuple(sorted({match[1] for match in own}))
+        tags = r"(SPDX-License-Identifier:) *([\w.-]+)"
+        own, found = stated[doc_id], [*matches_in(re.sub(tags, r"\n\1 \2\n", text or ""), min_dice)]
+        found = unrivalled(found, lambda a, b: a[1] == b[1] and a[0] < b[0])
+        found = unrivalled(found, lambda a, b: (a[3], -a[0]) > (b[3], -b[0]))
+        for dice, name, negated, _, start, stop in found:
+            if negated:
+                denied[doc_id].add(name)
+            else:
+                own.append((name == RESERVED, dice, name, " ".join(words_in(text)[start:stop])))
+    for doc_id, own in stated.items():
+        _, dice, name, passage = min(own, default=(None,) * 4)
+        names = (tuple(sorted(found)) for found in ({match[2] for match in own}, denied[doc_id]))
+        yield doc_id, name, dice and -dice, passage, *names
 
 
 def scanned(spark, rows, **settings):
     found = scan_licenses(documents(spark, rows), **settings).collect()
-    return [(*row[:-1], tuple(row.licenses)) for row in found]
+    return [(*row[:-2], tuple(row.licenses), tuple(row.denied)) for row in found]
 
 
 @pytest.mark.parametrize("min_dice", [0.5, 0.8])
@@ -84,7 +97,7 @@ def test_wrapped_comments_are_found_and_mentions_are_not(spark):
         "Released under the MIT licence!\n(c) 2020 by some made-up author. All rights reserved.",
         "They asked whether the thing was released under the MIT License or under none at all.",
     ]
-    found = {doc_id: licenses for doc_id, *_, licenses in scanned(spark, list(enumerate(texts)))}
+    found = {doc_id: licenses for doc_id, *_, licenses, _ in scanned(spark, [*enumerate(texts)])}
     assert found == {0: ("GPL-2.0",), 1: ("LicenseRef-All-Rights-Reserved", "MIT"), 2: ()}
 
 
@@ -98,7 +111,60 @@ def test_notices_that_wrap_inside_long_paragraphs_are_found(spark):
         cases.append((f"{code}\n{textwrap.indent(textwrap.fill(header, 40), '# ')}\n{code}", name))
     found = scanned(spark, [(n, text) for n, (text, _) in enumerate(cases)])
     wanted = [(n, 1.0, (name,)) for n, (_, name) in enumerate(cases)]
-    assert_rows([(doc_id, dice, licenses) for doc_id, _, dice, _, licenses in found], wanted)
+    assert_rows([(doc_id, dice, licenses) for doc_id, _, dice, _, licenses, _ in found], wanted)
+
+
+def test_notices_as_people_write_them(spark):
+    """The holder's name is made up for the test."""
+    two_clauses = """Copyright (c) 2011, Example Works
+        All rights reserved.
+
+        Redistribution and use in source and binary forms, with or without
+        modification, are permitted provided that the following conditions are met:
+
+        1. Redistributions of source code must retain the above copyright notice, this
+           list of conditions and the following disclaimer.
+        2. Redistributions in binary form must reproduce the above copyright notice,
+           this list of conditions and the following disclaimer in the documentation
+           and/or other materials provided with the distribution.
+    """
+    third = """3. Neither the name of Example Works nor the names of its contributors may
+           be used to endorse or promote products derived from this software without
+           specific prior written permission.
+    """
+    lesser = """// This library is free software; you can redistribute it and/or
+        // modify it under the terms of the GNU Lesser General Public
+        // License as published by the Free Software Foundation; either
+        // version 2.1 of the License, or (at your option) any later version."""
+    negated = "This work is **not** licensed under the GNU General Public License, version 3."
+    cases = [
+        (two_clauses + 'THIS SOFTWARE IS PROVIDED "AS IS".', "BSD-2-Clause", RESERVED),
+        (two_clauses + third, "BSD-3-Clause", RESERVED),
+        (lesser, "LGPL-2.1"),
+        ("This work is licensed under CC BY-NC-SA 3.0.", "CC-BY-NC-SA-3.0"),
+        ("This work is licensed under CC BY-NC-SA 2.5.",),
+        ("SPDX-License-Identifier: MIT OR Apache-2.0", "Apache-2.0", "MIT"),
+        ("# SPDX-License-Identifier: (GPL-2.0-only WITH Some-note) AND ISC", "GPL-2.0", "ISC"),
+        ("SPDX-License-Identifier: Zlib",),
+        ("No. Released under the MIT License.", "MIT"),
+        (negated,),
+    ]
+    found = scanned(spark, [(n, text) for n, (text, *_) in enumerate(cases)])
+    wanted = [
+        (n, min(names, default=None), tuple(names), ("GPL-3.0",) * (text == negated))
+        for n, (text, *names) in enumerate(cases)
+    ]
+    assert_rows([(*row[:2], *row[-2:]) for row in found], wanted)
+
+
+def test_the_time_for_a_text_grows_only_with_its_length(spark):
+    def seconds(n_notices):
+        text = ("a b\n" * 9 + "This work is licensed under the MIT License.\n") * n_notices
+        start = time.perf_counter()
+        assert scanned(spark, [(1, text)])[0][-2] == ("MIT",)
+        return time.perf_counter() - start
+
+    assert 20 * seconds(1_000) > seconds(10_000)
 
 
 def test_an_empty_table_gives_an_empty_result(spark):

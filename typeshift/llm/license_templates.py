@@ -25,6 +25,10 @@ _CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+_CREATIVE_COMMONS_VERSIONS = (
+    ("3.0", "Unported", "Derivs"),
+    ("4.0", "International", "Derivatives"),
+)
 
 _NAMES = {
     "MIT": ["the MIT License"],
@@ -35,14 +39,22 @@ _NAMES = {
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
     "GPL-2.0": ["the GNU General Public License, version 2", "the GNU GPL v2"],
     "GPL-3.0": ["the GNU General Public License, version 3", "the GNU GPL v3"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "CC0-1.0": ["CC0 1.0 Universal"],
 } | {
-    f"CC-{code}-4.0": [f"CC {code} 4.0", f"a Creative Commons {terms} 4.0 International License"]
+    f"CC-{code}-{version}": [
+        f"CC {code} {version}",
+        f"a Creative Commons {terms.replace('Derivatives', derivatives)} {version} {scope} License",
+    ]
     for code, terms in _CREATIVE_COMMONS.items()
+    for version, scope, derivatives in _CREATIVE_COMMONS_VERSIONS
 }
 
+# Keeping all rights is no licence, so any licence that a text also states ranks before it.
+RESERVED = "LicenseRef-All-Rights-Reserved"
+
 # The standard texts and file headers, as their stewards publish them.
 _MIT_GRANT = """
     Permission is hereby granted, free of charge, to any person obtaining a copy of this software
@@ -65,6 +77,18 @@ _ISC_GRANT = """
     fee is hereby granted, provided that the above copyright notice and this permission notice
     appear in all copies.
 """
+_BSD_CONDITIONS = """
+    Redistribution and use in source and binary forms, with or without modification, are permitted
+    provided that the following conditions are met: Redistributions of source code must retain the
+    above copyright notice, this list of conditions and the following disclaimer. Redistributions in
+    binary form must reproduce the above copyright notice, this list of conditions and the following
+    disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+_BSD_THIRD_CLAUSE = """
+    Neither the name of the copyright holder nor the names of its contributors may be used to
+    endorse or promote products derived from this software without specific prior written
+    permission.
+"""
 _APACHE_HEADER = """
     Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
     in compliance with the License. You may obtain a copy of the License at
@@ -90,12 +114,15 @@ TEMPLATES = (
     Template("MIT", _MIT_GRANT),
     Template("MIT", _MIT_GRANT + _MIT_TERMS),
     Template("ISC", _ISC_GRANT),
+    Template("BSD-2-Clause", _BSD_CONDITIONS),
+    Template("BSD-3-Clause", _BSD_CONDITIONS + _BSD_THIRD_CLAUSE),
     Template("Apache-2.0", _APACHE_HEADER),
     Template("MPL-2.0", _MPL_HEADER),
     Template("GPL-2.0", _GNU_HEADER.format("General", 2)),
     Template("GPL-3.0", _GNU_HEADER.format("General", 3)),
+    Template("LGPL-2.1", _GNU_HEADER.format("Lesser General", 2.1)),
     Template("LGPL-3.0", _GNU_HEADER.format("Lesser General", 3)),
     Template("AGPL-3.0", _GNU_HEADER.format("Affero General", 3)),
     Template("Unlicense", "This is free and unencumbered software released into the public domain"),
-    Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
+    Template(RESERVED, "All rights reserved"),
 )

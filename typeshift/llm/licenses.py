@@ -6,14 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typeshift.llm.execution import texts_of
-from typeshift.llm.license_templates import TEMPLATES, Template
+from typeshift.llm.license_templates import RESERVED, TEMPLATES, Template
 from typeshift.runtime import constant, local_table
 
 # Rounding must never prune a template that is exactly at the threshold.
 SLACK = 1e-9
-_BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
-# What ends a sentence or its part in one line, a sentence over many lines, a line and a paragraph.
-SEPARATORS = (r"\n|[.!?;] ", rf"{_BLANK_LINE}|[.!?;](?=[ \r\n])", "\n", _BLANK_LINE)
+# A version is one word, and "2.0" is "2".
+_WORD = r"([\p{L}\p{N}]++(?:(?<=\d)\.[1-9]\d*+)?+)(?:(?<=\d)\.0++(?![\p{L}\p{N}]))?+"
+# The second group is not empty if a line or a sentence ends after the word.
+_WORD_AND_END = _WORD + r"((?:[^\p{L}\p{N}]*?(?:\n|[.!?;]\s))?)"
+# Each licence of an SPDX expression, without what says which versions and exceptions apply.
+_SPDX_TAG = "spdx-license-identifier:"
+_SPDX_OPERAND = (
+    rf"(?:{_SPDX_TAG}|\G(?!\A)[ \t)]++(?:or|and)\b)[ \t(]*+"
+    r"([\w.-]+?)(?:-only|-or-later|\+)?(?![\w.+-])(?: with [\w.-]++)?"
+)
+# The last is what "n't" leaves.
+NEGATIONS = ("not", "no", "never", "nor", "t")
 # Matches are compared with each other within stretches of this many words. It changes no result.
 STRETCH_WORDS = 64
 
@@ -23,29 +32,37 @@ def scan_licenses(
 ) -> DataFrame:
     """One row for each ``doc_id`` of ``documents``, with the licences that its ``text`` states.
 
-    Every sentence, wrapped or not, every line and paragraph, and the whole text is compared with
-    the templates. So is every run of adjacent sentences or lines, up to the length at which it
-    could match the template without repeating itself. Case, punctuation, comment marks and the
-    spelling of "licence" do not count. A passage states the licence of its most similar template,
-    if the Dice coefficient of their sets of word bigrams is ``min_dice`` or more, and no better
-    match covers most of it: a notice without its last line does not state another version.
-    ``licenses`` lists all that a document states, sorted. ``license``, ``dice`` and the normalised
-    ``passage`` describe its best match, and are null if it has none.
+    Every run of adjacent sentences or lines is compared with the templates, up to the length at
+    which it could match without repeating itself. Case, punctuation, comment marks and the spelling
+    of "licence" do not count, and an SPDX expression names each of its licences. A passage matches
+    a template if the Dice coefficient of their sets of word bigrams is ``min_dice`` or more, and it
+    has the template's version and short name. It states the licence of its most similar template,
+    unless a match with more shared bigrams covers most of it: a BSD notice of three clauses does
+    not also state the licence of its first two.
+
+    ``licenses`` lists all that a document states, sorted, and ``denied`` those whose passage has a
+    negation that the template lacks. ``license``, ``dice`` and the normalised ``passage`` describe
+    the best stated match, if any. Reserving all rights is that only for lack of any other.
 
     Ties go to the licence, and then the passage, that sorts first. Null and empty texts state
-    nothing, and long ones are read whole. Rows that share an id, or have none, are scanned as parts
-    of one document. An empty table gives an empty result.
+    nothing. Long ones are read whole, in time proportional to their length. Rows that share an id,
+    or have none, are scanned as parts of one document. Other columns are ignored, whatever their
+    names. An empty table gives an empty result.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     wordings = _wordings(documents.sparkSession, templates, min_dice)
     texts = texts_of(documents)
-    stated = _unrivalled(_matches(_candidates(texts, wordings), min_dice))
-    scanned = stated.unionByName(texts.select("doc_id"), allowMissingColumns=True)
-    best = F.min(F.when(F.col("dice").isNotNull(), F.struct(*stated.columns[1:]))).alias("best")
-    licenses = F.sort_array(F.collect_set("license")).alias("licenses")
-    scanned = scanned.groupBy("doc_id").agg(best, licenses)
-    return scanned.select("doc_id", "best.license", "best.dice", "best.passage", "licenses")
+    found = _statements(_matches(_candidates(texts, wordings), min_dice))
+    rows = found.unionByName(texts.select("doc_id"), allowMissingColumns=True)
+    ranked = f"struct(license = '{RESERVED}', rank, license, passage, dice)"
+    scanned = rows.groupBy("doc_id").agg(
+        F.expr(f"min({ranked}) FILTER (WHERE NOT negated) AS best"),
+        F.expr("sort_array(collect_set(license) FILTER (WHERE NOT negated)) AS licenses"),
+        F.expr("sort_array(collect_set(license) FILTER (WHERE negated)) AS denied"),
+    )
+    best = "best.license", "best.dice", "best.passage"
+    return scanned.select("doc_id", *best, "licenses", "denied")
 
 
 def _wordings(spark: SparkSession, templates: Sequence[Template], min_dice: float) -> DataFrame:
@@ -53,7 +70,8 @@ def _wordings(spark: SparkSession, templates: Sequence[Template], min_dice: floa
 
     A passage can reach ``min_dice`` only if it shares at least ``smallest`` bigrams. So it must
     hold one of any ``size - smallest + 1`` of them. The longest are taken as these ``keys``,
-    because ordinary prose seldom has them. A run has at most ``max_words`` words.
+    because ordinary prose seldom has them. A run has at most ``max_words`` words, and all the
+    ``required`` ones: those with a digit, and those that are also in the licence's identifier.
     """
     table = local_table(spark, templates, "license string, text string")
     words = _words(_normalised(F.col("text")))
@@ -62,26 +80,34 @@ def _wordings(spark: SparkSession, templates: Sequence[Template], min_dice: floa
     )
     table = table.withColumn("wording", F.array_distinct(F.sort_array(longest_first)["bigram"]))
     size, ratio = F.size("wording"), min_dice / (2 - min_dice)
-    smallest = F.ceil(size * ratio - SLACK).cast("int")
+    smallest, name = F.ceil(size * ratio - SLACK).cast("int"), _words(F.lower("license"))
     return table.select(
         "license",
         "wording",
         smallest.alias("smallest"),
-        (F.floor((F.size(words) - 1) / ratio + SLACK) + 1).alias("max_words"),
+        (F.floor((F.size(words) - 1) / ratio + SLACK) + 1).cast("int").alias("max_words"),
         F.slice("wording", 1, size - smallest + 1).alias("keys"),
+        F.filter(words, lambda w: w.rlike(r"\d") | F.array_contains(name, w)).alias("required"),
+        F.array_except(F.lit(list(NEGATIONS)), words).alias("negations"),
     )
 
 
 def _candidates(texts: DataFrame, wordings: DataFrame) -> DataFrame:
-    """Each text's ``words``, ``bigrams`` and ``cuts``, beside each template that it may hold."""
+    """Each text's ``words``, ``bigrams`` and ``cuts``, beside each template that it may hold.
+
+    ``cuts[n]`` says whether a passage can start or stop before word ``n``.
+    """
     rows = [row.asDict() for row in wordings.where("smallest > 0").collect()]
     known = constant(sorted({bigram for row in rows for bigram in row["wording"]}), "array<long>")
 
     def may_match(template: Column) -> Column:
         overlap = F.size(F.array_intersect(template.wording, "shared"))
-        return (F.size("shared") >= template.smallest) & (overlap >= template.smallest)
+        named = F.forall(template.required, lambda word: F.array_contains("words", word))
+        return (F.size("shared") >= template.smallest) & (overlap >= template.smallest) & named
 
     possible = F.filter(constant(rows, f"array<{wordings.schema.simpleString()}>"), may_match)
+    marks = F.regexp_extract_all(F.concat("text", F.lit("\n")), F.lit(_WORD_AND_END), 2)
+    cuts = F.array_prepend(F.transform(marks, lambda mark: mark != ""), True)
     return (
         texts.select("doc_id", _once(_normalised(F.col("text").cast("string"))).alias("text"))
         .withColumn("words", _once(_words(F.col("text"))))
@@ -89,62 +115,75 @@ def _candidates(texts: DataFrame, wordings: DataFrame) -> DataFrame:
         .withColumn("shared", _once(F.array_intersect("bigrams", known)))
         .withColumn("possible", _once(possible))
         .where("size(possible) > 0")
-        .withColumn("cuts", _once(F.array(*(_cuts(F.col("text"), mark) for mark in SEPARATORS))))
+        .withColumn("cuts", _once(cuts))
         .withColumn("digest", F.xxhash64("text"))
         .select("doc_id", "digest", "words", "bigrams", "cuts", F.inline("possible"))
     )
 
 
-def _cuts(text: Column, separator: str) -> Column:
-    """How many words precede each part of a text, and at last how many it has."""
-    sizes = F.transform(F.split(text, separator), lambda part: F.size(_words(part)))
-    return F.aggregate(
-        F.array_remove(sizes, 0),
-        F.array(F.lit(0)),
-        lambda cuts, size: F.array_append(cuts, F.element_at(cuts, -1) + size),
-    )
-
-
 def _matches(candidates: DataFrame, min_dice: float) -> DataFrame:
-    """The passages that match, from word ``start`` up to ``stop``. Each is found from a key."""
+    """The passages that match, from word ``start`` up to ``stop``.
+
+    Each is found from a key, by looking only as far around it as the size bounds allow.
+    """
     places = "filter(sequence(0, size(bigrams) - 1), n -> array_contains(keys, bigrams[n]))"
     # A run belongs to its first key, so that it is compared only once.
-    earliest = "greatest(get(places, number - 1) + 1, place + 2 - max_words)"
+    earliest = "greatest(0, get(places, number - 1) + 1, place + 2 - max_words)"
+    stops = "sequence(place + 2, least(start + max_words, size(words)))"
     runs = f"""flatten(transform(
-        filter(cuts[0], start -> start <= place AND start >= {earliest}),
+        filter(sequence({earliest}, place), start -> cuts[start]),
         start -> transform(
-            filter(cuts[0], stop -> stop >= place + 2 AND stop <= start + max_words),
+            filter({stops}, stop -> cuts[stop] AND stop - start > smallest),
             stop -> named_struct('start', start, 'stop', stop))))"""
-    enclosing = """transform(array_append(cuts, array(0, size(words))), own -> named_struct(
-        'start', array_max(filter(own, cut -> cut <= place)),
-        'stop', array_min(filter(own, cut -> cut > place))))"""
-    spans = f"flatten(transform(places, (place, number) -> concat({runs}, {enclosing})))"
-    own = "array_distinct(slice(bigrams, span.start + 1, span.stop - span.start - 1))"
-    dice = f"2 * size(array_intersect({own}, wording)) / (size({own}) + size(wording))"
-    scored = f"transform(array_distinct({spans}), span -> struct(span AS span, {dice} AS dice))"
-
-    def described(match: Column) -> Column:
-        start, stop = match.span.start, match.span.stop
-        passage = F.array_join(F.slice("words", start + 1, stop - start), " ").alias("passage")
-        return F.struct(start.alias("start"), stop.alias("stop"), passage, match.dice.alias("dice"))
-
-    matches = F.transform(F.filter(F.expr(scored), lambda match: match.dice >= min_dice), described)
-    candidates = candidates.withColumn("places", _once(F.expr(places)))
-    return candidates.select("doc_id", "digest", "license", F.inline(matches))
-
-
-def _unrivalled(matches: DataFrame) -> DataFrame:
-    """The best match of each passage, unless a better one covers more than half of its words."""
-    best = F.expr("min(struct(-dice AS rank, license, passage, dice)) AS best")
+    own = "array_distinct(transform(sequence(run.start, run.stop - 2), n -> bigrams[n]))"
+    scored = f"""transform({runs}, run -> transform(array({own}), own -> named_struct(
+        'start', run.start, 'stop', run.stop, 'n_both', size(own) + size(wording),
+        'n_shared', size(array_intersect(own, wording))))[0])"""
+    similar = f"filter({scored}, run -> 2 * run.n_shared / run.n_both >= {min_dice}D)"
+    spelt = "transform(sequence(run.start, run.stop - 1), n -> words[n])"
+    found = f"transform({similar}, run -> named_struct('run', run, 'own', {spelt}))"
+    return (
+        candidates.withColumn("places", _once(F.expr(places)))
+        .selectExpr(
+            "doc_id",
+            "digest",
+            "license",
+            "required",
+            "negations",
+            f"inline(flatten(transform(places, (place, number) -> {found})))",
+        )
+        .where("size(array_except(required, own)) = 0")
+        .selectExpr(
+            "doc_id",
+            "digest",
+            "license",
+            "run.*",
+            "2 * run.n_shared / run.n_both AS dice",
+            "array_join(own, ' ') AS passage",
+            "arrays_overlap(own, negations) AS negated",
+        )
+    )
+
+
+def _statements(matches: DataFrame) -> DataFrame:
+    """The best match of each passage, unless it is a loose or a partial version of another."""
+    best = F.expr("min(struct(-dice AS rank, license, negated, n_shared, passage, dice)) AS best")
     passages = matches.groupBy("doc_id", "digest", "start", "stop").agg(best)
+    tighter = "rival.best.license = own.best.license AND rival.best.dice > own.best.dice"
+    fuller = "array(rival.best.n_shared, rival.best.dice) > array(own.best.n_shared, own.best.dice)"
+    return _unrivalled(_unrivalled(passages, tighter), fuller).select("doc_id", "best.*")
+
+
+def _unrivalled(passages: DataFrame, beats: str) -> DataFrame:
+    """The passages of which no ``rival`` that ``beats`` their ``own`` match covers over half."""
     stretch = F.expr(f"explode(sequence(start DIV {STRETCH_WORDS}, stop DIV {STRETCH_WORDS}))")
     near = passages.withColumn("stretch", stretch).groupBy("doc_id", "digest", "stretch")
     near = near.agg(F.collect_list(F.struct("start", "stop", "best")).alias("near"))
     # Whatever covers most of a passage covers its middle, so it is judged in that stretch.
     kept = f"""filter(near, own -> (own.start + own.stop) DIV {2 * STRETCH_WORDS} = stretch
-        AND NOT exists(near, rival -> rival.best.dice > own.best.dice AND own.stop - own.start
+        AND NOT exists(near, rival -> {beats} AND own.stop - own.start
             < 2 * (least(own.stop, rival.stop) - greatest(own.start, rival.start))))"""
-    return near.selectExpr("doc_id", f"inline({kept}.best)")
+    return near.selectExpr("doc_id", "digest", f"inline({kept})")
 
 
 def _once(value: Column) -> Column:
@@ -153,11 +192,16 @@ def _once(value: Column) -> Column:
 
 
 def _normalised(text: Column) -> Column:
-    return F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    def untangled(plain: Column) -> Column:
+        apart = F.regexp_replace(plain, _SPDX_OPERAND, f"\n{_SPDX_TAG} $1\n")
+        return F.when(plain.contains(_SPDX_TAG), apart).otherwise(plain)
+
+    plain = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    return F.transform(F.array(plain), untangled)[0]
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(text, F.lit(_WORD), 1)
 
 
 def _pairs(words: Column, combine: Callable[[Column, Column], Column]) -> Column:
