@@ -1,8 +1,11 @@
 """The byte-level codec against the tiktoken library, and as an exact round trip."""
 
+from hashlib import sha256
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,13 +13,10 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, prose, with_odd_rows
 from tests.support.tables import assert_rows
 from typeshift.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, decode_ids, encode_texts
-from typeshift.llm.jobs import BYTE_RANKS
+from typeshift.llm.jobs import BYTE_RANKS, byte_pair_round_trip, read_table
 from typeshift.llm.perfect_hash import PerfectHash
 from typeshift.llm.tokenizing import ID_TYPE, WordCache, tokenizer_path
 
-# Libraries of different ages disagree about code points that Unicode has not long had a use for.
-ASSIGNED = st.characters(exclude_categories=("Cn", "Cs"))
-
 
 @pytest.fixture(scope="module")
 def codec():
@@ -44,7 +44,7 @@ def test_a_perfect_hash_is_minimal_and_finds_only_its_keys(keys, others):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(ASSIGNED) | st.text("aab 's\n\xa0\x1c1é."), min_size=1, max_size=5))
+@given(st.lists(st.text() | st.text("aab 's\n\xa0\x1c1é."), min_size=1, max_size=5))
 def test_any_text_gets_the_ids_of_the_library(codec, library_ids, texts):
     stored = pa.array(texts).cast(pa.binary())
     ids = codec.encode(stored)
@@ -52,6 +52,29 @@ def test_any_text_gets_the_ids_of_the_library(codec, library_ids, texts):
     assert codec.decode(ids).to_pylist() == stored.to_pylist()
 
 
+def test_every_character_is_split_as_the_library_splits_it(codec, library_ids):
+    every = "".join(chr(n) for n in range(0x110000) if not 0xD800 <= n < 0xE000)
+    single_bytes = {bytes([n]): n for n in range(256)}
+    finder = tiktoken.Encoding(
+        "classes", pat_str=r"[\p{L}\p{N}]", mergeable_ranks=single_bytes, special_tokens={}
+    )
+    known = set(bytes(finder.encode_ordinary(every)).decode())
+    assert set(regex.findall(r"[\p{L}\p{N}]", every)) - codec.too_new == known
+    texts = [f"a{letter}'s {letter}1" for letter in sorted(codec.too_new)]
+    assert codec.encode(pa.array(["", *texts]).cast(pa.binary()))[1:].to_pylist() == [
+        library_ids(text) for text in texts
+    ]
+
+
+def test_the_job_gives_the_digests_of_the_library(spark, sample_dir, library_ids):
+    def described(doc_id, text):
+        parts = library_ids(text), (text or "").encode()
+        return doc_id, len(parts[0]) // 4, *(sha256(part).hexdigest() for part in parts)
+
+    rows = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
+    assert_rows(byte_pair_round_trip(spark, sample_dir), [described(*row) for row in rows])
+
+
 def test_documents_are_encoded_and_decoded_whole(spark, codec, library_ids):
     rows = with_odd_rows([prose(0, 100_000), "ab" * 20_000])
     encoded = encode_texts(documents(spark, rows), codec, decode=True)

@@ -6,11 +6,14 @@ order that a heap of adjacent pairs gives.
 """
 
 import base64
+import re
+import sys
 from array import array
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +27,7 @@ from typeshift.llm.tokenizing import ENCODED_BYTES, ID_BYTES, ID_TYPE, WordCache
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+
 class BytePairCodec:
     """The vocabulary in a rank file, which has a base64 token and its rank on each line.
 
@@ -41,14 +45,24 @@ class BytePairCodec:
         self.tokens = pa.array(sorted(self.ranks, key=self.ranks.get), pa.large_binary())
         self.whole_tokens = PerfectHash.of(self.tokens)
         self.pattern = regex.compile(pattern)
+        self.too_new = _too_new_characters()
+        last = chr(sys.maxunicode)
+        self.possibly_new = re.compile(f"[{min(self.too_new, default=last)}-{last}]")
         self.cache = WordCache()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each UTF-8 text."""
         kind = pa.list_(pa.large_string())
-        split = [pa.array([self.pattern.findall(text)], kind) for text in as_strings(texts)]
+        split = [pa.array([self.split(text)], kind) for text in as_strings(texts)]
         return binaries(*self.cache.encode(pa.concat_arrays(split), self._encode_pre_tokens))
 
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens of a text. Letters and numbers that are too new count as symbols."""
+        if text.isascii() or self.too_new.isdisjoint(self.possibly_new.findall(text)):
+            return self.pattern.findall(text)
+        masked = "".join("\ufffd" if letter in self.too_new else letter for letter in text)
+        return [text[slice(*match.span())] for match in self.pattern.finditer(masked)]
+
     def decode(self, packed_ids: pa.Array) -> pa.Array:
         """The bytes that each row of packed ids stands for. An unknown id is an error."""
         data, bounds = bytes_of(packed_ids)
@@ -94,8 +108,8 @@ def encode_texts(documents: DataFrame, codec: BytePairCodec, *, decode: bool = F
     """``doc_id``, ``n_tokens`` and the packed ``ids`` of each row's whole ``text``.
 
     With ``decode``, the ids are decoded again in the same pass, into the bytes ``decoded``. A null
-    text is empty and has no ids. Rows are encoded each by itself, whatever their ids, and an empty
-    table gives an empty result. Nothing is shuffled.
+    text is empty and has no ids. Rows are encoded each by itself, whatever their ids, and other
+    columns are ignored. An empty table gives an empty result. Nothing is shuffled.
     """
     shared = share(documents.sparkSession, codec)
 
@@ -117,3 +131,9 @@ def decode_ids(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     packed = texts_of(encoded.selectExpr("doc_id", "ids AS text"))
     return map_texts(packed, decode, "doc_id long, decoded binary")
+
+
+def _too_new_characters() -> frozenset[str]:
+    """The letters and numbers that ``regex`` knows, but Arrow, like tiktoken, does not yet."""
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1)))))
+    return frozenset(known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist())
