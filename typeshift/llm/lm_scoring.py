@@ -4,8 +4,9 @@ The commonest words are the network's tokens. Every other word belongs to a fami
 begins and ends. The network predicts the family, and the corpus counts say which member it is. So
 the vocabulary is open, and the result is comparable with the unigram baseline.
 
-Training is data parallel. In each phase, every task improves its own copy of the network on its
-share of the texts, and the copies are averaged.
+Training is data parallel. In each phase, every replica of the network learns from its share of the
+texts, and the replicas are averaged. Hashes decide the shares and their order, so the model depends
+on the rows alone, and not on their files or on the size of the cluster.
 """
 
 import math
@@ -19,7 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typeshift.llm.arrays import BYTE_MASKS, HashArray, lists, mix, owners, sliding
+from typeshift.llm.arrays import (
+    BYTE_MASKS,
+    HashArray,
+    binaries,
+    bounds_of,
+    bytes_of,
+    lists,
+    mix,
+    owners,
+    sliding,
+)
 from typeshift.llm.execution import (
     Batches,
     Columns,
@@ -34,11 +45,21 @@ from typeshift.llm.gru import END, Gru
 from typeshift.llm.optimizer import Adam
 from typeshift.llm.words import Words, count_items, split_words
 from typeshift.operators.joins import lookup
+from typeshift.runtime import release
 
 # Each text is learnt from once, in one of these phases: its percentiles and its learning rate.
-PHASES = ((range(0, 10), 0.02), (range(10, 40), 0.01), (range(40, 100), 0.004))
-# The network works on this much text at a time, so that many texts advance together.
-STREAM_BYTES = 8 << 20
+PHASES = (
+    (range(0, 5), 0.03),
+    (range(5, 15), 0.02),
+    (range(15, 30), 0.014),
+    (range(30, 50), 0.01),
+    (range(50, 75), 0.006),
+    (range(75, 100), 0.003),
+)
+# There is a replica for every so many tokens of the corpus.
+REPLICA_TOKENS = 3 << 20
+# The network works on this much at a time, so that many texts advance together.
+STREAM_TOKENS = 1 << 20
 SCORED_BYTES = 32 << 20
 # Networks are added up in a tree, at most this many in one place.
 MERGED_NETWORKS = 32
@@ -99,10 +120,11 @@ def train_language_model(
     token_of_word = HashArray.of(hashes, np.arange(FIRST_WORD, len(masses), dtype=np.int16), -1)
 
     network = Gru.initial(masses, class_size, n_hidden)
-    percentile = F.pmod(F.xxhash64("doc_id"), 100)
+    tokenised, percentile = _tokenised(texts, token_of_word), F.pmod("draw", F.lit(100))
     for percentiles, rate in PHASES:
-        own_texts = texts.where(percentile.between(percentiles[0], percentiles[-1]))
-        network = _train_phase(own_texts.select("text"), network, token_of_word, rate)
+        own_texts = tokenised.where(percentile.between(percentiles[0], percentiles[-1]))
+        network = _train_phase(own_texts, 1 + total // REPLICA_TOKENS, network, rate)
+    release(tokenised)
     return LanguageModel(network, token_of_word, masses, counts, n_texts, total, n_distinct)
 
 
@@ -116,7 +138,7 @@ def score_documents(
     ``broadcast_words`` are sent to the tasks, and all others are joined, with the same result.
 
     A null text is empty, and so just an end. Rows with null or repeated ids are scored each by
-    itself. An empty table gives an empty result.
+    itself, and other columns are ignored. An empty table gives an empty result.
     """
     hashes, _, counts = _commonest(model.counts, broadcast_words)
     count_of_word = HashArray.of(hashes, counts, missing=0)
@@ -140,14 +162,14 @@ def score_documents(
     rare = lookup(rare, model.counts.drop("family"), "word", row_id="row", how="inner")
     rare = rare.groupBy("row").agg(F.count("*").alias("n"), F.expr("sum(log10(count + 1)) AS logs"))
 
-    log_counts = F.expr("log_counts + coalesce(logs, 0)") + float(np.log10(model.n_texts + 1))
+    log_counts, log_ends = F.expr("log_counts + coalesce(logs, 0)"), math.log10(model.n_texts + 1)
     log_total = float(np.log10(model.n_tokens + model.n_distinct + 1))
     n_known = F.expr("n_tokens - size(rare) + coalesce(n, 0)") - int(model.n_texts == 0)
     return scored.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         n_known.alias("n_known"),
-        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
+        (log_counts + log_ends - F.col("n_tokens") * log_total).alias("base_score"),
         (log_counts + F.col("predicted")).alias("score"),
     )
 
@@ -195,16 +217,41 @@ def _commonest(counts: DataFrame, n_words: int) -> tuple[np.ndarray, ...]:
     return hashes[order], table["family"].to_numpy()[order], table["count"].to_numpy()[order]
 
 
-def _train_phase(texts: DataFrame, network: Gru, token_of_word: HashArray, rate: float) -> Gru:
-    """The mean of the networks that the tasks train, weighted by their numbers of tokens."""
-    shared = share(texts.sparkSession, (network, token_of_word))
+def _tokenised(texts: DataFrame, token_of_word: HashArray) -> DataFrame:
+    """Each text's packed ``tokens``, and a random number ``draw`` that depends on its row alone."""
+    shared = share(texts.sparkSession, token_of_word)
+
+    def tokenise(batch: pa.RecordBatch) -> Columns:
+        words = split_words(batch["text"], lower=True)
+        stream = words.with_ends(_tokens(words, shared.value), END).astype(np.int16)
+        return batch["draw"], binaries(stream, bounds_of(words.counts + 1))
+
+    drawn = texts.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
+    return store(map_texts(drawn, tokenise, "draw long, tokens binary"), "tokens")
+
+
+def _even_streams(batches: Batches) -> Iterator[np.ndarray]:
+    """The tokens of all rows in pieces of a fixed size, wherever the batches happen to end."""
+    pending = np.zeros(0, np.int16)
+    for batch in batches:
+        pending = np.concatenate([pending, bytes_of(batch["tokens"])[0].view(np.int16)])
+        while len(pending) >= STREAM_TOKENS * 3 // 2:
+            stream, pending = np.split(pending, [STREAM_TOKENS])
+            yield stream
+    if len(pending):
+        yield pending
+
+
+def _train_phase(texts: DataFrame, n_replicas: int, network: Gru, rate: float) -> Gru:
+    """The mean of the networks that the replicas train, weighted by their numbers of tokens."""
+    shared = share(texts.sparkSession, network)
+    replica = F.pmod(F.xxhash64("draw"), n_replicas).cast("int")
+    texts = texts.repartitionById(n_replicas, replica).sortWithinPartitions("draw")
 
     def train(batches: Batches) -> Iterator[Columns]:
-        own, vocabulary = deepcopy(shared.value)
+        own = deepcopy(shared.value)
         optimizer, n_tokens = Adam(own.parameters), 0
-        for batch in text_slices(batches, STREAM_BYTES):
-            parts = (split_words(part["text"], lower=True) for part in text_slices([batch]))
-            stream = np.concatenate([p.with_ends(_tokens(p, vocabulary), END) for p in parts])
+        for stream in _even_streams(batches):
             own.learn(stream, optimizer, rate)
             n_tokens += len(stream)
         if n_tokens:
