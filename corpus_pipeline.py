@@ -4,6 +4,7 @@ Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the ra
 their ``labels``. All but the last return the surviving documents with the same columns, and
 an empty table passes through as an empty table. Verdicts go by ``doc_id``: rows that share an id,
 or have none, go together if any of them is toxic or poor, and stay together if any leads its group.
+Texts of any length are read whole, and other columns pass through, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +19,41 @@ from typeshift.operators.joins import lookup
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that are predicted to be toxic."""
+    """Remove the documents that are predicted to be toxic.
+
+    A score of exactly 0.5 is toxic. Null and empty texts stay, and so do repeated clean rows.
+    """
     return _without(docs, jobs.toxicity_scores(spark, sf_dir, docs).where("predicted = 1"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove null, short and repetitive texts, and those of unusual perplexity."""
+    """Remove null, short and repetitive texts, and those of unusual perplexity.
+
+    A perplexity on the edge of its band is usual. Repeated good rows all stay.
+    """
     return _without(docs, judge_quality(docs).where("NOT kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of similar documents, and one row if it is repeated."""
+    """Keep the smallest id of each group of similar documents, and one row if it is repeated.
+
+    Of rows with the same id and text, the one whose other columns sort first as JSON stays. Null
+    and empty texts are similar to nothing. A similarity of exactly 75% links.
+    """
     groups = join_similar_documents(docs).groupBy("doc_id").agg(
         F.bool_or(F.expr("doc_id <=> component_id")).alias("leads"), F.count("*").alias("n_rows")
     )
     rows = _with_verdicts(docs, groups.where("NOT leads OR n_rows > 1"), "leads")
-    repeated = rows.where("leads").groupBy("id", "row.text").agg(F.first("row").alias("row"))
+    first = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
+    repeated = rows.where("leads").groupBy("id", "row.text").agg(first)
     return rows.where("leads IS NULL").select("row.*").union(repeated.select("row.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated 200-byte strings, and remove the documents that had nothing else."""
+    """Cut out repeated 200-byte strings, and remove the documents that had nothing else.
+
+    Every copy of a string goes, so also those of a repeated row. Null and empty texts stay.
+    """
     cut = without_repeats(docs)
     if "n_chars" not in docs.columns:
         return cut
@@ -46,7 +61,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and place their pieces in sequences of 4096 tokens."""
+    """Tokenize the documents, and place their pieces in sequences of 4096 tokens.
+
+    A null or empty text is one piece of one token, and each repeated row gets its own places.
+    """
     return jobs.packed_sequences(spark, sf_dir, docs)
 
 

@@ -160,8 +160,8 @@ def find_near_duplicates(
 
     A vector links with nothing if it is null, empty or zero, or holds a null, NaN or infinity.
     Vectors of different lengths never link. Repeated rows are copies of each other. A row without
-    an id links like any other, and is kept only if it reaches no id. An empty table gives an empty
-    result.
+    an id links like any other, and is kept only if it reaches no id. Other columns are ignored,
+    whatever their names. An empty table gives an empty result.
     """
     finite = "x IS NOT NULL AND abs(x) < double('infinity')"
     usable = F.expr(f"forall(embedding, x -> {finite}) AND exists(embedding, x -> x != 0)")

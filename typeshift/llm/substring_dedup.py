@@ -56,7 +56,7 @@ def remove_repeats(
 
     A null text is empty, and a text shorter than the window stays whole. Repeated rows are copies
     of each other; rows with null ids, or with one id and different texts, are separate documents.
-    An empty table gives an empty result.
+    Other columns are ignored, whatever their names. An empty table gives an empty result.
     """
     rows = _with_spans(documents.select("doc_id", "text"), window, anchor_bytes)
     remaining = f"binary({_between_spans('gap.start', 'gap.stop')}) AS remaining"
@@ -69,7 +69,8 @@ def without_repeats(
     """``documents`` with all their columns, and as ``text`` what ``remove_repeats`` leaves.
 
     A character that has lost some of its bytes goes too, so texts stay valid. A document is left
-    out if nothing remains of it; one that was null or empty before stays as it is.
+    out if nothing remains of it; one that was null or empty before stays as it is. Other columns
+    pass through, whatever their names.
     """
     inside = "substring(bytes, at + 1, 1) BETWEEN X'80' AND X'BF'"
     start, stop = (

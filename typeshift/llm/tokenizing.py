@@ -152,7 +152,11 @@ class FileTokenizer:
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, *carried: str) -> DataFrame:
-    """``doc_id``, the ``carried`` columns, ``n_words`` and ``n_tokens``; 0 for a null text."""
+    """``doc_id``, the ``carried`` columns, ``n_words`` and ``n_tokens`` of each whole text.
+
+    A null or empty text counts 0. Rows with null or repeated ids are counted each by itself, other
+    columns are ignored, and an empty table gives an empty result.
+    """
     tokenizer = share(documents.sparkSession, FileTokenizer(tokenizer_file))
 
     def count(batch: pa.RecordBatch) -> Columns:
