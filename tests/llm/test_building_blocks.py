@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import words_of
 from typeshift.llm.arrays import HashArray
 from typeshift.llm.components import find_roots
+from typeshift.llm.exchange import pack, unpack
 from typeshift.llm.execution import text_slices
 from typeshift.llm.words import split_words
 from typeshift.runtime import local_table
@@ -43,6 +44,12 @@ def test_a_hash_array_answers_for_hashes_it_lacks():
     assert HashArray.of(asked[:0], np.zeros(0), -1)[asked].tolist() == [-1] * 5
 
 
+@given(st.lists(st.tuples(*[st.integers(-(2**63), 2**63 - 1) | st.integers(0, 3)] * 3)))
+def test_packed_items_come_back_exactly(columns):
+    items = np.array(columns, np.int64).reshape(-1, 3).T
+    assert unpack(pack(items)).tolist() == items.tolist()
+
+
 def test_components_are_found_when_no_task_holds_all_links(spark):
     chain = [(n, n + 1) for n in range(100)]
     hub = [(1_000, 1_001 + n) for n in range(150)]

@@ -2,138 +2,47 @@
 
 Spark counts every n-gram of the corpus and derives all statistics; nothing is sampled or pruned.
 Every word that is frequent enough stands for itself, and any other word for its shape. The model
-stays in Spark tables: tasks hold a bounded head of each, and whatever else they need is joined.
+is stored in sorted arrays, one for each range of a hash, which the executors build and search.
 """
 
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typeshift.llm.arrays import HashArray, bounds_of, lists, places, values_of
-from typeshift.llm.execution import Batches, Columns, map_batches, map_texts, share, store
-from typeshift.llm.words import Words, count_items, split_words
-from typeshift.operators.ids import number_rows
-from typeshift.operators.joins import lookup, salted_join
-from typeshift.runtime import union_all
-
-# How many entries of a table are sent to the tasks. These bound memory, and change no result.
-BROADCAST_WORDS = 1 << 20
-BROADCAST_NGRAMS = 1 << 22
-# The other n-grams are joined in this many shards, one after the other, to need less disk.
-JOINED_SHARDS = 3
+from typeshift.llm.arrays import owners
+from typeshift.llm.count_tables import HEAD_BYTES, CountTable, Lookup, counted, sum_costs
+from typeshift.llm.execution import Batches, text_slices
+from typeshift.llm.lexicon import BROADCAST_WORDS, EDGE, Lexicon, build_lexicon
+from typeshift.llm.words import split_words
+from typeshift.runtime import release
+
+# Each table gets a shard for this much text, which bounds the keys of a shard to a few million.
+SHARD_TEXT_BYTES = 32 << 20
 # For counts of one, two and more, where a corpus is too small or too regular to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# A word's shape is the kind of its first byte, that of its last byte, and its class of length.
-# Other ASCII bytes are one more kind, and so are the bytes of all other characters.
-_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".!?", ",;:'\"()-")
-_LENGTH_CLASSES = (6, 12)
-_N_KINDS = len(_KINDS) + 2
-_KIND_OF_BYTE = np.array(
-    [
-        next((n for n, kind in enumerate(_KINDS) if chr(byte) in kind), len(_KINDS) + byte // 128)
-        for byte in range(256)
-    ]
-)
-
-# Token 0 marks both ends of a text. The shapes follow it, and then the words.
-EDGE = 0
-FIRST_WORD = 1 + _N_KINDS**2 * (len(_LENGTH_CLASSES) + 1)
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """Turns words into tokens, and a text into its n-grams, each a number in base ``size``."""
-
-    known: HashArray
-    size: int
-
-    def tokens(self, words: Words) -> np.ndarray:
-        first = _KIND_OF_BYTE[words.data[words.starts]]
-        last = _KIND_OF_BYTE[words.data[words.stops - 1]]
-        length = sum(words.stops - words.starts >= least for least in _LENGTH_CLASSES)
-        known = self.known[words.hashes]
-        return np.where(known < 0, 1 + (length * _N_KINDS + first) * _N_KINDS + last, known)
-
-    def ngrams(self, words: Words, order: int) -> np.ndarray:
-        """The n-gram that ends at each word, and at the end of each text."""
-        tokens = words.with_ends(self.tokens(words), EDGE)
-        ngrams, place = tokens.copy(), places(words.counts + 1)
-        for back in range(1, order):
-            ngrams += np.where(place < back, EDGE, np.roll(tokens, back)) * self.size**back
-        return ngrams
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """All words with their own token: the ``Vocabulary`` of the commonest, and any ``rest``."""
-
-    head: Broadcast
-    rest: DataFrame | None
-    size: int
-
-    def annotated(self, texts: DataFrame) -> DataFrame:
-        """``texts``, each with those of its words that are in the rest, and their tokens."""
-        if self.rest is None:
-            return texts
-        head = self.head
-
-        def find_rare(batch: pa.RecordBatch) -> Columns:
-            words = split_words(batch["text"])
-            rare = head.value.known[words.hashes] < 0
-            keys = np.repeat(batch["key"].to_numpy(), words.counts)
-            return keys[rare], words.hashes[rare].view(np.int64)
-
-        keyed = texts.withColumn("key", F.xxhash64("text"))
-        rare = store(map_texts(keyed, find_rare, "key long, word long"), "rare")
-        rare = lookup(rare, self.rest, "word", row_id="key", how="inner").groupBy("key")
-        rare = rare.agg(F.collect_set(F.struct("word", "token")).alias("rare"))
-        return keyed.join(rare.select("key", "rare.word", "rare.token"), "key", "left").drop("key")
-
-
-@dataclass(frozen=True)
-class Table:
-    """Figures of one order of a model, for each ``key``: an n-gram % ``modulus`` // ``divisor``.
-
-    ``missing`` names the figures, the first of them a count, and gives those of an unseen key.
-    """
-
-    rows: DataFrame
-    modulus: int
-    divisor: int
-    missing: dict[str, float]
-
-
-@dataclass(frozen=True)
-class Head:
-    """The part of a ``Table`` that tasks hold. It gives NaN for keys that may be in the rest."""
-
-    figures: HashArray
-    modulus: int
-    divisor: int
-
-    def __getitem__(self, ngrams: np.ndarray) -> np.ndarray:
-        return self.figures[ngrams % self.modulus // self.divisor].T
-
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """For each order from 1 up, its ``discounts`` and two ``tables``.
+    """For each order from 1 up, its ``discounts`` and two ``lookups``.
 
-    The first has the count of each n-gram. The second has the total count after each context, and
-    the part of it that the discounts set aside for the next lower order.
+    The first finds the count of an n-gram. The second finds the total count after its context, and
+    how many n-grams there have a count of one, two and more.
     """
 
     lexicon: Lexicon
-    tables: list[Table]
+    lookups: list[Lookup]
     discounts: list[tuple[float, ...]]
 
+    def release(self) -> None:
+        """Remove the model's tables, once all texts are scored."""
+        release(self.lexicon.counts.shards, *(lookup.table.shards for lookup in self.lookups))
+
 
 def train_kneser_ney(
     texts: DataFrame, order: int, min_count: int, *, broadcast_words: int = BROADCAST_WORDS
@@ -145,78 +54,61 @@ def train_kneser_ney(
     """
     if order < 1:
         raise ValueError("order must be at least 1")
-    lexicon = _frequent_words(texts, min_count, broadcast_words)
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    busy_cores = min(texts.sparkSession.sparkContext.defaultParallelism, n_bytes >> 20)
+    n_shards = max(busy_cores, 1 + n_bytes // SHARD_TEXT_BYTES)
+    lexicon = build_lexicon(texts, min_count, n_shards, broadcast_words)
     head, size = lexicon.head, lexicon.size
     if size**order >= 1 << 63:
         raise ValueError(f"{size} tokens allow too many n-grams of order {order}")
 
-    def find_ngrams(batch: pa.RecordBatch) -> Columns:
-        return [_vocabulary_for(batch, head.value).ngrams(split_words(batch["text"]), order)]
+    def read(batch: pa.RecordBatch) -> np.ndarray:
+        return head.value.for_batch(batch).ngrams(split_words(batch["text"]), order)
 
-    counts = count_items(lexicon.annotated(texts), find_ngrams, ngram="long")
-    tables, taken_off = [], []
+    def count_ngrams(batches: Batches) -> Iterator[np.ndarray]:
+        return counted(map(read, text_slices(batches)))
+
+    counts = CountTable.of(lexicon.annotated(texts), count_ngrams, n_shards)
+    lookups, taken_off = [], []
     for n in range(order, 0, -1):
-        counts = store(counts.sortWithinPartitions("ngram"), "ngrams")
-        own_discounts, contexts = _estimate(counts, size)
-        taken_off.insert(0, own_discounts)
-        tables[:0] = [
-            Table(counts.withColumnRenamed("ngram", "key"), size**n, 1, {"count": 0}),
-            Table(contexts, size**n, size, {"total": 1, "set_aside": 1}),
+        taken_off.insert(0, discounts(counts.histogram[:4].tolist()))
+        contexts = counts.derived(partial(_by_context, size), width=4)
+        lookups[:0] = [
+            Lookup(counts, partial(_digits, size**n, 1)),
+            Lookup(contexts, partial(_digits, size**n, size)),
         ]
         if n > 1:
-            counts = _continuation_counts(counts, size, n - 1)
-    return KneserNeyModel(lexicon, tables, taken_off)
+            counts = counts.derived(partial(_continuation_counts, size, n - 1))
+    return KneserNeyModel(lexicon, lookups, taken_off)
 
 
-def log_perplexities(
-    texts: DataFrame, model: KneserNeyModel, *, broadcast_ngrams: int = BROADCAST_NGRAMS
-) -> DataFrame:
-    """The ``log_perplexity`` of each ``text``, by its ``digest``, which must be unique.
+def ngram_costs(texts: DataFrame, model: KneserNeyModel, head_bytes: int = HEAD_BYTES) -> DataFrame:
+    """The ``cost`` of each ``text``, by its unique ``digest``.
 
-    That is the mean negative natural log probability of its words and its end. The figures of at
-    most ``broadcast_ngrams`` keys of each table are sent to the tasks, and all others are joined.
+    That is the negative natural log probability of its tokens and its end.
     """
-    heads, rests = zip(*(_split(table, broadcast_ngrams) for table in model.tables))
-    heads, vocabulary = share(texts.sparkSession, heads), model.lexicon.head
-    taken_off, size = model.discounts, model.lexicon.size
+    head, size, taken_off = model.lexicon.head, model.lexicon.size, model.discounts
 
-    def score_common(batch: pa.RecordBatch) -> Columns:
+    def find_ngrams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(batch["text"])
-        ngrams = _vocabulary_for(batch, vocabulary.value).ngrams(words, len(taken_off))
-        distinct, which = np.unique(ngrams, return_inverse=True)
-        costs = _costs([head[distinct] for head in heads.value], taken_off, size)[which]
-        rare, bounds = np.flatnonzero(np.isnan(costs)), bounds_of(words.counts + 1)
-        costs[rare] = 0
-        rare = lists(ngrams[rare], np.searchsorted(rare, bounds))
-        return batch["digest"], words.counts + 1, np.add.reduceat(costs, bounds[:-1]), rare
-
-    schema = "digest long, n_tokens long, cost double, rare array<long>"
-    scored = store(map_texts(model.lexicon.annotated(texts), score_common, schema), "costs")
-    joined = {
-        number: {f"{name}{number}": unseen for name, unseen in table.missing.items()}
-        for number, table in enumerate(model.tables)
-        if rests[number] is not None
-    }
-
-    def score_rare(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            figures = [head[batch["ngram"].to_numpy()] for head in heads.value]
-            for number, columns in joined.items():
-                for figure, (name, unseen) in zip(figures[number], columns.items()):
-                    found = batch[name].fill_null(unseen).to_numpy()
-                    np.copyto(figure, found, where=np.isnan(figure))
-            costs, digests = _costs(figures, taken_off, size), batch["digest"].dictionary_encode()
-            yield digests.dictionary, np.bincount(digests.indices.to_numpy(), costs)
-
-    parts = [scored.drop("rare")]
-    for shard in range(JOINED_SHARDS if joined else 0):
-        rare = _in_shard(scored.select("digest", F.explode("rare").alias("ngram")), shard)
-        for number, columns in joined.items():
-            rest = rests[number].toDF("key", *columns)
-            rare = _with_figures(rare, model.tables[number], rest, size ** len(taken_off), shard)
-        parts.append(store(map_batches(rare, score_rare, "digest long, cost double"), "costs"))
-    costs = union_all(parts).groupBy("digest")
-    return store(costs.agg(F.expr("sum(cost) / sum(n_tokens) AS log_perplexity")), "perplexities")
+        ngrams = head.value.for_batch(batch).ngrams(words, len(taken_off))
+        return owners(words.counts + 1), ngrams[None]
+
+    def cost_of(_: np.ndarray, figures: list[np.ndarray]) -> np.ndarray:
+        return -np.log(probabilities(figures, taken_off, size))
+
+    annotated = model.lexicon.annotated(texts)
+    return sum_costs(annotated, find_ngrams, model.lookups, cost_of, head_bytes)
+
+
+def probabilities(figures: list[np.ndarray], taken_off: list[tuple], size: int) -> np.ndarray:
+    """Those of some n-grams, from the figures that each lookup of a model has for them."""
+    result = 1 / size
+    for own, (count,), (total, *n_followers) in zip(taken_off, figures[::2], figures[1::2]):
+        kept = count - np.take([0, *own], count, mode="clip")
+        set_aside = sum(discount * n for discount, n in zip(own, n_followers))
+        result = np.where(total > 0, (kept + set_aside * result) / np.maximum(total, 1), result)
+    return result
 
 
 def discounts(count_of_counts: list[int]) -> tuple[float, ...]:
@@ -229,83 +121,17 @@ def discounts(count_of_counts: list[int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def _frequent_words(texts: DataFrame, min_count: int, n_broadcast: int) -> Lexicon:
-    def find_words(batch: pa.RecordBatch) -> Columns:
-        return [split_words(batch["text"]).hashes.view(np.int64)]
-
-    counts = count_items(texts, find_words, word="long").where(F.col("count") >= min_count)
-    counts = store(counts.selectExpr("word", "-count AS rarity"), "words")
-    ranked = number_rows(counts, ["rarity", "word"], "rank")
-    tokens = ranked.select("word", (F.col("rank") + FIRST_WORD).alias("token"))
-    size, stop = FIRST_WORD + counts.count(), FIRST_WORD + n_broadcast
-    words, own = (c.to_numpy() for c in tokens.where(F.col("token") < stop).toArrow().columns)
-    head = Vocabulary(HashArray.of(words.view(np.uint64), own, missing=-1), size)
-    rest = tokens.where(F.col("token") >= stop) if size > stop else None
-    return Lexicon(share(texts.sparkSession, head), rest, size)
+def _digits(modulus: int, divisor: int, items: np.ndarray) -> np.ndarray:
+    return items[0] % modulus // divisor
 
 
-def _vocabulary_for(batch: pa.RecordBatch, head: Vocabulary) -> Vocabulary:
-    """A vocabulary that knows every frequent word of a batch of annotated texts."""
-    if "token" not in batch.schema.names:
-        return head
-    words, firsts = np.unique(values_of(batch["word"])[0].view(np.uint64), return_index=True)
-    tokens = values_of(batch["token"])[0][firsts]
-    return Vocabulary(head.known.with_entries(words, tokens), head.size)
+def _by_context(size: int, items: np.ndarray) -> np.ndarray:
+    ngrams, counts = items
+    return np.stack([ngrams // size, counts, counts == 1, counts == 2, counts > 2])
 
 
-def _continuation_counts(longer: DataFrame, size: int, order: int) -> DataFrame:
+def _continuation_counts(size: int, order: int, longer: np.ndarray) -> np.ndarray:
     """How many different tokens precede each n-gram. One that opens a text keeps its own count."""
-    suffixes = longer.withColumn("ngram", F.col("ngram") % size**order)
-    opens_text = F.lit(order > 1) & (F.expr(f"ngram DIV {size ** (order - 1)}") == EDGE)
-    weight = F.when(opens_text, F.col("count")).otherwise(1)
-    return suffixes.groupBy("ngram").agg(F.sum(weight).alias("count"))
-
-
-def _estimate(counts: DataFrame, size: int) -> tuple[tuple[float, ...], DataFrame]:
-    """The discounts of one order, and the figures of its contexts."""
-    count = F.col("count")
-    count_of_counts = counts.agg(*(F.count_if(count == k) for k in (1, 2, 3, 4))).first()
-    one, two, more = discounts(list(count_of_counts))
-    discount = F.when(count == 1, one).when(count == 2, two).otherwise(more)
-    contexts = counts.groupBy(F.expr(f"ngram DIV {size}").alias("key"))
-    contexts = contexts.agg(F.sum(count).alias("total"), F.sum(discount).alias("set_aside"))
-    return (one, two, more), store(contexts, "contexts")
-
-
-def _split(table: Table, n_broadcast: int) -> tuple[Head, DataFrame | None]:
-    """At most ``n_broadcast`` rows of the highest counts, and the others if there are any."""
-    count, n_rows = F.col(next(iter(table.missing))), 0
-    head, rest, missing = table.rows, None, tuple(table.missing.values())
-    for value, n_equal in sorted(table.rows.groupBy(count).count().collect(), reverse=True):
-        if (n_rows := n_rows + n_equal) > n_broadcast:
-            head, rest = table.rows.where(count > value), table.rows.where(count <= value)
-            missing = (np.nan,) * len(missing)
-            break
-    keys, *figures = (column.to_numpy() for column in head.toArrow().columns)
-    figures = HashArray.of(keys, np.column_stack(figures).astype(float), missing)
-    return Head(figures, table.modulus, table.divisor), rest
-
-
-def _in_shard(ngrams: DataFrame, shard: int) -> DataFrame:
-    return ngrams.where(F.pmod(F.xxhash64("ngram"), JOINED_SHARDS) == shard)
-
-
-def _with_figures(
-    ngrams: DataFrame, table: Table, rest: DataFrame, n_possible: int, shard: int
-) -> DataFrame:
-    """The ``ngrams`` of a shard, with the figures that the ``rest`` of a table has, or nulls."""
-    if (table.modulus, table.divisor) == (n_possible, 1):
-        rest = rest.withColumnRenamed("key", "ngram")
-        return salted_join(ngrams, _in_shard(rest, shard), "ngram", "digest")
-    keyed = ngrams.withColumn("key", F.expr(f"ngram % {table.modulus} DIV {table.divisor}"))
-    return salted_join(keyed, rest, "key", "digest").drop("key")
-
-
-def _costs(figures: list[np.ndarray], taken_off: list[tuple[float, ...]], size: int) -> np.ndarray:
-    """Negative log probabilities, from the figures that each table has for some n-grams."""
-    probabilities = 1 / size
-    for (one, two, more), (count,), context in zip(taken_off, figures[::2], figures[1::2]):
-        total, set_aside = context
-        discount = np.select([count == 0, count == 1, count == 2], [0, one, two], more)
-        probabilities = (count - discount + set_aside * probabilities) / total
-    return -np.log(probabilities)
+    ngrams = longer[0] % size**order
+    opens_text = (order > 1) & (ngrams // size ** (order - 1) == EDGE)
+    return np.stack([ngrams, np.where(opens_text, longer[1], 1)])

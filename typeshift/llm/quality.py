@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from typeshift.llm.arrays import count_between, hash_spans, mix, owners, places
 from typeshift.llm.copies import distinct_texts, leading_texts, signatures
 from typeshift.llm.execution import Columns, map_texts, store, texts_of
-from typeshift.llm.kneser_ney import log_perplexities, train_kneser_ney
+from typeshift.llm.kneser_ney import KneserNeyModel, ngram_costs, train_kneser_ney
+from typeshift.llm.lexicon import rare_word_costs
 from typeshift.llm.words import Words, is_not_space, split_words
 from typeshift.operators.joins import lookup
+from typeshift.runtime import union_all
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -41,13 +43,17 @@ def judge_quality(
     ``lower_reach`` and ``upper_reach`` interquartile ranges beyond the quartiles of the language's
     log perplexities, so a clean corpus does not lose a fixed share.
 
+    In the n-grams, words that occur fewer than ``min_count`` times stand for their shapes. The
+    ``word_perplexity`` also charges for which words they are, by their counts in other texts and
+    by their spelling. It must not exceed ``max_word_perplexity``, which is found in the same way.
+
     Exact and near copies in a language count as one of their texts, both in the model and in the
     quartiles, so repeating a text moves no band. Every row is still judged by its own text.
 
     A null text is empty, and fails for lack of words. Null is a language like any other. A language
     whose documents all fail has no band. Texts are read whole, and rows with null or repeated ids
-    are judged each by itself. A perplexity on the edge of the band is inside it. An empty table
-    gives an empty result.
+    are judged each by itself. A perplexity on the edge of the band is inside it. Other columns
+    are ignored, whatever their names. An empty table gives an empty result.
     """
     texts = texts_of(documents, F.col("lang").cast("string"))
     texts = texts.withColumn("digest", F.xxhash64("text"))
@@ -65,7 +71,8 @@ def judge_quality(
     distinct = distinct_texts(texts, measured, leaders)
 
     model = train_kneser_ney(distinct.where("leads").select("text"), order, min_count)
-    scores = log_perplexities(distinct.drop("leads"), model)
+    scores = _log_perplexities(distinct.drop("leads"), measured, model)
+    model.release()
     counted = leaders.where("NOT base_failed").join(scores, "digest")
     bands = store(_bands(counted, lower_reach, upper_reach), "bands")
     measured = lookup(measured, scores, "digest", row_id="doc_id")
@@ -74,26 +81,47 @@ def judge_quality(
         "doc_id",
         *STATISTICS,
         "base_failed",
-        "NOT base_failed AND log_perplexity BETWEEN low AND high AS kept",
-        "exp(log_perplexity) AS perplexity",
+        "NOT base_failed AND by_token BETWEEN low AND high AND by_word <= word_high AS kept",
+        "exp(by_word) AS word_perplexity",
+        "exp(word_high) AS max_word_perplexity",
+        "exp(by_token) AS perplexity",
         "exp(low) AS min_perplexity",
         "exp(high) AS max_perplexity",
     )
 
 
-def _bands(measured: DataFrame, lower_reach: float, upper_reach: float) -> DataFrame:
-    """The accepted log perplexities of each language, from a histogram of its texts."""
-    histogram = measured.groupBy("lang", F.round("log_perplexity", DECIMALS).alias("value")).count()
-    quartiles = histogram.groupBy("lang").agg(
-        F.percentile("value", 0.25, F.col("count")).alias("first"),
-        F.percentile("value", 0.75, F.col("count")).alias("third"),
-    )
-    least = f"ln({MIN_BAND_FACTOR})"
-    return quartiles.selectExpr(
-        "struct(lang) AS language",
-        f"first - greatest({lower_reach} * (third - first), {least}) AS low",
-        f"third + greatest({upper_reach} * (third - first), {least}) AS high",
+def _log_perplexities(texts: DataFrame, measured: DataFrame, model: KneserNeyModel) -> DataFrame:
+    """The mean cost of each text ``by_token``, and ``by_word`` with that of its rare words too."""
+    parts = [
+        measured.select("digest", "n_words"),
+        ngram_costs(texts, model),
+        rare_word_costs(texts, model.lexicon).withColumnRenamed("cost", "word_cost"),
+    ]
+    costs = union_all(parts).groupBy("digest").agg(
+        F.expr("max(cost) / (max(n_words) + 1) AS by_token"),
+        F.expr("(max(cost) + zeroifnull(max(word_cost))) / (max(n_words) + 1) AS by_word"),
     )
+    return store(costs, "perplexities")
+
+
+def _bands(scored: DataFrame, lower_reach: float, upper_reach: float) -> DataFrame:
+    """The accepted log perplexities of each language, from histograms of its texts."""
+
+    def band(column: str) -> DataFrame:
+        histogram = scored.groupBy("lang", F.round(column, DECIMALS).alias("value")).count()
+        quartiles = histogram.groupBy("lang").agg(
+            F.percentile("value", 0.25, F.col("count")).alias("first"),
+            F.percentile("value", 0.75, F.col("count")).alias("third"),
+        )
+        least = f"ln({MIN_BAND_FACTOR})"
+        return quartiles.selectExpr(
+            "struct(lang) AS language",
+            f"first - greatest({lower_reach} * (third - first), {least}) AS low",
+            f"third + greatest({upper_reach} * (third - first), {least}) AS high",
+        )
+
+    by_word = band("by_word").selectExpr("language", "high AS word_high")
+    return band("by_token").join(by_word, "language")
 
 
 def _statistics(words: Words) -> tuple[np.ndarray, ...]:
