@@ -7,6 +7,8 @@ commonest keys, passes through the driver. It spares most lookups the trip, and
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -29,12 +31,13 @@ from typeshift.llm.execution import (
     text_slices,
 )
 
-# The most that is broadcast of one table. It bounds memory, and changes no result.
-HEAD_BYTES = 8 << 20
-# A task adds up about this many occurrences before it sends them.
-SUMMED_ITEMS = 1 << 20
+# These bound memory, and change no result. At most this many keys of a table are broadcast.
+HEAD_KEYS = 1 << 17
+# A task gathers this many numbers before it adds them up, and works on this many items at a time.
+SUMMED_NUMBERS = 3 << 19
+WORKED_ITEMS = 1 << 18
 # Costs are added up as whole multiples of this, so that their order does not matter.
-COST_UNIT = 2.0**-30
+COST_UNIT = 2.0**-24
 
 # A table knows how many of its counts reach each of these: every small number, then steps of 19%.
 _LEVELS = np.unique(np.round(2 ** np.arange(0, 62, 0.25)).astype(np.int64))
@@ -63,9 +66,7 @@ class CountTable:
             return ((Kind.ITEMS, items) for items in find(batches))
 
         def merge(batches: Batches) -> Iterator[Columns]:
-            total, arrived = np.zeros((1 + width, 0), np.int64), arrays_in(batches)
-            for held in gathered(arrived, lambda items: items.shape[1], SUMMED_ITEMS):
-                total = summed(np.hstack([total, *held]))
+            total = _merged(batches, width)
             levels = np.searchsorted(_LEVELS, total[1], side="right") - 1
             shard = TaskContext.get().partitionId()
             yield [shard], [Kind.OWNED], [pack(total)], [np.bincount(levels)]
@@ -81,7 +82,9 @@ class CountTable:
         """The table of the keys and figures that ``change`` makes of those of each shard."""
 
         def find(batches: Batches) -> Iterator[np.ndarray]:
-            return (summed(change(items)) for items in arrays_in(batches))
+            for items in arrays_in(batches):
+                for start in range(0, items.shape[1], WORKED_ITEMS):
+                    yield summed(change(items[:, start : start + WORKED_ITEMS]))
 
         return CountTable.of(self.shards, find, self.n_shards, width)
 
@@ -93,13 +96,14 @@ class CountTable:
 
         return map_batches(self.shards, read_shards, schema)
 
-    def head(self, max_bytes: int) -> HashArray:
-        """The commonest keys that fit in ``max_bytes``. Any other key has only zeros."""
+    def head(self, max_keys: int) -> HashArray:
+        """At most ``max_keys`` of the commonest keys. Any other key has only zeros."""
         n_reaching = np.cumsum(self.histogram[::-1])[::-1]
-        least = _LEVELS[np.argmax(n_reaching * 8 * (1 + self.width) <= max_bytes)]
+        least = _LEVELS[np.argmax(n_reaching <= max_keys)]
         parts = self.rows(lambda items: [[pack(items[:, items[1] >= least])]], "part binary")
         nothing = np.zeros((1 + self.width, 0), np.int64)
-        items = np.hstack([nothing, *(unpack(row.part) for row in parts.collect())])
+        rows = parts.collect() if max_keys else []
+        items = np.hstack([nothing, *(unpack(row.part) for row in rows)])
         return HashArray.of(items[0], items[1:].T, missing=(0,) * self.width)
 
 
@@ -123,7 +127,7 @@ def summed(items: np.ndarray) -> np.ndarray:
 
 def counted(occurrences: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """Partial counts of keys, for ``CountTable.of``. The commonest costs no more than any other."""
-    for held in gathered(occurrences, len, 2 * SUMMED_ITEMS):
+    for held in gathered(occurrences, len, SUMMED_NUMBERS):
         yield np.stack(np.unique(np.concatenate(held), return_counts=True))
 
 
@@ -132,84 +136,93 @@ def sum_costs(
     find: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
     lookups: Sequence[Lookup],
     cost_of: Callable[[np.ndarray, list[np.ndarray]], np.ndarray],
-    head_bytes: int = HEAD_BYTES,
+    head_keys: int = HEAD_KEYS,
 ) -> DataFrame:
     """The total ``cost`` of the items of each text that has any, by its unique ``digest``.
 
     ``find`` gives the items of a slice of texts, after the row that each is from. ``cost_of`` gets
     items and the figures that each lookup has for them. An item that the heads cannot price visits
-    the shards of the tables that they hold only in part, and is priced at the last. Texts stay put.
+    the shards of the tables that they hold only in part, largest first, until it is priced.
     """
-    heads = [lookup.table.head(head_bytes) for lookup in lookups]
-    sizes = (lookup.table.histogram.sum() for lookup in lookups)
-    visited = [n for n, size in enumerate(sizes) if len(heads[n].hashes) < size]
+    heads = [lookup.table.head(head_keys) for lookup in lookups]
+    sizes = [lookup.table.histogram.sum() for lookup in lookups]
+    visited = [n for n in np.argsort(sizes)[::-1].tolist() if len(heads[n].hashes) < sizes[n]]
     keys_of = [lookup.key_of for lookup in lookups]
     pricing = share(texts.sparkSession, _Pricing(heads, keys_of, visited, cost_of))
 
     def set_out(batches: Batches) -> Parts:
         for batch in text_slices(batches):
             rows, items = find(batch)
-            yield from pricing.value.start(batch["digest"].to_numpy()[rows], items)
+            yield from pricing.value.settle(0, batch["digest"].to_numpy()[rows], items[:0], items)
 
     def visit(stop: int, batches: Batches) -> Parts:
         return pricing.value.visit(stop, receive(batches))
 
+    def by_text(batches: Batches) -> Parts:
+        return ((Kind.ITEMS, results) for _, results in produce(batches))
+
     def add_up(batches: Batches) -> Iterator[Columns]:
-        return (results for _, results in produce(batches))
+        digests, costs = _merged(batches, width=1)
+        yield digests, costs * COST_UNIT
 
     frame, produce = texts, set_out
     for stop, table in enumerate(lookups[number].table for number in visited):
         frame = send(frame, produce, table.n_shards, owned=table.shards.drop("sizes"))
         produce = partial(visit, stop)
-    costs = map_batches(frame, add_up, "digest long, cost long").groupBy("digest")
-    return store(costs.agg((F.sum("cost") * COST_UNIT).alias("cost")), "costs")
+    partial_sums = send(frame, by_text, lookups[0].table.n_shards, combine=summed)
+    return store(map_batches(partial_sums, add_up, "digest long, cost double"), "costs")
 
 
 @dataclass(frozen=True)
 class _Pricing:
-    """A travelling item has the rows: next key, digest, figures found so far, and its own."""
+    """A travelling item has the rows: next key, digest, figures found so far, and its own.
+
+    Its own first row is sent as the difference from the key, which mostly takes no space at all.
+    """
 
     heads: list[HashArray]
     keys_of: list[Callable]
     visited: list[int]
     cost_of: Callable
 
-    def start(self, digests: np.ndarray, items: np.ndarray) -> Parts:
-        figures, leaving = self._from_heads(items), np.zeros(len(digests), bool)
-        for number in self.visited:
-            leaving |= figures[number][0] == 0
-        yield _results(digests, np.where(leaving, 0, self.cost_of(items, figures)))
-        if leaving.any():
-            yield self._onward(0, digests[leaving], items[:, leaving])
-
     def visit(self, stop: int, parts: Parts) -> Parts:
-        widths = [self.heads[number].values.shape[1] for number in self.visited[:stop]]
+        n_found = sum(self.heads[number].values.shape[1] for number in self.visited[:stop])
         _, shard = next(parts)
         shard = HashArray(shard[0], np.pad(shard[1:].T, ((0, 1), (0, 0))))
-        for kind, rows in parts:
-            if kind == Kind.RESULTS:
-                yield kind, rows
-                continue
-            (keys, digests), *found, items = np.split(rows, np.cumsum([2, *widths]))
-            found.append(shard[keys].T)
-            if len(found) < len(self.visited):
-                yield self._onward(stop + 1, np.vstack([digests, *found]), items)
-                continue
-            figures = self._from_heads(items)
-            for number, own in zip(self.visited, found):
-                figures[number] += own
-            yield _results(digests, self.cost_of(items, figures))
-
-    def _from_heads(self, items: np.ndarray) -> list[np.ndarray]:
-        return [head[key_of(items)].T for head, key_of in zip(self.heads, self.keys_of)]
-
-    def _onward(self, stop: int, luggage: np.ndarray, items: np.ndarray) -> tuple[Kind, np.ndarray]:
-        """A key of the head may be hot. Its items pass through any shard, under a key it lacks."""
-        number, luggage = self.visited[stop], np.atleast_2d(luggage)
-        keys = self.keys_of[number](items)
-        if len(self.visited) > 1:
-            keys = np.where(self.heads[number][keys][:, 0] > 0, luggage[0] | -(1 << 32), keys)
-        return Kind.ITEMS, np.vstack([keys, luggage, items])
+        for kind, own in groupby(parts, itemgetter(0)):
+            for held in gathered(map(itemgetter(1), own), _n_items, WORKED_ITEMS):
+                if kind == Kind.RESULTS:
+                    yield kind, np.hstack(held)
+                    continue
+                (keys, digests), found, items = np.split(np.hstack(held), [2, 2 + n_found])
+                items[0] += keys
+                yield from self.settle(stop + 1, digests, np.vstack([found, shard[keys].T]), items)
+
+    def settle(self, stop: int, digests: np.ndarray, found: np.ndarray, items: np.ndarray) -> Parts:
+        """Price the items that need none of the tables from ``stop`` on, and send the others on."""
+        keys = [self.keys_of[number](items) for number in self.visited[stop:]]
+        needs = [self.heads[n][own][:, 0] == 0 for n, own in zip(self.visited[stop:], keys)]
+        if (leaving := np.any(needs, axis=0)).any():
+            # A key of the head may be hot. Its items pass through any shard, under a key it lacks.
+            next_keys = np.where(needs[0], keys[0], digests | -(1 << 32))
+            rows = np.vstack([next_keys, digests, found, items[0] - next_keys, items[1:]])
+            yield Kind.ITEMS, rows.compress(leaving, axis=1)
+            digests, found, items = (a.compress(~leaving, axis=-1) for a in (digests, found, items))
+        if len(digests):
+            yield _results(digests, self._costs(found, items))
+
+    def _costs(self, found: np.ndarray, items: np.ndarray) -> np.ndarray:
+        which = slice(None)
+        if len(items) == 1:
+            # Such items are nothing but a number, and each is priced once.
+            which = pa.array(items[0]).dictionary_encode().indices.to_numpy()
+            examples = np.zeros(which.max() + 1, np.int64)
+            examples[which] = np.arange(len(which))
+            found, items = found.take(examples, axis=1), items.take(examples, axis=1)
+        figures = [head[key_of(items)].T for head, key_of in zip(self.heads, self.keys_of)]
+        for row, own in zip((row for number in self.visited for row in figures[number]), found):
+            row += own
+        return self.cost_of(items, figures)[which]
 
 
 def _results(digests: np.ndarray, costs: np.ndarray) -> tuple[Kind, np.ndarray]:
@@ -217,3 +230,14 @@ def _results(digests: np.ndarray, costs: np.ndarray) -> tuple[Kind, np.ndarray]:
     totals = np.zeros(len(coded.dictionary), np.int64)
     np.add.at(totals, coded.indices.to_numpy(), np.rint(costs / COST_UNIT).astype(np.int64))
     return Kind.RESULTS, np.stack([coded.dictionary.to_numpy(), totals])
+
+
+def _merged(batches: Batches, width: int) -> np.ndarray:
+    total = np.zeros((1 + width, 0), np.int64)
+    for held in gathered(arrays_in(batches), np.size, SUMMED_NUMBERS):
+        total = summed(np.hstack([total, *held]))
+    return total
+
+
+def _n_items(items: np.ndarray) -> int:
+    return items.shape[1]

@@ -68,11 +68,12 @@ def receive(batches: Batches) -> Parts:
 
 
 def pack(items: np.ndarray) -> bytes:
-    """Keys as differences, other rows by dictionary, and all as compressed planes of bytes."""
-    coded = (pa.array(row).dictionary_encode() for row in items[1:])
-    arrays = [np.diff(items[0], prepend=0)]
-    arrays += [part.to_numpy() for row in coded for part in (row.dictionary, row.indices)]
-    planes = []
+    """Keys as differences, repetitive rows by dictionary, and all as compressed planes of bytes."""
+    arrays, planes = [np.diff(items[0], prepend=0)], []
+    for row in items[1:]:
+        coded = pa.array(row).dictionary_encode()
+        repeats = 2 * len(coded.dictionary) < len(row)
+        arrays += map(np.asarray, (coded.dictionary, coded.indices) if repeats else (row[:0], row))
     for array in (array.astype("<u8") for array in arrays):
         width = (int(array.max(initial=0)).bit_length() + 7) // 8
         planes.append(array.view(np.uint8).reshape(-1, 8)[:, :width].T)
@@ -91,7 +92,8 @@ def unpack(message: bytes | pa.Buffer) -> np.ndarray:
         for place, plane in enumerate(data.reshape(shape)):
             array[:, place] = plane
         arrays.append(array.view("<i8").ravel())
-    return np.stack([np.cumsum(arrays[0]), *map(np.take, arrays[1::2], arrays[2::2])])
+    rows = (values[row] if len(values) else row for values, row in zip(arrays[1::2], arrays[2::2]))
+    return np.stack([np.cumsum(arrays[0]), *rows])
 
 
 def _sender(
@@ -105,7 +107,7 @@ def _sender(
     def addressed(held: list[np.ndarray], sender: int) -> Columns:
         items = np.hstack(held) if combine is None else combine(np.hstack(held))
         order = np.argsort(items[0])
-        blocks = (mix(items[0, order]) % n_shards // width).astype(np.int64)
+        blocks = ((mix(items[0, order]) >> 32) * n_shards >> 32).view(np.int64) // width
         by_block = np.argsort(blocks.astype(np.uint16), kind="stable")
         bounds, order = run_bounds(blocks[by_block]), order[by_block]
         firsts = blocks[by_block[bounds[:-1]]] * width

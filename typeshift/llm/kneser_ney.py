@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from typeshift.llm.arrays import owners
-from typeshift.llm.count_tables import HEAD_BYTES, CountTable, Lookup, counted, sum_costs
+from typeshift.llm.count_tables import HEAD_KEYS, CountTable, Lookup, counted, sum_costs
 from typeshift.llm.execution import Batches, text_slices
 from typeshift.llm.lexicon import BROADCAST_WORDS, EDGE, Lexicon, build_lexicon
 from typeshift.llm.words import split_words
@@ -82,7 +82,7 @@ def train_kneser_ney(
     return KneserNeyModel(lexicon, lookups, taken_off)
 
 
-def ngram_costs(texts: DataFrame, model: KneserNeyModel, head_bytes: int = HEAD_BYTES) -> DataFrame:
+def ngram_costs(texts: DataFrame, model: KneserNeyModel, head_keys: int = HEAD_KEYS) -> DataFrame:
     """The ``cost`` of each ``text``, by its unique ``digest``.
 
     That is the negative natural log probability of its tokens and its end.
@@ -98,7 +98,7 @@ def ngram_costs(texts: DataFrame, model: KneserNeyModel, head_bytes: int = HEAD_
         return -np.log(probabilities(figures, taken_off, size))
 
     annotated = model.lexicon.annotated(texts)
-    return sum_costs(annotated, find_ngrams, model.lookups, cost_of, head_bytes)
+    return sum_costs(annotated, find_ngrams, model.lookups, cost_of, head_keys)
 
 
 def probabilities(figures: list[np.ndarray], taken_off: list[tuple], size: int) -> np.ndarray:
@@ -122,7 +122,8 @@ def discounts(count_of_counts: list[int]) -> tuple[float, ...]:
 
 
 def _digits(modulus: int, divisor: int, items: np.ndarray) -> np.ndarray:
-    return items[0] % modulus // divisor
+    # Division by a constant is several times as fast as the remainder.
+    return (items[0] - items[0] // modulus * modulus) // divisor
 
 
 def _by_context(size: int, items: np.ndarray) -> np.ndarray:

@@ -15,8 +15,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typeshift.llm.arrays import HashArray, mix, owners, places
-from typeshift.llm.count_tables import HEAD_BYTES, CountTable, Lookup, counted, sum_costs, summed
+from typeshift.llm.arrays import HashArray, bounds_of, mix, owners, places, spans
+from typeshift.llm.count_tables import CountTable, Lookup, counted, sum_costs, summed
 from typeshift.llm.execution import (
     Batches,
     Columns,
@@ -131,7 +131,7 @@ def build_lexicon(
 
         def read(batch: pa.RecordBatch) -> np.ndarray:
             words = split_words(batch["text"])
-            pairs[:] += np.bincount(_byte_pairs(words), minlength=len(pairs))
+            pairs[:] += np.bincount(_byte_pairs(words.data), minlength=len(pairs))
             return word_keys(words)
 
         yield from counted(map(read, text_slices(batches)))
@@ -152,20 +152,23 @@ def build_lexicon(
     return Lexicon(table, min_count, head, rest, size)
 
 
-def rare_word_costs(texts: DataFrame, lexicon: Lexicon, head_bytes: int = HEAD_BYTES) -> DataFrame:
-    """For each ``digest`` with any words, the ``cost`` of its rare words, given their shapes.
+def rare_word_costs(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """For each ``digest`` that has rare words, their ``cost``, given their shapes.
 
     By Witten-Bell smoothing, a word has the probability ``(c + T * s) / (N + T)``. Here ``c`` is
     its count without the text's own, so that no text vouches for itself, and ``s`` the probability
     of its spelling by pairs of bytes. Its shape has ``N`` rare occurrences of ``T - 1`` words.
     """
-    min_count = lexicon.min_count
+    min_count, head = lexicon.min_count, lexicon.head
     pair_costs, n_occurrences, n_words = _rare_word_statistics(lexicon)
 
     def find_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(batch["text"])
-        keys, rows = word_keys(words), owners(words.counts)
-        spellings = np.add.reduceat(pair_costs[_byte_pairs(words)], words.starts, dtype=np.int64)
+        rare = np.flatnonzero(head.value.known[keys := word_keys(words)] < 0)
+        keys, rows = keys[rare], owners(words.counts)[rare]
+        n_pairs = words.stops[rare] - words.starts[rare] + 1
+        pairs = _byte_pairs(words.data[spans(words.starts[rare], n_pairs)])
+        spellings = np.add.reduceat(pair_costs[pairs], bounds_of(n_pairs)[:-1], dtype=np.int64)
         order = np.argsort(uses := keys + mix(rows).view(np.int64))
         bounds = run_bounds(uses[order])
         firsts = order[bounds[:-1]]
@@ -178,13 +181,14 @@ def rare_word_costs(texts: DataFrame, lexicon: Lexicon, head_bytes: int = HEAD_B
         costs = np.log(n_occurrences + n_words)[keys & 0xFF] - weights
         return np.where(counts < min_count, own * costs, 0)
 
+    # No rare word is a hot key, so this table needs no head.
     by_word = Lookup(lexicon.counts, lambda items: items[0])
-    return sum_costs(texts, find_words, [by_word], cost_of, head_bytes)
+    return sum_costs(texts, find_words, [by_word], cost_of, head_keys=0)
 
 
-def _byte_pairs(words: Words) -> np.ndarray:
-    """Each byte with the one before it. All white space counts as a space."""
-    data = np.where(is_not_space(words.data), words.data, np.uint8(ord(" "))).astype(np.uint16)
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    """Each byte of a text that ends in white space, with the one before. Any space is U+0020."""
+    data = np.where(is_not_space(data), data, np.uint8(ord(" "))).astype(np.uint16)
     return np.roll(data, 1) << 8 | data
 
 
