@@ -1,4 +1,4 @@
-"""Tables of counts that no machine could hold, as sorted arrays: one for each range of a hash.
+"""Tables of counts that no machine could hold, as sorted arrays: one for each shard of the keys.
 
 Executors build the arrays and answer lookups in them. Only a head of bounded size, with the
 commonest keys, passes through the driver. It spares most lookups the trip, and any shard a hot key.
@@ -37,7 +37,7 @@ HEAD_KEYS = 1 << 17
 SUMMED_NUMBERS = 3 << 19
 WORKED_ITEMS = 1 << 18
 # Costs are added up as whole multiples of this, so that their order does not matter.
-COST_UNIT = 2.0**-24
+COST_UNIT = 2.0**-20
 
 # A table knows how many of its counts reach each of these: every small number, then steps of 19%.
 _LEVELS = np.unique(np.round(2 ** np.arange(0, 62, 0.25)).astype(np.int64))
@@ -69,7 +69,7 @@ class CountTable:
             total = _merged(batches, width)
             levels = np.searchsorted(_LEVELS, total[1], side="right") - 1
             shard = TaskContext.get().partitionId()
-            yield [shard], [Kind.OWNED], [pack(total)], [np.bincount(levels)]
+            yield [shard], [Kind.OWNED], [pack(total, n_shards)], [np.bincount(levels)]
 
         dealt = send(frame, produce, n_shards, combine=summed)
         shards = store(map_batches(dealt, merge, f"{exchange.SCHEMA}, sizes array<long>"), "shards")
@@ -138,7 +138,7 @@ def sum_costs(
     cost_of: Callable[[np.ndarray, list[np.ndarray]], np.ndarray],
     head_keys: int = HEAD_KEYS,
 ) -> DataFrame:
-    """The total ``cost`` of the items of each text that has any, by its unique ``digest``.
+    """The total ``cost`` of the items of each text, by its unique ``digest``.
 
     ``find`` gives the items of a slice of texts, after the row that each is from. ``cost_of`` gets
     items and the figures that each lookup has for them. An item that the heads cannot price visits
@@ -151,9 +151,12 @@ def sum_costs(
     pricing = share(texts.sparkSession, _Pricing(heads, keys_of, visited, cost_of))
 
     def set_out(batches: Batches) -> Parts:
+        first = TaskContext.get().partitionId() << 32
         for batch in text_slices(batches):
-            rows, items = find(batch)
-            yield from pricing.value.settle(0, batch["digest"].to_numpy()[rows], items[:0], items)
+            serials, (rows, items) = first + np.arange(len(batch)), find(batch)
+            yield Kind.RESULTS, np.stack([serials, 0 * serials, batch["digest"].to_numpy()])
+            yield from pricing.value.settle(0, serials[rows], items[:0], items)
+            first += len(batch)
 
     def visit(stop: int, batches: Batches) -> Parts:
         return pricing.value.visit(stop, receive(batches))
@@ -162,10 +165,12 @@ def sum_costs(
         return ((Kind.ITEMS, results) for _, results in produce(batches))
 
     def add_up(batches: Batches) -> Iterator[Columns]:
-        digests, costs = _merged(batches, width=1)
+        _, costs, digests = _merged(batches, width=2)
         yield digests, costs * COST_UNIT
 
-    frame, produce = texts, set_out
+    # Items name their text by a serial number, which packs far better than its digest. Sorting
+    # makes a task that is run again give each text the same number.
+    frame, produce = texts.sortWithinPartitions("digest"), set_out
     for stop, table in enumerate(lookups[number].table for number in visited):
         frame = send(frame, produce, table.n_shards, owned=table.shards.drop("sizes"))
         produce = partial(visit, stop)
@@ -175,7 +180,7 @@ def sum_costs(
 
 @dataclass(frozen=True)
 class _Pricing:
-    """A travelling item has the rows: next key, digest, figures found so far, and its own.
+    """A travelling item has the rows: next key, serial, figures found so far, and its own.
 
     Its own first row is sent as the difference from the key, which mostly takes no space at all.
     """
@@ -194,22 +199,22 @@ class _Pricing:
                 if kind == Kind.RESULTS:
                     yield kind, np.hstack(held)
                     continue
-                (keys, digests), found, items = np.split(np.hstack(held), [2, 2 + n_found])
+                (keys, serials), found, items = np.split(np.hstack(held), [2, 2 + n_found])
                 items[0] += keys
-                yield from self.settle(stop + 1, digests, np.vstack([found, shard[keys].T]), items)
+                yield from self.settle(stop + 1, serials, np.vstack([found, shard[keys].T]), items)
 
-    def settle(self, stop: int, digests: np.ndarray, found: np.ndarray, items: np.ndarray) -> Parts:
+    def settle(self, stop: int, serials: np.ndarray, found: np.ndarray, items: np.ndarray) -> Parts:
         """Price the items that need none of the tables from ``stop`` on, and send the others on."""
         keys = [self.keys_of[number](items) for number in self.visited[stop:]]
         needs = [self.heads[n][own][:, 0] == 0 for n, own in zip(self.visited[stop:], keys)]
         if (leaving := np.any(needs, axis=0)).any():
             # A key of the head may be hot. Its items pass through any shard, under a key it lacks.
-            next_keys = np.where(needs[0], keys[0], digests | -(1 << 32))
-            rows = np.vstack([next_keys, digests, found, items[0] - next_keys, items[1:]])
+            next_keys = np.where(needs[0], keys[0], ~serials)
+            rows = np.vstack([next_keys, serials, found, items[0] - next_keys, items[1:]])
             yield Kind.ITEMS, rows.compress(leaving, axis=1)
-            digests, found, items = (a.compress(~leaving, axis=-1) for a in (digests, found, items))
-        if len(digests):
-            yield _results(digests, self._costs(found, items))
+            serials, found, items = (a.compress(~leaving, axis=-1) for a in (serials, found, items))
+        if len(serials):
+            yield _results(serials, self._costs(found, items))
 
     def _costs(self, found: np.ndarray, items: np.ndarray) -> np.ndarray:
         which = slice(None)
@@ -225,11 +230,11 @@ class _Pricing:
         return self.cost_of(items, figures)[which]
 
 
-def _results(digests: np.ndarray, costs: np.ndarray) -> tuple[Kind, np.ndarray]:
-    coded = pa.array(digests).dictionary_encode()
+def _results(serials: np.ndarray, costs: np.ndarray) -> tuple[Kind, np.ndarray]:
+    coded = pa.array(serials).dictionary_encode()
     totals = np.zeros(len(coded.dictionary), np.int64)
     np.add.at(totals, coded.indices.to_numpy(), np.rint(costs / COST_UNIT).astype(np.int64))
-    return Kind.RESULTS, np.stack([coded.dictionary.to_numpy(), totals])
+    return Kind.RESULTS, np.stack([coded.dictionary.to_numpy(), totals, 0 * totals])
 
 
 def _merged(batches: Batches, width: int) -> np.ndarray:

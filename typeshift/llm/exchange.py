@@ -2,7 +2,8 @@
 
 Items are the columns of a matrix of 64-bit numbers, whose first row holds their keys. A message has
 all that one task has for another. Sorted and compressed, an item takes a few bytes, where a row of
-its own would take tens.
+its own would take tens. A key's shard is its remainder by the number of shards, so that more shards
+do not make the steps between the keys of a message any longer.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -14,7 +15,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from typeshift.llm.arrays import mix
 from typeshift.llm.execution import Batches, Columns, map_batches, run_bounds
 
 # A task holds about this many items before it sends them off.
@@ -67,9 +67,13 @@ def receive(batches: Batches) -> Parts:
             yield Kind(kind), unpack(message.as_buffer())
 
 
-def pack(items: np.ndarray) -> bytes:
-    """Keys as differences, repetitive rows by dictionary, and all as compressed planes of bytes."""
-    arrays, planes = [np.diff(items[0], prepend=0)], []
+def pack(items: np.ndarray, stride: int = 1) -> bytes:
+    """Keys as differences, repetitive rows by dictionary, and all as compressed planes of bytes.
+
+    All keys must have the same remainder by ``stride``, which is then stored only once.
+    """
+    grid = np.array([stride, *items[0, :1] % stride])
+    arrays, planes = [grid, np.diff(items[0] // stride, prepend=0)], []
     for row in items[1:]:
         coded = pa.array(row).dictionary_encode()
         repeats = 2 * len(coded.dictionary) < len(row)
@@ -92,8 +96,9 @@ def unpack(message: bytes | pa.Buffer) -> np.ndarray:
         for place, plane in enumerate(data.reshape(shape)):
             array[:, place] = plane
         arrays.append(array.view("<i8").ravel())
-    rows = (values[row] if len(values) else row for values, row in zip(arrays[1::2], arrays[2::2]))
-    return np.stack([np.cumsum(arrays[0]), *rows])
+    (stride, *remainder), steps, *others = arrays
+    rows = (values[row] if len(values) else row for values, row in zip(others[::2], others[1::2]))
+    return np.stack([np.cumsum(steps) * stride + sum(remainder), *rows])
 
 
 def _sender(
@@ -107,12 +112,13 @@ def _sender(
     def addressed(held: list[np.ndarray], sender: int) -> Columns:
         items = np.hstack(held) if combine is None else combine(np.hstack(held))
         order = np.argsort(items[0])
-        blocks = ((mix(items[0, order]) >> 32) * n_shards >> 32).view(np.int64) // width
+        blocks = items[0, order] % n_shards // width
         by_block = np.argsort(blocks.astype(np.uint16), kind="stable")
         bounds, order = run_bounds(blocks[by_block]), order[by_block]
         firsts = blocks[by_block[bounds[:-1]]] * width
         targets = firsts + sender % np.minimum(width, n_shards - firsts)
-        messages = [pack(items.take(order[a:b], axis=1)) for a, b in pairwise(bounds)]
+        stride = n_shards if width == 1 else 1
+        messages = [pack(items.take(order[a:b], axis=1), stride) for a, b in pairwise(bounds)]
         return targets, [Kind.ITEMS] * len(targets), messages
 
     def send_items(batches: Batches) -> Iterator[Columns]:

@@ -2,9 +2,11 @@
 
 Spark counts every n-gram of the corpus and derives all statistics; nothing is sampled or pruned.
 Every word that is frequent enough stands for itself, and any other word for its shape. The model
-is stored in sorted arrays, one for each range of a hash, which the executors build and search.
+is stored in sorted hash arrays, one for each shard, which the executors build and search.
 """
 
+import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -57,7 +59,7 @@ def train_kneser_ney(
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     busy_cores = min(texts.sparkSession.sparkContext.defaultParallelism, n_bytes >> 20)
     n_shards = max(busy_cores, 1 + n_bytes // SHARD_TEXT_BYTES)
-    lexicon = build_lexicon(texts, min_count, n_shards, broadcast_words)
+    lexicon = build_lexicon(texts, min_count, _coprime(n_shards, 2), broadcast_words)
     head, size = lexicon.head, lexicon.size
     if size**order >= 1 << 63:
         raise ValueError(f"{size} tokens allow too many n-grams of order {order}")
@@ -68,7 +70,7 @@ def train_kneser_ney(
     def count_ngrams(batches: Batches) -> Iterator[np.ndarray]:
         return counted(map(read, text_slices(batches)))
 
-    counts = CountTable.of(lexicon.annotated(texts), count_ngrams, n_shards)
+    counts = CountTable.of(lexicon.annotated(texts), count_ngrams, _coprime(n_shards, size))
     lookups, taken_off = [], []
     for n in range(order, 0, -1):
         taken_off.insert(0, discounts(counts.histogram[:4].tolist()))
@@ -121,6 +123,11 @@ def discounts(count_of_counts: list[int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
+def _coprime(least: int, base: int) -> int:
+    """A number of shards by which every digit of a key in ``base`` has a say in its shard."""
+    return next(n for n in itertools.count(least) if math.gcd(n, base) == 1)
+
+
 def _digits(modulus: int, divisor: int, items: np.ndarray) -> np.ndarray:
     # Division by a constant is several times as fast as the remainder.
     return (items[0] - items[0] // modulus * modulus) // divisor

@@ -153,7 +153,7 @@ def build_lexicon(
 
 
 def rare_word_costs(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """For each ``digest`` that has rare words, their ``cost``, given their shapes.
+    """For each ``digest``, the ``cost`` of its rare words, given their shapes.
 
     By Witten-Bell smoothing, a word has the probability ``(c + T * s) / (N + T)``. Here ``c`` is
     its count without the text's own, so that no text vouches for itself, and ``s`` the probability
