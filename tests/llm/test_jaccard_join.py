@@ -64,6 +64,25 @@ def test_groups_and_links_are_those_of_all_pairs(spark, no_broadcast):
     assert_rows(found, zip(ids, map(len, sets), degrees, groups))
 
 
+def test_shared_paragraphs_cost_no_more_than_in_proportion(spark, monkeypatch):
+    """Each text has ten paragraphs, and each paragraph is in about ten texts. None are linked."""
+    hold, dealt = jaccard_join._hold, []
+
+    def counting_hold(meetings, *arguments):
+        dealt[-1] += meetings.count()
+        return hold(meetings, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_hold", counting_hold)
+    for size in (300, 1_200):
+        paragraphs = [" ".join(f"w{n}-{at}" for at in range(20)) for n in range(size)]
+        texts = [" ".join(random.Random(n).sample(paragraphs, 10)) for n in range(size)]
+        rows = list(enumerate([*texts, f"{texts[7]} again"]))
+        dealt.append(0)
+        groups = join_similar_documents(documents(spark, rows), tile_shingles=20_000)
+        assert_rows(groups.where("doc_id <> component_id").drop("n_shingles"), [(size, 7)])
+    assert dealt[1] < 4.5 * dealt[0]
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert join_similar_documents(documents(spark, [])).isEmpty()
 

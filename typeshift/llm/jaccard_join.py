@@ -12,6 +12,9 @@ A block is cut into bands of size, and a band into tiles that fit in memory. Wit
 bits in which two signatures differ bound the overlap from above, and only pairs that pass are
 intersected. A pair that is connected already is skipped, so a group of near copies takes about as
 many intersections as it has members.
+
+Shared paragraphs can chain any number of unlike documents into one block. Its tiles therefore meet
+only their neighbours, and what that leaves open is decided among the holders of each rare shingle.
 """
 
 import math
@@ -68,7 +71,8 @@ def join_similar_documents(
 
     A text that is null or has no words has an empty set and no links. Repeated rows are copies of
     each other, and rows with one id but different texts are separate documents. A row without an id
-    links like any other. An empty table gives an empty result.
+    links like any other. Other columns are ignored, whatever their names. An empty table gives an
+    empty result.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be above 0 and at most 100")
@@ -77,12 +81,14 @@ def join_similar_documents(
     suspects = store(_suspects(profiles), "suspects")
     texts = lookup(texts, suspects, "key", row_id="key", how="inner", screen=True)
     sets = store(_shingle_sets(texts, width, min_percent).drop("key"), "sets")
-    banded = store(_bands(sets, _blocks(sets), min_percent), "banded")
+    ties = store(_ties(sets), "ties")
+    banded = store(_bands(sets, find_roots(ties).toDF("node", "block"), min_percent), "banded")
     members = profiles.selectExpr("key.id AS doc_id", "size AS n_shingles", "node")
     if count_links:
         degrees = store(_count_links(members, sets, banded, min_percent, tile_shingles), "degrees")
         members = lookup(members, degrees, "node", row_id="doc_id").fillna(0, "n_links")
-    return with_component_ids(members, _connect(sets, banded, min_percent, tile_shingles), "doc_id")
+    links = _connect(sets, banded, ties, min_percent, tile_shingles)
+    return with_component_ids(members, links, "doc_id")
 
 
 def link_sets(
@@ -158,8 +164,11 @@ def _suspects(profiles: DataFrame) -> DataFrame:
     return sets.where("coalesce(count, 0) <= size - required").select("key")
 
 
-def _blocks(sets: DataFrame) -> DataFrame:
-    """The ``block`` of each ``node`` that shares one of its rarest shingles with another."""
+def _ties(sets: DataFrame) -> DataFrame:
+    """For each ``node``, the least holder, as ``other``, of each of its rarest shared shingles.
+
+    Two linked sets are thus both tied to some same ``other``.
+    """
     postings = sets.select("node", "required", F.explode("shingles").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("other"))
     shared = store(shared.where("n > 1"), "shingles")
@@ -167,8 +176,7 @@ def _blocks(sets: DataFrame) -> DataFrame:
     # Of the shingles that two linked sets share, the rarest has at least required - 1 above it.
     commonest_first = Window.partitionBy("node").orderBy(F.desc("n"), "shingle")
     ranked = postings.withColumn("place", F.row_number().over(commonest_first))
-    ties = ranked.where("place >= required").select("node", "other").distinct()
-    return find_roots(ties).toDF("node", "block")
+    return ranked.where("place >= required").select("node", "other").distinct()
 
 
 def _bands(sets: DataFrame, blocks: DataFrame, min_percent: int) -> DataFrame:
@@ -186,11 +194,14 @@ def _bands(sets: DataFrame, blocks: DataFrame, min_percent: int) -> DataFrame:
     )
 
 
-def _connect(sets: DataFrame, banded: DataFrame, min_percent: int, tile_shingles: int) -> DataFrame:
+def _connect(
+    sets: DataFrame, banded: DataFrame, ties: DataFrame, min_percent: int, tile_shingles: int
+) -> DataFrame:
     """Verified links that connect everything which is connected.
 
     Each tile first meets only its neighbours, which connects any large group of near copies. If a
-    band has more than two tiles, its largest group is then ``settled``, and the rest meet all.
+    band has more than two tiles, it is then divided again, by the ``ties`` themselves instead of
+    their chains. In each new band the largest group is ``settled``, and the rest meet all.
     """
 
     def link(rows: pa.RecordBatch) -> np.ndarray:
@@ -208,6 +219,8 @@ def _connect(sets: DataFrame, banded: DataFrame, min_percent: int, tile_shingles
     banded = lookup(banded, large, "band", row_id="node", how="inner")
     banded = banded.join(find_roots(links), "node", "left")
     banded = banded.withColumn("group", F.coalesce("root", "node"))
+    tied = F.expr("struct(other AS block, band.step)")
+    banded = store(banded.join(ties, "node").withColumn("band", tied).drop("other"), "banded")
     loads = banded.groupBy("band", "group").agg(F.sum("load").alias("load"))
     largest = loads.groupBy("band").agg(F.max(F.struct("load", "group"))["group"].alias("largest"))
     banded = lookup(banded, store(largest, "largest"), "band", row_id="node")
