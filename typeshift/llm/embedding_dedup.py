@@ -6,13 +6,15 @@ proportional share of the distance, then a close pair is within the budget of at
 So a range join in each low-dimensional block finds every pair, and the true cosine decides.
 
 For the range join a k-d tree cuts each block into cells of even size. A vector lives in one cell
-and visits those within its reach. Pairs are verified, counted and merged into groups where they
-meet, so they are never shuffled, however large a group of near copies is.
+and visits those within its reach. Cells are as large as a task can hold, since every visit is a
+copy in the shuffle. The task cuts its cell into small leaves, and compares a vector only with those
+that it reaches. Pairs are verified, counted and merged into groups where they meet, so they are
+never shuffled, however large a group of near copies is.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from typing import Self
 
 import numpy as np
@@ -20,17 +22,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typeshift.llm.arrays import mix, owners, places, values_of
+from typeshift.llm.arrays import bounds_of, mix, owners, places, values_of
 from typeshift.llm.components import merge_labels, with_component_ids
 from typeshift.llm.execution import Batches, Columns, map_batches, share, sorted_groups, store
 from typeshift.operators.joins import lookup
 from typeshift.runtime import spread
 
-# Vectors are routed, and compared with a cell, this many at a time.
+# Vectors are routed, and compared with a leaf, this many at a time.
 ROUTED_ROWS = 2_048
-COMPARED_ROWS = 256
+COMPARED_ROWS = 2_048
 # Distances are computed for this many at a time, to stay in the processor's cache.
-STRIP_ROWS = 8
+STRIP_ROWS = 64
+# Cells of wide vectors have fewer rows, so that a task holds about this many numbers at most.
+CELL_VALUES = 1 << 23
 SAMPLES_PER_LEAF = 64
 # Budgets are widened by this much, so that rounding never loses a pair.
 SLACK = 1e-5
@@ -62,6 +66,10 @@ class Vectors:
         nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
         return cls(nodes, copies, lengths, values, norms, blocks)
 
+    def take(self, rows: np.ndarray | slice) -> Self:
+        columns = self.nodes, self.copies, self.lengths, self.values, self.norms
+        return type(self)(*(column[rows] for column in columns), self.blocks[:, rows])
+
     def routing_points(self, block: int) -> np.ndarray:
         return self.blocks[block] + (mix(self.nodes) * (JITTER / 2**64))[:, None]
 
@@ -148,7 +156,8 @@ def find_near_duplicates(
     *,
     min_cosine: float = 0.9,
     block_dims: int = 8,
-    cell_rows: int = 8_192,
+    cell_rows: int = 65_536,
+    leaf_rows: int = 1_024,
     sample_values: int = 1 << 22,
 ) -> DataFrame:
     """Group the rows of ``embeddings`` (vec_id, embedding) that are linked by a high cosine.
@@ -156,7 +165,8 @@ def find_near_duplicates(
     Each row gets ``n_links``, the other rows with a cosine of ``min_cosine`` or more in double
     precision; ``component_id``, the smallest id that it reaches by links; and ``kept``, whether
     that id is its own. No link is missed. The cells are fitted to a sample of at most
-    ``sample_values`` numbers, which affects only how evenly the work is shared.
+    ``sample_values`` numbers, which affects only how evenly the work is shared. Nor do
+    ``cell_rows`` and ``leaf_rows`` change the result.
 
     A vector links with nothing if it is null, empty or zero, or holds a null, NaN or infinity.
     Vectors of different lengths never link. Repeated rows are copies of each other. A row without
@@ -171,7 +181,7 @@ def find_near_duplicates(
     vectors = store(vectors.agg(F.count("*").alias("copies")), "vectors")
 
     subspaces = _fit_subspaces(vectors, min_cosine, block_dims, cell_rows, sample_values)
-    met = store(_join_cells(spread(vectors, "node"), subspaces), "neighbours")
+    met = store(_join_cells(spread(vectors, "node"), subspaces, leaf_rows), "neighbours")
     degrees = met.select("node", "n_links").union(vectors.selectExpr("node", "copies - 1"))
     degrees = degrees.where("n_links > 0").groupBy("node").agg(F.sum("n_links").alias("n_links"))
     members = lookup(rows.drop("embedding"), store(degrees, "degrees"), "node", row_id="vec_id")
@@ -187,6 +197,7 @@ def _fit_subspaces(
     vectors: DataFrame, min_cosine: float, block_dims: int, cell_rows: int, sample_values: int
 ) -> Subspaces:
     n_rows, width = vectors.selectExpr("count(*)", "coalesce(max(size(embedding)), 1)").first()
+    cell_rows = min(cell_rows, max(1, CELL_VALUES // width))
     n_blocks, n_cells = -(-width // block_dims), max(1, -(-n_rows // cell_rows))
     noise = np.random.default_rng(0).standard_normal((n_blocks * block_dims, width))
     rotation = np.linalg.qr(noise).Q.reshape(n_blocks, block_dims, width).transpose(0, 2, 1).copy()
@@ -201,7 +212,7 @@ def _fit_subspaces(
     return Subspaces(min_cosine, rotation, trees, n_slices=-(-n_cells >> depth))
 
 
-def _join_cells(vectors: DataFrame, subspaces: Subspaces) -> DataFrame:
+def _join_cells(vectors: DataFrame, subspaces: Subspaces, leaf_rows: int) -> DataFrame:
     """For each vector and cell in which it has links: their number, and a vector it reaches."""
     shared = share(vectors.sparkSession, subspaces)
 
@@ -221,7 +232,7 @@ def _join_cells(vectors: DataFrame, subspaces: Subspaces) -> DataFrame:
             if not visits:
                 residents = pa.concat_batches(list(rows))
                 visitors = (batch for _, others in cell for batch in others)
-                yield from _join_cell(shared.value, block, residents, visitors)
+                yield from _join_cell(shared.value, block, residents, visitors, leaf_rows)
 
     schema = f"block int, cell long, visits int, {vectors.schema.toDDL()}"
     routed = map_batches(vectors, route, schema).repartition("block", "cell")
@@ -230,28 +241,58 @@ def _join_cells(vectors: DataFrame, subspaces: Subspaces) -> DataFrame:
 
 
 def _join_cell(
-    space: Subspaces, block: int, residents: pa.RecordBatch, visitors: Batches
+    space: Subspaces, block: int, residents: pa.RecordBatch, visitors: Batches, leaf_rows: int
 ) -> Iterator[Columns]:
     """Compare a cell's own vectors with each other, and then with a stream of visitors."""
     hosts = Vectors.of(residents, space.rotation)
+    leaves = list(_leaves(hosts.blocks[block], np.arange(len(residents)), leaf_rows))
+    hosts, bounds = hosts.take(np.concatenate(leaves)), bounds_of(np.array([*map(len, leaves)]))
     labels, degrees = np.arange(len(residents)), np.zeros(len(residents), np.int64)
-    for at_home, stream in ((True, iter([residents])), (False, visitors)):
-        for rows in _chunks(stream, COMPARED_ROWS):
-            guests = Vectors.of(rows, space.rotation)
-            left, right = space.links(guests, hosts, block)
-            if at_home:
-                once = guests.nodes[left] < hosts.nodes[right]
-                left, right = left[once], right[once]
-            if len(left):
-                linked, firsts, counts = np.unique(left, return_index=True, return_counts=True)
-                labels = merge_labels(labels, np.repeat(right[firsts], counts), right)
-                np.add.at(degrees, right, guests.copies[left])
-                n_links = np.add.reduceat(hosts.copies[right], firsts)
-                yield guests.nodes[linked], hosts.nodes[right[firsts]], n_links
+    for guests in chain([hosts], (Vectors.of(rows, space.rotation) for rows in visitors)):
+        reached, n_links = np.zeros((2, len(guests.nodes)), np.int64)
+        for left, right in _links_by_leaf(space, block, guests, hosts, bounds):
+            first = n_links[left] == 0
+            reached[left[first]] = right[first]
+            labels = merge_labels(labels, reached[left], right)
+            np.add.at(degrees, right, guests.copies[left])
+            np.add.at(n_links, left, hosts.copies[right])
+        linked = np.flatnonzero(n_links)
+        yield guests.nodes[linked], hosts.nodes[labels[reached[linked]]], n_links[linked]
     linked = np.flatnonzero(degrees)
     yield hosts.nodes[linked], hosts.nodes[labels[linked]], degrees[linked]
 
 
+def _leaves(points: np.ndarray, rows: np.ndarray, leaf_rows: int) -> Iterator[np.ndarray]:
+    """Halve ``rows`` along the widest axis of their points, until no part exceeds ``leaf_rows``."""
+    if len(rows) <= leaf_rows:
+        yield rows
+        return
+    own = points[rows]
+    for half in np.array_split(rows[np.argsort(own[:, own.var(axis=0).argmax()])], 2):
+        yield from _leaves(points, half, leaf_rows)
+
+
+def _links_by_leaf(
+    space: Subspaces, block: int, guests: Vectors, hosts: Vectors, bounds: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each leaf's links with the guests that reach its box. Two hosts meet only once."""
+    points = np.ascontiguousarray(guests.blocks[block].T, np.float32)
+    for start, stop in pairwise(bounds):
+        leaf = hosts.take(slice(start, stop))
+        box = leaf.blocks[block].astype(np.float32)
+        own = points[:, :stop] if guests is hosts else points
+        gaps = own - own.clip(box.min(axis=0)[:, None], box.max(axis=0)[:, None])
+        near = np.flatnonzero(_squares(gaps.T) <= space.budget + SLACK)
+        for first in range(0, len(near), COMPARED_ROWS):
+            rows = near[first : first + COMPARED_ROWS]
+            left, right = space.links(guests.take(rows), leaf, block)
+            left, right = rows[left], start + right
+            if guests is hosts:
+                left, right = left[left < right], right[left < right]
+            if len(left):
+                yield left, right
+
+
 def _range_join(left: np.ndarray, right: np.ndarray, budget: float) -> tuple[np.ndarray, ...]:
     """The pairs of points whose squared distance is within ``budget``, in single precision."""
     left = np.column_stack([left, np.ones(len(left)), _squares(left) - budget]).astype(np.float32)
