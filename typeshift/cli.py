@@ -20,7 +20,7 @@ from typeshift.migrations.resume import run_resumable
 from typeshift.migrations.run import run_migration
 from typeshift.migrations.strict import run_strict
 from typeshift.migrations.tolerance import run_within_tolerance
-from typeshift.migrations.undo import undo_in_database
+from typeshift.migrations.undo import recorded_system, undo_in_database
 from typeshift.plans.actions import SYSTEM_TABLES, Mapping
 from typeshift.repair.payloads import DEFAULT_CHARSET, salvage_repository
 from typeshift.repair.spellings import REPLACEMENTS, repair_spellings
@@ -32,6 +32,7 @@ from typeshift.sources.database import Database, read_databases
 from typeshift.sources.installation import Installation
 from typeshift.sources.mappings import load_mapping
 from typeshift.sources.repository import read_repository
+from typeshift.sources.snapshots import open_snapshot
 
 
 class Commands:
@@ -90,8 +91,9 @@ class Commands:
         _show_steps(result["migration_report"], mapping)
 
     def undo(self) -> None:
-        """Take back a document migration in the databases, but keep later writes."""
-        undone = undo_in_database(self._spark, self._databases("document"), self._args.record)
+        """Take back a migration in the databases, but keep later writes."""
+        system = recorded_system(open_snapshot(self._spark, self._args.record))
+        undone = undo_in_database(self._spark, self._databases(system), self._args.record)
         print(f"undone, but for the {undone['undo_conflicts'].count()} units in undo_conflicts")
 
     def conflicts(self) -> None:

@@ -26,7 +26,7 @@ from typeshift.operators.properties import (
 from typeshift.plans.actions import AddProperty, CopyEntities, Mapping
 from typeshift.plans.cohorts import Cohort, rows_matched, with_inserts
 from typeshift.plans.routes import Route, property_route, type_route, type_routes
-from typeshift.runtime import local_table, together, union_all
+from typeshift.runtime import local_table, quoted, together, union_all
 from typeshift.schema import ENTITIES, PROPERTIES, Repository
 from typeshift.sources.snapshots import Snapshot
 
@@ -34,7 +34,7 @@ from typeshift.sources.snapshots import Snapshot
 MAX_COUNTERS = 100
 
 # The one column that actions change in the stored rows of each table.
-_CHANGED_COLUMN = {ENTITIES: "type", PROPERTIES: "name"}
+CHANGED_COLUMN = {ENTITIES: "type", PROPERTIES: "name"}
 _REPORT = (
     "step int, table_name string, verb string, target string, rows_affected bigint, message string"
 )
@@ -50,7 +50,7 @@ class EntityMigration:
         mapping.require_system("entity")
         self.mapping = mapping
         self.spark = repo[ENTITIES].sparkSession
-        self._input = {name: repo[name] for name in _CHANGED_COLUMN if name in repo}
+        self._input = {name: repo[name] for name in CHANGED_COLUMN if name in repo}
         self._routes = type_routes(mapping.steps)
 
     @cached_property
@@ -90,9 +90,24 @@ class EntityMigration:
 
     def changeset(self, table: str) -> DataFrame:
         """The keyed changes to a table. Only rows that some step touches are compared."""
-        touched = self._traced[table].where(f"_deleted OR _final <> {_CHANGED_COLUMN[table]}")
+        touched = self._traced[table].where(f"_deleted OR _final <> {CHANGED_COLUMN[table]}")
         return diff_tables(touched.drop("_final", "_deleted"), self._with_new_rows(table, touched))
 
+    def journal(self, table: str) -> DataFrame:
+        """Each changed ``id`` with its whole ``old`` and ``new`` row, or null where it has none.
+
+        They are the ``same_row`` if it was renamed, but not if a new row took a deleted one's id.
+        """
+        column, row = CHANGED_COLUMN[table], F.struct(*map(quoted, self._input[table].columns))
+        touched = self._traced[table].where(f"_deleted OR _final <> {column}")
+        renamed = touched.where("NOT _deleted").select(
+            "id", row.alias("old"), row.withField(column, F.col("_final")).alias("new")
+        )
+        deleted = touched.where("_deleted").select("id", row.alias("old"))
+        added = self._with_new_rows(table, touched.limit(0)).select("id", row.alias("new"))
+        replaced = deleted.join(added, "id", "full").withColumn("same_row", F.lit(False))
+        return renamed.withColumn("same_row", F.lit(True)).unionByName(replaced)
+
     def properties_with_origin(self) -> DataFrame:
         """The final properties, each with its ``_stored_name`` or the ``_step`` that added it."""
         stored = self._traced[PROPERTIES].selectExpr("*", "name AS _stored_name", "0 AS _step")
@@ -228,7 +243,7 @@ class EntityMigration:
         return new_rows(self._input[ENTITIES], [c for c in lasting if c.table in self._input])
 
     def _assembled(self, table: str, traced: DataFrame) -> DataFrame:
-        stored = surviving(traced, _CHANGED_COLUMN[table])
+        stored = surviving(traced, CHANGED_COLUMN[table])
         return union_all([stored, self._new_rows[table]]) if table in self._new_rows else stored
 
     def _with_new_rows(self, table: str, traced: DataFrame) -> DataFrame:
