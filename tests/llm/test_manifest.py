@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from tests.llm import merkle
 from tests.llm.corpus import CLASHING, prose, with_odd_rows
 from tests.support.tables import assert_rows
-from typeshift.llm.manifest import TreeShape, build_manifest, verify_copy, verify_texts
+from typeshift.llm.manifest import (
+    TreeShape,
+    build_manifest,
+    compare_manifests,
+    verify_copy,
+    verify_texts,
+)
 from typeshift.runtime import local_table
 
 SMALL_BLOCKS = TreeShape(3, 2)
@@ -63,6 +69,38 @@ def test_a_copy_is_judged_by_the_root_and_not_by_the_manifest(spark):
     assert_rows(verdicts, [(0, True), (0, True), (1, False), (2, False), (4, True)])
 
 
+def listed(spark, rows):
+    """A manifest without proofs, built in lists."""
+    entries = [(*row[:2], merkle.leaf(row), top, 7) for row, top, *_ in merkle.manifest(rows)]
+    schema = "doc_id long, source string, leaf string, subroot string, sign int"
+    return local_table(spark, entries, schema)
+
+
+def test_two_versions_differ_in_exactly_the_rows_that_were_written(spark, no_broadcast, rows):
+    twin = 5, "new", "en", 1, "x"
+    before = [twin, (None, None, "en", 0, None), (900, "a", "en", 1, "moves")]
+    after = [twin, twin, twin, (None, None, "en", 0, ""), (900, "z", "en", 1, "moves")]
+    new = build_manifest(table(spark, rows + after), shape=SMALL_BLOCKS)
+    wanted = [
+        ("new", 5, 0, 2, "added"),
+        (None, None, 1, 1, "changed"),
+        ("a", 900, 1, 0, "removed"),
+        ("z", 900, 0, 1, "added"),
+    ]
+    assert_rows(compare_manifests(listed(spark, rows + before), new), wanted)
+
+
+def test_the_leaves_under_equal_subroots_are_not_compared(spark, rows):
+    manifest = listed(spark, rows)
+    assert compare_manifests(manifest, manifest.withColumn("leaf", F.reverse("leaf"))).isEmpty()
+
+
+def test_every_document_differs_from_an_empty_manifest(spark):
+    manifest = listed(spark, [(1, "s", "en", 1, "x")] * 2)
+    assert_rows(compare_manifests(manifest, manifest.limit(0)), [("s", 1, 2, 0, "removed")])
+    assert compare_manifests(manifest.limit(0), manifest.limit(0)).isEmpty()
+
+
 def test_an_empty_table_gives_an_empty_manifest(spark):
     assert build_manifest(table(spark, []), shape=SMALL_BLOCKS).isEmpty()
 

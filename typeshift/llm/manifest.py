@@ -86,6 +86,34 @@ def verify_copy(
     return rows.selectExpr("doc_id", "proven IS NOT NULL AS verified")
 
 
+def compare_manifests(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each ``source`` and ``doc_id`` whose rows differ between two versions of a corpus.
+
+    ``n_removed`` counts its rows that only ``old`` has, and ``n_added`` those that only ``new``
+    has. The ``change`` is ``removed``, ``added`` or, with both, ``changed``. Unlike a proof, this
+    also shows what a copy lacks. No text is read, and sources with equal subroots are not compared.
+
+    Both manifests must cover the same fields. Null sources and ids are values like any other, and
+    repeated rows each count. A document that moves is removed from one source and added to another.
+    Other columns are ignored. Against an empty manifest, every document differs.
+    """
+
+    def signed(manifest: DataFrame, sign: int) -> DataFrame:
+        columns = "struct(source) AS tree", "subroot", "doc_id", "leaf", f"{sign} AS sign"
+        return manifest.selectExpr(*columns)
+
+    entries = signed(old, -1).union(signed(new, 1))
+    tops = entries.groupBy("tree", "subroot").agg(F.expr("min(sign) = max(sign) AS one_sided"))
+    differing = store(tops.where("one_sided").select("tree").distinct(), "sources")
+    leaves = lookup(entries, differing, "tree", row_id="leaf", how="inner", screen=True)
+    surplus = leaves.groupBy("tree", "doc_id", "leaf").agg(F.sum("sign").alias("n")).where("n <> 0")
+    counts = surplus.groupBy("tree.source", "doc_id").agg(
+        F.expr("sum(greatest(-n, 0)) AS n_removed"), F.expr("sum(greatest(n, 0)) AS n_added")
+    )
+    change = "if(n_added = 0, 'removed', if(n_removed = 0, 'added', 'changed'))"
+    return counts.withColumn("change", F.expr(change))
+
+
 def leaf_of(fields: tuple[str, ...] = FIELDS) -> Column:
     """The SHA-256 of a row's ``fields``: each its length in bytes, ":" and its text, or "-"."""
     texts = (F.col(quoted(name)).cast("string") for name in fields)
