@@ -16,11 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typeshift.llm.arrays import owners
 from typeshift.llm.count_tables import HEAD_KEYS, CountTable, Lookup, counted, sum_costs
 from typeshift.llm.execution import Batches, text_slices
 from typeshift.llm.lexicon import BROADCAST_WORDS, EDGE, Lexicon, build_lexicon
-from typeshift.llm.words import split_words
 from typeshift.runtime import release
 
 # Each table gets a shard for this much text, which bounds the keys of a shard to a few million.
@@ -65,12 +63,12 @@ def train_kneser_ney(
         raise ValueError(f"{size} tokens allow too many n-grams of order {order}")
 
     def read(batch: pa.RecordBatch) -> np.ndarray:
-        return head.value.for_batch(batch).ngrams(split_words(batch["text"]), order)
+        return head.value.read(batch, order)[1]
 
     def count_ngrams(batches: Batches) -> Iterator[np.ndarray]:
         return counted(map(read, text_slices(batches)))
 
-    counts = CountTable.of(lexicon.annotated(texts), count_ngrams, _coprime(n_shards, size))
+    counts = CountTable.of(lexicon.completed(texts, order), count_ngrams, _coprime(n_shards, size))
     lookups, taken_off = [], []
     for n in range(order, 0, -1):
         taken_off.insert(0, discounts(counts.histogram[:4].tolist()))
@@ -92,15 +90,15 @@ def ngram_costs(texts: DataFrame, model: KneserNeyModel, head_keys: int = HEAD_K
     head, size, taken_off = model.lexicon.head, model.lexicon.size, model.discounts
 
     def find_ngrams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(batch["text"])
-        ngrams = head.value.for_batch(batch).ngrams(words, len(taken_off))
-        return owners(words.counts + 1), ngrams[None]
+        rows, ngrams = head.value.read(batch, len(taken_off))
+        return rows, ngrams[None]
 
     def cost_of(_: np.ndarray, figures: list[np.ndarray]) -> np.ndarray:
         return -np.log(probabilities(figures, taken_off, size))
 
-    annotated = model.lexicon.annotated(texts)
-    return sum_costs(annotated, find_ngrams, model.lookups, cost_of, head_keys)
+    completed = model.lexicon.completed(texts, len(taken_off), "digest")
+    costs = sum_costs(completed, find_ngrams, model.lookups, cost_of, head_keys)
+    return costs if completed is texts else costs.groupBy("digest").agg(F.sum("cost").alias("cost"))
 
 
 def probabilities(figures: list[np.ndarray], taken_off: list[tuple], size: int) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typeshift.llm.arrays import HashArray, bounds_of, mix, owners, places, spans
+from typeshift.llm.arrays import HashArray, bounds_of, mix, owners, places, spans, values_of
 from typeshift.llm.count_tables import CountTable, Lookup, counted, sum_costs, summed
 from typeshift.llm.execution import (
     Batches,
@@ -29,6 +29,7 @@ from typeshift.llm.execution import (
 from typeshift.llm.words import Words, is_not_space, split_words
 from typeshift.operators.ids import number_rows
 from typeshift.operators.joins import lookup
+from typeshift.runtime import release, union_all
 
 # How many words are sent to the tasks with their tokens. It bounds memory, and changes no result.
 BROADCAST_WORDS = 1 << 20
@@ -74,19 +75,26 @@ class Vocabulary:
 
     def ngrams(self, words: Words, order: int) -> np.ndarray:
         """The n-gram that ends at each word, and at the end of each text."""
-        tokens = words.with_ends(self.tokens(words), EDGE)
-        ngrams, place = tokens.copy(), places(words.counts + 1)
-        for back in range(1, order):
-            ngrams += np.where(place < back, EDGE, np.roll(tokens, back)) * self.size**back
+        ngrams, *earlier = _windows(words, self.tokens(words), order)
+        for back, tokens in enumerate(earlier, 1):
+            ngrams += tokens * self.size**back
         return ngrams
 
-    def for_batch(self, batch: pa.RecordBatch) -> "Vocabulary":
-        """A vocabulary that knows every frequent word of a batch of annotated texts."""
-        if "token" not in batch.schema.names:
-            return self
-        words, firsts = np.unique(batch["word"].flatten().to_numpy(), return_index=True)
-        tokens = batch["token"].flatten().to_numpy()[firsts]
-        return Vocabulary(self.known.with_entries(words, tokens), self.size)
+    def unknown_words(self, words: Words, order: int) -> list[np.ndarray]:
+        """For each n-gram, from its last word back, the key of a word that is not known, or 0."""
+        known = self.known[keys := word_keys(words)]
+        return _windows(words, np.where(known < 0, keys, 0), order)
+
+    def read(self, batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The row of each n-gram in a batch of ``Lexicon.completed`` texts, and the n-gram."""
+        words = split_words(batch["text"])
+        rows, ngrams = owners(words.counts + 1), self.ngrams(words, order)
+        if "resolved" not in batch.schema.names:
+            return rows, ngrams
+        resolved, bounds = values_of(batch["resolved"])
+        n_resolved = np.diff(bounds)
+        settled = ~np.any(self.unknown_words(words, order), axis=0) & (n_resolved[rows] == 0)
+        return np.append(rows[settled], owners(n_resolved)), np.append(ngrams[settled], resolved)
 
 
 @dataclass(frozen=True)
@@ -103,22 +111,45 @@ class Lexicon:
     rest: DataFrame | None
     size: int
 
-    def annotated(self, texts: DataFrame) -> DataFrame:
-        """``texts``, each with those of its words that are in the rest, and their tokens."""
+    def completed(self, texts: DataFrame, order: int, key: str | None = None) -> DataFrame:
+        """``texts``, and further rows with the n-grams that the head alone cannot number.
+
+        Only those n-grams are joined to the rest; the texts stay where they are. Given the unique
+        ``key`` of the texts, each has at most one further row.
+        """
         if self.rest is None:
             return texts
-        head = self.head
-
-        def find_rare(batch: pa.RecordBatch) -> Columns:
+        keyed = texts.select((F.col(key) if key else F.xxhash64("text")).alias("key"), "text")
+        ngrams = self._resolved(keyed, order)
+        if key:
+            further = ngrams.groupBy("key").agg(F.collect_list("ngram")).toDF(key, "resolved")
+        else:
+            further = ngrams.select(F.array("ngram").alias("resolved"))
+        whole = texts.withColumn("resolved", F.array().cast("array<long>"))
+        return union_all([whole, further.withColumn("text", F.lit(b""))])
+
+    def _resolved(self, texts: DataFrame, order: int) -> DataFrame:
+        """The text's ``key`` and the ``ngram``, for each that has a word beyond the head."""
+        head, names = self.head, [f"word{back}" for back in range(order)]
+
+        def find_open(batch: pa.RecordBatch) -> Columns:
             words = split_words(batch["text"])
-            rare = head.value.known[keys := word_keys(words)] < 0
-            return np.repeat(batch["key"].to_numpy(), words.counts)[rare], keys[rare]
-
-        keyed = texts.withColumn("key", F.xxhash64("text"))
-        rare = store(map_texts(keyed, find_rare, "key long, word long"), "rare")
-        rare = lookup(rare, self.rest, "word", row_id="key", how="inner").groupBy("key")
-        rare = rare.agg(F.collect_set(F.struct("word", "token")).alias("rare"))
-        return keyed.join(rare.select("key", "rare.word", "rare.token"), "key", "left").drop("key")
+            keys = np.repeat(batch["key"].to_numpy(), words.counts + 1)
+            unknown = head.value.unknown_words(words, order)
+            is_open = np.any(unknown, axis=0)
+            return [own[is_open] for own in (keys, head.value.ngrams(words, order), *unknown)]
+
+        schema = ", ".join(f"{name} long" for name in ("key", "ngram", *names))
+        ngrams = store(map_texts(texts, find_open, schema), "ngrams")
+        for back, word in enumerate(names):
+            tokens = self.rest.withColumnRenamed("word", word)
+            found = lookup(ngrams, tokens, word, row_id="key", only=F.col(word) != 0)
+            # Until its token is found, a word stands in the n-gram for its shape.
+            ngram = F.expr(f"ngram + coalesce(token - ({word} & 255), 0) * {self.size**back}L")
+            updated = store(found.withColumn("ngram", ngram).drop(word, "token"), "ngrams")
+            release(ngrams)
+            ngrams = updated
+        return ngrams
 
 
 def build_lexicon(
@@ -186,6 +217,12 @@ def rare_word_costs(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return sum_costs(texts, find_words, [by_word], cost_of, head_keys=0)
 
 
+def _windows(words: Words, values: np.ndarray, order: int) -> list[np.ndarray]:
+    """The ``values`` of each n-gram's words, from the last back; ``EDGE`` outside its text."""
+    last, place = words.with_ends(values, EDGE), places(words.counts + 1)
+    return [last, *(np.where(place < back, EDGE, np.roll(last, back)) for back in range(1, order))]
+
+
 def _byte_pairs(data: np.ndarray) -> np.ndarray:
     """Each byte of a text that ends in white space, with the one before. Any space is U+0020."""
     data = np.where(is_not_space(data), data, np.uint8(ord(" "))).astype(np.uint16)
