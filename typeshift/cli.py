@@ -13,7 +13,8 @@ from typeshift.audit.conflicts import publish_conflicts
 from typeshift.audit.preflight import run_preflight
 from typeshift.errors import TypeshiftError
 from typeshift.migrations.collation import under_collation
-from typeshift.migrations.in_database import migrate_in_database, preview_in_database
+from typeshift.migrations.database_preview import preview_in_database
+from typeshift.migrations.in_database import migrate_in_database
 from typeshift.migrations.point_in_time import migrate_as_of
 from typeshift.migrations.preview import PREVIEW_TABLES, preview_migration
 from typeshift.migrations.resume import run_resumable
@@ -52,7 +53,8 @@ class Commands:
         """Count the rows that each action matches, and change nothing."""
         mapping = self._mapping()
         if self._args.source is None:
-            counts = preview_in_database(self._spark, self._databases(mapping.system), mapping)
+            databases, push_down = self._databases(mapping.system), not self._args.count_in_spark
+            counts = preview_in_database(self._spark, databases, mapping, push_down)
         else:
             repo = self._repository(mapping.system, PREVIEW_TABLES[mapping.system])
             counts = preview_migration(repo, mapping, chained=True)
@@ -170,7 +172,9 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     command(Commands.validate, reads_repository=False).add_argument("mapping")
-    mapping_command(Commands.preview)
+    mapping_command(Commands.preview).add_argument(
+        "--count-in-spark", action="store_true", help="spare the database all joins and grouping"
+    )
 
     check = mapping_command(Commands.check)
     check.add_argument("--target", required=True, help="folder for the findings")
