@@ -1,12 +1,14 @@
 """The exact best matches of many queries in a length-stratified index.
 
 The first run of a term has its highest frequency in a segment, which bounds what any document there
-can score. A task visits its segments by falling bound, for each query by itself, and stops at the
-first that cannot reach the query's best documents so far. The index is never shuffled.
+can score. The short postings of rare terms tighten that bound. A task visits its segments by
+falling bound, for each query by itself, and stops at the first that cannot reach the query's best
+documents so far. The index is never shuffled.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -15,7 +17,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from typeshift.llm.arrays import bounds_of, owners, spans
-from typeshift.llm.execution import Batches, Columns, gathered, map_batches, share, store
+from typeshift.llm.execution import (
+    Batches,
+    Columns,
+    gathered,
+    map_batches,
+    run_bounds,
+    share,
+    store,
+)
 from typeshift.llm.search_index import SearchIndex, Segment, split_terms, stored_array
 from typeshift.runtime import union_all
 
@@ -24,6 +34,12 @@ BLOCK_BYTES = 2 << 20
 HIT_BYTES = 24
 # A task puts as many segments in order as have this many bytes that concern the block.
 HELD_BYTES = 64 << 20
+# The more segments a task sees, the more of them it can skip. It gets up to about this many.
+TASK_SEGMENTS = 128
+# A term is rare in a segment if at most one in so many documents has it.
+RARE_ONE_IN = 8
+# The postings of rare terms are added up in arrays of about this many numbers.
+SUMMED_AT_ONCE = 1 << 18
 
 # Weights are counted in thousandths, and impacts in millionths.
 WEIGHT_UNIT = 1_000
@@ -56,6 +72,9 @@ def search(
     queries = store(queries, "queries")
     n_bytes = queries.agg(F.sum(F.octet_length("text") + F.lit(k * HIT_BYTES))).first()[0] or 0
     n_blocks, n_documents, hits = 1 + n_bytes // block_bytes, index.count_documents(), []
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_waves = 1 + index.segments.count() // (cores * TASK_SEGMENTS)
+    index = SearchIndex(index.segments.coalesce(cores * n_waves))
     for number in range(n_blocks):
         rows = queries.where(F.pmod(F.xxhash64("query"), n_blocks) == number)
         block = _weighted(QueryBlock.of(rows.select("query", "text").toArrow()), index, n_documents)
@@ -117,11 +136,14 @@ class Excerpt:
         normaliser = batch["normaliser"][row].as_py()
         self.impacts = impact(frequencies, normaliser, saturation_tenths)[which]
 
-        highest[present] = self.impacts[self.run_starts[present]]
-        self.bounds = np.diff(bounds_of(block.weights * highest[block.places])[block.bounds])
         ids = batch["doc_ids"][row].values
         self.documents = np.column_stack([ids.is_valid(), ids.fill_null(0)])
 
+        highest[present] = self.impacts[self.run_starts[present]]
+        is_rare = self.n_postings[block.places] * RARE_ONE_IN <= len(ids)
+        common = np.where(is_rare, 0, block.weights * highest[block.places])
+        self.bounds = np.diff(bounds_of(common)[block.bounds]) + self._best_sums(block, is_rare)
+
     @property
     def n_bytes(self) -> int:
         return sum(array.nbytes for array in vars(self).values())
@@ -137,6 +159,27 @@ class Excerpt:
         reaching = np.flatnonzero(scores >= least)
         return np.column_stack([scores[reaching], self.documents[reaching]])
 
+    def _best_sums(self, block: QueryBlock, is_rare: np.ndarray) -> np.ndarray:
+        """For each query, the most that one document scores by the rare terms alone.
+
+        A full segment has most of a query's rare terms, but hardly ever in the same document. The
+        sum of their highest impacts would therefore never rule it out.
+        """
+        size, queries = len(self.documents), owners(np.diff(block.bounds))
+        n_runs, n_postings = (n[block.places] * is_rare for n in (self.n_runs, self.n_postings))
+        work = bounds_of(n_postings)[block.bounds] + size * np.arange(len(block.bounds))
+        best = np.zeros(len(block.numbers), np.int64)
+        for first, stop in pairwise(run_bounds(work[:-1] // SUMMED_AT_ONCE)):
+            own = slice(block.bounds[first], block.bounds[stop])
+            runs = spans(self.run_starts[block.places[own]], n_runs[own])
+            gains = self.impacts[runs] * np.repeat(block.weights[own], n_runs[own])
+            postings = self.postings[spans(self.posting_starts[block.places[own]], n_postings[own])]
+            cells = np.repeat((queries[own] - first) * size, n_postings[own]) + postings
+            sums = np.zeros((stop - first) * size, np.int64)
+            np.add.at(sums, cells, np.repeat(gains, self.run_lengths[runs]))
+            best[first:stop] = sums.reshape(-1, size).max(axis=1)
+        return best
+
 
 def improve(best: list[np.ndarray], excerpts: list[Excerpt], block: QueryBlock, k: int) -> None:
     """Update each query's ``best`` hits from those of the ``excerpts`` that can change them."""

@@ -11,10 +11,11 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from typeshift.llm.arrays import owners
+from typeshift.llm.arrays import bytes_of, count_between, owners
 from typeshift.llm.execution import (
     Batches,
     Columns,
@@ -52,16 +53,18 @@ class Segment(NamedTuple):
     @classmethod
     def of(cls, hashes: np.ndarray, n_terms: np.ndarray) -> Self:
         """Invert documents, given the hashes of their terms and how many each has."""
-        coded = pa.array(hashes).dictionary_encode()
-        terms, numbers = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-        pairs = np.sort(numbers[coded.indices.to_numpy()] << 32 | owners(n_terms))
-        bounds = run_bounds(pairs)
-        pairs, frequencies = pairs[bounds[:-1]], np.diff(bounds)
-        order = np.argsort((pairs >> 32 << 32) - frequencies, kind="stable")
-        numbers, frequencies = pairs >> 32, frequencies[order]
+        order, hashes = _in_order(hashes)
+        documents = owners(n_terms).astype(np.int32).take(order)
+        bounds = run_bounds(hashes, documents)
+        hashes, documents = hashes[bounds[:-1]], documents[bounds[:-1]]
+        terms, frequencies = run_bounds(hashes), np.diff(bounds)
+        numbers = owners(np.diff(terms))
+        order = np.argsort((numbers << 32) - frequencies, kind="stable")
+        frequencies = frequencies[order]
         runs = run_bounds(numbers, frequencies)
-        counts = np.bincount(numbers), np.bincount(numbers[runs[:-1]]), frequencies[runs[:-1]]
-        return cls(terms, *(a.astype("<i4") for a in (*counts, np.diff(runs), pairs[order])))
+        counts = np.diff(terms), np.bincount(numbers[runs[:-1]]), frequencies[runs[:-1]]
+        arrays = *counts, np.diff(runs), documents[order]
+        return cls(hashes[terms[:-1]], *(array.astype("<i4") for array in arrays))
 
 
 @dataclass(frozen=True)
@@ -92,14 +95,15 @@ def build_index(
     """
     if not 0 <= length_percent <= 100:
         raise ValueError("length_percent must be between 0 and 100")
-    spark, texts = documents.sparkSession, texts_of(documents)
+    texts = texts_of(documents)
 
     def measure(batch: pa.RecordBatch) -> Columns:
-        terms = split_terms(batch["text"], lower=False)
-        return terms.counts, np.diff(terms.text_bounds)
+        return count_terms(batch["text"]), pc.binary_length(batch["text"])
 
-    def with_length(batch: pa.RecordBatch) -> Columns:
-        return *batch.columns, split_terms(batch["text"], lower=False).counts
+    @F.arrow_udf("long")
+    def length(text: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": text})])
+        return pa.array(np.concatenate([count_terms(rows["text"]) for rows in slices]))
 
     lengths = map_texts(texts, measure, "n long, n_bytes long").where("n > 0").groupBy("n")
     lengths = store(lengths.agg(F.count("*").alias("size"), F.sum("n_bytes").alias("n_bytes")), "n")
@@ -108,13 +112,10 @@ def build_index(
     relative = f"cast(n AS decimal(20)) * {length_percent * n_documents} DIV {n_terms}"
     normaliser = F.expr(f"{100 - length_percent} + {relative}").alias("normaliser")
 
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // TASK_BYTES)
-    n_parts = F.ceil(F.sum("n_bytes") / segment_bytes).alias("parts")
-    strata = lengths.groupBy(normaliser).agg(n_parts)
-    rows = map_texts(texts, with_length, "doc_id long, text binary, n long").where("n > 0")
-    rows = lookup(rows.select("doc_id", "text", normaliser), strata, "normaliser", row_id="doc_id")
-    part = F.pmod(F.xxhash64("doc_id", "text"), F.col("parts"))
-    dealt = rows.repartition(n_tasks, "normaliser", part).sortWithinPartitions("normaliser")
+    strata = lengths.groupBy(normaliser).agg(F.sum("n_bytes").alias("n_bytes"))
+    # Unless it is marked so, Spark counts a second time for the filter.
+    rows = texts.withColumn("n", length.asNondeterministic()("text")).where("n > 0")
+    dealt = _deal(rows.select("doc_id", "text", normaliser), strata, n_bytes)
 
     def invert(batches: Batches) -> Iterator[Columns]:
         for (stratum,), members in sorted_groups(batches, "normaliser"):
@@ -123,7 +124,7 @@ def build_index(
                 segment = Segment.of(*map(np.concatenate, zip(*found)))
                 ids = pa.concat_arrays([rows["doc_id"] for rows in slices])
                 doc_ids = pa.ListArray.from_arrays([0, len(ids)], ids)
-                yield [stratum], [len(ids)], doc_ids, *([array.tobytes()] for array in segment)
+                yield [stratum], [len(ids)], doc_ids, *([_packed(array)] for array in segment)
 
     arrays = ", ".join(f"{name} binary" for name in Segment._fields)
     schema = f"normaliser long, size long, doc_ids array<long>, {arrays}"
@@ -132,14 +133,63 @@ def build_index(
 
 def split_terms(texts: pa.Array, lower: bool = True) -> Words:
     """The longest runs of ASCII letters, digits and characters beyond ASCII."""
+    return split_words(texts, lower, _in_term)
 
-    def in_term(data: np.ndarray) -> np.ndarray:
-        is_letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
-        return is_letter | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
 
-    return split_words(texts, lower, in_term)
+def count_terms(texts: pa.Array) -> np.ndarray:
+    """How many terms ``split_terms`` finds in each text, without listing them."""
+    data, bounds = bytes_of(texts)
+    inside, firsts = _in_term(data), bounds[bounds < len(data)]
+    starts = inside > np.roll(inside, 1)
+    starts[firsts] = inside[firsts]
+    return count_between(starts, bounds)
 
 
 def stored_array(batch: pa.RecordBatch, row: int, name: str) -> np.ndarray:
     """One field of the ``Segment`` in a row of the index."""
-    return np.frombuffer(batch[name][row].as_buffer(), "<u8" if name == "terms" else "<i4")
+    data = batch[name][row].as_buffer()
+    if len(data) % 2:
+        return np.frombuffer(data, "<u2", len(data) // 2)
+    return np.frombuffer(data, "<u8" if name == "terms" else "<i4")
+
+
+def _packed(array: np.ndarray) -> bytes:
+    """Counts and postings take 16 bits each if all of them fit. One odd byte at the end says so."""
+    if array.dtype == "<i4" and array.max() < 1 << 16:
+        return array.astype("<u2").tobytes() + b"\0"
+    return array.tobytes()
+
+
+def _in_term(data: np.ndarray) -> np.ndarray:
+    is_letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
+    return is_letter | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
+
+
+def _in_order(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of ``hashes``, and the hashes in that order.
+
+    Sorting values is far quicker than sorting places, so each place rides in the low bits of its
+    hash. A second sort is needed only if two hashes differ in nothing but these bits.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    hashes = hashes.take(order)
+    if (hashes[1:] < hashes[:-1]).any():
+        again = np.argsort(hashes, kind="stable")
+        return order[again], hashes[again]
+    return order, hashes
+
+
+def _deal(rows: DataFrame, strata: DataFrame, n_bytes: int) -> DataFrame:
+    """Give every task an equal share of the text, sorted by stratum.
+
+    The strata are laid end to end, each as long as its text, and that line is cut into equal parts.
+    Their order is scrambled, or the many small strata of long documents would meet in one task.
+    """
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_bytes // TASK_BYTES)
+    stop = F.sum("n_bytes").over(Window.orderBy(F.xxhash64("normaliser"), "normaliser"))
+    rows = lookup(rows, strata.withColumn("stop", stop), "normaliser", row_id="doc_id")
+    place = "stop - 1 - pmod(xxhash64(doc_id, text), n_bytes)"
+    task = F.expr(f"int(({place}) DIV {-(-n_bytes // n_tasks)})")
+    dealt = rows.select("doc_id", "text", "normaliser", task.alias("task"))
+    return dealt.repartitionById(n_tasks, "task").drop("task").sortWithinPartitions("normaliser")
