@@ -42,15 +42,28 @@ def leading_texts(signed: DataFrame, *within: str) -> DataFrame:
     return least.groupBy(*within, "digest").count().where(F.col("count") == N_BANDS).drop("count")
 
 
-def distinct_texts(texts: DataFrame, digests: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Each ``digest`` and ``text`` once, and whether it ``leads``. Few but copies are shuffled.
+def distinct_texts(
+    texts: DataFrame, digests: DataFrame, leaders: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``digest`` and ``text`` once, and those of them that lead.
 
-    ``digests`` has the digest of every row of ``texts``, and ``leaders`` those that lead.
+    ``digests`` has the digest of every row of ``texts``, and ``leaders`` those that lead. Few texts
+    but exact copies are shuffled, and those only once. A Bloom filter tells which others are near
+    copies; the leaders that it would mistake for one go through the shuffle too.
     """
     rows = digests.selectExpr("digest", "1 AS n_rows", "false AS leads")
     rows = rows.union(leaders.selectExpr("digest", "0", "true")).groupBy("digest")
     copies = rows.agg(F.sum("n_rows").alias("n_rows"), F.bool_or("leads").alias("leads"))
-    copies = store(copies.where("n_rows > 1 OR NOT leads").drop("n_rows"), "copies")
-    suspects, others = split_by_keys(texts.select("digest", "text"), copies, "digest")
-    suspects = suspects.distinct().join(copies, "digest", "left").fillna({"leads": True})
-    return others.withColumn("leads", F.lit(True)).unionByName(store(suspects, "texts"))
+    copies = store(copies.where("n_rows > 1 OR NOT leads"), "copies")
+    exact, near = copies.where("n_rows > 1"), copies.where("n_rows = 1")
+    mistaken, _ = split_by_keys(leaders.select("digest"), near, "digest")
+    unsure = store(exact.select("digest").union(mistaken), "unsure")
+
+    suspects, others = split_by_keys(texts.select("digest", "text"), unsure, "digest")
+    # Grouped by the digest alone, the texts are already where the join needs them.
+    suspects = suspects.groupBy("digest").agg(F.min("text").alias("text"))
+    suspects = suspects.join(copies.drop("n_rows"), "digest", "left").fillna({"leads": True})
+    suspects = store(suspects, "texts")
+    _, leading = split_by_keys(others, near, "digest")
+    leading = leading.unionByName(suspects.where("leads").drop("leads"))
+    return others.unionByName(suspects.drop("leads")), leading

@@ -68,10 +68,10 @@ def judge_quality(
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     measured = store(measured.withColumn("base_failed", F.expr(failed)), "quality")
     leaders = store(leading_texts(measured, "lang", "base_failed"), "leaders")
-    distinct = distinct_texts(texts, measured, leaders)
+    distinct, leading = distinct_texts(texts, measured, leaders)
 
-    model = train_kneser_ney(distinct.where("leads").select("text"), order, min_count)
-    scores = _log_perplexities(distinct.drop("leads"), measured, model)
+    model = train_kneser_ney(leading.select("text"), order, min_count)
+    scores = _log_perplexities(distinct, measured, model)
     model.release()
     counted = leaders.where("NOT base_failed").join(scores, "digest")
     bands = store(_bands(counted, lower_reach, upper_reach), "bands")
