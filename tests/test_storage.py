@@ -12,6 +12,7 @@ from typeshift.errors import JVM_ERRORS, BackupError, CommitError, RepositoryErr
 from typeshift.runtime import drop_scratch_tables, materialize, new_folder, release, setting
 from typeshift.sources import files
 from typeshift.sources.backup import fingerprints
+from typeshift.sources.snapshots import Snapshot
 
 ROWS = [("a", 1, "A"), ("a", 1, "A"), ("b", None, None)]
 
@@ -93,6 +94,40 @@ def test_a_damaged_backup_is_not_restored(spark, tmp_path, tasks, damage):
     assert open_snapshot(spark, tmp_path / "restored").version == 0
 
 
+def test_tables_are_fingerprinted_in_the_pass_that_copies_them(spark, tmp_path, monkeypatch, tasks):
+    n_read, with_marks = spark.sparkContext.accumulator(0), Snapshot.with_marks
+
+    def counted(rows):
+        def count(batches):
+            for batch in batches:
+                n_read.add(len(batch))
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema)
+
+    back_up({"tasks": counted(tasks)}, tmp_path / "backup")
+    assert n_read.value == len(ROWS)
+    monkeypatch.setattr(Snapshot, "with_marks", lambda own, name: counted(with_marks(own, name)))
+    restore(spark, tmp_path / "backup", tmp_path / "restored")
+    # The source, the backup and the restored copy are each read once.
+    assert n_read.value == 3 * len(ROWS)
+
+
+def test_a_manifest_counts_repeated_and_null_rows_and_empty_tables(spark, tmp_path, tasks):
+    repo = {"tasks": tasks, "releases": frame(spark, "releases", [])}
+    repo["configurations"] = frame(spark, "configurations", [(None,), (1, "A", b""), (1, "A", b"")])
+    assert back_up(repo, tmp_path / "backup").state["fingerprints"] == fingerprints(repo)
+    restored = restore(spark, tmp_path / "backup", tmp_path / "restored")
+    assert fingerprints(restored.read()) == fingerprints(repo)
+
+
+def test_a_target_that_cannot_be_written_is_not_blamed_on_the_backup(spark, tmp_path, tasks):
+    back_up({"tasks": tasks}, tmp_path / "backup")
+    (tmp_path / "file").touch()
+    with pytest.raises(JVM_ERRORS):
+        restore(spark, tmp_path / "backup", tmp_path / "file")
+
+
 def test_checksums_notice_a_value_that_moved_to_a_null_column(spark):
     versions = {"before": [(1, "x", None)], "after": [(1, None, "x")]}
     found = fingerprints({name: frame(spark, "entities", rows) for name, rows in versions.items()})

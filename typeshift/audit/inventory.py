@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typeshift.operators.joins import lookup
+from typeshift.operators.joins import lookup, slice_hot_keys
 from typeshift.operators.payloads import root_strings
 from typeshift.operators.properties import with_property_counts
 from typeshift.operators.tasks import flatten_tasks
@@ -72,18 +72,30 @@ def profile_properties(entities: DataFrame, properties: DataFrame) -> DataFrame:
     filled = {f"n_{c.removesuffix('_value')}": f"{c} IS NOT NULL" for c in VALUE_COLUMNS}
     filled["n_empty"] = " AND ".join(f"{column} IS NULL" for column in VALUE_COLUMNS)
     types = entities.selectExpr("id AS entity_id", "type")
-    rows = lookup(properties, types, "entity_id", how="inner")
-    # One pass over the join gives a row for each entity and a row for each text of a property.
-    sets = [("type", "name", "entity_id"), ("type", "name", "string_value")]
-    parts = rows.selectExpr("*", *(f"{test} AS {name}" for name, test in filled.items()))
-    parts = parts.groupingSets(sets, "type", "name", "entity_id", "string_value").agg(
-        F.expr("count(*) AS n_rows"), *(F.expr(f"count_if({name}) AS {name}") for name in filled)
+    rows, types = slice_hot_keys(properties, types, "entity_id")
+    flags = (f"{test} AS {name}" for name, test in filled.items())
+    rows = rows.selectExpr("entity_id", "name", "string_value", *flags)
+    rows = lookup(rows, types, "entity_id", row_id="entity_id", how="inner")
+    # The join has brought each entity's rows together, so they are told apart without a shuffle.
+    # Only a hot entity lies in several slices, and keeps its id to be counted once.
+    rows = rows.selectExpr(
+        "*",
+        "row_number() OVER (PARTITION BY entity_id, type, name ORDER BY name) = 1 AS is_first",
+        "if(entity_id.slice IS NULL, NULL, entity_id.value) AS hot_id",
+    )
+    # One pass over the join gives the totals of a property, and a row for each of its texts.
+    sets = [("type", "name", "hot_id"), ("type", "name", "string_value")]
+    parts = rows.groupingSets(sets, "type", "name", "hot_id", "string_value").agg(
+        F.expr("grouping(string_value) = 1 AS is_total"),
+        F.expr("count(*) AS n_rows"),
+        F.expr("count_if(is_first) AS n_first"),
+        *(F.expr(f"count_if({name}) AS {name}") for name in filled),
     )
     commonest = "min_by(string_value, struct(-n_rows, string_value))"
     usage = parts.groupBy("type", "name").agg(
-        F.expr("count(entity_id) AS n_entities"),
+        F.expr("sum(if(hot_id IS NULL, n_first, 1)) FILTER (WHERE is_total) AS n_entities"),
         F.expr(f"{commonest} FILTER (WHERE string_value IS NOT NULL) AS top_string"),
-        *(F.expr(f"sum(if(entity_id IS NULL, 0, {n})) AS {n}") for n in ("n_rows", *filled)),
+        *(F.expr(f"sum({n}) FILTER (WHERE is_total) AS {n}") for n in ("n_rows", *filled)),
     )
     sizes = entities.groupBy(F.expr("type AS sized_type")).agg(F.expr("count(*) AS n_of_type"))
     return (

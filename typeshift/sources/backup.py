@@ -1,14 +1,19 @@
 """Backups that prove themselves: every copy is checked against counts and checksums."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from typeshift.errors import JVM_ERRORS, BackupError
-from typeshift.runtime import quoted, together, union_all
+from typeshift.migrations.tally import Tally
+from typeshift.runtime import quoted, union_all
 from typeshift.schema import Repository, session_of
 from typeshift.sources.snapshots import Snapshot, open_snapshot
 
+Fingerprints = dict[str, dict[str, int]]
+
 
-def fingerprints(repo: Repository) -> dict[str, dict[str, int]]:
+def fingerprints(repo: Repository) -> Fingerprints:
     """The row count and a checksum of all cells of each table, whatever the order of its rows.
 
     Row hashes are summed, since under exclusive or a repeated row would cancel out. A hash skips
@@ -16,44 +21,77 @@ def fingerprints(repo: Repository) -> dict[str, dict[str, int]]:
     """
     summaries = []
     for name, table in repo.items():
-        cells = ", ".join(f"{column}, isnull({column})" for column in map(quoted, table.columns))
-        checksum = f"coalesce(sum(CAST(xxhash64({cells}) AS decimal(28, 0))), 0) AS checksum"
-        summaries.append(table.selectExpr(f"'{name}' AS name", "count(*) AS n_rows", checksum))
-    return {
-        row.name: {"rows": row.n_rows, "checksum": int(row.checksum)}
-        for row in union_all(summaries).collect()
-    }
+        figures = (f"{aggregate} AS {figure}" for figure, aggregate in _figures(table).items())
+        summaries.append(table.selectExpr(f"'{name}' AS name", *figures))
+    return {row.name: _fingerprint(row.asDict()) for row in union_all(summaries).collect()}
 
 
 def back_up(repo: Repository, folder: str) -> Snapshot:
     """Copy all tables to ``folder``. The manifest, written last, has the source's fingerprints."""
-    spark = session_of(repo)
-    start = open_snapshot(spark, folder)
-    copy, expected = together(spark, lambda: start.stage(repo), lambda: fingerprints(repo))
+    copy, expected = _copy(repo, open_snapshot(session_of(repo), folder))
     return copy.commit(fingerprints=expected)
 
 
-def verify_backup(spark: SparkSession, folder: str) -> Snapshot:
-    """Open the newest backup in ``folder``, refusing one that is incomplete or altered."""
+def verify_backup(
+    spark: SparkSession, folder: str, measure: Callable[[Repository], Fingerprints] = fingerprints
+) -> Snapshot:
+    """Open the newest backup in ``folder``, refusing one that is incomplete or altered.
+
+    A caller that reads all its tables anyway can ``measure`` their fingerprints on the way.
+    """
     backup = open_snapshot(spark, folder)
     if "fingerprints" not in backup.state:
         raise BackupError(f"{folder} holds no finished backup")
-    _check(backup, backup.state["fingerprints"])
+    _check(backup, backup.state["fingerprints"], measure)
     return backup
 
 
 def restore(spark: SparkSession, folder: str, target: str) -> Snapshot:
-    """Publish a verified backup under ``target``, once the copy too matches the manifest."""
-    backup = verify_backup(spark, folder)
-    expected = backup.state["fingerprints"]
-    restored = open_snapshot(spark, target).stage(backup.read(*expected))
-    _check(restored, expected)
+    """Publish a verified backup under ``target``, once the copy too matches the manifest.
+
+    The backup is verified while it is copied, so a refused one may leave unpublished files there.
+    """
+    restored = open_snapshot(spark, target)
+
+    def copy(tables: Repository) -> Fingerprints:
+        nonlocal restored
+        restored, found = _copy(tables, restored)
+        return found
+
+    try:
+        backup = verify_backup(spark, folder, measure=copy)
+    except BackupError as error:
+        if error.__cause__ is None:
+            raise
+        # A copy fails on either side. If the backup can be read by itself, the target is at fault.
+        verify_backup(spark, folder)
+        raise error.__cause__ from None
+    _check(restored, backup.state["fingerprints"], fingerprints)
     return restored.commit(restored_from=backup.root)
 
 
-def _check(snapshot: Snapshot, expected: dict[str, dict[str, int]]) -> None:
+def _copy(repo: Repository, start: Snapshot) -> tuple[Snapshot, Fingerprints]:
+    """Stage the tables after ``start``, and take their fingerprints in the same pass."""
+    tallies = {name: Tally(_figures(table)) for name, table in repo.items()}
+    copy = start.stage(repo, watch=lambda name, rows: tallies[name].watch(rows))
+    return copy, {name: _fingerprint(tallies[name].figures(table)) for name, table in repo.items()}
+
+
+def _figures(table: DataFrame) -> dict[str, str]:
+    cells = ", ".join(f"{column}, isnull({column})" for column in map(quoted, table.columns))
+    checksum = f"coalesce(sum(CAST(xxhash64({cells}) AS decimal(28, 0))), 0)"
+    return {"rows": "count(*)", "checksum": checksum}
+
+
+def _fingerprint(figures: dict) -> dict[str, int]:
+    return {"rows": int(figures["rows"]), "checksum": int(figures["checksum"])}
+
+
+def _check(
+    snapshot: Snapshot, expected: Fingerprints, measure: Callable[[Repository], Fingerprints]
+) -> None:
     try:
-        found = fingerprints(snapshot.read(*expected))
+        found = measure(snapshot.read(*expected))
     except JVM_ERRORS as error:
         raise BackupError(f"the tables under {snapshot.root} cannot be read") from error
     if differing := [name for name in expected if found[name] != expected[name]]:
