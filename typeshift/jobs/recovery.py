Scan restored tables once in repository_backup_restore

Symptom: repository_backup_restore read every row four times; the restored copy was scanned for its checksums and again for its summary.
Evidence: on 0.01 GB it read 1,237,284 rows, with 24 exchanges in its plans.
Fix: take the checksums during the summary scan, still before publishing. Missing or differing figures are confirmed by a plain scan, so a repeated stage cannot refuse a sound copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 628 -> 562 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 3.60 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2028 -> 1868 s, shuffle 1.39 -> 1.39 GB, spill 1.03 -> 1.03 GB, read 43.07 -> 21.54 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 883 -> 883 MB; with hot keys, at 1 GB of input CPU 545 -> 578 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 7.23 -> 3.61 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -10,7 +10,7 @@ from typeshift.audit.inventory import table_summaries
 from typeshift.migrations.resume import run_resumable
 from typeshift.operators.payloads import decode_payloads
 from typeshift.operators.properties import with_property_counts
-from typeshift.runtime import new_folder
+from typeshift.runtime import local_table, new_folder
 from typeshift.schema import (
     ARCHIVE_TABLES,
     DOCUMENT_TABLES,
@@ -19,6 +19,7 @@ from typeshift.schema import (
     LIVE_TASK_TABLES,
     PROPERTIES,
     TASK_TABLES,
+    Repository,
     payload_tables,
     stacked,
 )
@@ -91,4 +92,12 @@ def repository_backup_restore(
     repo = read_repository(spark, data_dir, ENTITY_TABLES + DOCUMENT_TABLES)
     output_dir = output_dir or new_folder(spark, "restore-drill")
     back_up(repo, f"{output_dir}/backup")
-    return table_summaries(restore(spark, f"{output_dir}/backup", f"{output_dir}/restored").read())
+    description = None
+
+    def describe(restored: Repository) -> None:
+        nonlocal description
+        summaries = table_summaries(restored)
+        description = local_table(spark, summaries.collect(), summaries.schema)
+
+    restore(spark, f"{output_dir}/backup", f"{output_dir}/restored", reader=describe)
+    return description

@@ -24,6 +24,13 @@ class Tally:
         """``rows``, to be written exactly once."""
         return rows.observe(self._observation, self._figures())
 
+    def arrived(self) -> bool:
+        """Whether Spark hands over figures. It has none for an empty input to a shuffle."""
+        arrival, deadline = self._observation._jo.future(), time.monotonic() + PATIENCE_SECONDS
+        while not arrival.isCompleted() and time.monotonic() < deadline:
+            time.sleep(0.005)
+        return arrival.isCompleted() and arrival.value().get().get().size() > 0
+
     def figures(self, rows: DataFrame) -> dict[Hashable, int]:
         """The figures, once the write has ended. Only if they are lost are ``rows`` read again."""
         arrival, deadline = self._observation._jo.future(), time.monotonic() + PATIENCE_SECONDS

@@ -11,14 +11,20 @@ from typeshift.schema import Repository, session_of
 from typeshift.sources.snapshots import Snapshot, open_snapshot
 
 Fingerprints = dict[str, dict[str, int]]
+Reader = Callable[[Repository], None]
 
 
-def fingerprints(repo: Repository) -> Fingerprints:
+def fingerprints(repo: Repository, reader: Reader | None = None) -> Fingerprints:
     """The row count and a checksum of all cells of each table, whatever the order of its rows.
 
     Row hashes are summed, since under exclusive or a repeated row would cancel out. A hash skips
     nulls, so the null flags are hashed too.
+
+    A ``reader``, which must read every table whole in one action, shares its scan. If Spark repeats
+    one of its stages, rows may then be counted twice.
     """
+    if reader:
+        return _fingerprints_during(reader, repo)
     summaries = []
     for name, table in repo.items():
         figures = (f"{aggregate} AS {figure}" for figure, aggregate in _figures(table).items())
@@ -46,10 +52,14 @@ def verify_backup(
     return backup
 
 
-def restore(spark: SparkSession, folder: str, target: str) -> Snapshot:
+def restore(
+    spark: SparkSession, folder: str, target: str, reader: Reader | None = None
+) -> Snapshot:
     """Publish a verified backup under ``target``, once the copy too matches the manifest.
 
     The backup is verified while it is copied, so a refused one may leave unpublished files there.
+    A ``reader`` gets the copy before it is published, and must read every table whole in one
+    action. The copy is then checked in that same scan.
     """
     restored = open_snapshot(spark, target)
 
@@ -66,10 +76,26 @@ def restore(spark: SparkSession, folder: str, target: str) -> Snapshot:
         # A copy fails on either side. If the backup can be read by itself, the target is at fault.
         verify_backup(spark, folder)
         raise error.__cause__ from None
-    _check(restored, backup.state["fingerprints"], fingerprints)
+    expected = backup.state["fingerprints"]
+
+    def measure(tables: Repository) -> Fingerprints:
+        found = fingerprints(tables, reader)
+        # A repeated stage of the reader counts rows twice, so only a plain scan may refuse a copy.
+        return fingerprints(tables) if reader and found != expected else found
+
+    _check(restored, expected, measure)
     return restored.commit(restored_from=backup.root)
 
 
+def _fingerprints_during(reader: Reader, repo: Repository) -> Fingerprints:
+    tallies = {name: Tally(_figures(table)) for name, table in repo.items()}
+    reader({name: tallies[name].watch(table) for name, table in repo.items()})
+    seen = [name for name in repo if tallies[name].arrived()]
+    found = {name: _fingerprint(tallies[name].figures(repo[name])) for name in seen}
+    missed = {name: table for name, table in repo.items() if name not in seen}
+    return found | fingerprints(missed) if missed else found
+
+
 def _copy(repo: Repository, start: Snapshot) -> tuple[Snapshot, Fingerprints]:
     """Stage the tables after ``start``, and take their fingerprints in the same pass."""
     tallies = {name: Tally(_figures(table)) for name, table in repo.items()}
